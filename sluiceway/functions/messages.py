@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -42,9 +44,25 @@ def json_integer(payload: Column, field: str) -> Column:
 
     A null payload and an absent or null field are well formed and have no value. Anything but
     exactly one JSON object is malformed, as is a field that is quoted, fractional or too large.
+    """
+    # Most payloads are just the field with a plain number, which needs no JSON parser.
+    plain = r"\A\{" + re.escape(json.dumps(field)) + r":([1-9][0-9]{0,17})\}\z"
+    digits = F.regexp_extract(payload.cast("string"), plain, 1)
+    return (
+        F.when(payload.isNull(), _reading(F.lit(None), is_malformed=F.lit(False)))
+        .when(digits != "", _reading(digits, is_malformed=F.lit(False)))
+        .otherwise(_parse_strictly(payload, field))
+    )
+
+
+def _reading(value: Column, is_malformed: Column) -> Column:
+    return F.struct(value.cast("long").alias("value"), is_malformed.alias("is_malformed"))
 
-    ``from_json`` stops at the end of the first value and would accept ``{} garbage``. The payload
-    is therefore parsed as the first element of an array whose second element holds the payload's
+
+def _parse_strictly(payload: Column, field: str) -> Column:
+    """Read the field with ``from_json``, which on its own would accept ``{} garbage``.
+
+    The payload is parsed as the first element of an array whose second element holds the payload's
     hash. Finding the hash in that place proves that the payload was one complete value.
     """
     checksum = F.xxhash64(payload)
@@ -63,11 +81,8 @@ def json_integer(payload: Column, field: str) -> Column:
             (F.size(parsed) == 2) & body.isNotNull() & (F.get(parsed, 1)["_checksum"] == checksum)
         )
         kind = F.when(is_one_object, F.coalesce(F.schema_of_variant(body[field]), F.lit("VOID")))
-        is_valid = payload.isNull() | F.coalesce(kind.isin("BIGINT", "VOID"), F.lit(False))
-        return F.struct(
-            F.when(kind == "BIGINT", body[field].cast("long")).alias("value"),
-            (~is_valid).alias("is_malformed"),
-        )
+        is_valid = F.coalesce(kind.isin("BIGINT", "VOID"), F.lit(False))
+        return _reading(F.when(kind == "BIGINT", body[field]), is_malformed=~is_valid)
 
     # Passing the parsed array to a lambda makes Spark parse each payload once.
     parsed_once = F.array(F.from_json(framed, ArrayType(element), _STANDARD_JSON))

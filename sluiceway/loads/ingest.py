@@ -9,13 +9,13 @@ from sluiceway.functions.times import utc_date
 from sluiceway.service.envelopes import (
     RAW_COLUMNS,
     RAW_SCHEMA,
+    RECORD_ID,
     REQUEST_SCHEMA,
     STANDARD_WIRE_FORMAT,
     WireFormat,
     decode_envelopes,
     defect,
     distinct_records,
-    unseen_records,
 )
 from sluiceway.session import run_together
 from sluiceway.sources.folders import Folder, materialize
@@ -66,6 +66,9 @@ class RequestStore:
 
 def _append_unseen(records: DataFrame, table: Folder) -> None:
     if table.exists():
-        records = unseen_records(records, table.read(records.schema), _DAY)
+        # A copy has the same date as its original, so only those days of the table are read.
+        first, last = records.agg(F.min(_DAY), F.max(_DAY)).first()
+        stored = table.read(records.schema).where(F.col(_DAY).between(first, last))
+        records = records.join(stored, list(RECORD_ID), "anti")
     # Rebalancing gives each day well-sized files, and splits a day that is too large for one task.
     records.hint("rebalance", _DAY).write.partitionBy(_DAY).mode("append").parquet(table.path)

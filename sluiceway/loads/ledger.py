@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.operators.throttle import (
@@ -28,6 +29,9 @@ class GrantLedger:
         schema: The schema of the rows to be throttled.
         part_column: The name of the grants table's partition column.
         keep_states: How many states to retain, or None for all.
+        max_lateness: A promise that no row's time is further than this behind an earlier
+            increment's latest. Limiters that can no longer matter are then forgotten, so the state
+            grows with the active keys only. With None, every limiter is kept.
     """
 
     def __init__(
@@ -37,12 +41,14 @@ class GrantLedger:
         schema: StructType,
         part_column: str = "batch",
         keep_states: int | None = None,
+        max_lateness: int | None = None,
     ) -> None:
         self.table = folder / "grants"
         self.schema = grant_schema(schema)
         self.state = Versions(folder / "state", state_schema(schema, limiter), keep_states)
         self._limiter = limiter
         self._part_column = part_column
+        self._max_lateness = max_lateness
 
     def add(self, number: int, rows: DataFrame, part_value: object = None) -> DataFrame:
         """Store the grants of increment ``number`` and the state after it; return the grants."""
@@ -60,6 +66,10 @@ class GrantLedger:
     def save_state(self, number: int, grants: DataFrame) -> DataFrame:
         """The second half of :meth:`add`; returns the state."""
         closing = closing_state(grants, self._limiter, self.state.before(number))
+        if self._max_lateness is not None:
+            latest = grants.agg(F.max(self._limiter.time)).scalar()
+            is_idle = F.col("idle_from_ms") <= latest - self._max_lateness
+            closing = closing.where(~F.coalesce(is_idle, F.lit(False)))
         return self.state.publish(number, closing)
 
     def grants(self) -> DataFrame:

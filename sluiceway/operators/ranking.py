@@ -13,7 +13,7 @@ from sluiceway.sources.folders import materialize
 def leaders(
     rows: DataFrame, keys: Sequence[str], measure: str, tiebreak: str, places: int
 ) -> DataFrame:
-    """Each group's rows with the greatest ``measure``, with their ``place`` and the ``group_total``.
+    """Each group's rows with the greatest ``measure``, their ``place`` and the ``group_total``.
 
     Keys must not be null. The total is a separate aggregate because Spark applies a limit on the
     rank before the shuffle only if the rank is all that the window computes.

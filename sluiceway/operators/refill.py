@@ -16,7 +16,7 @@ from sluiceway.operators.throttle import Limiter, throttle
 
 
 def throttle_with_deadlines(rows: DataFrame, limiter: Limiter, deadline: Column) -> DataFrame:
-    """The sliding log, but a row whose turn is after its deadline gets a null grant and no quota."""
+    """The sliding log, but a row whose turn is after its deadline gets no grant and uses none."""
     return apply_rule(rows, limiter, kernels.shedding_log, deadline)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.operators import kernels
-from sluiceway.operators.slices import SLICE, Slices
+from sluiceway.operators.slices import SLICE, Slices, is_heavy
 from sluiceway.operators.throttle import Limiter
 from sluiceway.sources.folders import materialize
 
@@ -61,7 +61,7 @@ def apply_rule(
     labelled = slices.label(rows)
     openings: dict[int, State] = {}
     if slices.heavy_keys:
-        heavy = labelled.where(F.col(SLICE) >= 0).withColumns(inputs)
+        heavy = labelled.where(is_heavy()).withColumns(inputs)
         stored = materialize(heavy.select(SLICE, *slices.keys, *slices.order, *inputs))
         openings = _settle(stored, slices, rule)
     ordered = in_serving_order(labelled, slices).withColumns(inputs)
@@ -105,7 +105,8 @@ def _settle(heavy: DataFrame, slices: Slices, rule: kernels.Rule) -> dict[int, S
         to_try = {}
         for key in slices.heavy_keys:
             state, is_guess = (), False
-            for number in key:
+            # Rows that tie across several cuts leave the slices between them empty.
+            for number in filter(trials.__contains__, key):
                 trial = trials[number]
                 if trial.opening == state:
                     state, is_guess = trial.closing, False

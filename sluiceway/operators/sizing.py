@@ -1,9 +1,11 @@
 """The smallest burst that keeps a key's waits within a bound.
 
-A larger burst never lengthens a wait, so the answer can be found by bisection. A key of modest size
-is bisected in one task. A larger key is read in chunks: no burst below a chunk's own answer can do
-for the whole, and the distributed throttle searches upwards from there. Usually the busiest moment
-lies within one chunk, and the first trial confirms it.
+A larger burst never lengthens a wait, so a key of modest size is simply bisected in one task.
+
+A larger key is read in chunks, and no burst below a chunk's own answer can do for the whole. The
+distributed throttle then tries that lower bound. Where it fails, the span of arrivals around the
+longest wait shows a higher one: the span's rows have to fit into the periods that it allows them.
+The first bound that suffices is the answer, and it usually takes one to three trials.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.functions.times import floor_div
 from sluiceway.operators import kernels
@@ -22,6 +25,7 @@ from sluiceway.operators.throttle import Limiter, throttle
 from sluiceway.sources.folders import materialize
 
 CHUNK_ROWS = 262_144
+_FIGURES = ("requests", "min_burst", "max_wait_ms")
 
 
 def smallest_bursts(
@@ -40,10 +44,10 @@ def smallest_bursts(
         *keys, F.col(time).cast("long").alias("_time"), F.col(period).cast("long").alias("_period")
     )
     slices = Slices.plan(arrivals, keys, ["_time"])
-    figures = (F.col("_time").alias(name) for name in ("requests", "min_burst", "max_wait_ms"))
+    figures = (StructField(name, LongType()) for name in _FIGURES)
     by_chunk = in_serving_order(slices.label(arrivals), slices).mapInArrow(
         lambda batches: kernels.size_bursts(batches, keys, max_wait, chunk_rows),
-        arrivals.select(*keys, *figures).schema,
+        StructType([*arrivals.select(keys).schema, *figures]),
     )
     by_key = materialize(
         by_chunk.groupBy(*keys).agg(
@@ -53,42 +57,44 @@ def smallest_bursts(
             (F.count("*") == 1).alias("_is_whole"),
         )
     )
-    whole = by_key.where("_is_whole").drop("_is_whole")
-    searched = _search_upwards(arrivals, by_key.where(~F.col("_is_whole")), keys, max_wait)
-    return reduce(DataFrame.unionByName, (found.select(whole.columns) for found in searched), whole)
+    found = [by_key.where("_is_whole").drop("_is_whole")]
+    key = F.struct(*keys).alias("_key")
+    lower_bounds = by_key.where(~F.col("_is_whole")).select(key, "min_burst")
+    while not lower_bounds.isEmpty():
+        grants, trials = _try(arrivals.select("*", key).join(lower_bounds, "_key"), keys)
+        suffices = F.col("max_wait_ms") <= max_wait
+        found.append(trials.where(suffices).select("_key.*", *_FIGURES))
+        # From the longest wait, find the best other end of a span, and from there the best again.
+        spans = _most_demanding_span(grants, trials.where(~suffices), max_wait)
+        lower_bounds = materialize(_most_demanding_span(grants, spans, max_wait).drop("_end"))
+    return reduce(DataFrame.unionByName, found)
 
 
-def _search_upwards(
-    arrivals: DataFrame, lower_bounds: DataFrame, keys: list[str], max_wait: int
-) -> list[DataFrame]:
-    """Narrow each key's answer down to between ``_too_small`` and ``min_burst``, which suffices."""
-    too_small, enough, burst = F.col("_too_small"), F.col("min_burst"), F.col("_burst")
-    searching = lower_bounds.withColumns(
-        {"_too_small": enough - 1, "_burst": enough, "min_burst": F.lit(None).cast("long")}
+def _try(arrivals: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The grants under ``min_burst``, and per key its longest wait, with that row as ``_end``."""
+    limiter = Limiter(keys, "_time", [], "min_burst", "_period")
+    grants = materialize(throttle(materialize(arrivals.drop("_key")), limiter).drop("grant_ms"))
+    grants = grants.withColumn("_key", F.struct(*keys))
+    # Ties are broken by a hash, so that no order of the data can make the bound creep up slowly.
+    by_wait = F.struct("wait_ms", F.xxhash64("position"))
+    trials = grants.groupBy("_key", "min_burst").agg(
+        F.count("*").alias("requests"),
+        F.max("wait_ms").alias("max_wait_ms"),
+        F.max_by(F.struct("_time", "position"), by_wait).alias("_end"),
     )
-    found = []
-    while not searching.isEmpty():
-        suffices = F.col("_wait") <= max_wait
-        tried = _with_longest_wait(searching, arrivals, keys).withColumns(
-            {
-                "_too_small": F.when(suffices, too_small).otherwise(burst),
-                "min_burst": F.when(suffices, burst).otherwise(enough),
-                "max_wait_ms": F.when(suffices, F.col("_wait")).otherwise(F.col("max_wait_ms")),
-            }
-        )
-        next_burst = F.coalesce(floor_div(too_small + enough, 2), too_small * 2)
-        narrowed = materialize(tried.withColumn("_burst", next_burst).drop("_wait"))
-        is_found = enough.eqNullSafe(too_small + 1)
-        found.append(narrowed.where(is_found))
-        searching = narrowed.where(~is_found)
-    return found
+    return grants, materialize(trials)
 
 
-def _with_longest_wait(trials: DataFrame, arrivals: DataFrame, keys: list[str]) -> DataFrame:
-    key = F.struct(*keys).alias("_key")
-    under_trial = arrivals.select("*", key).join(trials.select(key, "_burst"), "_key").drop("_key")
-    # Equal times are interchangeable here, but every scan has to order them in the same way.
-    numbered = materialize(under_trial.withColumn("_row", F.monotonically_increasing_id()))
-    grants = throttle(numbered, Limiter(keys, "_time", ["_row"], "_burst", "_period"))
-    longest = grants.groupBy(key).agg(F.max("wait_ms").alias("_wait"))
-    return trials.select("*", key).join(longest, "_key").drop("_key")
+def _most_demanding_span(grants: DataFrame, ends: DataFrame, max_wait: int) -> DataFrame:
+    """Among a key's spans with one given ``_end``, the largest burst needed and its other end."""
+    further_rows = F.abs(F.col("position") - F.col("_end.position"))
+    length = F.abs(F.col("_time") - F.col("_end._time"))
+    needed = floor_div(further_rows, floor_div(length + max_wait, F.col("_period")) + 1) + 1
+    return (
+        grants.join(ends.select("_key", "_end"), "_key")
+        .groupBy("_key")
+        .agg(
+            F.max(needed).alias("min_burst"),
+            F.max_by(F.struct("_time", "position"), needed).alias("_end"),
+        )
+    )

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise, starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluiceway.operators.search import PASSED, binary_search
@@ -26,10 +26,19 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.sluiceway.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 131_072
 MAX_CUTS = 65_536
-MAX_BROADCAST_CARRY_ROWS = 4_000_000
 _SAMPLES_PER_SLICE = 32
 
 
+def is_heavy() -> Column:
+    """Whether a labelled row belongs to a key that is cut."""
+    return F.col(SLICE) >= 0
+
+
+def so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
+    """A window's rows from the first up to, or just before, the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` over a key's rows up to, or just before, the current one."""
@@ -111,20 +120,12 @@ class Slices:
         slice_id = F.coalesce(F.col("_first_slice") + F.col(PASSED), self._light_slice)
         return searched.select(*rows.columns, slice_id.alias(SLICE))
 
-    def scan(
-        self, rows: DataFrame, columns: Mapping[str, Running], lane: str | None = None
-    ) -> DataFrame:
-        """Add running aggregates to labelled rows. Consecutive scans share one shuffle.
-
-        With ``lane``, an integer column, each of its values within a key is scanned separately.
-        """
-        lanes = [lane] if lane else []
-        in_slice = Window.partitionBy(SLICE, *lanes, *self.keys).orderBy(*self.order)
+    def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Add running aggregates to labelled rows. Consecutive scans share one shuffle."""
+        in_slice = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
         scanned = rows.repartition(SLICE).withColumns(
             {
-                name: running.aggregate(running.value).over(
-                    in_slice.rowsBetween(Window.unboundedPreceding, 0 if running.inclusive else -1)
-                )
+                name: running.aggregate(running.value).over(so_far(in_slice, running.inclusive))
                 for name, running in columns.items()
             }
         )
@@ -135,7 +136,7 @@ class Slices:
             for name, running in columns.items()
         }
         return (
-            scanned.join(self._carry(rows, columns, lanes), [SLICE, *lanes], "left")
+            scanned.join(F.broadcast(self._carry(rows, columns)), SLICE, "left")
             .withColumns(corrected)
             .select(*scanned.columns)
         )
@@ -173,10 +174,10 @@ class Slices:
     def _sample_cuts(self, rows: DataFrame, slice_rows: int) -> DataFrame:
         """One row for each key that fills two slices or more, with its ascending cuts."""
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(self._key.alias("_cut_key"), F.struct(*self.order).alias("place"))
         rank = F.row_number().over(Window.partitionBy("_cut_key").orderBy("place"))
         return (
-            sample.sample(stride / slice_rows, seed=0)
+            rows.sample(stride / slice_rows, seed=0)
+            .select(self._key.alias("_cut_key"), F.struct(*self.order).alias("place"))
             .withColumn("is_cut", rank % stride == 0)
             .where("is_cut")
             .limit(MAX_CUTS)
@@ -189,25 +190,16 @@ class Slices:
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.cuts), self._key == F.col("_cut_key"), "left")
 
-    def _carry(
-        self, rows: DataFrame, columns: Mapping[str, Running], lanes: list[str]
-    ) -> DataFrame:
-        """For each slice of a heavy key, the aggregates over the slices before it."""
+    def _carry(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """The aggregates over the slices before each heavy slice: at most 2 * MAX_CUTS rows."""
         totals = (
-            rows.where(F.col(SLICE) >= 0)
-            .groupBy(SLICE, *lanes, self._key.alias("_owner"))
+            rows.where(is_heavy())
+            .groupBy(SLICE, *self.keys)
             .agg(*(each.aggregate(each.value).alias(name) for name, each in columns.items()))
         )
-        earlier = (
-            Window.partitionBy("_owner", *lanes)
-            .orderBy(SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = so_far(Window.partitionBy(*self.keys).orderBy(SLICE), inclusive=False)
         carried = (each.aggregate(name).over(earlier).alias(name) for name, each in columns.items())
-        carry = materialize(totals.select(SLICE, *lanes, F.struct(*carried).alias("_carry")))
-        # There are at most 2 * MAX_CUTS slices, but nothing bounds the number of lanes.
-        is_small = not lanes or carry.count() <= MAX_BROADCAST_CARRY_ROWS
-        return F.broadcast(carry) if is_small else carry
+        return materialize(totals.select(SLICE, F.struct(*carried).alias("_carry")))
 
 
 def with_running(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.times import floor_div
 
 _PERIODS_PER_BLOCK = 64
+_ONE_PERIOD = 2**56
 
 
 def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, period: Column) -> DataFrame:
@@ -21,21 +22,27 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, period: Col
     with a copy of the last period before it, so a window holds a bounded number of instants however
     busy its key is.
     """
-    instant, count = F.col(time), F.col("at_instant")
+    instant, block = F.col(time), F.col("_block")
     block_width = period * _PERIODS_PER_BLOCK
     own_block = floor_div(instant, block_width)
     blocks = F.sequence(own_block, floor_div(instant + period - 1, block_width))
-    enters = F.struct(instant.alias("_at"), count.alias("_change"))
-    leaves = F.struct((instant + period).alias("_at"), (-count).alias("_change"))
-    so_far = Window.partitionBy("_block", *keys).orderBy("_at")
+    # A window frame needs a constant width, so every period is stretched to the same one.
+    period_in_block = floor_div(instant, period) - block * _PERIODS_PER_BLOCK
+    stretched = period_in_block * _ONE_PERIOD + F.pmod(instant, period)
+    in_block = Window.partitionBy(block, *keys).orderBy("_stretched")
+
+    def count_until(offset: int) -> Column:
+        frame = in_block.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("at_instant").over(frame), F.lit(0))
+
     return (
         rows.groupBy(*keys, time)
         .agg(F.count("*").alias("at_instant"))
         .withColumn("_block", F.explode(blocks))
-        .repartition("_block", *keys)
-        .select("*", F.inline(F.array(enters, leaves)))
-        .withColumn("in_period", F.sum("_change").over(so_far))
-        .where((F.col("_change") > 0) & (floor_div("_at", block_width) == F.col("_block")))
+        .withColumn("_stretched", stretched)
+        .repartition(block, *keys)
+        .withColumn("in_period", count_until(0) - count_until(-_ONE_PERIOD))
+        .where(block == own_block)
         .select(*keys, time, "at_instant", "in_period")
     )
 

@@ -10,7 +10,9 @@ That looks sequential, but rows ``burst`` places apart form a lane that no other
 
     grant[i] = turn[i] * period + max(ready[j] - turn[j] * period  for j <= i in the lane)
 
-So the throttle is two running aggregates over one shuffle, and a heavy key can be cut into slices.
+So the throttle is two windows over one shuffle. And since earlier rows only ever put a floor under
+each lane, a heavy key can be throttled slice by slice, and a table increment by increment, with the
+floors applied afterwards.
 """
 
 from __future__ import annotations
@@ -19,12 +21,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType, TimestampNTZType
 
 from sluiceway.functions.times import floor_div
-from sluiceway.operators.slices import Slices, running_max, running_sum
+from sluiceway.operators.slices import SLICE, Slices, is_heavy, so_far
+from sluiceway.sources.folders import materialize
+
+MAX_BROADCAST_LANES = 2_000_000
+
+_RESULTS = (
+    StructType()
+    .add("grant_ms", "long")
+    .add("wait_ms", "long")
+    .add("position", "long")
+    .add("is_late", "boolean")
+)
 
 
 @dataclass(frozen=True)
@@ -85,43 +98,115 @@ def throttle(rows: DataFrame, limiter: Limiter, state: DataFrame | None = None)
     ``is_late`` (whether one of those arrived after this row). With ``state`` from
     :func:`closing_state`, the limiters carry on as if the earlier rows were part of the table.
     """
-    time = F.col(limiter.time)
     slices = Slices.plan(rows, limiter.keys, limiter.order)
-    queued = slices.scan(
-        slices.label(rows), {"_rank": running_sum(F.lit(1)), "_latest": running_max(time)}
-    )
-    index, latest = F.col("_rank") - 1, F.col("_latest")
-    position, ready = index, latest
+    scheduled = _schedule(slices.label(rows).repartition(SLICE), limiter, slices)
     if state is not None:
-        queued = slices.attach(queued, state, "_state")
-        recent = F.col("_state.recent_grants_ms")
-        from_end = index - limiter.burst_column
-        grant_one_burst_earlier = F.when(
-            from_end.between(-F.size(recent), -1), F.element_at(recent, from_end.cast("int"))
+        scheduled = _resume(slices.attach(scheduled, state, "_state"), limiter)
+    return _with_results(scheduled, rows.columns, limiter)
+
+
+def throttle_scenarios(
+    rows: DataFrame, limiter: Limiter, scenario: str, values: Column
+) -> DataFrame:
+    """Throttle the rows separately under several scenarios, while shuffling each row only once.
+
+    ``values`` is an array of the scenarios, numbers or flags, that a row takes part in. The result
+    has a row for each of them in column ``scenario``, which may be the limiter's burst or period.
+    """
+    slices = Slices.plan(rows, limiter.keys, limiter.order)
+    trials = slices.label(rows).repartition(SLICE).withColumn(scenario, F.explode(values))
+    scheduled = _schedule(trials, limiter, slices, [scenario])
+    return _with_results(scheduled, [name for name in trials.columns if name != SLICE], limiter)
+
+
+def _schedule(
+    rows: DataFrame, limiter: Limiter, slices: Slices, scenario: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``position``, ``grant_ms`` and ``_latest``, the greatest time served so far."""
+    burst, position, time = limiter.burst_column, F.col("position"), F.col(limiter.time)
+    in_queue = so_far(Window.partitionBy(SLICE, *scenario, *limiter.keys).orderBy(*limiter.order))
+    in_lane = so_far(Window.partitionBy("_lane", SLICE, *scenario, *limiter.keys).orderBy(position))
+    queued = rows.withColumns(
+        {
+            "position": F.count("*").over(in_queue) - 1,
+            "_latest": F.max(time).over(in_queue) if limiter.served_by else time,
+        }
+    ).withColumns({"_lane": position % burst, "_turn_start": _turn_start(position, limiter)})
+    turn_start = F.col("_turn_start")
+    scheduled = queued.withColumn(
+        "grant_ms", turn_start + F.max(F.col("_latest") - turn_start).over(in_lane)
+    )
+    if not slices.heavy_keys:
+        return scheduled
+    floors = _lane_floors(queued.where(is_heavy()), limiter, scenario)
+    joined = scheduled.join(floors, [SLICE, *scenario, "_lane"], "left")
+    return _queue_behind(joined, F.col("_served"), F.col("_seen"), turn_start + F.col("_floor"))
+
+
+def _lane_floors(heavy: DataFrame, limiter: Limiter, scenario: Sequence[str]) -> DataFrame:
+    """What the earlier slices of its key mean for each lane of each heavy slice.
+
+    ``_served`` counts their rows, ``_seen`` is their latest time, and ``_floor`` is the earliest
+    grant that they leave for the lane's first row.
+    """
+    owner, queue = [*limiter.keys, *scenario], [SLICE, *scenario]
+    limits = (limiter.burst_column.alias("_burst"), limiter.period_column.alias("_period"))
+    lanes = materialize(
+        heavy.groupBy(SLICE, "_lane", *owner, *limits).agg(
+            F.count("*").alias("_rows"),
+            F.max("_latest").alias("_latest"),
+            F.max(F.col("_latest") - F.col("_turn_start")).alias("_origin"),
         )
-        position = index + F.coalesce(F.col("_state.grants"), F.lit(0))
-        latest = F.greatest(latest, F.col("_state.latest_arrival_ms"))
-        ready = F.greatest(latest, grant_one_burst_earlier + limiter.period_column)
-    in_lanes = queued.withColumns(
+    )
+    earlier_slices = so_far(Window.partitionBy(*owner).orderBy(SLICE), inclusive=False)
+    openings = lanes.groupBy(SLICE, *owner).agg(
+        F.coalesce(F.sum(F.sum("_rows")).over(earlier_slices), F.lit(0)).alias("_served"),
+        F.max(F.max("_latest")).over(earlier_slices).alias("_seen"),
+    )
+    # A slice numbers its lanes and turns from its own first row. Here they become the key's.
+    first = F.col("_served") + F.col("_lane")
+    shift = floor_div(first, F.col("_burst")) * F.col("_period")
+    same_lane = Window.partitionBy(*owner, first % F.col("_burst")).orderBy(SLICE)
+    carried = F.max(F.greatest("_origin", "_seen") - shift).over(so_far(same_lane, inclusive=False))
+    floors = lanes.join(F.broadcast(openings.drop(*limiter.keys)), queue).select(
+        *queue, "_lane", "_served", "_seen", F.greatest(carried + shift, "_seen").alias("_floor")
+    )
+    # The number of slices is bounded, but that of lanes is not. Beyond the limit they are shuffled.
+    return F.broadcast(floors) if lanes.count() <= MAX_BROADCAST_LANES else floors
+
+
+def _resume(scheduled: DataFrame, limiter: Limiter) -> DataFrame:
+    """Queue the scheduled rows behind those that the struct ``_state`` stands for."""
+    position, state = F.col("position"), F.col("_state")
+    recent, seen = state["recent_grants_ms"], state["latest_arrival_ms"]
+    from_end = position % limiter.burst_column - limiter.burst_column
+    last_in_lane = F.when(-from_end <= F.size(recent), F.element_at(recent, from_end.cast("int")))
+    floor = F.greatest(last_in_lane + limiter.period_column, seen)
+    return _queue_behind(scheduled, state["grants"], seen, _turn_start(position, limiter) + floor)
+
+
+def _turn_start(position: Column, limiter: Limiter) -> Column:
+    return floor_div(position, limiter.burst_column) * limiter.period_column
+
+
+def _queue_behind(scheduled: DataFrame, served: Column, seen: Column, floor: Column) -> DataFrame:
+    return scheduled.withColumns(
         {
-            "_position": position,
-            "_latest": latest,
-            "_ready": ready,
-            "_lane": index % limiter.burst_column,
-            "_turn_start": floor_div(index, limiter.burst_column) * limiter.period_column,
+            "position": F.col("position") + F.coalesce(served, F.lit(0)),
+            "_latest": F.greatest("_latest", seen),
+            "grant_ms": F.greatest("grant_ms", floor),
         }
-    ).drop("_state")
-    lane_origin = running_max(F.col("_ready") - F.col("_turn_start"))
-    grant = F.col("_origin") + F.col("_turn_start")
-    added = {
-        "grant_ms": grant,
-        "wait_ms": grant - time,
-        "position": F.col("_position"),
-        "is_late": time < F.col("_latest"),
-    }
-    return slices.scan(in_lanes, {"_origin": lane_origin}, lane="_lane").select(
-        *(name for name in rows.columns if name not in added),
-        *(column.alias(name) for name, column in added.items()),
+    )
+
+
+def _with_results(scheduled: DataFrame, columns: Sequence[str], limiter: Limiter) -> DataFrame:
+    time = F.col(limiter.time)
+    return scheduled.select(
+        *(name for name in columns if name not in _RESULTS.names),
+        "grant_ms",
+        (F.col("grant_ms") - time).alias("wait_ms"),
+        "position",
+        (time < F.col("_latest")).alias("is_late"),
     )
 
 
@@ -153,8 +238,9 @@ def closing_state(
     """What each limiter has to remember after these grants, given the state they started from.
 
     One row per key: ``grants`` counts them, ``recent_grants_ms`` holds the last ``burst`` grant
-    times in ascending order, and ``latest_arrival_ms`` is the greatest time seen. Each lane is
-    reduced to its last grant before the shuffle, so a key's traffic affects neither size nor skew.
+    times in ascending order, ``latest_arrival_ms`` is the greatest time seen, and none of it
+    affects a row that arrives at ``idle_from_ms`` or later. Each lane is reduced to its last grant
+    before the shuffle, so a key's traffic affects neither size nor skew.
     """
     burst = limiter.burst_column
     pieces = grants.groupBy(
@@ -163,6 +249,7 @@ def closing_state(
         F.count("*").alias("grants"),
         F.array(F.max("grant_ms")).alias("recent_grants_ms"),
         F.max(limiter.time).cast("long").alias("latest_arrival_ms"),
+        F.max(F.col("grant_ms") + limiter.period_column).alias("idle_from_ms"),
     )
     if opening is not None:
         pieces = pieces.unionByName(opening, allowMissingColumns=True)
@@ -172,13 +259,13 @@ def closing_state(
         F.sum("grants").alias("grants"),
         F.reverse(F.slice(newest_first, 1, kept)).alias("recent_grants_ms"),
         F.max("latest_arrival_ms").alias("latest_arrival_ms"),
+        F.max("idle_from_ms").alias("idle_from_ms"),
     )
 
 
 def grant_schema(rows: StructType) -> StructType:
     """The schema that :func:`throttle` returns for rows of this schema."""
-    added = StructType.fromDDL("grant_ms BIGINT, wait_ms BIGINT, position BIGINT, is_late BOOLEAN")
-    return StructType([field for field in rows if field.name not in added.names] + added.fields)
+    return StructType([*(field for field in rows if field.name not in _RESULTS.names), *_RESULTS])
 
 
 def state_schema(rows: StructType, limiter: Limiter) -> StructType:
@@ -188,4 +275,5 @@ def state_schema(rows: StructType, limiter: Limiter) -> StructType:
         .add("grants", LongType())
         .add("recent_grants_ms", ArrayType(LongType()))
         .add("latest_arrival_ms", LongType())
+        .add("idle_from_ms", LongType())
     )

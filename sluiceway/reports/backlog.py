@@ -59,8 +59,9 @@ def queue_depth_on_arrival(grants: DataFrame) -> DataFrame:
         F.struct((-F.col(time)).alias("backwards"), F.lit(time == "grant_ms").alias("is_grant"))
         for time in ("arrival_ms", "grant_ms")
     )
+    delayed = grants.where(F.col("wait_ms") > 0)
     scanned = with_running(
-        grants.where(F.col("wait_ms") > 0).select(*columns, "position", F.inline(F.array(*moments))),
+        delayed.select(*columns, "position", F.inline(F.array(*moments))),
         QUOTA_KEYS,
         ["backwards", "is_grant", "position"],
         {"oldest": running_min(F.when(F.col("is_grant"), F.struct("position", "request_id")))},

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.aggregates import sums
 from sluiceway.functions.times import HOUR_MS, floor_div, utc_date
 from sluiceway.operators.ranking import leaders
 from sluiceway.operators.slices import running_sum, with_running
@@ -120,13 +119,11 @@ def _limiter_changes(admitted: DataFrame, idle_after_hours: int) -> DataFrame:
     """Each busy hour wakes its limiter, until the limiter's next busy hour or until it is idle."""
     hour = F.col("hour")
     by_hour = Window.partitionBy(*QUOTA_KEYS).orderBy(hour)
+    lapse = F.least(F.lead(hour).over(by_hour), hour + idle_after_hours)
     spells = (
         admitted.select(*QUOTA_KEYS, floor_div("arrival_ms", HOUR_MS).alias("hour"))
         .distinct()
-        .select(
-            F.lag(hour).over(by_hour).isNull().alias("is_first"),
-            F.array(hour, F.least(F.lead(hour).over(by_hour), hour + idle_after_hours)).alias("ends"),
-        )
+        .withColumns({"is_first": F.lag(hour).over(by_hour).isNull(), "ends": F.array(hour, lapse)})
     )
     is_start = F.col("end") == 0
     return (

@@ -13,10 +13,10 @@ from sluiceway.operators.refill import throttle_fixed_window, throttle_token_buc
 from sluiceway.operators.sizing import smallest_bursts
 from sluiceway.operators.slices import running_max, with_running
 from sluiceway.operators.sliding import breaches, trailing_counts
-from sluiceway.operators.throttle import Limiter, throttle
+from sluiceway.operators.throttle import Limiter, throttle, throttle_scenarios
 from sluiceway.rules import GLOBAL, GRACE_MS, STANDARD_RULES, Policy, Rules
 from sluiceway.service.admission import admit, is_expired, route_requests
-from sluiceway.service.grants import QUOTA_KEYS, limiter_per
+from sluiceway.service.grants import CLIENT_LIMITER, QUOTA_KEYS
 from sluiceway.sources.folders import materialize
 
 
@@ -59,9 +59,7 @@ def burst_sweep(
             for quota_type, values in candidates.items()
         )
     )
-    grants = throttle(
-        admit(requests, rules).withColumn("burst", F.explode(bursts)), limiter_per("burst")
-    )
+    grants = throttle_scenarios(admit(requests, rules), CLIENT_LIMITER, "burst", bursts)
     per_client = grants.groupBy("quota_type", "burst", "client_id").agg(
         F.count("*").alias("grants"),
         delayed(),
@@ -83,11 +81,15 @@ def grace_sweep(
     policies: Sequence[Policy] = STANDARD_RULES.policies,
 ) -> DataFrame:
     """The requests that each candidate grace drops, and the waiting that remains."""
-    graces = F.lit(sorted(set(candidates_ms))).cast("array<bigint>")
-    trials = route_requests(requests, policies).withColumn("grace_ms", F.explode(graces))
-    expired = is_expired(grace_ms=F.col("grace_ms"))
-    decided = throttle(trials.where(~expired), limiter_per("grace_ms")).unionByName(
-        trials.where(expired), allowMissingColumns=True
+    graces = sorted(set(candidates_ms))
+    routed = route_requests(requests, policies)
+    # A request is dropped under the first so many graces, and kept under the rest.
+    too_short = sum(is_expired(grace_ms=grace).cast("int") for grace in graces)
+    ascending = F.lit(graces).cast("array<bigint>")
+    keeping = F.slice(ascending, too_short + 1, len(graces))
+    dropped = routed.withColumn("grace_ms", F.explode(F.slice(ascending, 1, too_short)))
+    decided = throttle_scenarios(routed, CLIENT_LIMITER, "grace_ms", keeping).unionByName(
+        dropped, allowMissingColumns=True
     )
     per_client = decided.groupBy("quota_type", "grace_ms", "client_id").agg(
         F.count_if(F.col("wait_ms").isNull()).alias("expired"),
@@ -163,9 +165,8 @@ def resend_cost(
     )
     as_sent = F.col("as_sent")
     versions = F.when(F.col("is_resend"), F.lit([True])).otherwise(F.lit([True, False]))
-    trials = materialize(marked).withColumn("as_sent", F.explode(versions))
     return (
-        throttle(trials, limiter_per("as_sent"))
+        throttle_scenarios(materialize(marked), CLIENT_LIMITER, "as_sent", versions)
         .groupBy("quota_type", "client_id")
         .agg(
             F.count_if(as_sent).alias("requests"),

@@ -69,15 +69,6 @@ def defect() -> Column:
 
 
 def distinct_records(records: DataFrame, keep_raw: Column) -> DataFrame:
-    """Merge the copies of each record. Raw bytes cross the shuffle only where ``keep_raw`` holds."""
+    """Merge each record's copies. Raw bytes cross the shuffle only where ``keep_raw`` holds."""
     slim = records.withColumns({name: F.when(keep_raw, F.col(name)) for name in RAW_COLUMNS})
     return slim.distinct()
-
-
-def unseen_records(records: DataFrame, stored: DataFrame, time: str) -> DataFrame:
-    """The records that ``stored`` doesn't hold yet.
-
-    A copy has the same ``time`` as its original, so only that span of ``stored`` is read.
-    """
-    first, last = records.agg(F.min(time), F.max(time)).first()
-    return records.join(stored.where(F.col(time).between(first, last)), list(RECORD_ID), "anti")

@@ -102,13 +102,10 @@ def grant_across_restarts(
 def limiter_snapshot(grants: DataFrame) -> DataFrame:
     """Each limiter's state after these grants, from which ``throttle`` can carry on.
 
-    ``next_free_ms`` is when a further request stops having to wait; it is null while the first
-    burst isn't used up. From ``idle_from_ms`` on, the state no longer affects any grant.
+    Adds ``next_free_ms``, before which a further request has to wait; it is null while the first
+    burst isn't used up.
     """
-    recent, period = F.col("recent_grants_ms"), F.col("period_ms")
-    return (
-        closing_state(grants, limiter_per("burst", "period_ms"))
-        .withColumn("next_free_ms", F.when(F.col("grants") >= F.col("burst"), recent[0] + period))
-        .withColumn("idle_from_ms", F.element_at(recent, -1) + period)
-        .drop("burst", "period_ms")
-    )
+    is_used_up = F.col("grants") >= F.col("burst")
+    next_free = F.when(is_used_up, F.col("recent_grants_ms")[0] + F.col("period_ms"))
+    state = closing_state(grants, limiter_per("burst", "period_ms"))
+    return state.withColumn("next_free_ms", next_free).drop("burst", "period_ms")

@@ -75,9 +75,12 @@ def write_responses(replies: DataFrame, sink: Topic | str) -> None:
         replies.write.parquet(sink)
 
 
-def stream_responses(replies: DataFrame, sink: Topic | str, checkpoint: Folder) -> StreamingQuery:
+def stream_responses(
+    replies: DataFrame, sink: Topic | str, checkpoint: Folder, interval: str = "0 seconds"
+) -> StreamingQuery:
     """Send a stream of replies: at least once to a topic, exactly once to a folder."""
-    writer = replies.writeStream.option("checkpointLocation", checkpoint.path)
+    writer = replies.writeStream.trigger(processingTime=interval)
+    writer = writer.option("checkpointLocation", checkpoint.path)
     if isinstance(sink, Topic):
         return writer.format("kafka").options(**sink.sink_options()).start()
     return writer.format("parquet").start(sink)

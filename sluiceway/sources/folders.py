@@ -91,16 +91,17 @@ class Folder:
         paths = [self.path] if self.exists() else []
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def read_stream(self, schema: StructType | str, **options: str) -> DataFrame:
+    def read_stream(self, schema: StructType | str) -> DataFrame:
         """The files that are here or appear later, at any depth, as a stream."""
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-        return reader.parquet(self.path)
+        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), **options: int | str
+    ) -> DataFrame:
         """Store the rows here unless that was done before, and return what is stored."""
         if not self.exists():
             draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            rows.write.options(**options).partitionBy(*partition_by).parquet(draft.path)
             draft.move_to(self)
         return self.read(rows.schema)
 

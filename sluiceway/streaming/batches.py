@@ -61,9 +61,10 @@ class AppendedTable:
         self._checkpoint = folder / "checkpoint"
         self._rows = folder / "rows"
 
-    def start(self) -> StreamingQuery:
-        """Start or resume appending."""
-        writer = self._stream.writeStream.option("checkpointLocation", self._checkpoint.path)
+    def start(self, interval: str = "0 seconds") -> StreamingQuery:
+        """Start or resume appending, with micro-batches at least ``interval`` apart."""
+        writer = self._stream.writeStream.trigger(processingTime=interval)
+        writer = writer.option("checkpointLocation", self._checkpoint.path)
         return writer.format("parquet").start(self._rows.path)
 
     def read(self) -> DataFrame:

@@ -16,7 +16,8 @@ from sluiceway.sources.folders import Folder
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
 MIN_BATCHES = 3
-_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_FILE = 10_000
 _QUANTILES = 300
 
 
@@ -45,10 +46,16 @@ class Replay:
             F.coalesce(F.max(place), F.lit(0)),
             F.percentile_approx(place, F.expr(f"array({fractions})"), 1000),
         ).first()
-        wanted = row_count // (_ROWS_PER_TASK * shuffle_partitions(folder.spark)) + 1
-        cuts = _even_cuts(quantiles or [], max(min_batches, wanted))
-        ranged = binary_search(rows, F.lit(cuts).cast("array<long>"), len(cuts), place, rows.columns)
-        self._staged.publish(ranged.withColumnRenamed(PASSED, "range"), partition_by=["range"])
+        tasks = shuffle_partitions(folder.spark)
+        wanted = max(min_batches, row_count // (_MAX_ROWS_PER_TASK * tasks) + 1)
+        cuts = _even_cuts(quantiles or [], wanted)
+        ascending = F.lit(cuts).cast("array<bigint>")
+        ranged = binary_search(rows, ascending, len(cuts), place, keep=rows.columns)
+        self._staged.publish(
+            ranged.withColumnRenamed(PASSED, "range"),
+            partition_by=["range"],
+            maxRecordsPerFile=max(row_count // (wanted * tasks), _MIN_ROWS_PER_FILE),
+        )
         self._waiting = self._staged.part_numbers("range")
 
     def stream(self) -> DataFrame:

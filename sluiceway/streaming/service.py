@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sluiceway.functions.messages import header_text
+from sluiceway.functions.times import MINUTE_MS
 from sluiceway.loads.ledger import GrantLedger
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.envelopes import (
+    RECORD_ID,
     STANDARD_WIRE_FORMAT,
     WireFormat,
     decode_envelopes,
-    unseen_records,
 )
 from sluiceway.service.outcomes import (
     OUTPUT_SCHEMAS,
@@ -24,9 +26,12 @@ from sluiceway.service.outcomes import (
 )
 from sluiceway.session import run_together
 from sluiceway.sources.broker import Topic, read_requests, stream_responses
-from sluiceway.sources.folders import Folder, publish_all
+from sluiceway.sources.folders import Folder, materialize, publish_all
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
-from sluiceway.streaming.timers import hold_until_due
+from sluiceway.streaming.timers import TIMER_INTERVAL, hold_until_due
+
+# How far the wall clock may be set back without a forgotten limiter being missed.
+_CLOCK_CORRECTION_MS = MINUTE_MS
 
 
 class QuotaService:
@@ -53,15 +58,22 @@ class QuotaService:
         wire: WireFormat = STANDARD_WIRE_FORMAT,
         wall_clock: bool = False,
     ) -> None:
-        decoded = decode_envelopes(read_requests(output.spark, source, streaming=True), wire)
-        recorded = F.col("arrival_ms")
-        now = F.unix_millis(F.current_timestamp()) if wall_clock else recorded
-        self._stream = decoded.withColumns({"recorded_ms": recorded, "arrival_ms": now})
+        now = F.current_timestamp() if wall_clock else F.col("msg_timestamp")
+        envelopes = read_requests(output.spark, source, streaming=True)
+        self._stream = envelopes.withColumn("now_ms", F.unix_millis(now))
         self._source = source
         self._output = output
         self._rules = rules
-        schema = granted_records(judge_records(self._stream, rules)).schema
-        self._ledger = GrantLedger(output, RECORD_LIMITER, schema, keep_states=VERSIONS_KEPT)
+        self._wire = wire
+        judged = self._judge(self._stream)
+        self._received = _ReceivedRecords(output / "records", judged.schema)
+        self._ledger = GrantLedger(
+            output,
+            RECORD_LIMITER,
+            granted_records(judged).schema,
+            keep_states=VERSIONS_KEPT,
+            max_lateness=_CLOCK_CORRECTION_MS if wall_clock else None,
+        )
 
     def start(self) -> StreamingQuery:
         """Start deciding requests, or resume from the saved progress and limiter state."""
@@ -75,17 +87,26 @@ class QuotaService:
         if _address(sink) == _address(self._source):
             raise ValueError("replies need their own place: an empty reply reads as a new request")
         replies = (self._output / "replies").create().read_stream(OUTPUT_SCHEMAS["replies"])
-        if when_due:
-            due_ms = header_text(F.col("headers"), "grant_ms").cast("long")
-            replies = hold_until_due(replies, due_ms).drop("released_ms")
-        return stream_responses(replies, sink, self._output / "sending_checkpoint")
+        checkpoint = self._output / "sending_checkpoint"
+        if not when_due:
+            return stream_responses(replies, sink, checkpoint)
+        due = hold_until_due(replies, header_text(F.col("headers"), "grant_ms").cast("long"))
+        return stream_responses(due.drop("released_ms"), sink, checkpoint, TIMER_INTERVAL)
 
     def read(self, table: str) -> DataFrame:
         """The ``replies``, ``decisions`` or ``rejected`` records written so far."""
         return (self._output / table).read(OUTPUT_SCHEMAS[table])
 
-    def _handle(self, decoded: DataFrame, batch: int) -> None:
-        judged = self._store_records(decoded, batch)
+    def _judge(self, envelopes: DataFrame) -> DataFrame:
+        decoded = decode_envelopes(envelopes, self._wire)
+        clocked = decoded.withColumnsRenamed({"arrival_ms": "recorded_ms", "now_ms": "arrival_ms"})
+        return judge_records(clocked, self._rules)
+
+    def _handle(self, envelopes: DataFrame, batch: int) -> None:
+        judged = self._received.store(batch, self._judge(envelopes))
+        # A topic yields each offset once, but a capture may repeat a record in any later file.
+        if not isinstance(self._source, Topic):
+            judged = self._received.first_seen_in(batch)
         grants = self._ledger.grant(batch, granted_records(judged))
         outputs = {
             (self._output / name).part("batch", batch): rows
@@ -97,13 +118,48 @@ class QuotaService:
             lambda: publish_all(outputs),
         )
 
-    def _store_records(self, decoded: DataFrame, batch: int) -> DataFrame:
-        records = self._output / "records"
-        judged = judge_records(decoded, self._rules)
-        # A topic yields each offset once, but a capture may repeat a record in any later file.
-        if not isinstance(self._source, Topic) and records.exists():
-            judged = unseen_records(judged, records.read(judged.schema), "recorded_ms")
-        return records.part("batch", batch).publish(judged)
+
+class _ReceivedRecords:
+    """The records of every batch so far, by which copies are known however late they come.
+
+    A copy has its original's timestamp, so a batch is compared only with those whose span of
+    timestamps overlaps its own. For records that come in order, there are none.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType) -> None:
+        self._folder = folder
+        self._schema = schema
+        self._spans: dict[int, tuple[int, int]] | None = None
+
+    def store(self, batch: int, judged: DataFrame) -> DataFrame:
+        """Store a batch's records unless that was done before, and return what is stored."""
+        return self._folder.part("batch", batch).publish(judged)
+
+    def first_seen_in(self, batch: int) -> DataFrame:
+        """The records of a stored batch that no earlier batch holds."""
+        records = self._folder.part("batch", batch).read(self._schema)
+        if self._spans is None:
+            self._spans = _spans(self._folder.read("recorded_ms BIGINT, batch BIGINT"))
+        else:
+            self._spans |= _spans(records.withColumn("batch", F.lit(batch)))
+        if batch not in self._spans:
+            return records
+        first, last = self._spans[batch]
+        overlapping = [
+            self._folder.part("batch", other).path
+            for other, (start, end) in self._spans.items()
+            if other < batch and start <= last and first <= end
+        ]
+        if not overlapping:
+            return records
+        earlier = self._folder.spark.read.schema(self._schema).parquet(*overlapping)
+        in_span = earlier.where(F.col("recorded_ms").between(first, last))
+        return materialize(records.join(in_span, list(RECORD_ID), "anti"))
+
+
+def _spans(records: DataFrame) -> dict[int, tuple[int, int]]:
+    spans = records.groupBy("batch").agg(F.min("recorded_ms"), F.max("recorded_ms"))
+    return {batch: (first, last) for batch, first, last in spans.collect()}
 
 
 def _address(place: Topic | str) -> tuple[str, ...]:

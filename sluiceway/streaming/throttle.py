@@ -27,10 +27,16 @@ class ThrottledStream:
     A key's limiter is created by its first row and holds at most ``burst`` grant times. For rows
     that come in order, the grants equal those of the batch throttle, whatever the batch boundaries
     and restarts. A row that comes late queues behind those already granted; none is dropped.
+
+    Limiters are kept for ever, unless ``max_lateness`` bounds how late a row can be.
     """
 
-    def __init__(self, stream: DataFrame, limiter: Limiter, folder: Folder) -> None:
-        self.ledger = GrantLedger(folder, limiter, stream.schema, keep_states=VERSIONS_KEPT)
+    def __init__(
+        self, stream: DataFrame, limiter: Limiter, folder: Folder, max_lateness: int | None = None
+    ) -> None:
+        self.ledger = GrantLedger(
+            folder, limiter, stream.schema, keep_states=VERSIONS_KEPT, max_lateness=max_lateness
+        )
         self._stream = stream
         self._folder = folder
 
@@ -65,8 +71,10 @@ class ReleasedStream(ThrottledStream):
     falls silent. Held rows are stored with each batch and survive a restart.
     """
 
-    def __init__(self, stream: DataFrame, limiter: Limiter, folder: Folder) -> None:
-        super().__init__(stream, limiter, folder)
+    def __init__(
+        self, stream: DataFrame, limiter: Limiter, folder: Folder, max_lateness: int | None = None
+    ) -> None:
+        super().__init__(stream, limiter, folder, max_lateness)
         self._held = Versions(folder / "held", self.ledger.schema, VERSIONS_KEPT)
         self._released = folder / "released"
 

@@ -14,6 +14,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sluiceway.functions.times import SECOND_MS, floor_div
 from sluiceway.session import shuffle_partitions
 
+# A trigger interval for queries with timers, which otherwise run empty batches without pause.
+TIMER_INTERVAL = "1 second"
+
 _POLL_SECONDS = 0.05
 
 
