@@ -65,14 +65,8 @@ def _parse_strictly(payload: Column, field: str) -> Column:
     The payload is parsed as the first element of an array whose second element holds the payload's
     hash. Finding the hash in that place proves that the payload was one complete value.
     """
-    checksum = F.xxhash64(payload)
-    framed = F.concat(
-        F.lit("["),
-        utf8_text(payload),
-        F.lit(',{"_checksum":'),
-        checksum.cast("string"),
-        F.lit("}]"),
-    )
+    text, checksum = utf8_text(payload), F.xxhash64(payload)
+    framed = F.concat(F.lit("["), text, F.format_string(',{"_checksum":%d}]', checksum))
     element = StructType([StructField(field, VariantType())]).add("_checksum", "long")
 
     def interpret(parsed: Column) -> Column:
@@ -80,7 +74,9 @@ def _parse_strictly(payload: Column, field: str) -> Column:
         is_one_object = (
             (F.size(parsed) == 2) & body.isNotNull() & (F.get(parsed, 1)["_checksum"] == checksum)
         )
-        kind = F.when(is_one_object, F.coalesce(F.schema_of_variant(body[field]), F.lit("VOID")))
+        # A field that Spark fails to convert reads as null too, so absence has to be confirmed.
+        absent = F.when(~F.array_contains(F.json_object_keys(text), field), "VOID")
+        kind = F.when(is_one_object, F.coalesce(F.schema_of_variant(body[field]), absent))
         is_valid = F.coalesce(kind.isin("BIGINT", "VOID"), F.lit(False))
         return _reading(F.when(kind == "BIGINT", body[field]), is_malformed=~is_valid)
 

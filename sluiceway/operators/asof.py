@@ -47,7 +47,7 @@ def _merge_marks(rows: DataFrame, time: str, marks: DataFrame) -> DataFrame:
     spans = materialize(
         linked.select(mark.alias(time), F.struct(mark, "following").alias("_opens"))
     )
-    merged = rows.unionByName(spans, allowMissingColumns=True).withColumn(
+    merged = spans.unionByName(rows, allowMissingColumns=True).withColumn(
         "_is_row", F.col("_opens").isNull()
     )
     placed = with_running(merged, [], [time, "_is_row"], {"_span": running_max(F.col("_opens"))})

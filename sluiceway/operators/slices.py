@@ -91,7 +91,7 @@ class Slices:
         if they are costly to compute. Without keys, the whole table is one sequence.
         """
         spark = rows.sparkSession
-        uncut = cls(tuple(keys), tuple(order))
+        uncut = cls(tuple(dict.fromkeys(keys)), tuple(dict.fromkeys(order)))
         row_count = rows.count() if row_count is None else row_count
         slice_count = min(slices_per_task * shuffle_partitions(spark), MAX_CUTS)
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

@@ -1,6 +1,7 @@
 """Building small DataFrames and comparing results."""
 
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -48,3 +49,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     ]
     assert rows_of(result) == expected
     return len(expected)
+
+
+def stored_files(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
