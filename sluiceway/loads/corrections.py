@@ -13,7 +13,8 @@ from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit
 from sluiceway.service.grants import CLIENT_LIMITER, QUOTA_KEYS, grant_requests
-from sluiceway.sources.folders import Folder, materialize
+from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import materialize
 
 _SCHEMA = """
     request_id BIGINT, quota_type STRING, client_id STRING, arrival_ms BIGINT, burst INT,

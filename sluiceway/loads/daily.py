@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
-from sluiceway.functions.times import utc_date
+from sluiceway.functions.times import DAY_MS, utc_date
 from sluiceway.loads.ledger import GrantLedger
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit
@@ -48,7 +48,9 @@ class DailyGrants:
         begun = _days(self._ledger.table)
         if any(other > day or (other < day and other not in finished) for other in begun):
             raise ValueError(f"cannot load {day}: a later day is loaded or an earlier unfinished")
-        self._ledger.add(_version(day), self._admitted(day), day)
+        grants = self._ledger.grant(_version(day), self._admitted(day), part_value=day)
+        next_midnight_ms = ((day - date(1970, 1, 1)).days + 1) * DAY_MS
+        self._ledger.close(_version(day), grants, horizon=next_midnight_ms)
 
     def catch_up(self, through: date = date.max) -> None:
         """Load every day of the log that isn't loaded yet, up to the last that is complete."""

@@ -18,7 +18,8 @@ from sluiceway.service.envelopes import (
     distinct_records,
 )
 from sluiceway.session import run_together
-from sluiceway.sources.folders import Folder, materialize
+from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import materialize
 
 _DAY = "arrival_date"
 

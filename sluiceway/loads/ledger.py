@@ -14,6 +14,7 @@ from sluiceway.operators.throttle import (
     throttle,
 )
 from sluiceway.sources.folders import Folder, Versions
+from sluiceway.sources.scratch import scratch_scope
 
 
 class GrantLedger:
@@ -21,7 +22,7 @@ class GrantLedger:
 
     An increment reads its own rows and the state before it, never earlier grants. It goes through
     the batch throttle, so it may be of any size and its heavy keys are split. An increment that is
-    added again changes nothing, and one that was interrupted is completed.
+    run again changes nothing, and one that was interrupted is completed.
 
     Args:
         folder: Holds ``grants``, with one partition per increment, and ``state``.
@@ -29,9 +30,6 @@ class GrantLedger:
         schema: The schema of the rows to be throttled.
         part_column: The name of the grants table's partition column.
         keep_states: How many states to retain, or None for all.
-        max_lateness: A promise that no row's time is further than this behind an earlier
-            increment's latest. Limiters that can no longer matter are then forgotten, so the state
-            grows with the active keys only. With None, every limiter is kept.
     """
 
     def __init__(
@@ -41,36 +39,35 @@ class GrantLedger:
         schema: StructType,
         part_column: str = "batch",
         keep_states: int | None = None,
-        max_lateness: int | None = None,
     ) -> None:
         self.table = folder / "grants"
         self.schema = grant_schema(schema)
         self.state = Versions(folder / "state", state_schema(schema, limiter), keep_states)
         self._limiter = limiter
         self._part_column = part_column
-        self._max_lateness = max_lateness
-
-    def add(self, number: int, rows: DataFrame, part_value: object = None) -> DataFrame:
-        """Store the grants of increment ``number`` and the state after it; return the grants."""
-        grants = self.grant(number, rows, part_value)
-        self.save_state(number, grants)
-        return grants
 
     def grant(self, number: int, rows: DataFrame, part_value: object = None) -> DataFrame:
-        """The first half of :meth:`add`. The partition is named by the number unless given."""
+        """Store and return an increment's grants, in a partition named by default by its number."""
         part = self.table.part(self._part_column, number if part_value is None else part_value)
         if part.exists():
             return part.read(self.schema)
-        return part.publish(throttle(rows, self._limiter, self.state.before(number)))
+        with scratch_scope():
+            return part.publish(throttle(rows, self._limiter, self.state.before(number)))
+
+    def close(self, number: int, grants: DataFrame, horizon: int | None = None) -> None:
+        """Finish an increment by storing the state after its grants.
+
+        With a ``horizon`` before which no further row arrives, only the limiters that are busy
+        beyond it are stored, rather than all that were ever used.
+        """
+        closing = closing_state(grants, self._limiter, self.state.before(number), horizon)
+        self.state.publish(number, closing)
 
-    def save_state(self, number: int, grants: DataFrame) -> DataFrame:
-        """The second half of :meth:`add`; returns the state."""
-        closing = closing_state(grants, self._limiter, self.state.before(number))
-        if self._max_lateness is not None:
-            latest = grants.agg(F.max(self._limiter.time)).scalar()
-            is_idle = F.col("idle_from_ms") <= latest - self._max_lateness
-            closing = closing.where(~F.coalesce(is_idle, F.lit(False)))
-        return self.state.publish(number, closing)
+    def horizon_after(self, grants: DataFrame, max_lateness: int | None) -> int | None:
+        """The horizon if no further row is more than ``max_lateness`` behind the latest granted."""
+        if max_lateness is None:
+            return None
+        return grants.agg(F.max(self._limiter.time) - max_lateness).first()[0]
 
     def grants(self) -> DataFrame:
         """All grants so far."""

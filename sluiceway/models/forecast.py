@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import HOUR_MS, floor_div
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 _HOURS_PER_DAY = 24
 # The level of weekdays or weekends is estimated as if so many average days were among them, which

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.slices import running_max, with_running
 from sluiceway.rules import IDENTIFY
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 FEATURES = ("log_requests", "identify_share", "rapid_share")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import DAY_MS, SECOND_MS, floor_div
 from sluiceway.reports.replies import first_replies
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 8
 _REGULARIZATION = 1e-3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.operators.slices import running_max, running_min, with_running
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 MAX_INLINE_MARKS = 4096
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def least_connected(links: DataFrame) -> DataFrame:

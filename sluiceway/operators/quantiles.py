@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.slices import SLICE, Slices, running_sum
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def leaders(

@@ -15,14 +15,14 @@ from collections import deque
 from dataclasses import dataclass
 from itertools import count, repeat
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.operators import kernels
-from sluiceway.operators.slices import SLICE, Slices, is_heavy
+from sluiceway.operators.slices import SLICE, Slices, is_heavy, slice_rows
 from sluiceway.operators.throttle import Limiter
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 NO_DEADLINE = 2**63 - 1
 _SLICES_PER_TASK = 4
@@ -37,10 +37,9 @@ State = tuple[int, ...]
 
 def in_serving_order(labelled: DataFrame, slices: Slices) -> DataFrame:
     """Lay labelled rows out for a kernel: sorted within tasks, with each slice's start marked."""
-    in_slice = Window.partitionBy(SLICE, *slices.keys).orderBy(*slices.order)
     return (
-        labelled.repartition(SLICE)
-        .withColumn("_opens", F.row_number().over(in_slice) == 1)
+        slices.spread(labelled)
+        .withColumn("_opens", F.row_number().over(slices.window()) == 1)
         .sortWithinPartitions(SLICE, *slices.keys, *slices.order)
     )
 
@@ -51,14 +50,13 @@ def apply_rule(
     """Add ``grant_ms`` and ``wait_ms`` as ``rule`` decides them for each key in arrival order."""
     if limiter.served_by:
         raise ValueError("sequential rules serve rows in the order of their time")
-    slices = Slices.plan(rows, limiter.keys, limiter.order, slices_per_task=_SLICES_PER_TASK)
+    slices, labelled = slice_rows(rows, limiter.keys, limiter.order, _SLICES_PER_TASK)
     inputs = {
         "_time": F.col(limiter.time).cast("long"),
         "_deadline": F.coalesce(F.lit(deadline), F.lit(NO_DEADLINE)),
         "_burst": limiter.burst_column,
         "_period": limiter.period_column,
     }
-    labelled = slices.label(rows)
     openings: dict[int, State] = {}
     if slices.heavy_keys:
         heavy = labelled.where(is_heavy()).withColumns(inputs)
@@ -105,7 +103,7 @@ def _settle(heavy: DataFrame, slices: Slices, rule: kernels.Rule) -> dict[int, S
         to_try = {}
         for key in slices.heavy_keys:
             state, is_guess = (), False
-            # Rows that tie across several cuts leave the slices between them empty.
+            # A key's first slice is empty if all the rows before its first cut tie with it.
             for number in filter(trials.__contains__, key):
                 trial = trials[number]
                 if trial.opening == state:

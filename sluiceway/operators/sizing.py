@@ -20,9 +20,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sluiceway.functions.times import floor_div
 from sluiceway.operators import kernels
 from sluiceway.operators.sequential import in_serving_order
-from sluiceway.operators.slices import Slices
+from sluiceway.operators.slices import slice_rows
 from sluiceway.operators.throttle import Limiter, throttle
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 CHUNK_ROWS = 262_144
 _FIGURES = ("requests", "min_burst", "max_wait_ms")
@@ -43,9 +43,9 @@ def smallest_bursts(
     arrivals = rows.select(
         *keys, F.col(time).cast("long").alias("_time"), F.col(period).cast("long").alias("_period")
     )
-    slices = Slices.plan(arrivals, keys, ["_time"])
+    slices, labelled = slice_rows(arrivals, keys, ["_time"])
     figures = (StructField(name, LongType()) for name in _FIGURES)
-    by_chunk = in_serving_order(slices.label(arrivals), slices).mapInArrow(
+    by_chunk = in_serving_order(labelled, slices).mapInArrow(
         lambda batches: kernels.size_bursts(batches, keys, max_wait, chunk_rows),
         StructType([*arrivals.select(keys).schema, *figures]),
     )

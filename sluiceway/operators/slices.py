@@ -9,7 +9,7 @@ keys are not cut, and without a heavy key a scan is a plain window over one shuf
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise, starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.session import shuffle_partitions
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 # Slices of heavy keys are numbered from 0, consecutively within a key. The slice of a light key
 # is a negative hash of the key.
 SLICE = "_slice"
+_ROW_NUMBER = "_row_number"
+LABELS = (SLICE, _ROW_NUMBER)
 
 MIN_SLICE_ROWS_SETTING = "spark.sluiceway.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 131_072
+DEFAULT_MIN_SLICE_ROWS = 32_768
 MAX_CUTS = 65_536
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
 
 
@@ -68,13 +71,15 @@ def running_min(value: Column, inclusive: bool = True) -> Running:
 class Slices:
     """Where the heavy keys of a table are cut. The cuts affect balance only, never results.
 
-    ``heavy_keys`` holds the slice numbers of each key that is cut.
+    ``heavy_keys`` holds the slice numbers of each key that is cut. ``has_long_tie`` tells whether
+    more than a slice of rows are equal in key and order, so that no cut can part them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     heavy_keys: tuple[range, ...] = ()
+    has_long_tie: bool = False
 
     @classmethod
     def plan(
@@ -82,29 +87,34 @@ class Slices:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        row_count: int | None = None,
-        slices_per_task: int = 8,
+        slices_per_task: int = _SLICES_PER_TASK,
     ) -> Slices:
-        """Choose cuts from a sample of the rows.
+        """Choose cuts for the keys that exceed a task's even share of the rows.
 
-        This reads ``rows`` up to twice, and ``scan`` reads them again, so materialize them first
-        if they are costly to compute. Without keys, the whole table is one sequence.
+        This counts ``rows`` and, unless they are few, samples them; ``scan`` reads them again. So
+        materialize them first if they are costly to compute. Without keys, the table is one key.
         """
         spark = rows.sparkSession
         uncut = cls(tuple(dict.fromkeys(keys)), tuple(dict.fromkeys(order)))
-        row_count = rows.count() if row_count is None else row_count
-        slice_count = min(slices_per_task * shuffle_partitions(spark), MAX_CUTS)
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, row_count // slice_count + 1)
-        if row_count <= 2 * slice_rows:
+        row_count = rows.count()
+        if row_count <= smallest * _SLICES_PER_TASK:
             return uncut
+        even_share = row_count // shuffle_partitions(spark)
+        size = max(smallest, even_share // slices_per_task, row_count // MAX_CUTS + 1)
+        is_large = F.col("_cut_count") >= max(2, even_share // size)
         # Collecting the cuts, at most MAX_CUTS, fixes them for every later stage and retry.
-        cuts = uncut._sample_cuts(rows, slice_rows).toArrow()
+        cuts = uncut._sample_cuts(rows, size).where(is_large).toArrow()
         if not cuts.num_rows:
             return uncut
         starts = list(accumulate((n + 1 for n in cuts["_cut_count"].to_pylist()), initial=0))
-        numbered = spark.createDataFrame(cuts.append_column("_first_slice", [starts[:-1]]))
-        return cls(uncut.keys, uncut.order, numbered, tuple(starmap(range, pairwise(starts))))
+        numbered = cuts.append_column("_first_slice", [starts[:-1]])
+        return replace(
+            uncut,
+            cuts=spark.createDataFrame(numbered),
+            heavy_keys=tuple(starmap(range, pairwise(starts))),
+            has_long_tie=any(cuts["_has_tie"].to_pylist()),
+        )
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column. Rows that tie in the order share a slice."""
@@ -120,29 +130,40 @@ class Slices:
         slice_id = F.coalesce(F.col("_first_slice") + F.col(PASSED), self._light_slice)
         return searched.select(*rows.columns, slice_id.alias(SLICE))
 
-    def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        """Add running aggregates to labelled rows. Consecutive scans share one shuffle."""
-        in_slice = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
-        scanned = rows.repartition(SLICE).withColumns(
-            {
-                name: running.aggregate(running.value).over(so_far(in_slice, running.inclusive))
-                for name, running in columns.items()
-            }
-        )
+    def spread(self, labelled: DataFrame) -> DataFrame:
+        """Shuffle labelled rows so that each slice lies in one task."""
         if self.cuts is None:
-            return scanned
-        corrected = {
-            name: running.combine(F.col(name), F.col("_carry")[name])
-            for name, running in columns.items()
-        }
-        return (
-            scanned.join(F.broadcast(self._carry(rows, columns)), SLICE, "left")
-            .withColumns(corrected)
-            .select(*scanned.columns)
-        )
+            return labelled.repartition(SLICE)
+        # A heavy key's rows compress so well that adaptive execution might put them back together.
+        return labelled.repartition(shuffle_partitions(labelled.sparkSession), SLICE)
+
+    def window(self, *within: str) -> WindowSpec:
+        """Each slice's rows in their order, separately for each value of further columns."""
+        return Window.partitionBy(SLICE, *within, *self.keys).orderBy(*self.order)
+
+    def scan(self, labelled: DataFrame, *steps: Mapping[str, Running]) -> DataFrame:
+        """Add running aggregates over one shuffle. A step may use the columns of earlier steps."""
+        # The first totals need no order, so they are taken from the rows before the shuffle.
+        rows, summarized = self.spread(labelled), labelled
+        for columns in steps:
+            rows = rows.withColumns(
+                {
+                    name: each.aggregate(each.value).over(so_far(self.window(), each.inclusive))
+                    for name, each in columns.items()
+                }
+            )
+            if self.cuts is not None:
+                carry = F.broadcast(self._carry(summarized, columns))
+                corrected = {
+                    name: each.combine(F.col(name), F.col("_carry")[name])
+                    for name, each in columns.items()
+                }
+                rows = rows.join(carry, SLICE, "left").withColumns(corrected).select(rows.columns)
+            summarized = rows
+        return rows
 
     def attach(self, rows: DataFrame, per_key: DataFrame, name: str) -> DataFrame:
-        """Add each key's row of ``per_key`` as a struct, without shuffling scanned rows again."""
+        """Add each key's row of ``per_key`` as a struct, without shuffling spread rows again."""
         values = [column for column in per_key.columns if column not in self.keys]
         if self.cuts is None:
             home = self._light_slice
@@ -171,20 +192,23 @@ class Slices:
     def _light_slice(self) -> Column:
         return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(self._key), 1))
 
-    def _sample_cuts(self, rows: DataFrame, slice_rows: int) -> DataFrame:
-        """One row for each key that fills two slices or more, with its ascending cuts."""
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(Window.partitionBy("_cut_key").orderBy("place"))
+    def _sample_cuts(self, rows: DataFrame, slice_size: int) -> DataFrame:
+        """One row for each key that fills a slice, with its ascending ``_cuts``."""
+        stride = min(_SAMPLES_PER_SLICE, slice_size)
+        by_place = Window.partitionBy("_cut_key").orderBy("place")
         return (
-            rows.sample(stride / slice_rows, seed=0)
+            rows.sample(stride / slice_size, seed=0)
             .select(self._key.alias("_cut_key"), F.struct(*self.order).alias("place"))
-            .withColumn("is_cut", rank % stride == 0)
+            .withColumn("is_cut", F.row_number().over(by_place) % stride == 0)
             .where("is_cut")
+            .withColumn("repeats", F.lag("place").over(by_place).eqNullSafe(F.col("place")))
             .limit(MAX_CUTS)
             .groupBy("_cut_key")
-            .agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
-            .withColumn("_cut_count", F.size("_cuts"))
-            .where(F.col("_cut_count") >= 2)
+            .agg(
+                F.sort_array(F.collect_list("place")).alias("_cuts"),
+                F.count("*").alias("_cut_count"),
+                F.bool_or("repeats").alias("_has_tie"),
+            )
         )
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
@@ -202,12 +226,23 @@ class Slices:
         return materialize(totals.select(SLICE, F.struct(*carried).alias("_carry")))
 
 
+def slice_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices_per_task: int = _SLICES_PER_TASK,
+) -> tuple[Slices, DataFrame]:
+    """Plan the slices of a table and label its rows. A long tie is first broken arbitrarily."""
+    slices = Slices.plan(rows, keys, order, slices_per_task)
+    if slices.has_long_tie:
+        rows = materialize(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        slices = Slices.plan(rows, keys, [*order, _ROW_NUMBER], slices_per_task)
+    return slices, slices.label(rows)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Running]
 ) -> DataFrame:
     """Add running aggregates per key in ascending order. A step may use those of earlier steps."""
-    slices = Slices.plan(rows, keys, order)
-    rows = slices.label(rows)
-    for columns in steps:
-        rows = slices.scan(rows, columns)
-    return rows.drop(SLICE)
+    slices, labelled = slice_rows(rows, keys, order)
+    return slices.scan(labelled, *steps).drop(*LABELS)

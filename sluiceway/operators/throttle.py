@@ -3,12 +3,12 @@
 The rule is a sliding log. A row is granted when it arrives or one period after the grant ``burst``
 places earlier, whichever is later, so no span of one period ever holds more than ``burst`` grants::
 
-    grant[i] = max(ready[i], grant[i - burst] + period)
+    grant[i] = max(arrival[i], grant[i - burst] + period)
 
 That looks sequential, but rows ``burst`` places apart form a lane that no other row touches. With
 ``turn = i div burst``, the recurrence unrolls within a lane into a running maximum::
 
-    grant[i] = turn[i] * period + max(ready[j] - turn[j] * period  for j <= i in the lane)
+    grant[i] = turn[i] * period + max(arrival[j] - turn[j] * period  for j <= i in the lane)
 
 So the throttle is two windows over one shuffle. And since earlier rows only ever put a floor under
 each lane, a heavy key can be throttled slice by slice, and a table increment by increment, with the
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType, TimestampNTZType
 
 from sluiceway.functions.times import floor_div
-from sluiceway.operators.slices import SLICE, Slices, is_heavy, so_far
-from sluiceway.sources.folders import materialize
+from sluiceway.operators.slices import LABELS, SLICE, Slices, is_heavy, slice_rows, so_far
+from sluiceway.sources.scratch import materialize
 
 MAX_BROADCAST_LANES = 2_000_000
 
@@ -64,6 +64,8 @@ class Limiter:
     def __post_init__(self) -> None:
         if isinstance(self.keys, str) or isinstance(self.tiebreak, str):
             raise TypeError("keys and tiebreak are lists of column names")
+        if taken := {*self.keys, self.time, *self.order} & {*_RESULTS.names}:
+            raise ValueError(f"rename {sorted(taken)}: the throttle adds columns of that name")
         for name, limit in (("burst", self.burst), ("period", self.period)):
             if not isinstance(limit, str) and limit < 1:
                 raise ValueError(f"{name} must be at least 1, not {limit}")
@@ -97,9 +99,12 @@ def throttle(rows: DataFrame, limiter: Limiter, state: DataFrame | None = None)
     Adds ``grant_ms``, ``wait_ms``, ``position`` (the number of the key's rows served earlier) and
     ``is_late`` (whether one of those arrived after this row). With ``state`` from
     :func:`closing_state`, the limiters carry on as if the earlier rows were part of the table.
+
+    The rows are read more than once, first by this call to look for heavy keys. Materialize them
+    if they are costly to compute or could come out differently each time.
     """
-    slices = Slices.plan(rows, limiter.keys, limiter.order)
-    scheduled = _schedule(slices.label(rows).repartition(SLICE), limiter, slices)
+    slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
+    scheduled = _schedule(slices.spread(labelled), limiter, slices)
     if state is not None:
         scheduled = _resume(slices.attach(scheduled, state, "_state"), limiter)
     return _with_results(scheduled, rows.columns, limiter)
@@ -113,10 +118,10 @@ def throttle_scenarios(
     ``values`` is an array of the scenarios, numbers or flags, that a row takes part in. The result
     has a row for each of them in column ``scenario``, which may be the limiter's burst or period.
     """
-    slices = Slices.plan(rows, limiter.keys, limiter.order)
-    trials = slices.label(rows).repartition(SLICE).withColumn(scenario, F.explode(values))
+    slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
+    trials = slices.spread(labelled).withColumn(scenario, F.explode(values))
     scheduled = _schedule(trials, limiter, slices, [scenario])
-    return _with_results(scheduled, [name for name in trials.columns if name != SLICE], limiter)
+    return _with_results(scheduled, trials.drop(*LABELS).columns, limiter)
 
 
 def _schedule(
@@ -124,7 +129,7 @@ def _schedule(
 ) -> DataFrame:
     """Add ``position``, ``grant_ms`` and ``_latest``, the greatest time served so far."""
     burst, position, time = limiter.burst_column, F.col("position"), F.col(limiter.time)
-    in_queue = so_far(Window.partitionBy(SLICE, *scenario, *limiter.keys).orderBy(*limiter.order))
+    in_queue = so_far(slices.window(*scenario))
     in_lane = so_far(Window.partitionBy("_lane", SLICE, *scenario, *limiter.keys).orderBy(position))
     queued = rows.withColumns(
         {
@@ -233,7 +238,10 @@ def throttle_timestamps(
 
 
 def closing_state(
-    grants: DataFrame, limiter: Limiter, opening: DataFrame | None = None
+    grants: DataFrame,
+    limiter: Limiter,
+    opening: DataFrame | None = None,
+    horizon: int | None = None,
 ) -> DataFrame:
     """What each limiter has to remember after these grants, given the state they started from.
 
@@ -241,22 +249,29 @@ def closing_state(
     times in ascending order, ``latest_arrival_ms`` is the greatest time seen, and none of it
     affects a row that arrives at ``idle_from_ms`` or later. Each lane is reduced to its last grant
     before the shuffle, so a key's traffic affects neither size nor skew.
+
+    ``horizon`` promises that no further row has an earlier time. Whatever is idle by then is
+    forgotten, which changes no grant; a forgotten key only counts its positions from 0 again.
     """
+    idle_from = F.col("grant_ms") + limiter.period_column
+    if horizon is not None:
+        grants = grants.where(idle_from > horizon)
+        opening = None if opening is None else opening.where(F.col("idle_from_ms") > horizon)
     burst = limiter.burst_column
     pieces = grants.groupBy(
         *limiter.keys, burst.alias("_burst"), (F.col("position") % burst).alias("_lane")
     ).agg(
-        F.count("*").alias("grants"),
+        (F.max("position") + 1).alias("grants"),
         F.array(F.max("grant_ms")).alias("recent_grants_ms"),
         F.max(limiter.time).cast("long").alias("latest_arrival_ms"),
-        F.max(F.col("grant_ms") + limiter.period_column).alias("idle_from_ms"),
+        F.max(idle_from).alias("idle_from_ms"),
     )
     if opening is not None:
         pieces = pieces.unionByName(opening, allowMissingColumns=True)
     newest_first = F.sort_array(F.flatten(F.collect_list("recent_grants_ms")), asc=False)
     kept = F.least(F.max("_burst"), F.size(newest_first)).cast("int")
     return pieces.groupBy(*limiter.keys).agg(
-        F.sum("grants").alias("grants"),
+        F.max("grants").alias("grants"),
         F.reverse(F.slice(newest_first, 1, kept)).alias("recent_grants_ms"),
         F.max("latest_arrival_ms").alias("latest_arrival_ms"),
         F.max("idle_from_ms").alias("idle_from_ms"),

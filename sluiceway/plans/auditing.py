@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.reports import quality, replies, service_log
 from sluiceway.service.grants import grant_requests
-from sluiceway.sources.folders import scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 
 

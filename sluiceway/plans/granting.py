@@ -13,7 +13,7 @@ from sluiceway.service import admission, grants, replies
 from sluiceway.service.decisions import log_decisions
 from sluiceway.service.grants import GRANT_COLUMNS
 from sluiceway.sources import broker
-from sluiceway.sources.folders import scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 
 # A limit on what each cluster sends under each message key, known to the service or not.

@@ -10,7 +10,7 @@ from sluiceway.service import envelopes
 from sluiceway.service.capture import replay_capture
 from sluiceway.service.envelopes import RECORD_ID
 from sluiceway.sources import broker
-from sluiceway.sources.folders import scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import table_path
 
 

@@ -9,7 +9,7 @@ from sluiceway.loads.daily import DailyGrants, divide_by_day
 from sluiceway.loads.limits import LimitTable
 from sluiceway.service.admission import landed_late
 from sluiceway.service.grants import grant_requests, limiter_snapshot
-from sluiceway.sources.folders import scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming.replay import Replay
 

@@ -11,7 +11,7 @@ from sluiceway.models.slow_replies import score_slow_replies
 from sluiceway.reports import demand
 from sluiceway.service.admission import admit, route_requests
 from sluiceway.service.grants import grant_requests
-from sluiceway.sources.folders import scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.times import DAY_MS, floor_to
 from sluiceway.plans.granting import CLUSTER_LIMITER, CLUSTER_TRAFFIC_COLUMNS
@@ -16,11 +17,18 @@ from sluiceway.service.grants import CLIENT_LIMITER, GRANT_COLUMNS
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import REPLY_SCHEMA, parse_responses
 from sluiceway.session import session_settings
-from sluiceway.sources.folders import Folder, scratch_folder
+from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable
-from sluiceway.streaming.replay import Replay, play, play_with_restart, running
+from sluiceway.streaming.replay import (
+    ONLY_BATCHES_WITH_DATA,
+    Replay,
+    play,
+    play_with_restart,
+    running,
+)
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.usage import ClientUsage
@@ -81,7 +89,7 @@ def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "throttle-stream")
     traffic = read_request_log(spark, data_dir).select(*CLUSTER_TRAFFIC_COLUMNS)
     replay = Replay(traffic, "arrival_ms", folder / "log")
-    throttled = ThrottledStream(replay.stream(), CLUSTER_LIMITER, folder)
+    throttled = ThrottledStream(replay.stream(), CLUSTER_LIMITER, folder, max_lateness=0)
     with running(throttled.start()) as query:
         play(query, replay)
     return throttled.grants().select(*CLUSTER_TRAFFIC_COLUMNS, "grant_ms", "wait_ms")
@@ -102,7 +110,7 @@ def release_when_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the log's own clock releases by its end, across a stop and restart."""
     folder = scratch_folder(spark, "release")
     replay = _replay_log(data_dir, folder)
-    throttled = ReleasedStream(admit(replay.stream()), CLIENT_LIMITER, folder)
+    throttled = ReleasedStream(admit(replay.stream()), CLIENT_LIMITER, folder, max_lateness=0)
     play_with_restart(throttled.start, replay)
     return throttled.released().select(*GRANT_COLUMNS)
 
@@ -142,7 +150,7 @@ def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = capture.select(*RECORD_ID, "msg_key", "msg_value", "msg_timestamp")
     replay = Replay(needed, "msg_timestamp", folder / "capture")
     rates = monitors.request_rates(replay.stream(), replay.clock())
-    return _final_figures(UpdatedTable(rates, ["minute_ms", "quota_type"], folder), replay)
+    return _all_windows(rates, folder, replay)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +158,10 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "overload-alerts")
     replay = _replay_log(data_dir, folder)
     alerts = monitors.overload_alerts(replay.stream(), replay.clock())
-    keys = ["quota_type", "client_id", "window_start_ms"]
-    return _final_figures(UpdatedTable(alerts, keys, folder), replay)
+    table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], folder)
+    with running(_start_monitor(spark, table)) as query:
+        play(query, replay)
+    return table.read()
 
 
 def stream_identify_storms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +170,7 @@ def stream_identify_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_request_log(spark, data_dir).where(F.col("request_key") == IDENTIFY.request_key)
     replay = Replay(attempts, "arrival_ms", folder / "log")
     storms = monitors.reconnect_storms(replay.stream(), replay.clock())
-    return _closed_sessions(storms, folder, replay)
+    return _all_windows(storms, folder, replay)
 
 
 def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,21 +180,18 @@ def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = read_table(spark, data_dir, "observed_replies").select("request_id", "reply_ms")
     replies = Replay(observed, "reply_ms", folder / "replies")
     timeouts = monitors.reply_timeouts(requests.stream(), replies.stream(), requests.clock(replies))
-    return _closed_sessions(timeouts, folder, requests, replies)
+    return _all_windows(timeouts, folder, requests, replies)
 
 
-def _final_figures(table: UpdatedTable, replay: Replay) -> DataFrame:
-    with running(table.start()) as query:
-        play(query, replay)
-    return table.read()
+def _start_monitor(spark: SparkSession, table: AppendedTable | UpdatedTable) -> StreamingQuery:
+    with session_settings(spark, monitors.MERGE_SESSIONS_EARLY | ONLY_BATCHES_WITH_DATA):
+        return table.start()
 
 
-def _closed_sessions(sessions: DataFrame, folder: Folder, *replays: Replay) -> DataFrame:
-    table = AppendedTable(sessions, folder)
-    with session_settings(folder.spark, monitors.MERGE_SESSIONS_EARLY):
-        query = table.start()
-    with running(query):
-        play(query, *replays)
-        Replay.finish(*replays)
-        query.processAllAvailable()
+def _all_windows(monitor: DataFrame, folder: Folder, replay: Replay, *others: Replay) -> DataFrame:
+    """The output of a monitor that runs on ``replay``'s clock, the last windows included."""
+    table = AppendedTable(monitor, folder)
+    with running(_start_monitor(folder.spark, table)) as query:
+        play(query, replay, *others)
+        replay.finish(query, *others)
     return table.read()

@@ -9,7 +9,7 @@ from sluiceway.functions.aggregates import sums
 from sluiceway.functions.times import MINUTE_MS, floor_to
 from sluiceway.operators.slices import running_max, running_min, running_sum, with_running
 from sluiceway.service.grants import QUOTA_KEYS
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def _queue_changes(grants: DataFrame) -> DataFrame:

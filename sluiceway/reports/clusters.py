@@ -12,7 +12,7 @@ from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit, route_requests
 from sluiceway.service.grants import QUOTA_KEYS, limiter_per
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def cross_cluster_blocking(grants: DataFrame) -> DataFrame:

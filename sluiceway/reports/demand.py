@@ -9,7 +9,7 @@ from sluiceway.functions.times import HOUR_MS, floor_div, utc_date
 from sluiceway.operators.ranking import leaders
 from sluiceway.operators.slices import running_sum, with_running
 from sluiceway.service.grants import QUOTA_KEYS
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 # Sketches of 2**14 registers take about 8 kB and have a standard error of 0.8%.
 _SKETCH_BITS = 14

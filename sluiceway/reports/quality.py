@@ -13,7 +13,7 @@ from sluiceway.operators.slices import Slices, running_max, with_running
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import is_expired, landed_late, route_requests
 from sluiceway.service.envelopes import RECORD_ID
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def offset_audit(envelopes: DataFrame) -> DataFrame:

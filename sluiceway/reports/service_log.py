@@ -14,7 +14,7 @@ from sluiceway.functions.log_lines import (
 )
 from sluiceway.operators.slices import running_max, running_sum, with_running
 from sluiceway.rules import STANDARD_RULES, Rules
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 
 def logged_decisions(log: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from sluiceway.operators.refill import throttle_with_deadlines
 from sluiceway.operators.throttle import Limiter, closing_state, throttle
 from sluiceway.rules import GRACE_MS, STANDARD_RULES, Rules
 from sluiceway.service.admission import admit, drop_expired, is_expired, route_requests
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 # A client has one quota per type, which all of its clusters share.
 QUOTA_KEYS = ("client_id", "quota_type")

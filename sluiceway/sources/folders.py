@@ -8,7 +8,6 @@ own streaming checkpoints, it takes a file system that renames folders atomicall
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,8 +18,6 @@ from pyspark.sql.types import StructType
 
 from sluiceway.session import run_together
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -106,6 +103,25 @@ class Folder:
         return self.read(rows.schema)
 
 
+class OwnFolder(Folder):
+    """A folder that this run has made itself, which is the only kind that it may remove."""
+
+    @classmethod
+    def within(cls, parent: Folder, label: str) -> OwnFolder:
+        """Make a folder under a new name."""
+        folder = cls(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        folder.create()
+        return folder
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
 def publish_all(tables: Mapping[Folder, DataFrame]) -> None:
     """Publish tables that don't depend on each other, as jobs that run side by side."""
     spark = next(iter(tables)).spark
@@ -123,7 +139,7 @@ class Versions:
         self._folder = folder
         self._schema = schema
         self._keep = keep
-        self._written: list[Folder] = []
+        self._written: list[OwnFolder] = []
 
     def numbers(self) -> list[int]:
         """The stored version numbers, oldest first."""
@@ -148,33 +164,7 @@ class Versions:
         is_new = not version.exists()
         stored = version.publish(rows)
         if is_new:
-            self._written.append(version)
+            self._written.append(OwnFolder(version.spark, version.path))
         while self._keep is not None and len(self._written) > self._keep:
-            outdated = self._written.pop(0)
-            outdated._file_system.delete(outdated._location, True)
+            self._written.pop(0).remove()
         return stored
-
-
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder in the session's shared checkpoint folder, removed when the application ends."""
-    folder = (Folder(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}").create()
-    folder._file_system.deleteOnExit(folder._location)
-    return folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage, so reuse is cheap and survives lost executors."""
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sluiceway-"))
-    return context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.operators.latest import latest_rows
 from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import scratch_scope
 
 # Spark runs at most its last micro-batch again, which needs the version before that batch.
 VERSIONS_KEPT = 3
@@ -22,7 +23,12 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a query. After a failure, ``handle`` gets the unfinished batch again."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_and_clean_up(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            handle(rows, batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_clean_up)
     return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
 
 

@@ -25,7 +25,9 @@ def request_rates(
 ) -> DataFrame:
     """The topic's load per minute and quota type, with redelivered records counted once.
 
-    Keys without a policy count under ``other``. Meant for update mode.
+    Keys without a policy count under ``other``. Copies are merged by an aggregate, which unlike
+    ``dropDuplicates`` thins them before the shuffle. Meant for append mode, in which a minute is
+    reported once it is over.
     """
     records = with_policy(open_envelopes(envelopes), rules.policies).select(
         *RECORD_ID,
@@ -35,8 +37,9 @@ def request_rates(
     )
     return (
         clock.watermark(records, "arrival_ms")
-        .dropDuplicates([*RECORD_ID, EVENT_TIME])
-        .groupBy(F.window(EVENT_TIME, "1 minute"), "quota_type")
+        .groupBy(F.window(EVENT_TIME, "1 minute"), *RECORD_ID, "quota_type")
+        .agg(F.max("size").alias("size"))
+        .groupBy("window", "quota_type")
         .agg(
             F.count("msg_offset").alias("records"),
             F.count_if(F.col("size").isNull()).alias("null_payloads"),

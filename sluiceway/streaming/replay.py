@@ -15,6 +15,9 @@ from sluiceway.session import shuffle_partitions
 from sluiceway.sources.folders import Folder
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
+# In a replay the next range is always at hand, so batches that only move the watermark are wasted.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 MIN_BATCHES = 3
 _MAX_ROWS_PER_TASK = 500_000
 _MIN_ROWS_PER_FILE = 10_000
@@ -82,11 +85,14 @@ class Replay:
         while (rows := self.deliver()) is not None:
             yield rows
 
-    def finish(self, *others: Replay) -> None:
+    def finish(self, query: StreamingQuery, *others: Replay) -> None:
         """Tell the clock that a day has passed since the last row, so that open windows close."""
         end_ms = max(replay._last for replay in (self, *others)) + DAY_MS
-        heartbeat = self.inbox.spark.range(end_ms, end_ms + 1, numPartitions=1)
-        (self._heartbeats / "end").publish(heartbeat.toDF("time_ms"))
+        heartbeat = self.inbox.spark.range(end_ms, end_ms + 1, numPartitions=1).toDF("time_ms")
+        # One batch moves the watermark, and the next acts on it.
+        for name in ("advance", "flush"):
+            (self._heartbeats / name).publish(heartbeat)
+            query.processAllAvailable()
 
 
 def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:

@@ -26,7 +26,8 @@ from sluiceway.service.outcomes import (
 )
 from sluiceway.session import run_together
 from sluiceway.sources.broker import Topic, read_requests, stream_responses
-from sluiceway.sources.folders import Folder, materialize, publish_all
+from sluiceway.sources.folders import Folder, publish_all
+from sluiceway.sources.scratch import materialize
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
 from sluiceway.streaming.timers import TIMER_INTERVAL, hold_until_due
 
@@ -65,15 +66,11 @@ class QuotaService:
         self._output = output
         self._rules = rules
         self._wire = wire
+        self._max_lateness = _CLOCK_CORRECTION_MS if wall_clock else None
         judged = self._judge(self._stream)
         self._received = _ReceivedRecords(output / "records", judged.schema)
-        self._ledger = GrantLedger(
-            output,
-            RECORD_LIMITER,
-            granted_records(judged).schema,
-            keep_states=VERSIONS_KEPT,
-            max_lateness=_CLOCK_CORRECTION_MS if wall_clock else None,
-        )
+        schema = granted_records(judged).schema
+        self._ledger = GrantLedger(output, RECORD_LIMITER, schema, keep_states=VERSIONS_KEPT)
 
     def start(self) -> StreamingQuery:
         """Start deciding requests, or resume from the saved progress and limiter state."""
@@ -108,13 +105,14 @@ class QuotaService:
         if not isinstance(self._source, Topic):
             judged = self._received.first_seen_in(batch)
         grants = self._ledger.grant(batch, granted_records(judged))
+        horizon = self._ledger.horizon_after(grants, self._max_lateness)
         outputs = {
             (self._output / name).part("batch", batch): rows
             for name, rows in service_outputs(judged, grants).items()
         }
         run_together(
             self._output.spark,
-            lambda: self._ledger.save_state(batch, grants),
+            lambda: self._ledger.close(batch, grants, horizon),
             lambda: publish_all(outputs),
         )
 

@@ -34,11 +34,10 @@ class ThrottledStream:
     def __init__(
         self, stream: DataFrame, limiter: Limiter, folder: Folder, max_lateness: int | None = None
     ) -> None:
-        self.ledger = GrantLedger(
-            folder, limiter, stream.schema, keep_states=VERSIONS_KEPT, max_lateness=max_lateness
-        )
+        self.ledger = GrantLedger(folder, limiter, stream.schema, keep_states=VERSIONS_KEPT)
         self._stream = stream
         self._folder = folder
+        self._max_lateness = max_lateness
 
     def backfill(self, history: DataFrame) -> None:
         """Grant earlier rows as a batch, so that the stream starts from their limiter state."""
@@ -60,8 +59,10 @@ class ThrottledStream:
         grants = self.ledger.table.create().read_stream(self.ledger.schema)
         return hold_until_due(grants, F.col("grant_ms"))
 
-    def _handle(self, rows: DataFrame, batch: int) -> None:
-        self.ledger.add(batch, rows)
+    def _handle(self, rows: DataFrame, batch: int) -> DataFrame:
+        grants = self.ledger.grant(batch, rows)
+        self.ledger.close(batch, grants, self.ledger.horizon_after(grants, self._max_lateness))
+        return grants
 
 
 class ReleasedStream(ThrottledStream):
@@ -86,10 +87,10 @@ class ReleasedStream(ThrottledStream):
         """The rows that still wait."""
         return self._held.current()
 
-    def _handle(self, rows: DataFrame, batch: int) -> None:
-        waiting = self.ledger.add(batch, rows)
-        if (held := self._held.before(batch)) is not None:
-            waiting = waiting.unionByName(held)
+    def _handle(self, rows: DataFrame, batch: int) -> DataFrame:
+        grants = super()._handle(rows, batch)
+        held = self._held.before(batch)
+        waiting = grants if held is None else grants.unionByName(held)
         clock = self.ledger.state.read(batch).agg(F.max("latest_arrival_ms")).first()[0]
         is_due = F.col("grant_ms") < F.lit(clock)
         run_together(
@@ -97,3 +98,4 @@ class ReleasedStream(ThrottledStream):
             lambda: self._released.part("batch", batch).publish(waiting.where(is_due)),
             lambda: self._held.publish(batch, waiting.where(~is_due)),
         )
+        return grants

@@ -18,6 +18,10 @@ from sluiceway.session import shuffle_partitions
 TIMER_INTERVAL = "1 second"
 
 _POLL_SECONDS = 0.05
+_KEEP_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
@@ -29,11 +33,12 @@ def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
     """
     now = F.unix_millis(F.current_timestamp())
     shards = shuffle_partitions(stream.sparkSession)
-    early = stream.where(due_ms > now).select(
-        floor_div(due_ms, SECOND_MS).alias("due_second"),
-        F.pmod(F.xxhash64(*stream.columns), F.lit(shards)).alias("shard"),
-        due_ms.alias("due_ms"),
-        F.to_json(F.struct(*stream.columns)).alias("row"),
+    packed = F.to_json(F.struct(*stream.columns), _KEEP_MICROSECONDS)
+    early = (
+        stream.where(due_ms > now)
+        .select(due_ms.alias("due_ms"), packed.alias("row"))
+        .withColumn("due_second", floor_div("due_ms", SECOND_MS))
+        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
     )
     released = early.groupBy("due_second", "shard").applyInPandasWithState(
         _release_function(),
@@ -42,7 +47,9 @@ def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
     )
-    unpacked = released.select(F.from_json("row", stream.schema).alias("row")).select("row.*")
+    unpacked = released.select(
+        F.from_json("row", stream.schema, _KEEP_MICROSECONDS).alias("row")
+    ).select("row.*")
     return stream.where(due_ms <= now).unionByName(unpacked).withColumn("released_ms", now)
 
 

@@ -3,7 +3,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from sluiceway.sources.folders import CHECKPOINT_SETTING, Versions, materialize, scratch_folder
+from sluiceway.sources.folders import Versions
+from sluiceway.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import rows_of
 
@@ -37,6 +38,14 @@ def test_steps_are_stored_in_the_sessions_checkpoint_folder(spark):
     assert files and all(urlparse(name).path.startswith(urlparse(shared).path) for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

@@ -75,7 +75,7 @@ def test_shedding_in_slices(spark, tiny_slices, load):
     assert grants_in(result) == brute_force.shedding(list(zip(arrivals, deadlines)), 4, 100)
 
 
-def test_rows_that_tie_across_many_cuts_stay_in_one_slice(spark, tiny_slices):
+def test_rows_may_tie_across_many_slices(spark, tiny_slices):
     arrivals = [0] * 200 + [150] * 200
     result = throttle_fixed_window(one_key(spark, arrivals), replace(LIMITER, tiebreak=[]))
     assert sorted(grants_in(result)) == brute_force.fixed_window(arrivals, 4, 100)

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from sluiceway.operators.slices import running_sum, with_running
 from sluiceway.operators.throttle import Limiter, closing_state, throttle
 from sluiceway.plans import granting, reporting
 from sluiceway.session import session_settings
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 
 LIMITER = Limiter(["key"], "time", ["id"], burst=50, period=1000)
 
@@ -61,12 +62,16 @@ def test_state_too_large_to_broadcast_costs_no_second_shuffle_of_the_rows(spark)
     assert operators.count("Exchange") == 2
 
 
-@pytest.mark.parametrize("time", ["id", "0L"], ids=["spread over time", "all in one instant"])
-def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, tiny_slices, time):
+@pytest.mark.parametrize(
+    ("time", "tiebreak"),
+    [("id", ["id"]), ("0L", ["id"]), ("0L", [])],
+    ids=["spread over time", "all in one instant", "all copies"],
+)
+def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, tiny_slices, time, tiebreak):
     size = 200_000
     rows = spark.range(size).selectExpr("id", f"{time} AS time", "if(id % 2 = 0, -1, id) AS key")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        grants = throttle(rows.repartition("key"), LIMITER)
+        grants = throttle(rows.repartition("key"), replace(LIMITER, tiebreak=tiebreak))
         per_task = grants.groupBy(F.spark_partition_id()).agg(F.count("grant_ms")).collect()
     assert sum(count for _, count in per_task) == size
     assert max(count for _, count in per_task) < size / 4

@@ -178,11 +178,31 @@ def test_a_batch_that_runs_again_is_not_counted_twice(inbox, folder, monkeypatch
 
 def test_request_rates_ignore_a_copy_in_a_later_batch(inbox, folder):
     rates = monitors.request_rates(inbox.stream(REQUEST_ENVELOPES), EventClock())
-    table = UpdatedTable(rates, ["minute_ms", "quota_type"], folder)
-    for batch in (requests_at([START_MS]), requests_at([START_MS, START_MS, START_MS + 60_000])):
+    table = AppendedTable(rates, folder)
+    for batch in (requests_at([START_MS]), requests_at([START_MS, START_MS, START_MS + 60_001])):
         inbox.add_records(batch)
         run(table)
-    assert rows_of(table.read(), "minute_ms", "records") == [(START_MS, 2), (START_MS + 60_000, 1)]
+    assert rows_of(table.read(), "minute_ms", "records") == [(START_MS, 2)]
+    inbox.add_records(requests_at([START_MS + 120_001], first_id=3))
+    assert rows_of(run(table).read(), "minute_ms", "records") == [
+        (START_MS, 2),
+        (START_MS + 60_000, 1),
+    ]
+
+
+def test_an_overload_is_reported_at_once_and_its_count_kept_current(inbox, folder):
+    alerts = monitors.overload_alerts(inbox.stream(), EventClock())
+    table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], folder)
+    inbox.add(requests_at([START_MS] * 3))
+    assert rows_of(run(table).read(), "requests") == [(3,), (3,)]
+    inbox.add(requests_at([START_MS + 5000]))
+    # Batch 1 had no rows and only moved the watermark.
+    with crash_before_publishing("updates/batch=2"):
+        run(table)
+    assert rows_of(run(table).read(), "window_start_ms", "requests") == [
+        (START_MS - 5000, 3),
+        (START_MS, 4),
+    ]
 
 
 def test_a_storm_spans_batches_and_is_reported_once_it_is_over(inbox, folder):

@@ -17,7 +17,7 @@ from sluiceway.operators.throttle import (
     throttle_timestamps,
 )
 from sluiceway.session import session_settings
-from sluiceway.sources.folders import materialize
+from sluiceway.sources.scratch import materialize
 from tests.support import brute_force
 from tests.support.frames import frame, rows_of
 
@@ -164,6 +164,11 @@ def test_a_column_with_a_limit_below_one_fails_the_job(spark, burst):
         throttle(rows, replace(LIMITER, burst="burst")).collect()
 
 
+def test_a_result_column_cannot_be_an_input_of_the_limit():
+    with pytest.raises(ValueError, match="grant_ms"):
+        replace(LIMITER, time="grant_ms")
+
+
 def test_a_bare_column_name_is_not_taken_for_a_list_of_keys():
     with pytest.raises(TypeError):
         replace(LIMITER, keys="key")
