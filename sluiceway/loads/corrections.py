@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.operators.latest import latest_rows
+from sluiceway.operators.slices import with_lookup
 from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit
@@ -86,6 +87,6 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     A grant a full period before its client's first new arrival does neither. The others are valid
     among themselves, so the limiter leaves each in place unless a new request gets in its way.
     """
-    since = new.groupBy(*QUOTA_KEYS).agg(F.min("arrival_ms").alias("since_ms"))
+    since = materialize(new.groupBy(*QUOTA_KEYS).agg(F.min("arrival_ms").alias("since_ms")))
     reaches = F.col("grant_ms") + F.col("period_ms") > F.col("since_ms")
-    return stored.join(since, list(QUOTA_KEYS)).where(reaches)
+    return with_lookup(stored, since, QUOTA_KEYS, spread_by="request_id").where(reaches)

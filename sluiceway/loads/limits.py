@@ -11,6 +11,7 @@ from sluiceway.sources.folders import Folder, Versions
 from sluiceway.sources.schemas import LIMIT_CHANGES
 
 _LIMIT_KEY = ("client_id", "request_key")
+_VERSIONS_KEPT = 3
 
 
 def invalid_reason() -> Column:
@@ -45,7 +46,7 @@ class LimitTable:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._winners = Versions(folder / "limits", LIMIT_CHANGES)
+        self._winners = Versions(folder / "limits", LIMIT_CHANGES, keep=_VERSIONS_KEPT)
         self._quarantine = folder / "quarantine"
 
     def apply(self, changes: DataFrame) -> None:

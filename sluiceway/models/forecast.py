@@ -9,66 +9,65 @@ from sluiceway.functions.times import HOUR_MS, floor_div
 from sluiceway.sources.scratch import materialize
 
 _HOURS_PER_DAY = 24
-# The level of weekdays or weekends is estimated as if so many average days were among them, which
-# keeps one or two odd days from setting it.
-_PRIOR_DAYS = 2
-
-
-def _is_weekend(epoch_day: Column | int) -> Column | bool:
-    """Day 0 was a Thursday."""
-    return (epoch_day % 7 + 10) % 7 >= 5
+_WEIGHT_OF_MEAN = 0.25
+_MAX_LEVEL = 2.0
 
 
 def forecast_hourly_demand(routed: DataFrame, held_out_days: int = 2) -> DataFrame:
     """Per type and hour of the log's last days, the ``actual`` count and its ``forecast``.
 
-    The model sees only earlier days. It multiplies the mean count of the hour of day by the level
-    of weekdays or weekends. Silent hours count as 0.
+    The model sees only earlier days. It scales the median count of the hour of day by the level of
+    weekdays or weekends. Medians keep a single storm from shaping the forecast, and a share of the
+    hour's mean allows for such storms recurring.
     """
-    hour, day = F.col("hour"), floor_div("hour", _HOURS_PER_DAY)
-    hour_of_day = F.pmod(hour, F.lit(_HOURS_PER_DAY)).alias("hour_of_day")
     counts = materialize(
         routed.groupBy("quota_type", floor_div("arrival_ms", HOUR_MS).alias("hour")).agg(
             F.count("*").alias("actual")
         )
     )
+    day = floor_div("hour", _HOURS_PER_DAY)
     first_day, last_day = counts.agg(F.min(day), F.max(day)).fillna(0).first()
-    training_days = range(first_day, last_day + 1 - held_out_days)
-    training = counts.where(day < training_days.stop)
+    is_training = day <= last_day - held_out_days
 
-    profile = training.groupBy("quota_type", hour_of_day).agg(
-        F.try_divide(F.sum("actual"), F.lit(len(training_days))).alias("usual")
+    every_hour = F.sequence(
+        F.lit(first_day * _HOURS_PER_DAY).cast("long"), F.lit((last_day + 1) * _HOURS_PER_DAY - 1)
+    )
+    hours = (
+        counts.where(is_training)
+        .select("quota_type")
+        .distinct()
+        .withColumn("hour", F.explode(every_hour))
+        .join(counts, ["quota_type", "hour"], "left")
+        .fillna({"actual": 0})
+        .withColumn("day", day)
+        .withColumn("hour_of_day", F.pmod("hour", F.lit(_HOURS_PER_DAY)))
+        .withColumn("is_weekend", F.weekday(F.date_from_unix_date(day.cast("int"))) >= 5)
     )
-    held_out_hours = F.sequence(
-        F.lit(training_days.stop * _HOURS_PER_DAY).cast("long"),
-        F.lit((last_day + 1) * _HOURS_PER_DAY - 1),
+    training = hours.where(is_training)
+    profile = training.groupBy("quota_type", "hour_of_day").agg(
+        F.avg("actual").alias("mean"), F.median("actual").alias("median")
     )
-    level = F.when(_is_weekend(day), F.col("weekend")).otherwise(F.col("weekday"))
+    level = F.when(F.col("is_weekend"), F.col("weekend")).otherwise(F.col("weekday"))
+    forecast = _WEIGHT_OF_MEAN * F.col("mean") + (1 - _WEIGHT_OF_MEAN) * F.col("median") * level
     return (
-        _day_levels(training.withColumn("is_weekend", _is_weekend(day)), training_days)
-        .withColumn("hour", F.explode(held_out_hours))
-        .select("*", hour_of_day)
-        .join(profile, ["quota_type", "hour_of_day"], "left")
-        .join(counts, ["quota_type", "hour"], "left")
-        .fillna({"usual": 0, "actual": 0})
-        .select(
-            "quota_type",
-            (hour * HOUR_MS).alias("hour_ms"),
-            "actual",
-            (F.col("usual") * level).alias("forecast"),
-        )
+        hours.where(~is_training)
+        .join(profile, ["quota_type", "hour_of_day"])
+        .join(_day_levels(training), "quota_type")
+        .withColumns({"hour_ms": F.col("hour") * HOUR_MS, "forecast": forecast})
+        .select("quota_type", "hour_ms", "actual", "forecast")
     )
 
 
-def _day_levels(training: DataFrame, days: range) -> DataFrame:
-    """Per type, the demand of a ``weekday`` and of a ``weekend`` day relative to an average day."""
+def _day_levels(training: DataFrame) -> DataFrame:
+    """Per type, the demand of a typical ``weekday`` and ``weekend`` day over that of any day."""
+    is_weekend = F.col("is_weekend")
 
-    def level(is_weekend: bool) -> Column:
-        such_days = sum(_is_weekend(day) == is_weekend for day in days)
-        on_such_days = F.when(F.col("is_weekend") == is_weekend, F.col("actual")).otherwise(0)
-        in_average_days = F.sum(on_such_days) / F.sum("actual") * len(days)
-        return (in_average_days + _PRIOR_DAYS) / (such_days + _PRIOR_DAYS)
+    def level(is_such_a_day: Column) -> Column:
+        typical = F.percentile_approx(F.when(is_such_a_day, F.col("total")), 0.5)
+        ratio = F.coalesce(F.try_divide(typical, F.percentile_approx("total", 0.5)), F.lit(1.0))
+        return F.least(ratio, F.lit(_MAX_LEVEL))
 
-    return training.groupBy("quota_type").agg(
-        level(False).alias("weekday"), level(True).alias("weekend")
+    days = training.groupBy("quota_type", "day", is_weekend).agg(F.sum("actual").alias("total"))
+    return days.groupBy("quota_type").agg(
+        level(~is_weekend).alias("weekday"), level(is_weekend).alias("weekend")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.operators.slices import with_lookup
 from sluiceway.sources.scratch import materialize
 
 
@@ -29,19 +30,21 @@ def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     return rows.where(one != other).select(high, low)
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _with_least_neighbour(edges: DataFrame, of: str, other: str) -> DataFrame:
+    """Add ``least``, the least of the lesser neighbours of one end of each edge."""
+    least = edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("least"))
+    return with_lookup(edges, least, [of], spread_by=other)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = _with_least_neighbour(edges, of="low", other="high")
     return _edges(joined, F.col("high"), F.coalesce("least", "low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours on to its least one."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = _with_least_neighbour(edges, of="high", other="low")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _edges(joined, moved, F.col("least"))
 

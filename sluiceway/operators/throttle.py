@@ -93,18 +93,30 @@ def _checked(name: str, limit: int | str) -> Column:
     return F.when(F.col(limit) >= 1, F.col(limit).cast("long")).otherwise(refusal)
 
 
-def throttle(rows: DataFrame, limiter: Limiter, state: DataFrame | None = None) -> DataFrame:
+def throttle(
+    rows: DataFrame,
+    limiter: Limiter,
+    state: DataFrame | None = None,
+    overrides: DataFrame | None = None,
+) -> DataFrame:
     """Give every row its grant. No row is refused or lost; it only waits.
 
     Adds ``grant_ms``, ``wait_ms``, ``position`` (the number of the key's rows served earlier) and
     ``is_late`` (whether one of those arrived after this row). With ``state`` from
     :func:`closing_state`, the limiters carry on as if the earlier rows were part of the table.
+    ``overrides`` has at most one row per key, whose other columns, such as the burst, replace those
+    of the key's rows. Neither costs a further shuffle of the rows.
 
     The rows are read more than once, first by this call to look for heavy keys. Materialize them
     if they are costly to compute or could come out differently each time.
     """
     slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
-    scheduled = _schedule(slices.spread(labelled), limiter, slices)
+    spread = slices.spread(labelled)
+    if overrides is not None:
+        replaced = overrides.drop(*limiter.keys).columns
+        own = {name: F.coalesce(F.col("_own")[name], name) for name in replaced}
+        spread = slices.attach(spread, overrides, "_own").withColumns(own)
+    scheduled = _schedule(spread, limiter, slices)
     if state is not None:
         scheduled = _resume(slices.attach(scheduled, state, "_state"), limiter)
     return _with_results(scheduled, rows.columns, limiter)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.aggregates import delayed, sums, total_wait
 from sluiceway.operators.components import least_connected
+from sluiceway.operators.slices import with_lookup
 from sluiceway.operators.sliding import breaches, trailing_counts
 from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
@@ -67,12 +68,12 @@ def cluster_groups(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
     # Linking a client's clusters to its least one connects them without listing every pair.
     homes = usage.groupBy("client_id").agg(F.min(cluster).alias("home"))
     links = materialize(
-        usage.join(homes, "client_id")
+        with_lookup(usage, homes, ["client_id"], spread_by="source_cluster")
         .groupBy(cluster, "home")
         .agg(F.count_if(cluster == F.col("home")).alias("clients"), *sums("requests"))
     )
     roots = least_connected(links.select(cluster, "home")).toDF("source_cluster", "root")
-    members = (
+    members = materialize(
         links.groupBy(cluster)
         .agg(*sums("clients", "requests"))
         .join(roots, "source_cluster", "left")
@@ -83,4 +84,5 @@ def cluster_groups(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFr
         F.sum("clients").alias("group_clients"),
         F.sum("requests").alias("group_requests"),
     )
-    return members.join(groups, "group_name").select(cluster, *groups.columns)
+    sized = with_lookup(members, groups, ["group_name"], spread_by="source_cluster")
+    return sized.select(cluster, *groups.columns)

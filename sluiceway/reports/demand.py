@@ -63,7 +63,8 @@ def demand_spikes(
 ) -> DataFrame:
     """The hours in which a client's demand is far above that of its hours just before.
 
-    Silent hours count as 0. Hours for which the log holds no full baseline are not judged.
+    Silent hours count as 0. Hours for which the log holds no full baseline are not judged. The
+    window runs over hourly counts, so its size doesn't depend on a client's traffic.
     """
     routed = routed.withColumn("hour", floor_div("arrival_ms", HOUR_MS))
     first_judged = routed.agg(F.min("hour") + baseline_hours).scalar()

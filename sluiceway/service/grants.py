@@ -12,11 +12,11 @@ from sluiceway.operators.refill import throttle_with_deadlines
 from sluiceway.operators.throttle import Limiter, closing_state, throttle
 from sluiceway.rules import GRACE_MS, STANDARD_RULES, Rules
 from sluiceway.service.admission import admit, drop_expired, is_expired, route_requests
-from sluiceway.sources.scratch import materialize
 
 # A client has one quota per type, which all of its clusters share.
 QUOTA_KEYS = ("client_id", "quota_type")
 CLIENT_LIMITER = Limiter(QUOTA_KEYS, "arrival_ms", ("request_id",), "burst", "period_ms")
+_LIMITER_PER_KEY = replace(CLIENT_LIMITER, keys=("client_id", "request_key"))
 
 GRANT_COLUMNS = (
     "request_id",
@@ -50,25 +50,15 @@ def grant_by_policy_table(
 ) -> DataFrame:
     """Grant under policies kept as data. Each key has its own quota, even if labels repeat."""
     admitted = route_requests(drop_expired(requests, grace_ms=grace_ms), policies)
-    return throttle(admitted, replace(CLIENT_LIMITER, keys=("client_id", "request_key")))
+    return throttle(admitted, _LIMITER_PER_KEY)
 
 
 def grant_by_client_limits(
     requests: DataFrame, limits: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Grant under each client's own limit for a key, or under the policy where it has none.
-
-    ``limits`` grows with the clients, so the join carries no hint: adaptive execution broadcasts
-    it while it measures small, and otherwise splits the partitions of heavy clients.
-    """
-    own = limits.select("client_id", "request_key", F.struct("burst", "period_ms").alias("own"))
-    limited = (
-        admit(requests, rules)
-        .join(own, ["client_id", "request_key"], "left")
-        .withColumns({name: F.coalesce(f"own.{name}", name) for name in ("burst", "period_ms")})
-        .drop("own")
-    )
-    return throttle(materialize(limited), CLIENT_LIMITER)
+    """Grant under each client's own limit for a key, or under the policy where it has none."""
+    own = limits.select(*_LIMITER_PER_KEY.keys, "burst", "period_ms")
+    return throttle(admit(requests, rules), _LIMITER_PER_KEY, overrides=own)
 
 
 def grant_or_shed(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

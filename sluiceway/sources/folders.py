@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from sluiceway.session import run_together
 
+# Only one task can read a row group, and rows this narrow would otherwise number millions in each.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 131_072}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -92,13 +95,11 @@ class Folder:
         """The files that are here or appear later, at any depth, as a stream."""
         return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **options: int | str
-    ) -> DataFrame:
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows here unless that was done before, and return what is stored."""
         if not self.exists():
             draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-            rows.write.options(**options).partitionBy(*partition_by).parquet(draft.path)
+            rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(draft.path)
             draft.move_to(self)
         return self.read(rows.schema)
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.sources.folders import Folder, OwnFolder
+from sluiceway.sources.folders import PARQUET_OPTIONS, Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +29,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, so reuse is cheap and survives lost executors."""
     path = (scratch_folder(rows.sparkSession, "step") / "rows").path
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
