@@ -25,8 +25,10 @@ SLICE = "_slice"
 _ROW_NUMBER = "_row_number"
 LABELS = (SLICE, _ROW_NUMBER)
 
-MIN_SLICE_ROWS_SETTING = "spark.sluiceway.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 32_768
+# A key below this size costs one task about a second, which is less than cutting it would.
+MIN_HEAVY_ROWS_SETTING = "spark.sluiceway.minHeavyKeyRows"
+DEFAULT_MIN_HEAVY_ROWS = 262_144
+
 MAX_CUTS = 65_536
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
@@ -96,13 +98,13 @@ class Slices:
         """
         spark = rows.sparkSession
         uncut = cls(tuple(dict.fromkeys(keys)), tuple(dict.fromkeys(order)))
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_heavy = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
         row_count = rows.count()
-        if row_count <= smallest * _SLICES_PER_TASK:
+        if row_count <= min_heavy:
             return uncut
-        even_share = row_count // shuffle_partitions(spark)
-        size = max(smallest, even_share // slices_per_task, row_count // MAX_CUTS + 1)
-        is_large = F.col("_cut_count") >= max(2, even_share // size)
+        heavy_size = max(min_heavy, row_count // shuffle_partitions(spark))
+        size = max(heavy_size // slices_per_task, row_count // MAX_CUTS + 1)
+        is_large = F.col("_cut_count") >= max(2, heavy_size // size)
         # Collecting the cuts, at most MAX_CUTS, fixes them for every later stage and retry.
         cuts = uncut._sample_cuts(rows, size).where(is_large).toArrow()
         if not cuts.num_rows:

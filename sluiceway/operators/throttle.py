@@ -17,16 +17,17 @@ floors applied afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType, TimestampNTZType
 
 from sluiceway.functions.times import floor_div
-from sluiceway.operators.slices import LABELS, SLICE, Slices, is_heavy, slice_rows, so_far
+from sluiceway.operators.slices import SLICE, Slices, is_heavy, slice_rows, so_far
 from sluiceway.sources.scratch import materialize
 
 MAX_BROADCAST_LANES = 2_000_000
@@ -116,40 +117,56 @@ def throttle(
         replaced = overrides.drop(*limiter.keys).columns
         own = {name: F.coalesce(F.col("_own")[name], name) for name in replaced}
         spread = slices.attach(spread, overrides, "_own").withColumns(own)
-    scheduled = _schedule(spread, limiter, slices)
+    queued = spread.withColumns(_place_in_queue(limiter, slices, takes_part=F.lit(True)))
+    scheduled = _schedule(queued, limiter, slices)
     if state is not None:
         scheduled = _resume(slices.attach(scheduled, state, "_state"), limiter)
     return _with_results(scheduled, rows.columns, limiter)
 
 
 def throttle_scenarios(
-    rows: DataFrame, limiter: Limiter, scenario: str, values: Column
+    rows: DataFrame, limiter: Limiter, scenario: str, takes_part: Mapping[int, Column]
 ) -> DataFrame:
-    """Throttle the rows separately under several scenarios, while shuffling each row only once.
+    """Throttle the rows separately under several scenarios, but shuffle and rank them only once.
 
-    ``values`` is an array of the scenarios, numbers or flags, that a row takes part in. The result
-    has a row for each of them in column ``scenario``, which may be the limiter's burst or period.
+    ``takes_part`` maps each scenario to the condition on its rows. A row appears once for each of
+    its scenarios, named in column ``scenario``, which may be the limiter's burst or period.
     """
     slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
-    trials = slices.spread(labelled).withColumn(scenario, F.explode(values))
-    scheduled = _schedule(trials, limiter, slices, [scenario])
-    return _with_results(scheduled, trials.drop(*LABELS).columns, limiter)
+
+    def place(value: int, condition: Column) -> Column:
+        fields = {scenario: F.lit(value), **_place_in_queue(limiter, slices, condition)}
+        return F.when(condition, F.struct(*(field.alias(name) for name, field in fields.items())))
+
+    columns = rows.drop(scenario, *_RESULTS.names).columns
+    queued = (
+        slices.spread(labelled)
+        .withColumn("_places", F.array(*starmap(place, takes_part.items())))
+        .select(*columns, SLICE, F.inline("_places"))
+        .where(F.col(scenario).isNotNull())
+    )
+    scheduled = _schedule(queued, limiter, slices, [scenario])
+    return _with_results(scheduled, [*columns, scenario], limiter)
+
+
+def _place_in_queue(limiter: Limiter, slices: Slices, takes_part: Column) -> dict[str, Column]:
+    """A row's ``position`` in its slice, and ``_latest``, the greatest time served up to it."""
+    time, queue = F.col(limiter.time), so_far(slices.window())
+    return {
+        "position": F.count(F.when(takes_part, 1)).over(queue) - 1,
+        "_latest": F.max(F.when(takes_part, time)).over(queue) if limiter.served_by else time,
+    }
 
 
 def _schedule(
-    rows: DataFrame, limiter: Limiter, slices: Slices, scenario: Sequence[str] = ()
+    queued: DataFrame, limiter: Limiter, slices: Slices, scenario: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``position``, ``grant_ms`` and ``_latest``, the greatest time served so far."""
-    burst, position, time = limiter.burst_column, F.col("position"), F.col(limiter.time)
-    in_queue = so_far(slices.window(*scenario))
+    """Add ``grant_ms``, and make each row's place count from the start of its key."""
+    position, turn_start = F.col("position"), F.col("_turn_start")
+    queued = queued.withColumns(
+        {"_lane": position % limiter.burst_column, "_turn_start": _turn_start(position, limiter)}
+    )
     in_lane = so_far(Window.partitionBy("_lane", SLICE, *scenario, *limiter.keys).orderBy(position))
-    queued = rows.withColumns(
-        {
-            "position": F.count("*").over(in_queue) - 1,
-            "_latest": F.max(time).over(in_queue) if limiter.served_by else time,
-        }
-    ).withColumns({"_lane": position % burst, "_turn_start": _turn_start(position, limiter)})
-    turn_start = F.col("_turn_start")
     scheduled = queued.withColumn(
         "grant_ms", turn_start + F.max(F.col("_latest") - turn_start).over(in_lane)
     )

@@ -53,13 +53,12 @@ def burst_sweep(
     requests: DataFrame, candidates: Mapping[str, Sequence[int]], rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The waiting and the wasted grants under each candidate burst of each quota type."""
-    bursts = F.coalesce(
-        *(
-            F.when(F.col("quota_type") == quota_type, F.lit(sorted(set(values))))
-            for quota_type, values in candidates.items()
-        )
-    )
-    grants = throttle_scenarios(admit(requests, rules), CLIENT_LIMITER, "burst", bursts)
+    applies_to = {
+        burst: F.col("quota_type").isin([name for name in candidates if burst in candidates[name]])
+        for bursts in candidates.values()
+        for burst in bursts
+    }
+    grants = throttle_scenarios(admit(requests, rules), CLIENT_LIMITER, "burst", applies_to)
     per_client = grants.groupBy("quota_type", "burst", "client_id").agg(
         F.count("*").alias("grants"),
         delayed(),
@@ -81,14 +80,14 @@ def grace_sweep(
     policies: Sequence[Policy] = STANDARD_RULES.policies,
 ) -> DataFrame:
     """The requests that each candidate grace drops, and the waiting that remains."""
-    graces = sorted(set(candidates_ms))
     routed = route_requests(requests, policies)
-    # A request is dropped under the first so many graces, and kept under the rest.
-    too_short = sum(is_expired(grace_ms=grace).cast("int") for grace in graces)
-    ascending = F.lit(graces).cast("array<bigint>")
-    keeping = F.slice(ascending, too_short + 1, len(graces))
-    dropped = routed.withColumn("grace_ms", F.explode(F.slice(ascending, 1, too_short)))
-    decided = throttle_scenarios(routed, CLIENT_LIMITER, "grace_ms", keeping).unionByName(
+    keeps = {grace: ~is_expired(grace_ms=grace) for grace in candidates_ms}
+    dropped = (
+        routed.where(~keeps[min(keeps)])
+        .withColumn("grace_ms", F.explode(F.lit(list(keeps)).cast("array<bigint>")))
+        .where(is_expired(grace_ms=F.col("grace_ms")))
+    )
+    decided = throttle_scenarios(routed, CLIENT_LIMITER, "grace_ms", keeps).unionByName(
         dropped, allowMissingColumns=True
     )
     per_client = decided.groupBy("quota_type", "grace_ms", "client_id").agg(
@@ -164,7 +163,7 @@ def resend_cost(
         F.coalesce(arrival - F.col("previous_ms") <= within_ms, F.lit(False)).alias("is_resend"),
     )
     as_sent = F.col("as_sent")
-    versions = F.when(F.col("is_resend"), F.lit([True])).otherwise(F.lit([True, False]))
+    versions = {True: F.lit(True), False: ~F.col("is_resend")}
     return (
         throttle_scenarios(materialize(marked), CLIENT_LIMITER, "as_sent", versions)
         .groupBy("quota_type", "client_id")

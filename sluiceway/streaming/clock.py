@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.times import MINUTE_MS
+
 EVENT_TIME = "event_time"
 HEARTBEAT_SCHEMA = "time_ms BIGINT"
 
@@ -22,7 +24,7 @@ class EventClock:
     """
 
     origin_ms: int = 0
-    lateness_ms: int = 1
+    lateness_ms: int = MINUTE_MS
     heartbeats: DataFrame | None = None
 
     def watermark(self, rows: DataFrame, time: str) -> DataFrame:

@@ -16,7 +16,6 @@ from sluiceway.operators.throttle import Limiter
 from sluiceway.session import run_together
 from sluiceway.sources.folders import Folder, Versions
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
-from sluiceway.streaming.timers import hold_until_due
 
 _HISTORY_BATCH = -1
 
@@ -54,10 +53,9 @@ class ThrottledStream:
         """All grants so far, history included."""
         return self.ledger.grants()
 
-    def released_on_wall_clock(self) -> DataFrame:
-        """The grants as a stream for a second query, each when real time reaches its grant."""
-        grants = self.ledger.table.create().read_stream(self.ledger.schema)
-        return hold_until_due(grants, F.col("grant_ms"))
+    def grant_stream(self) -> DataFrame:
+        """The grants as a stream for a second query, such as one that holds them until due."""
+        return self.ledger.table.create().read_stream(self.ledger.schema)
 
     def _handle(self, rows: DataFrame, batch: int) -> DataFrame:
         grants = self.ledger.grant(batch, rows)

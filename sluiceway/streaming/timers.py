@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -50,7 +50,14 @@ def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
     unpacked = released.select(
         F.from_json("row", stream.schema, _KEEP_MICROSECONDS).alias("row")
     ).select("row.*")
-    return stream.where(due_ms <= now).unionByName(unpacked).withColumn("released_ms", now)
+    # After a restart, Spark fires no timer until some source has new rows. This one always has.
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return (
+        stream.where(due_ms <= now)
+        .unionByName(unpacked)
+        .unionByName(ticks.where(F.col("value") < 0).select(), allowMissingColumns=True)
+        .withColumn("released_ms", now)
+    )
 
 
 def _release_function() -> Callable[..., Iterator[pd.DataFrame]]:
@@ -79,14 +86,12 @@ def await_release(query: StreamingQuery, timeout_s: float | None = None) -> None
 
     Timers keep a query running batches for ever, so ``processAllAvailable`` would not return.
     """
-    deadline = None if timeout_s is None else time.monotonic() + timeout_s
-    # The batch under way may have begun before the last input came; the one after it has not.
-    first_complete = query.lastProgress.batchId + 2 if query.lastProgress else None
+    since = datetime.now(UTC)
     while not query.awaitTermination(_POLL_SECONDS):
-        if progress := query.lastProgress:
-            first_complete = first_complete or progress.batchId + 1
-            is_empty = not any(operator.numRowsTotal for operator in progress.stateOperators)
-            if is_empty and progress.batchId >= first_complete:
-                return
-        if deadline is not None and time.monotonic() > deadline:
+        progress = query.lastProgress
+        # Only a batch that began after this call is sure to have seen all the input.
+        is_recent = progress and datetime.fromisoformat(progress.timestamp) >= since
+        if is_recent and [operator.numRowsTotal for operator in progress.stateOperators] == [0]:
+            return
+        if timeout_s is not None and (datetime.now(UTC) - since).total_seconds() > timeout_s:
             raise TimeoutError(f"rows are still held after {timeout_s} s")

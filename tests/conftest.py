@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from sluiceway.operators.slices import MIN_SLICE_ROWS_SETTING
+from sluiceway.operators.slices import MIN_HEAVY_ROWS_SETTING
 from sluiceway.session import session_settings
 from sluiceway.sources.folders import Folder
 from tests.support import made_up
@@ -34,7 +34,7 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def tiny_slices(spark):
     """Makes keys with a few dozen rows heavy enough to be cut."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+    with session_settings(spark, {MIN_HEAVY_ROWS_SETTING: "1"}):
         yield
 
 

@@ -41,9 +41,9 @@ def test_granting_is_one_scan_and_one_shuffle_in_the_jvm(spark, data_dir):
     assert "landed_ms" not in plan
 
 
-def test_a_sweep_multiplies_rows_only_after_the_shuffle(spark, data_dir):
+def test_a_sweep_multiplies_rows_only_after_they_are_shuffled_and_ranked(spark, data_dir):
     operators = operators_in(reporting.burst_sweep(spark, data_dir))
-    assert operators.index("Exchange") < operators.index("Generate") < operators.index("Window")
+    assert operators.index("Exchange") < operators.index("Window") < operators.index("Generate")
     last_window = len(operators) - operators[::-1].index("Window")
     assert operators[:last_window].count("Exchange") == 1
 

@@ -18,13 +18,14 @@ from sluiceway.streaming.clock import EventClock
 from sluiceway.streaming.replay import Replay, running
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
-from sluiceway.streaming.timers import await_release
+from sluiceway.streaming.timers import await_release, hold_until_due
 from sluiceway.streaming.usage import ClientUsage
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import frame, rows_of, stored_files
 from tests.support.made_up import Request, envelope, requests_at, write_table
 
 START_MS = 1_704_067_200_000
+IN_ORDER = EventClock(lateness_ms=1)
 
 
 class Inbox:
@@ -112,11 +113,12 @@ def test_other_clients_move_the_clock_that_releases_held_rows(inbox, folder):
 
 def test_timers_release_rows_without_further_input_and_across_a_restart(inbox, folder):
     job = ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder / "granting")
-    released = AppendedTable(job.released_on_wall_clock(), folder / "releasing")
+    due = hold_until_due(job.grant_stream(), F.col("grant_ms"))
+    released = AppendedTable(due, folder / "releasing")
     now = int(time.time() * 1000)
     inbox.add([Request(9, client_id="long due"), *requests_at([now, now, now])])
     run(job)
-    with running(released.start()) as query:
+    with running(released.start(interval="1 hour")) as query:
         while not query.awaitTermination(0.05) and not query.lastProgress:
             continue
         assert query.lastProgress.stateOperators[0].numRowsTotal > 0
@@ -177,7 +179,7 @@ def test_a_batch_that_runs_again_is_not_counted_twice(inbox, folder, monkeypatch
 
 
 def test_request_rates_ignore_a_copy_in_a_later_batch(inbox, folder):
-    rates = monitors.request_rates(inbox.stream(REQUEST_ENVELOPES), EventClock())
+    rates = monitors.request_rates(inbox.stream(REQUEST_ENVELOPES), IN_ORDER)
     table = AppendedTable(rates, folder)
     for batch in (requests_at([START_MS]), requests_at([START_MS, START_MS, START_MS + 60_001])):
         inbox.add_records(batch)
@@ -191,7 +193,7 @@ def test_request_rates_ignore_a_copy_in_a_later_batch(inbox, folder):
 
 
 def test_an_overload_is_reported_at_once_and_its_count_kept_current(inbox, folder):
-    alerts = monitors.overload_alerts(inbox.stream(), EventClock())
+    alerts = monitors.overload_alerts(inbox.stream(), IN_ORDER)
     table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], folder)
     inbox.add(requests_at([START_MS] * 3))
     assert rows_of(run(table).read(), "requests") == [(3,), (3,)]
@@ -206,7 +208,7 @@ def test_an_overload_is_reported_at_once_and_its_count_kept_current(inbox, folde
 
 
 def test_a_storm_spans_batches_and_is_reported_once_it_is_over(inbox, folder):
-    storms = AppendedTable(monitors.reconnect_storms(inbox.stream(), EventClock()), folder)
+    storms = AppendedTable(monitors.reconnect_storms(inbox.stream(), IN_ORDER), folder)
     for offsets in ([0, 0, 10_000], [20_000], [30_000]):
         inbox.add(requests_at(START_MS + offset for offset in offsets))
         assert run(storms).read().collect() == []

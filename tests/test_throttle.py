@@ -125,7 +125,7 @@ def test_state_can_be_resumed_under_another_burst(spark, burst, grants):
 
 
 def test_scenarios_equal_separate_runs(spark, either_layout):
-    bursts = F.when(F.col("time") < 0, F.lit([1, 7])).otherwise(F.lit([7, 30]))
+    bursts = {1: F.col("time") < 0, 7: F.lit(True), 30: F.col("time") >= 0}
     result = throttle_scenarios(
         frame(spark, traffic(), SCHEMA), replace(LIMITER, burst="burst"), "burst", bursts
     )
