@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import date
 
@@ -12,13 +12,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.functions.log_lines import FAILED_START_LINE, STARTED_LINE
+from sluiceway.loads.corrections import CorrectedGrants
 from sluiceway.loads.daily import DailyGrants
 from sluiceway.loads.ingest import RequestStore
+from sluiceway.loads.limits import LimitTable
 from sluiceway.plans.catalog import JOBS
 from sluiceway.service.capture import replay_capture
 from sluiceway.sources.broker import REPLY_TOPIC, REQUEST_TOPIC, Topic, read_requests
 from sluiceway.sources.folders import Folder
-from sluiceway.streaming.replay import running
+from sluiceway.sources.schemas import LIMIT_CHANGES, QUOTA_REQUESTS
+from sluiceway.streaming.batches import running
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.timers import await_release
 
@@ -39,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sluiceway", description="Rate limiting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         return options
@@ -53,13 +56,17 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--wall-clock", action="store_true", help="judge a folder by the real time")
     serve.add_argument("--once", action="store_true", help="stop when the present input is served")
 
-    for options in (add("replay", _replay), add("ingest", _ingest)):
-        options.add_argument("--input", required=True, help="folder or file of captured records")
-        options.add_argument("--output", required=True, help="folder for the tables")
+    def add_load(name: str, command: Callable, reads: str) -> argparse.ArgumentParser:
+        options = add(name, command)
+        options.add_argument("--input", required=True, help=reads)
+        options.add_argument("--output", required=True, help="folder that keeps the tables")
+        return options
 
-    daily = add("daily", _daily)
-    daily.add_argument("--input", required=True, help="request log divided by arrival_date")
-    daily.add_argument("--output", required=True, help="folder for the grants and the state")
+    add_load("replay", _replay, reads="captured records")
+    add_load("ingest", _ingest, reads="captured records")
+    add_load("regrant", _regrant, reads="decoded requests")
+    add_load("limits", _limits, reads="changes of client limits")
+    daily = add_load("daily", _daily, reads="request log divided by arrival_date")
     daily.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
 
     run = add("run", _run)
@@ -130,6 +137,24 @@ def _ingest(options: argparse.Namespace) -> None:
     RequestStore(Folder(spark, options.output)).load(read_requests(spark, options.input))
 
 
+def _regrant(options: argparse.Namespace) -> None:
+    """Add requests to a grants table, however late they are, and correct the grants they delay."""
+    spark = _session()
+    requests = spark.read.schema(QUOTA_REQUESTS).parquet(options.input)
+    table = CorrectedGrants(Folder(spark, options.output))
+    if table.exists():
+        table.merge(requests)
+    else:
+        table.load(requests)
+
+
+def _limits(options: argparse.Namespace) -> None:
+    """Apply changes to the table of client limits."""
+    spark = _session()
+    changes = spark.read.schema(LIMIT_CHANGES).parquet(options.input)
+    LimitTable(Folder(spark, options.output)).apply(changes)
+
+
 def _daily(options: argparse.Namespace) -> None:
     """Add the days that the grants table lacks, carrying backlog over midnight."""
     spark = _session()

@@ -39,9 +39,13 @@ class CorrectedGrants:
         self._rules = rules
         self._columns = StructType.fromDDL(_SCHEMA).names
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded or merged yet."""
+        return self._first_load.exists() or self._changes.exists()
+
     def load(self, requests: DataFrame) -> None:
         """Store the first grants. Their times remain visible as ``first_grant_ms``."""
-        if self._first_load.exists() or self._changes.exists():
+        if self.exists():
             raise FileExistsError("the table has rows already; merge further requests into it")
         grants = grant_requests(requests, self._rules)
         first = grants.withColumn("first_grant_ms", F.col("grant_ms"))

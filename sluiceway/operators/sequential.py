@@ -83,15 +83,17 @@ class _Trial:
     last_arrival: int
 
     def guess_closing(self, opening: State, rule: kernels.Rule) -> State:
-        """How the slice probably ends from another opening state."""
-        if not opening or opening[0] < self.last_arrival:
-            return self.closing
-        # The backlog outlasts the slice, so grants follow each other at the full rate.
+        """How the slice probably ends from another opening state.
+
+        If it is still behind after granting at the full rate throughout, that is how it ends.
+        Otherwise it has caught up somewhere, and ends as before.
+        """
         periods, rest = divmod(self.grants, self.burst)
         state = deque(time + periods * self.period for time in opening)
-        requests = repeat((self.last_arrival, NO_DEADLINE), rest)
-        deque(rule(state, requests, self.burst, self.period), maxlen=0)
-        return tuple(state)
+        if state:
+            waiting = repeat((state[0], NO_DEADLINE), rest)
+            deque(rule(state, waiting, self.burst, self.period), maxlen=0)
+        return tuple(state) if state and state[0] >= self.last_arrival else self.closing
 
 
 def _settle(heavy: DataFrame, slices: Slices, rule: kernels.Rule) -> dict[int, State]:

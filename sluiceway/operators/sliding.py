@@ -13,10 +13,13 @@ _PERIODS_PER_BLOCK = 64
 _ONE_PERIOD = 2**56
 
 
-def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, period: Column) -> DataFrame:
+def trailing_counts(
+    rows: DataFrame, keys: Sequence[str], time: str, period: Column, *aggregates: Column
+) -> DataFrame:
     """For each key and distinct time t, count the rows at t and those in ``(t - period, t]``.
 
-    Returns the keys, the time, ``at_instant`` and ``in_period``. ``period`` may use key columns.
+    Returns the keys, the time, any further ``aggregates`` of the rows at t, ``at_instant`` and
+    ``in_period``. ``period`` may use key columns.
 
     Equal times are merged before the first shuffle. The time axis is then cut into blocks, each
     with a copy of the last period before it, so a window holds a bounded number of instants however
@@ -37,13 +40,13 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, period: Col
 
     return (
         rows.groupBy(*keys, time)
-        .agg(F.count("*").alias("at_instant"))
+        .agg(*aggregates, F.count("*").alias("at_instant"))
         .withColumn("_block", F.explode(blocks))
         .withColumn("_stretched", stretched)
         .repartition(block, *keys)
         .withColumn("in_period", count_until(0) - count_until(-_ONE_PERIOD))
         .where(block == own_block)
-        .select(*keys, time, "at_instant", "in_period")
+        .drop("_block", "_stretched")
     )
 
 

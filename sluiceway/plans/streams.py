@@ -21,14 +21,8 @@ from sluiceway.sources.folders import Folder
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
-from sluiceway.streaming.batches import AppendedTable, UpdatedTable
-from sluiceway.streaming.replay import (
-    ONLY_BATCHES_WITH_DATA,
-    Replay,
-    play,
-    play_with_restart,
-    running,
-)
+from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
+from sluiceway.streaming.replay import ONLY_BATCHES_WITH_DATA, Replay, play, play_with_restart
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.usage import ClientUsage

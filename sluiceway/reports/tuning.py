@@ -113,28 +113,27 @@ def compare_refill_rules(
     admitted = admit(requests, Rules((policy,), grace_ms))
     arrivals = admitted.select("client_id", "arrival_ms", "request_id")
     limiter = Limiter(["client_id"], "arrival_ms", ["request_id"], policy.burst, policy.period_ms)
-    readings = {
-        "sliding_log": throttle,
-        "fixed_window": throttle_fixed_window,
-        "token_bucket": throttle_token_bucket,
+    waits = (delayed(), total_wait(), max_wait())
+
+    def figures(grants: DataFrame) -> DataFrame:
+        instants = trailing_counts(grants, limiter.keys, "grant_ms", limiter.period_column, *waits)
+        return instants.groupBy("client_id").agg(
+            *sums("delayed", "total_wait_ms"),
+            F.max("max_wait_ms").alias("max_wait_ms"),
+            F.sum(breaches(limiter.burst_column)).alias("breaches"),
+        )
+
+    never_breaches = F.lit(0).alias("breaches")
+    by_rule = {
+        "sliding_log": throttle(arrivals, limiter).groupBy("client_id").agg(*waits, never_breaches),
+        "fixed_window": figures(throttle_fixed_window(arrivals, limiter)),
+        "token_bucket": figures(throttle_token_bucket(arrivals, limiter)),
     }
-    keys = ["client_id", "refill_rule"]
-    under_each = (
-        apply(arrivals, limiter)
-        .withColumn("refill_rule", F.lit(name))
-        .select(*keys, "grant_ms", "wait_ms")
-        for name, apply in readings.items()
-    )
-    grants = materialize(reduce(DataFrame.union, under_each))
-    # The sliding log has no breaches by construction.
-    may_breach = grants.where(F.col("refill_rule") != "sliding_log")
-    breached = (
-        trailing_counts(may_breach, keys, "grant_ms", F.lit(policy.period_ms))
-        .groupBy(*keys)
-        .agg(F.sum(breaches(F.lit(policy.burst))).alias("breaches"))
+    named = (
+        result.select("client_id", F.lit(name).alias("refill_rule"), *result.columns[1:])
+        for name, result in by_rule.items()
     )
-    waits = grants.groupBy(*keys).agg(delayed(), total_wait(), max_wait())
-    return waits.join(breached, keys, "left").fillna({"breaches": 0})
+    return reduce(DataFrame.unionByName, named)
 
 
 def resend_cost(

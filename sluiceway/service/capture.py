@@ -22,7 +22,7 @@ from sluiceway.service.outcomes import (
     judge_records,
     service_outputs,
 )
-from sluiceway.sources.broker import read_requests
+from sluiceway.sources.broker import read_requests, require_apart
 from sluiceway.sources.folders import Folder, publish_all
 
 
@@ -39,6 +39,7 @@ def replay_capture(
     output folder. A second run completes what the first left undone and changes nothing else. A
     folder that holds the outputs of another capture or of other settings is refused.
     """
+    require_apart(spark, capture_path, output_path)
     envelopes = read_requests(spark, capture_path)
     output = Folder(spark, output_path)
     size = Folder(spark, capture_path).size_in_bytes()

@@ -54,6 +54,18 @@ class Topic:
         return {"kafka.bootstrap.servers": self.brokers, **options, **self.options}
 
 
+def require_apart(spark: SparkSession, source: Topic | str, output: Topic | str) -> None:
+    """Refuse an output that the source would read: an empty reply looks like a new request."""
+    if isinstance(source, Topic) and isinstance(output, Topic):
+        feeds_back = (source.brokers, source.name) == (output.brokers, output.name)
+    elif isinstance(source, str) and isinstance(output, str):
+        feeds_back = Folder(spark, source).contains(Folder(spark, output))
+    else:
+        feeds_back = False
+    if feeds_back:
+        raise ValueError(f"outputs need their own place, apart from the requests in {source}")
+
+
 def as_envelopes(kafka_records: DataFrame) -> DataFrame:
     """Records of Spark's Kafka source under the column names of a stored capture."""
     return kafka_records.withColumnsRenamed(_ENVELOPE_NAMES)

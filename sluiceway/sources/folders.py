@@ -40,11 +40,18 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _absolute(self):
+        return self._file_system.makeQualified(self._location)
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
-        qualified = self._file_system.makeQualified(self._location)
-        return Folder(self.spark, qualified.getParent().toString())
+        return Folder(self.spark, self._absolute.getParent().toString())
+
+    def contains(self, other: Folder) -> bool:
+        """Whether the other folder is this one or lies anywhere below it."""
+        return f"{other._absolute.toString()}/".startswith(f"{self._absolute.toString()}/")
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""

@@ -1,8 +1,9 @@
-"""Running a function on each micro-batch, with the stream's progress saved in a folder."""
+"""Running streams with their progress saved in a folder, and storing their results there."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,15 @@ from sluiceway.sources.scratch import scratch_scope
 VERSIONS_KEPT = 3
 
 
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query when the block ends, however it ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def for_each_batch(
     stream: DataFrame,
     folder: Folder,
@@ -23,13 +33,19 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a query. After a failure, ``handle`` gets the unfinished batch again."""
+    checkpoint, has_started = folder / "checkpoint", folder / "_started"
+    # Batch numbers would begin anew, and new batches would be taken for ones already stored.
+    if has_started.exists() and not checkpoint.exists():
+        raise FileNotFoundError(f"{folder.path} has lost its checkpoint; use a new folder")
+    checkpoint.create()
+    has_started.create()
 
     def handle_and_clean_up(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             handle(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_clean_up)
-    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 class UpdatedTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from sluiceway.functions.times import DAY_MS
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources.folders import Folder
+from sluiceway.streaming.batches import running
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
 # In a replay the next range is always at hand, so batches that only move the watermark are wasted.
@@ -97,28 +98,18 @@ def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:
     return [values[place] for place in sorted(places)]
 
 
-@contextmanager
-def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop a query when the block ends, however it ends."""
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
-def play(query: StreamingQuery, *replays: Replay, max_batches: int | None = None) -> None:
-    """Deliver the replays' next ranges side by side, and let the query process each in turn."""
+def play(query: StreamingQuery, *replays: Replay) -> None:
+    """Deliver the replays' remaining ranges side by side; the query processes each in turn."""
     query.processAllAvailable()
-    played = 0
-    while played != max_batches and [r for r in replays if r.deliver() is not None]:
+    for _ in zip_longest(*(replay.batches() for replay in replays)):
         query.processAllAvailable()
-        played += 1
 
 
 def play_with_restart(start: Callable[[], StreamingQuery], replay: Replay) -> None:
     """Play one range, stop the job, deliver another while it is down, and resume to the end."""
+    replay.deliver()
     with running(start()) as query:
-        play(query, replay, max_batches=1)
+        query.processAllAvailable()
     replay.deliver()
     with running(start()) as query:
         play(query, replay)

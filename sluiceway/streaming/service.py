@@ -25,7 +25,7 @@ from sluiceway.service.outcomes import (
     service_outputs,
 )
 from sluiceway.session import run_together
-from sluiceway.sources.broker import Topic, read_requests, stream_responses
+from sluiceway.sources.broker import Topic, read_requests, require_apart, stream_responses
 from sluiceway.sources.folders import Folder, publish_all
 from sluiceway.sources.scratch import materialize
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
@@ -59,6 +59,7 @@ class QuotaService:
         wire: WireFormat = STANDARD_WIRE_FORMAT,
         wall_clock: bool = False,
     ) -> None:
+        require_apart(output.spark, source, output.path)
         now = F.current_timestamp() if wall_clock else F.col("msg_timestamp")
         envelopes = read_requests(output.spark, source, streaming=True)
         self._stream = envelopes.withColumn("now_ms", F.unix_millis(now))
@@ -81,8 +82,7 @@ class QuotaService:
 
         Without ``when_due`` they go at once, and senders have to honour the ``grant_ms`` header.
         """
-        if _address(sink) == _address(self._source):
-            raise ValueError("replies need their own place: an empty reply reads as a new request")
+        require_apart(self._output.spark, self._source, sink)
         replies = (self._output / "replies").create().read_stream(OUTPUT_SCHEMAS["replies"])
         checkpoint = self._output / "sending_checkpoint"
         if not when_due:
@@ -158,7 +158,3 @@ class _ReceivedRecords:
 def _spans(records: DataFrame) -> dict[int, tuple[int, int]]:
     spans = records.groupBy("batch").agg(F.min("recorded_ms"), F.max("recorded_ms"))
     return {batch: (first, last) for batch, first, last in spans.collect()}
-
-
-def _address(place: Topic | str) -> tuple[str, ...]:
-    return (place.brokers, place.name) if isinstance(place, Topic) else (place.rstrip("/"),)

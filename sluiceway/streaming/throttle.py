@@ -47,6 +47,9 @@ class ThrottledStream:
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
+        has_history = self.ledger.table.part("batch", _HISTORY_BATCH).exists()
+        if has_history and not self.ledger.state.numbers():
+            raise ValueError("the backfill was interrupted; run it again before the stream starts")
         return for_each_batch(self._stream, self._folder, self._handle)
 
     def grants(self) -> DataFrame:

@@ -1,13 +1,16 @@
 import pytest
 
 from sluiceway.cli import main
+from sluiceway.loads.corrections import CorrectedGrants
 from sluiceway.loads.daily import divide_by_day
+from sluiceway.loads.limits import LimitTable
+from sluiceway.plans.plain_sql import plain_sql
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import parse_responses
 from sluiceway.sources.broker import Topic, as_envelopes
 from sluiceway.sources.schemas import HEADERS, QUOTA_REQUESTS, REQUEST_ENVELOPES
-from tests.support.frames import frame, rows_of
-from tests.support.made_up import envelope, requests_at, write_table
+from tests.support.frames import assert_matches_sql, frame, rows_of
+from tests.support.made_up import Request, envelope, requests_at, write_table
 
 
 @pytest.fixture
@@ -45,6 +48,23 @@ def test_daily_stops_at_the_last_whole_day(spark, folder):
     assert rows_of(spark.read.parquet(f"{folder.path}/out/grants"), "request_id") == [(0,)]
 
 
+def test_regrant_loads_first_and_merges_afterwards(folder, tmp_path):
+    for name, request in (("first", Request(0, arrival_ms=10)), ("late", Request(1, arrival_ms=0))):
+        write_table(tmp_path / name, "quota_requests", [request])
+        assert main(["regrant", "--input", f"{tmp_path}/{name}", "--output", folder.path]) == 0
+    assert rows_of(CorrectedGrants(folder).read(), "grant_ms", "merge_action") == [
+        (0, "inserted"),
+        (5000, "updated"),
+    ]
+
+
+def test_limits_applies_a_feed(odd_dir, folder):
+    feed = f"{odd_dir}/limit_changes.parquet"
+    assert main(["limits", "--input", feed, "--output", folder.path]) == 0
+    statement = plain_sql("limit_changes_merge")
+    assert assert_matches_sql(LimitTable(folder).limits(), odd_dir, statement)
+
+
 def test_a_listed_job_can_be_run(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "unrouted_keys" in capsys.readouterr().out

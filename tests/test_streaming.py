@@ -13,9 +13,9 @@ from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import parse_responses
 from sluiceway.sources.schemas import QUOTA_REQUESTS, REQUEST_ENVELOPES
 from sluiceway.streaming import monitors
-from sluiceway.streaming.batches import AppendedTable, UpdatedTable
+from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
 from sluiceway.streaming.clock import EventClock
-from sluiceway.streaming.replay import Replay, running
+from sluiceway.streaming.replay import Replay
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.timers import await_release, hold_until_due
@@ -90,6 +90,10 @@ def test_idle_limiters_are_forgotten_when_lateness_is_bounded(inbox, folder):
 def test_a_stream_takes_over_the_backlog_of_its_history(spark, inbox, folder):
     history = admit(frame(spark, requests_at([0, 0, 0]), QUOTA_REQUESTS))
     job = ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder)
+    with crash_before_publishing("state/version=-1"):
+        job.backfill(history)
+    with pytest.raises(ValueError, match="interrupted"):
+        job.start()
     job.backfill(history)
     inbox.add([Request(3, arrival_ms=1)])
     assert grant_times(run(job).grants()) == [0, 5000, 10_000, 15_000]
@@ -158,6 +162,15 @@ def test_the_service_decides_each_record_once_despite_a_crash(inbox, folder, pie
 def test_replies_cannot_be_sent_to_where_requests_come_from(inbox, folder):
     with pytest.raises(ValueError, match="own place"):
         QuotaService(inbox.path, folder / "service").start_sending(f"{inbox.path}/")
+    with pytest.raises(ValueError, match="own place"):
+        QuotaService(inbox.path, folder / "inbox" / "service")
+
+
+def test_tables_whose_checkpoint_is_lost_are_not_continued(inbox, folder):
+    usage = run(ClientUsage(inbox.stream(), folder))
+    (folder / "checkpoint").move_to(folder / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        usage.start()
 
 
 def test_a_batch_that_runs_again_is_not_counted_twice(inbox, folder, monkeypatch):
