@@ -15,7 +15,7 @@ from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit
 from sluiceway.service.grants import CLIENT_LIMITER, QUOTA_KEYS, grant_requests
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = """
     request_id BIGINT, quota_type STRING, client_id STRING, arrival_ms BIGINT, burst INT,
@@ -43,6 +43,7 @@ class CorrectedGrants:
         """Whether anything has been loaded or merged yet."""
         return self._first_load.exists() or self._changes.exists()
 
+    @scratch_scope()
     def load(self, requests: DataFrame) -> None:
         """Store the first grants. Their times remain visible as ``first_grant_ms``."""
         if self.exists():
@@ -51,6 +52,7 @@ class CorrectedGrants:
         first = grants.withColumn("first_grant_ms", F.col("grant_ms"))
         self._first_load.publish(first.select(self._columns))
 
+    @scratch_scope()
     def merge(self, requests: DataFrame) -> None:
         """Insert the requests that the table lacks, and push back the grants that they delay."""
         stored = self.read()

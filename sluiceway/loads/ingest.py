@@ -19,7 +19,7 @@ from sluiceway.service.envelopes import (
 )
 from sluiceway.session import run_together
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import materialize, scratch_scope
 
 _DAY = "arrival_date"
 
@@ -36,6 +36,7 @@ class RequestStore:
         self._quarantine = folder / "quarantine"
         self._wire = wire
 
+    @scratch_scope()
     def load(self, envelopes: DataFrame) -> None:
         """Append the records not stored yet. Loads may overlap, but must run one at a time."""
         is_bad = F.col("reason").isNotNull()

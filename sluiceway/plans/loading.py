@@ -9,17 +9,19 @@ from sluiceway.loads.daily import DailyGrants, divide_by_day
 from sluiceway.loads.limits import LimitTable
 from sluiceway.service.admission import landed_late
 from sluiceway.service.grants import grant_requests, limiter_snapshot
-from sluiceway.sources.scratch import scratch_folder
+from sluiceway.sources.scratch import scratch_folder, scratch_scope
 from sluiceway.sources.tables import read_request_log, read_table
-from sluiceway.streaming.replay import Replay
+from sluiceway.streaming.replay import replaying
 
 
 def daily_grants_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant the log one day at a time, carrying each client's backlog over midnight."""
-    folder = scratch_folder(spark, "daily-grants")
-    divide_by_day(read_request_log(spark, data_dir), folder / "log")
-    table = DailyGrants(folder / "log", folder)
-    table.catch_up()
+    output = scratch_folder(spark, "daily-grants")
+    with scratch_scope():
+        log = scratch_folder(spark, "daily-log") / "requests"
+        divide_by_day(read_request_log(spark, data_dir), log)
+        table = DailyGrants(log, output)
+        table.catch_up()
     return table.read().select(
         "request_id", "arrival_date", "quota_type", "client_id", "grant_ms", "wait_ms"
     )
@@ -47,9 +49,8 @@ def limiter_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def limit_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed in several loads, and return the limits left in force."""
-    folder = scratch_folder(spark, "client-limits")
-    table = LimitTable(folder)
-    feed = Replay(read_table(spark, data_dir, "limit_changes"), "change_id", folder / "feed")
-    for changes in feed.batches():
-        table.apply(changes)
+    table = LimitTable(scratch_folder(spark, "client-limits"))
+    with replaying(read_table(spark, data_dir, "limit_changes"), "change_id") as feed:
+        for changes in feed.batches():
+            table.apply(changes)
     return table.limits()

@@ -17,46 +17,37 @@ from sluiceway.service.grants import CLIENT_LIMITER, GRANT_COLUMNS
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import REPLY_SCHEMA, parse_responses
 from sluiceway.session import session_settings
-from sluiceway.sources.folders import Folder
 from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
-from sluiceway.streaming.replay import ONLY_BATCHES_WITH_DATA, Replay, play, play_with_restart
+from sluiceway.streaming.replay import (
+    ONLY_BATCHES_WITH_DATA,
+    Replay,
+    play,
+    play_with_restart,
+    replaying,
+)
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.usage import ClientUsage
 
 
-def _replay_capture(data_dir: str, folder: Folder) -> Replay:
-    capture = read_table(folder.spark, data_dir, "request_envelopes")
-    return Replay(capture, "msg_timestamp", folder / "capture")
-
-
-def _replay_log(data_dir: str, folder: Folder, order_by: str = "arrival_ms") -> Replay:
-    return Replay(read_request_log(folder.spark, data_dir), order_by, folder / "log")
-
-
 def quota_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the capture through the whole service, and return the replies that it writes."""
-    folder = scratch_folder(spark, "service-stream")
-    replay = _replay_capture(data_dir, folder)
-    service = QuotaService(replay.inbox.path, folder / "service")
-    with running(service.start()) as query:
-        play(query, replay)
+    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+        service = QuotaService(replay.inbox.path, scratch_folder(spark, "service-stream"))
+        with running(service.start()) as query:
+            play(query, replay)
     return parse_responses(service.read("replies"), RECORD_ID_SCHEMA).drop("has_payload")
 
 
 def quota_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the service while records keep coming, resume it, and return its decision log."""
-    folder = scratch_folder(spark, "service-restart")
-    replay = _replay_capture(data_dir, folder)
-
-    def new_service() -> QuotaService:
-        return QuotaService(replay.inbox.path, folder / "service")
-
-    play_with_restart(lambda: new_service().start(), replay)
-    return new_service().read("decisions").drop("level", "message")
+    output = scratch_folder(spark, "service-restart")
+    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+        play_with_restart(lambda: QuotaService(replay.inbox.path, output).start(), replay)
+        return QuotaService(replay.inbox.path, output).read("decisions").drop("level", "message")
 
 
 def quota_service_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,63 +56,63 @@ def quota_service_live(spark: SparkSession, data_dir: str) -> DataFrame:
     Folders stand in for the two topics. By the wall clock, only requests without a deadline or with
     one far ahead are still alive. Replies are sent at once, each with its ``grant_ms``.
     """
-    folder = scratch_folder(spark, "service-live")
-    replay = _replay_capture(data_dir, folder)
-    outbox = folder / "outbox"
-    service = QuotaService(replay.inbox.path, folder / "service", wall_clock=True)
-    with (
-        running(service.start()) as deciding,
-        running(service.start_sending(outbox.path, when_due=False)) as sending,
-    ):
-        play(deciding, replay)
-        sending.processAllAvailable()
-    return parse_responses(outbox.read(REPLY_SCHEMA), RECORD_ID_SCHEMA).drop("has_payload")
+    output = scratch_folder(spark, "service-live")
+    sent = output / "sent"
+    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+        service = QuotaService(replay.inbox.path, output, wall_clock=True)
+        with (
+            running(service.start()) as deciding,
+            running(service.start_sending(sent.path, when_due=False)) as sending,
+        ):
+            play(deciding, replay)
+            sending.processAllAvailable()
+    return parse_responses(sent.read(REPLY_SCHEMA), RECORD_ID_SCHEMA).drop("has_payload")
 
 
 def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every row of the log through a limit per cluster and message key."""
-    folder = scratch_folder(spark, "throttle-stream")
+    output = scratch_folder(spark, "throttle-stream")
     traffic = read_request_log(spark, data_dir).select(*CLUSTER_TRAFFIC_COLUMNS)
-    replay = Replay(traffic, "arrival_ms", folder / "log")
-    throttled = ThrottledStream(replay.stream(), CLUSTER_LIMITER, folder, max_lateness=0)
-    with running(throttled.start()) as query:
-        play(query, replay)
+    with replaying(traffic, "arrival_ms") as replay:
+        throttled = ThrottledStream(replay.stream(), CLUSTER_LIMITER, output, max_lateness=0)
+        with running(throttled.start()) as query:
+            play(query, replay)
     return throttled.grants().select(*CLUSTER_TRAFFIC_COLUMNS, "grant_ms", "wait_ms")
 
 
 def throttle_stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve requests in the order in which they land, queueing late ones behind the granted."""
-    folder = scratch_folder(spark, "late-rows")
-    replay = _replay_log(data_dir, folder, order_by="landed_ms")
+    output = scratch_folder(spark, "late-rows")
     limiter = replace(CLIENT_LIMITER, served_by="landed_ms")
-    throttled = ThrottledStream(admit(replay.stream()), limiter, folder)
-    with running(throttled.start()) as query:
-        play(query, replay)
-    return throttled.grants().select(*GRANT_COLUMNS, "is_late").drop("source_cluster")
+    with replaying(_admitted(spark, data_dir, "landed_ms"), "landed_ms") as replay:
+        throttled = ThrottledStream(replay.stream(), limiter, output)
+        with running(throttled.start()) as query:
+            play(query, replay)
+    return throttled.grants().select(
+        "request_id", "quota_type", "client_id", "arrival_ms", "grant_ms", "wait_ms", "is_late"
+    )
 
 
 def release_when_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the log's own clock releases by its end, across a stop and restart."""
-    folder = scratch_folder(spark, "release")
-    replay = _replay_log(data_dir, folder)
-    throttled = ReleasedStream(admit(replay.stream()), CLIENT_LIMITER, folder, max_lateness=0)
-    play_with_restart(throttled.start, replay)
+    output = scratch_folder(spark, "release")
+    with replaying(_admitted(spark, data_dir, "source_cluster"), "arrival_ms") as replay:
+        throttled = ReleasedStream(replay.stream(), CLIENT_LIMITER, output, max_lateness=0)
+        play_with_restart(throttled.start, replay)
     return throttled.released().select(*GRANT_COLUMNS)
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant all but the log's last day as a batch, then stream that day from the batch's state."""
-    folder = scratch_folder(spark, "warm-start")
-    admitted = admit(read_request_log(spark, data_dir)).select(
-        "request_id", "quota_type", "client_id", "arrival_ms", "burst", "period_ms"
-    )
+    output = scratch_folder(spark, "warm-start")
+    admitted = _admitted(spark, data_dir)
     switch_ms = admitted.agg(floor_to(F.max("arrival_ms"), DAY_MS)).first()[0]
     is_history = F.col("arrival_ms") < F.lit(switch_ms)
-    replay = Replay(admitted.where(~is_history), "arrival_ms", folder / "log")
-    throttled = ThrottledStream(replay.stream(), CLIENT_LIMITER, folder)
-    throttled.backfill(admitted.where(is_history))
-    with running(throttled.start()) as query:
-        play(query, replay)
+    with replaying(admitted.where(~is_history), "arrival_ms") as replay:
+        throttled = ThrottledStream(replay.stream(), CLIENT_LIMITER, output, max_lateness=0)
+        throttled.backfill(admitted.where(is_history))
+        with running(throttled.start()) as query:
+            play(query, replay)
     phase = F.when(is_history, "batch").otherwise("stream").alias("phase")
     return throttled.grants().select(
         "request_id", "quota_type", "client_id", phase, "grant_ms", "wait_ms"
@@ -130,51 +121,58 @@ def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_client_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the usage table from requests as they land, across a stop and restart."""
-    folder = scratch_folder(spark, "client-usage")
-    replay = _replay_log(data_dir, folder, order_by="landed_ms")
-    usage = ClientUsage(replay.stream(), folder)
-    play_with_restart(usage.start, replay)
+    with replaying(read_request_log(spark, data_dir), "landed_ms") as replay:
+        usage = ClientUsage(replay.stream(), scratch_folder(spark, "client-usage"))
+        play_with_restart(usage.start, replay)
     return usage.read()
 
 
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request topic's load per minute and type."""
-    folder = scratch_folder(spark, "request-rates")
-    capture = read_table(spark, data_dir, "request_envelopes")
-    needed = capture.select(*RECORD_ID, "msg_key", "msg_value", "msg_timestamp")
-    replay = Replay(needed, "msg_timestamp", folder / "capture")
-    rates = monitors.request_rates(replay.stream(), replay.clock())
-    return _all_windows(rates, folder, replay)
+    records = _capture(spark, data_dir).select(*RECORD_ID, "msg_key", "msg_value", "msg_timestamp")
+    with replaying(records, "msg_timestamp") as replay:
+        return _all_windows(monitors.request_rates(replay.stream(), replay.clock()), replay)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second windows in which a client asks for more than its limit can grant."""
-    folder = scratch_folder(spark, "overload-alerts")
-    replay = _replay_log(data_dir, folder)
-    alerts = monitors.overload_alerts(replay.stream(), replay.clock())
-    table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], folder)
-    with running(_start_monitor(spark, table)) as query:
-        play(query, replay)
+    output = scratch_folder(spark, "overload-alerts")
+    with replaying(read_request_log(spark, data_dir), "arrival_ms") as replay:
+        alerts = monitors.overload_alerts(replay.stream(), replay.clock())
+        table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], output)
+        with running(_start_monitor(spark, table)) as query:
+            play(query, replay)
     return table.read()
 
 
 def stream_identify_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of five or more identify requests from one client in quick succession."""
-    folder = scratch_folder(spark, "identify-storms")
     attempts = read_request_log(spark, data_dir).where(F.col("request_key") == IDENTIFY.request_key)
-    replay = Replay(attempts, "arrival_ms", folder / "log")
-    storms = monitors.reconnect_storms(replay.stream(), replay.clock())
-    return _all_windows(storms, folder, replay)
+    with replaying(attempts, "arrival_ms") as replay:
+        return _all_windows(monitors.reconnect_storms(replay.stream(), replay.clock()), replay)
 
 
 def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the live service left unanswered for thirty seconds."""
-    folder = scratch_folder(spark, "reply-timeouts")
-    requests = _replay_log(data_dir, folder)
     observed = read_table(spark, data_dir, "observed_replies").select("request_id", "reply_ms")
-    replies = Replay(observed, "reply_ms", folder / "replies")
-    timeouts = monitors.reply_timeouts(requests.stream(), replies.stream(), requests.clock(replies))
-    return _all_windows(timeouts, folder, requests, replies)
+    with (
+        replaying(read_request_log(spark, data_dir), "arrival_ms") as requests,
+        replaying(observed, "reply_ms") as replies,
+    ):
+        clock = requests.clock(replies)
+        timeouts = monitors.reply_timeouts(requests.stream(), replies.stream(), clock)
+        return _all_windows(timeouts, requests, replies)
+
+
+def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "request_envelopes")
+
+
+def _admitted(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    """The admitted requests with the columns that the limiter needs, since streams store them."""
+    return admit(read_request_log(spark, data_dir)).select(
+        "request_id", "quota_type", "client_id", "arrival_ms", "burst", "period_ms", *more_columns
+    )
 
 
 def _start_monitor(spark: SparkSession, table: AppendedTable | UpdatedTable) -> StreamingQuery:
@@ -182,10 +180,11 @@ def _start_monitor(spark: SparkSession, table: AppendedTable | UpdatedTable) ->
         return table.start()
 
 
-def _all_windows(monitor: DataFrame, folder: Folder, replay: Replay, *others: Replay) -> DataFrame:
+def _all_windows(monitor: DataFrame, replay: Replay, *others: Replay) -> DataFrame:
     """The output of a monitor that runs on ``replay``'s clock, the last windows included."""
-    table = AppendedTable(monitor, folder)
-    with running(_start_monitor(folder.spark, table)) as query:
+    spark = monitor.sparkSession
+    table = AppendedTable(monitor, scratch_folder(spark, "monitor"))
+    with running(_start_monitor(spark, table)) as query:
         play(query, replay, *others)
         replay.finish(query, *others)
     return table.read()

@@ -124,6 +124,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new shared folder that lasts until the :func:`scratch_scope` or the application ends."""
     folder = OwnFolder.within(Folder(spark, _checkpoint_root(spark)), label)
     if (cleanup := _cleanup.get()) is None:

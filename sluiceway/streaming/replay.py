@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from sluiceway.functions.times import DAY_MS
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import scratch_folder
 from sluiceway.streaming.batches import running
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
@@ -98,6 +100,16 @@ def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:
     return [values[place] for place in sorted(places)]
 
 
+@contextmanager
+def replaying(rows: DataFrame, order_by: str) -> Iterator[Replay]:
+    """A replay whose copy of the rows lies in a scratch folder for the length of the block."""
+    folder = scratch_folder(rows.sparkSession, "replay")
+    try:
+        yield Replay(rows, order_by, folder)
+    finally:
+        folder.remove()
+
+
 def play(query: StreamingQuery, *replays: Replay) -> None:
     """Deliver the replays' remaining ranges side by side; the query processes each in turn."""
     query.processAllAvailable()
