@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from sluiceway.loads.daily import DailyGrants
 from sluiceway.loads.ingest import RequestStore
 from sluiceway.loads.limits import LimitTable
 from sluiceway.plans.catalog import JOBS
+from sluiceway.rules import GRACE_MS, STANDARD_RULES, Policy, Rules
 from sluiceway.service.capture import replay_capture
 from sluiceway.sources.broker import REPLY_TOPIC, REQUEST_TOPIC, Topic, read_requests
 from sluiceway.sources.folders import Folder
@@ -38,35 +40,43 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(options) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sluiceway", description="Rate limiting on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="sluiceway", description="Rate limiting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--grace-ms", type=int, default=GRACE_MS, help="leeway on deadlines")
+    rules.add_argument(
+        "--limit",
+        action="append",
+        type=_policy,
+        metavar="KEY=BURST/PERIOD_MS",
+        help="once per message key; replaces the standard limits",
+    )
+
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        purpose = command.__doc__
+        options = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         options.set_defaults(command=command)
         return options
 
-    serve = add("serve", _serve)
+    serve = add("serve", _serve, rules)
     serve.add_argument("--output", required=True, help="folder for tables, state and progress")
     serve.add_argument("--input", help="folder of captured records, to read instead of the brokers")
     serve.add_argument("--request-topic", default=REQUEST_TOPIC)
     serve.add_argument("--reply-topic", default=REPLY_TOPIC)
+    serve.add_argument("--kafka-option", action="append", nargs=2, metavar=("NAME", "VALUE"))
     serve.add_argument("--reply-folder", help="send replies here when due, instead of to the topic")
     serve.add_argument("--wall-clock", action="store_true", help="judge a folder by the real time")
     serve.add_argument("--once", action="store_true", help="stop when the present input is served")
 
-    def add_load(name: str, command: Callable, reads: str) -> argparse.ArgumentParser:
-        options = add(name, command)
-        options.add_argument("--input", required=True, help=reads)
-        options.add_argument("--output", required=True, help="folder that keeps the tables")
-        return options
+    _add_folders(add("replay", _replay, rules), "captured records")
+    _add_folders(add("ingest", _ingest), "captured records")
+    _add_folders(add("regrant", _regrant, rules), "decoded requests")
+    _add_folders(add("limits", _limits), "changes of client limits")
 
-    add_load("replay", _replay, reads="captured records")
-    add_load("ingest", _ingest, reads="captured records")
-    add_load("regrant", _regrant, reads="decoded requests")
-    add_load("limits", _limits, reads="changes of client limits")
-    daily = add_load("daily", _daily, reads="request log divided by arrival_date")
+    daily = add("daily", _daily, rules)
+    _add_folders(daily, "request log divided by arrival_date")
     daily.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
 
     run = add("run", _run)
@@ -78,11 +88,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_folders(options: ArgumentParser, reads: str) -> None:
+    options.add_argument("--input", required=True, help=reads)
+    options.add_argument("--output", required=True, help="folder that keeps the tables")
+
+
+def _policy(text: str) -> Policy:
+    key, limit = text.rsplit("=", 1)
+    burst, period_ms = map(int, limit.split("/"))
+    return Policy(key, key, burst, period_ms)
+
+
+def _rules(options: Namespace) -> Rules:
+    return Rules(tuple(options.limit or STANDARD_RULES.policies), options.grace_ms)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("sluiceway").getOrCreate()
 
 
-def _serve(options: argparse.Namespace) -> int:
+def _serve(options: Namespace) -> int:
     """Run the quota service on the brokers in KAFKA_HOST, or on a folder."""
     with ExitStack() as stack:
         try:
@@ -101,16 +126,18 @@ def _serve(options: argparse.Namespace) -> int:
     return 0
 
 
-def _start_service(options: argparse.Namespace, stack: ExitStack) -> list[StreamingQuery]:
+def _start_service(options: Namespace, stack: ExitStack) -> list[StreamingQuery]:
     is_live = options.input is None
+    topic = partial(Topic, options=dict(options.kafka_option or ()))
     service = QuotaService(
-        Topic(options.request_topic) if is_live else options.input,
+        topic(options.request_topic) if is_live else options.input,
         Folder(_session(), options.output),
+        _rules(options),
         wall_clock=is_live or options.wall_clock,
     )
     queries = [stack.enter_context(running(service.start()))]
     if is_live or options.reply_folder:
-        sink = options.reply_folder or Topic(options.reply_topic)
+        sink = options.reply_folder or topic(options.reply_topic)
         queries.append(stack.enter_context(running(service.start_sending(sink))))
     for query in queries:
         _await_source(query)
@@ -125,44 +152,44 @@ def _await_source(query: StreamingQuery) -> None:
             return
 
 
-def _replay(options: argparse.Namespace) -> None:
+def _replay(options: Namespace) -> None:
     """Run the quota service as one batch over a stored capture."""
-    outcomes = replay_capture(_session(), options.input, options.output)
+    outcomes = replay_capture(_session(), options.input, options.output, _rules(options))
     log.info("Records by outcome: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _ingest(options: Namespace) -> None:
     """Decode a capture into the request table and its quarantine."""
     spark = _session()
     RequestStore(Folder(spark, options.output)).load(read_requests(spark, options.input))
 
 
-def _regrant(options: argparse.Namespace) -> None:
+def _regrant(options: Namespace) -> None:
     """Add requests to a grants table, however late they are, and correct the grants they delay."""
     spark = _session()
     requests = spark.read.schema(QUOTA_REQUESTS).parquet(options.input)
-    table = CorrectedGrants(Folder(spark, options.output))
+    table = CorrectedGrants(Folder(spark, options.output), _rules(options))
     if table.exists():
         table.merge(requests)
     else:
         table.load(requests)
 
 
-def _limits(options: argparse.Namespace) -> None:
+def _limits(options: Namespace) -> None:
     """Apply changes to the table of client limits."""
     spark = _session()
     changes = spark.read.schema(LIMIT_CHANGES).parquet(options.input)
     LimitTable(Folder(spark, options.output)).apply(changes)
 
 
-def _daily(options: argparse.Namespace) -> None:
+def _daily(options: Namespace) -> None:
     """Add the days that the grants table lacks, carrying backlog over midnight."""
     spark = _session()
-    table = DailyGrants(Folder(spark, options.input), Folder(spark, options.output))
-    table.catch_up(options.through)
+    requests, output = Folder(spark, options.input), Folder(spark, options.output)
+    DailyGrants(requests, output, _rules(options)).catch_up(options.through)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run a ready-made job over a data folder."""
     result = JOBS[options.job](_session(), options.data)
     if options.output:
@@ -171,7 +198,7 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
-def _list(_options: argparse.Namespace) -> None:
+def _list(_options: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
         print(f"{name:32}{job.__doc__.splitlines()[0]}")

@@ -16,6 +16,7 @@ from sluiceway.sources.schemas import REQUEST_ENVELOPES
 BROKERS_VARIABLE = "KAFKA_HOST"
 DEFAULT_BROKERS = "localhost:9094"
 
+KAFKA_FORMAT = "kafka"
 REQUEST_TOPIC = "quota-requests"
 REPLY_TOPIC = "quota-replies"
 
@@ -75,14 +76,14 @@ def read_requests(spark: SparkSession, source: Topic | str, streaming: bool = Fa
     """Raw request records from a topic, or from the path of a capture with a declared schema."""
     reader = spark.readStream if streaming else spark.read
     if isinstance(source, Topic):
-        return as_envelopes(reader.format("kafka").options(**source.source_options()).load())
+        return as_envelopes(reader.format(KAFKA_FORMAT).options(**source.source_options()).load())
     return reader.schema(REQUEST_ENVELOPES).option("recursiveFileLookup", True).parquet(source)
 
 
 def write_responses(replies: DataFrame, sink: Topic | str) -> None:
     """Send a table of replies to a topic, or write it to a folder that doesn't exist yet."""
     if isinstance(sink, Topic):
-        replies.write.format("kafka").options(**sink.sink_options()).save()
+        replies.write.format(KAFKA_FORMAT).options(**sink.sink_options()).mode("append").save()
     else:
         replies.write.parquet(sink)
 
@@ -94,5 +95,5 @@ def stream_responses(
     writer = replies.writeStream.trigger(processingTime=interval)
     writer = writer.option("checkpointLocation", checkpoint.path)
     if isinstance(sink, Topic):
-        return writer.format("kafka").options(**sink.sink_options()).start()
+        return writer.format(KAFKA_FORMAT).options(**sink.sink_options()).start()
     return writer.format("parquet").start(sink)

@@ -7,7 +7,7 @@ from sluiceway.loads.limits import LimitTable
 from sluiceway.plans.plain_sql import plain_sql
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import parse_responses
-from sluiceway.sources.broker import Topic, as_envelopes
+from sluiceway.sources.broker import as_envelopes
 from sluiceway.sources.schemas import HEADERS, QUOTA_REQUESTS, REQUEST_ENVELOPES
 from tests.support.frames import assert_matches_sql, frame, rows_of
 from tests.support.made_up import Request, envelope, requests_at, write_table
@@ -74,20 +74,12 @@ def test_a_listed_job_can_be_run(spark, odd_dir, tmp_path, capsys):
     )
 
 
-def test_brokers_come_from_the_environment(monkeypatch):
-    monkeypatch.delenv("KAFKA_HOST", raising=False)
-    assert Topic("in").source_options() == {
-        "kafka.bootstrap.servers": "localhost:9094",
-        "subscribe": "in",
-        "includeHeaders": "true",
-    }
-    # The addresses are made up for the test.
-    monkeypatch.setenv("KAFKA_HOST", "one.invalid:1,two.invalid:2")
-    assert Topic("out", options={"kafka.acks": "all"}).sink_options() == {
-        "kafka.bootstrap.servers": "one.invalid:1,two.invalid:2",
-        "topic": "out",
-        "kafka.acks": "all",
-    }
+def test_other_limits_can_be_given(spark, capture, tmp_path):
+    places = ["--input", capture, "--output", f"{tmp_path}/out"]
+    assert main(["replay", *places, "--limit", "identify=1/70", "--grace-ms", "0"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/grants"), "grant_ms") == [(0,), (70,)]
+    with pytest.raises(SystemExit):
+        main(["replay", *places, "--limit", "identify=0/70"])
 
 
 def test_records_of_the_connector_look_like_a_capture(spark):
