@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.times import utc_date
 from sluiceway.operators.latest import latest_rows
 from sluiceway.operators.slices import with_lookup
 from sluiceway.operators.throttle import throttle
@@ -30,7 +31,8 @@ class CorrectedGrants:
     """Grants that equal one pass over all the requests loaded or merged so far.
 
     The first load is never rewritten. A merge stores only the rows that it inserts or moves, and
-    those take the place of earlier rows with the same ``request_id``.
+    those take the place of earlier rows with the same ``request_id``. The first load is divided by
+    arrival date, so a merge skips the files whose grants were over before its requests arrived.
     """
 
     def __init__(self, folder: Folder, rules: Rules = STANDARD_RULES) -> None:
@@ -50,14 +52,17 @@ class CorrectedGrants:
             raise FileExistsError("the table has rows already; merge further requests into it")
         grants = grant_requests(requests, self._rules)
         first = grants.withColumn("first_grant_ms", F.col("grant_ms"))
-        self._first_load.publish(first.select(self._columns))
+        dated = first.select(*self._columns, utc_date("arrival_ms").alias("arrival_date"))
+        self._first_load.publish(dated, partition_by=["arrival_date"])
 
     @scratch_scope()
     def merge(self, requests: DataFrame) -> None:
         """Insert the requests that the table lacks, and push back the grants that they delay."""
-        stored = self.read()
-        admitted = admit(requests, self._rules).join(stored, "request_id", "anti")
-        new = materialize(admitted.select([c for c in self._columns if c in admitted.columns]))
+        admitted = admit(requests, self._rules)
+        earliest_ms = admitted.agg(F.min(F.col("arrival_ms") - F.col("period_ms"))).first()[0]
+        stored = self.read().where(F.col("grant_ms") > F.lit(earliest_ms))
+        known_columns = [name for name in self._columns if name in admitted.columns]
+        new = materialize(admitted.select(known_columns).join(stored, "request_id", "anti"))
         if new.isEmpty():
             return
         queue = (

@@ -69,8 +69,8 @@ class RequestStore:
 def _append_unseen(records: DataFrame, table: Folder) -> None:
     if table.exists():
         # A copy has the same date as its original, so only those days of the table are read.
-        first, last = records.agg(F.min(_DAY), F.max(_DAY)).first()
-        stored = table.read(records.schema).where(F.col(_DAY).between(first, last))
+        days = records.agg(F.collect_set(_DAY)).first()[0]
+        stored = table.read(records.schema).where(F.col(_DAY).isin(days))
         records = records.join(stored, list(RECORD_ID), "anti")
     # Rebalancing gives each day well-sized files, and splits a day that is too large for one task.
     records.hint("rebalance", _DAY).write.partitionBy(_DAY).mode("append").parquet(table.path)

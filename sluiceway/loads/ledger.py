@@ -63,12 +63,18 @@ class GrantLedger:
         closing = closing_state(grants, self._limiter, self.state.before(number), horizon)
         self.state.publish(number, closing)
 
-    def horizon_after(self, grants: DataFrame, max_lateness: int | None) -> int | None:
-        """The horizon if no further row is more than ``max_lateness`` behind the latest granted."""
-        if max_lateness is None:
-            return None
-        return grants.agg(F.max(self._limiter.time) - max_lateness).first()[0]
+    def clock(self, number: int, grants: DataFrame) -> int | None:
+        """The latest time of any row up to and in this increment; None if there was none."""
+        times = grants.select(self._limiter.time)
+        if (opening := self.state.before(number)) is not None:
+            times = times.union(opening.select("latest_arrival_ms"))
+        return times.agg(F.max(self._limiter.time)).first()[0]
 
     def grants(self) -> DataFrame:
         """All grants so far."""
         return self.table.read(self.schema)
+
+
+def horizon_at(clock: int | None, max_lateness: int | None) -> int | None:
+    """The horizon if no further row is more than ``max_lateness`` behind the clock."""
+    return None if clock is None or max_lateness is None else clock - max_lateness

@@ -104,7 +104,10 @@ def backlog_timeline(grants: DataFrame) -> DataFrame:
 
 
 def _changes_per_minute(grants: DataFrame) -> DataFrame:
-    """How each minute's arrivals and grants change the backlog that it opens with."""
+    """How each minute's arrivals and grants change the backlog that it opens with.
+
+    Changes are summed per millisecond first, so a minute's window holds at most 60,000 rows.
+    """
     at, minute = F.col("at_ms"), F.col("minute_ms")
     within_minute = Window.partitionBy(minute).orderBy(at)
     unchanged_at_first = F.when(F.min(at) > minute, 0)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.functions.messages import header_text
 from sluiceway.functions.times import MINUTE_MS
-from sluiceway.loads.ledger import GrantLedger
+from sluiceway.loads.ledger import GrantLedger, horizon_at
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.envelopes import (
     RECORD_ID,
@@ -67,7 +67,7 @@ class QuotaService:
         self._output = output
         self._rules = rules
         self._wire = wire
-        self._max_lateness = _CLOCK_CORRECTION_MS if wall_clock else None
+        self._wall_clock = wall_clock
         judged = self._judge(self._stream)
         self._received = _ReceivedRecords(output / "records", judged.schema)
         schema = granted_records(judged).schema
@@ -105,7 +105,9 @@ class QuotaService:
         if not isinstance(self._source, Topic):
             judged = self._received.first_seen_in(batch)
         grants = self._ledger.grant(batch, granted_records(judged))
-        horizon = self._ledger.horizon_after(grants, self._max_lateness)
+        # Records may come any time late by their own clock, so only the wall clock ends a limiter.
+        clock = self._ledger.clock(batch, grants) if self._wall_clock else None
+        horizon = horizon_at(clock, _CLOCK_CORRECTION_MS)
         outputs = {
             (self._output / name).part("batch", batch): rows
             for name, rows in service_outputs(judged, grants).items()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.loads.ledger import GrantLedger
+from sluiceway.loads.ledger import GrantLedger, horizon_at
 from sluiceway.operators.throttle import Limiter
 from sluiceway.session import run_together
 from sluiceway.sources.folders import Folder, Versions
@@ -37,18 +37,21 @@ class ThrottledStream:
         self._stream = stream
         self._folder = folder
         self._max_lateness = max_lateness
+        self._backfilled = folder / "_backfilled"
 
     def backfill(self, history: DataFrame) -> None:
-        """Grant earlier rows as a batch, so that the stream starts from their limiter state."""
-        batches = self.ledger.table.part_numbers("batch")
-        if batches and batches[-1] != _HISTORY_BATCH:
+        """Grant earlier rows as a batch, once, so that the stream starts from their state."""
+        if self._backfilled.exists():
+            return
+        if set(self.ledger.table.part_numbers("batch")) - {_HISTORY_BATCH}:
             raise ValueError("history has to be granted before the stream first starts")
         self._handle(history, _HISTORY_BATCH)
+        self._backfilled.create()
 
     def start(self) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
         has_history = self.ledger.table.part("batch", _HISTORY_BATCH).exists()
-        if has_history and not self.ledger.state.numbers():
+        if has_history and not self._backfilled.exists():
             raise ValueError("the backfill was interrupted; run it again before the stream starts")
         return for_each_batch(self._stream, self._folder, self._handle)
 
@@ -60,10 +63,10 @@ class ThrottledStream:
         """The grants as a stream for a second query, such as one that holds them until due."""
         return self.ledger.table.create().read_stream(self.ledger.schema)
 
-    def _handle(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _handle(self, rows: DataFrame, batch: int) -> None:
         grants = self.ledger.grant(batch, rows)
-        self.ledger.close(batch, grants, self.ledger.horizon_after(grants, self._max_lateness))
-        return grants
+        clock = None if self._max_lateness is None else self.ledger.clock(batch, grants)
+        self.ledger.close(batch, grants, horizon_at(clock, self._max_lateness))
 
 
 class ReleasedStream(ThrottledStream):
@@ -88,15 +91,15 @@ class ReleasedStream(ThrottledStream):
         """The rows that still wait."""
         return self._held.current()
 
-    def _handle(self, rows: DataFrame, batch: int) -> DataFrame:
-        grants = super()._handle(rows, batch)
+    def _handle(self, rows: DataFrame, batch: int) -> None:
+        grants = self.ledger.grant(batch, rows)
         held = self._held.before(batch)
         waiting = grants if held is None else grants.unionByName(held)
-        clock = self.ledger.state.read(batch).agg(F.max("latest_arrival_ms")).first()[0]
+        clock = self.ledger.clock(batch, grants)
         is_due = F.col("grant_ms") < F.lit(clock)
         run_together(
             rows.sparkSession,
+            lambda: self.ledger.close(batch, grants, horizon_at(clock, self._max_lateness)),
             lambda: self._released.part("batch", batch).publish(waiting.where(is_due)),
             lambda: self._held.publish(batch, waiting.where(~is_due)),
         )
-        return grants

@@ -32,10 +32,11 @@ def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
     not by client, so a client's backlog never gathers in one entry however long it grows.
     """
     now = F.unix_millis(F.current_timestamp())
+    is_early = F.coalesce(due_ms > now, F.lit(False))
     shards = shuffle_partitions(stream.sparkSession)
     packed = F.to_json(F.struct(*stream.columns), _KEEP_MICROSECONDS)
     early = (
-        stream.where(due_ms > now)
+        stream.where(is_early)
         .select(due_ms.alias("due_ms"), packed.alias("row"))
         .withColumn("due_second", floor_div("due_ms", SECOND_MS))
         .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
@@ -53,7 +54,7 @@ def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
     # After a restart, Spark fires no timer until some source has new rows. This one always has.
     ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     return (
-        stream.where(due_ms <= now)
+        stream.where(~is_early)
         .unionByName(unpacked)
         .unionByName(ticks.where(F.col("value") < 0).select(), allowMissingColumns=True)
         .withColumn("released_ms", now)

@@ -16,7 +16,8 @@ class ClientUsage:
     """Counts each request once, in whatever order the requests come.
 
     The table's version is the number of the last batch in it. A batch that runs again after a stop
-    finds its version stored, and so isn't added twice.
+    finds its version stored, and so isn't added twice. Each version is a whole copy of one row per
+    client and type; requests are summed up per client before they are shuffled into it.
     """
 
     def __init__(self, requests: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> None:

@@ -97,8 +97,15 @@ def test_a_stream_takes_over_the_backlog_of_its_history(spark, inbox, folder):
     job.backfill(history)
     inbox.add([Request(3, arrival_ms=1)])
     assert grant_times(run(job).grants()) == [0, 5000, 10_000, 15_000]
+    job.backfill(history)
+    assert grant_times(run(job).grants()) == [0, 5000, 10_000, 15_000]
+
+
+def test_history_cannot_be_added_behind_a_running_stream(spark, inbox, folder):
+    inbox.add([Request(1, arrival_ms=1)])
+    job = run(ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder))
     with pytest.raises(ValueError, match="before the stream"):
-        job.backfill(history)
+        job.backfill(admit(frame(spark, [Request(0)], QUOTA_REQUESTS)))
 
 
 def test_other_clients_move_the_clock_that_releases_held_rows(inbox, folder):
