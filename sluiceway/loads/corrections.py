@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.times import utc_date
+from sluiceway.operators.joins import with_lookup
 from sluiceway.operators.latest import latest_rows
-from sluiceway.operators.slices import with_lookup
 from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit

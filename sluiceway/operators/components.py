@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.slices import with_lookup
+from sluiceway.operators.joins import with_lookup
 from sluiceway.sources.scratch import materialize
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.functions.times import floor_div
 from sluiceway.operators import kernels
+from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.operators.sequential import in_serving_order
 from sluiceway.operators.slices import slice_rows
 from sluiceway.operators.throttle import Limiter, throttle
@@ -61,7 +62,8 @@ def smallest_bursts(
     key = F.struct(*keys).alias("_key")
     lower_bounds = by_key.where(~F.col("_is_whole")).select(key, "min_burst")
     while not lower_bounds.isEmpty():
-        grants, trials = _try(arrivals.select("*", key).join(lower_bounds, "_key"), keys)
+        under_trial = arrivals.select("*", key).join(broadcast_if_small(lower_bounds), "_key")
+        grants, trials = _try(under_trial, keys)
         suffices = F.col("max_wait_ms") <= max_wait
         found.append(trials.where(suffices).select("_key.*", *_FIGURES))
         # From the longest wait, find the best other end of a span, and from there the best again.
@@ -91,7 +93,7 @@ def _most_demanding_span(grants: DataFrame, ends: DataFrame, max_wait: int) -> D
     length = F.abs(F.col("_time") - F.col("_end._time"))
     needed = floor_div(further_rows, floor_div(length + max_wait, F.col("_period")) + 1) + 1
     return (
-        grants.join(ends.select("_key", "_end"), "_key")
+        grants.join(broadcast_if_small(ends.select("_key", "_end")), "_key")
         .groupBy("_key")
         .agg(
             F.max(needed).alias("min_burst"),

@@ -248,15 +248,3 @@ def with_running(
     """Add running aggregates per key in ascending order. A step may use those of earlier steps."""
     slices, labelled = slice_rows(rows, keys, order)
     return slices.scan(labelled, *steps).drop(*LABELS)
-
-
-def with_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
-) -> DataFrame:
-    """Left-join a table with one row per key, cutting heavy keys along the column ``spread_by``.
-
-    Adaptive execution doesn't split a skewed join whose other side is aggregated by the join key,
-    as lookup tables mostly are. Null keys match each other.
-    """
-    slices = Slices.plan(rows, keys, [spread_by])
-    return slices.attach(slices.label(rows), table, "_found").select(*rows.columns, "_found.*")

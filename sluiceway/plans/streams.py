@@ -21,13 +21,7 @@ from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
-from sluiceway.streaming.replay import (
-    ONLY_BATCHES_WITH_DATA,
-    Replay,
-    play,
-    play_with_restart,
-    replaying,
-)
+from sluiceway.streaming.replay import Replay, play, play_with_restart, replaying
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.usage import ClientUsage
@@ -140,7 +134,7 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     with replaying(read_request_log(spark, data_dir), "arrival_ms") as replay:
         alerts = monitors.overload_alerts(replay.stream(), replay.clock())
         table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], output)
-        with running(_start_monitor(spark, table)) as query:
+        with running(_start_monitor(table, replay)) as query:
             play(query, replay)
     return table.read()
 
@@ -175,16 +169,15 @@ def _admitted(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFra
     )
 
 
-def _start_monitor(spark: SparkSession, table: AppendedTable | UpdatedTable) -> StreamingQuery:
-    with session_settings(spark, monitors.MERGE_SESSIONS_EARLY | ONLY_BATCHES_WITH_DATA):
+def _start_monitor(table: AppendedTable | UpdatedTable, replay: Replay) -> StreamingQuery:
+    with session_settings(replay.inbox.spark, replay.settings() | monitors.MERGE_SESSIONS_EARLY):
         return table.start()
 
 
 def _all_windows(monitor: DataFrame, replay: Replay, *others: Replay) -> DataFrame:
     """The output of a monitor that runs on ``replay``'s clock, the last windows included."""
-    spark = monitor.sparkSession
-    table = AppendedTable(monitor, scratch_folder(spark, "monitor"))
-    with running(_start_monitor(spark, table)) as query:
+    table = AppendedTable(monitor, scratch_folder(monitor.sparkSession, "monitor"))
+    with running(_start_monitor(table, replay)) as query:
         play(query, replay, *others)
         replay.finish(query, *others)
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.aggregates import delayed, sums, total_wait
 from sluiceway.operators.components import least_connected
-from sluiceway.operators.slices import with_lookup
+from sluiceway.operators.joins import with_lookup
 from sluiceway.operators.sliding import breaches, trailing_counts
 from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules

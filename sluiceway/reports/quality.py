@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.aggregates import sums
 from sluiceway.functions.times import DAY_MS, MINUTE_MS, floor_div
+from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.operators.slices import Slices, running_max, with_running
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import is_expired, landed_late, route_requests
@@ -42,7 +43,7 @@ def unrouted_keys(requests: DataFrame, policies: DataFrame) -> DataFrame:
 
     ``likely_key`` is the policy key that differs only in outer spaces and ASCII capitals.
     """
-    known = policies.select(F.col("request_key").alias("likely_key"))
+    known = broadcast_if_small(policies.select(F.col("request_key").alias("likely_key")))
     key, likely = F.col("request_key"), F.col("likely_key")
     folded = F.translate(F.trim(key), string.ascii_uppercase, string.ascii_lowercase)
     per_sender = (

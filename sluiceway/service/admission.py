@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import MINUTE_MS
+from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.rules import GRACE_MS, STANDARD_RULES, Policy, Rules
 
 _POLICY_COLUMN_TYPES = {"quota_type": "string", "burst": "int", "period_ms": "long"}
@@ -34,11 +35,12 @@ def route_requests(
     """Keep the requests whose key has a policy, and add that policy's columns.
 
     Policies given in code become a filter that reaches the scan. A table of policies is joined,
-    leaving out rows whose burst or period is below 1; Spark broadcasts it if it measures small.
+    leaving out rows whose burst or period is below 1.
     """
     if isinstance(policies, DataFrame):
         usable = policies.where((F.col("burst") >= 1) & (F.col("period_ms") >= 1))
-        return requests.join(usable.select("request_key", *_POLICY_COLUMN_TYPES), "request_key")
+        limits = usable.select("request_key", *_POLICY_COLUMN_TYPES)
+        return requests.join(broadcast_if_small(limits), "request_key")
     is_known = F.col("request_key").isin([policy.request_key for policy in policies])
     return with_policy(requests.where(is_known), policies)
 

@@ -119,9 +119,10 @@ def reply_timeouts(
 ) -> DataFrame:
     """The admitted requests without a reply from their arrival to ``timeout_ms`` later.
 
-    A request opens a session of that length under its id, and replies that fall into it join it.
-    Unlike a stream join, this merges repeated replies before the shuffle and keeps one row of state
-    per request. Meant for append mode: a request is reported once both streams are past its time.
+    Requests and replies form sessions by id, with the timeout as the gap. If a request's session
+    holds any reply from its arrival on, the first of those came in time. Unlike a stream join, this
+    merges the replies to one id before the shuffle and keeps a single row of state for them. Meant
+    for append mode, in which a request is reported once both streams are past its timeout.
     """
     asked = admit(requests, rules).select(
         "request_id", "quota_type", "client_id", "source_cluster", "arrival_ms"
@@ -131,9 +132,8 @@ def reply_timeouts(
         clock.watermark(answered, "reply_ms"), allowMissingColumns=True
     )
     arrival = F.col("arrival_ms")
-    length = F.when(arrival.isNotNull(), _just_over(timeout_ms)).otherwise(_just_over(0))
     return (
-        both.groupBy(F.session_window(EVENT_TIME, length), "request_id")
+        both.groupBy(F.session_window(EVENT_TIME, _just_over(timeout_ms)), "request_id")
         .agg(*(F.max(name).alias(name) for name in (*asked.columns[1:], "reply_ms")))
         .where(arrival.isNotNull() & F.coalesce(F.col("reply_ms") < arrival, F.lit(True)))
         .select(*asked.columns, (arrival + timeout_ms).alias("timeout_ms"))

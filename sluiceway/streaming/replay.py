@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,11 +18,9 @@ from sluiceway.sources.scratch import scratch_folder
 from sluiceway.streaming.batches import running
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
-# In a replay the next range is always at hand, so batches that only move the watermark are wasted.
-ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 MIN_BATCHES = 3
 _MAX_ROWS_PER_TASK = 500_000
+_FEW_ROWS = 50_000
 _QUANTILES = 300
 
 
@@ -44,21 +42,31 @@ class Replay:
 
         is_timestamp = dict(rows.dtypes)[order_by] == "timestamp"
         place = F.unix_millis(order_by) if is_timestamp else F.col(order_by)
-        fractions = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
-        row_count, self._first, self._last, quantiles = rows.agg(
-            F.count("*"),
-            F.coalesce(F.min(place), F.lit(0)),
-            F.coalesce(F.max(place), F.lit(0)),
-            F.percentile_approx(place, F.expr(f"array({fractions})"), 1000),
-        ).first()
+        row_count, self._first, self._last, quantiles = _describe(rows, place)
         tasks = shuffle_partitions(folder.spark)
-        wanted = max(min_batches, row_count // (_MAX_ROWS_PER_TASK * tasks) + 1)
-        cuts = _even_cuts(quantiles or [], wanted)
+        ranges = max(min_batches, row_count // (_MAX_ROWS_PER_TASK * tasks) + 1)
+        self._rows_per_range = row_count // ranges
+
+        cuts = _even_cuts(quantiles or [], ranges)
         ascending = F.lit(cuts).cast("array<bigint>")
         ranged = binary_search(rows, ascending, len(cuts), place, keep=rows.columns)
         self._staged.publish(ranged.withColumnRenamed(PASSED, "range"), partition_by=["range"])
         self._waiting = self._staged.part_numbers("range")
 
+    def settings(self) -> dict[str, str]:
+        """Session settings under which to start a stateful query on this replay.
+
+        Each partition of its state is committed with every batch, so there are no more of them than
+        the cores or the rows call for. And since the next range is always at hand, batches that
+        only move the watermark would be wasted.
+        """
+        spark = self.inbox.spark
+        useful = max(spark.sparkContext.defaultParallelism, self._rows_per_range // _FEW_ROWS)
+        return {
+            "spark.sql.shuffle.partitions": str(min(useful, shuffle_partitions(spark))),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+
     def stream(self) -> DataFrame:
         """The delivered rows as a stream with the table's schema."""
         return self.inbox.read_stream(self._schema)
@@ -93,6 +101,17 @@ class Replay:
             query.processAllAvailable()
 
 
+def _describe(rows: DataFrame, place: Column) -> Row:
+    """The number of rows, their first and last place, and evenly spaced quantiles of it."""
+    fractions = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
+    return rows.agg(
+        F.count("*"),
+        F.coalesce(F.min(place), F.lit(0)),
+        F.coalesce(F.max(place), F.lit(0)),
+        F.percentile_approx(place, F.expr(f"array({fractions})"), accuracy=1000),
+    ).first()
+
+
 def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:
     """The values at which new ranges begin, spread evenly over the distinct quantiles."""
     values = sorted(set(quantiles))

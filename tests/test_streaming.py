@@ -11,7 +11,7 @@ from sluiceway.service.admission import admit
 from sluiceway.service.grants import CLIENT_LIMITER
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import parse_responses
-from sluiceway.sources.schemas import QUOTA_REQUESTS, REQUEST_ENVELOPES
+from sluiceway.sources.schemas import OBSERVED_REPLIES, QUOTA_REQUESTS, REQUEST_ENVELOPES
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
 from sluiceway.streaming.clock import EventClock
@@ -236,6 +236,19 @@ def test_a_storm_spans_batches_and_is_reported_once_it_is_over(inbox, folder):
     assert rows_of(run(storms).read()) == [("a", START_MS, START_MS + 30_000, 5, 1)]
 
 
+def test_a_timeout_waits_for_the_slower_stream(inbox, folder, tmp_path):
+    replies = Inbox(folder / "replies", tmp_path / "replies")
+    timeouts = monitors.reply_timeouts(inbox.stream(), replies.stream(OBSERVED_REPLIES), IN_ORDER)
+    table = AppendedTable(timeouts, folder)
+    inbox.add(requests_at([START_MS] * 4 + [START_MS + 600_000]))
+    assert run(table).read().collect() == []
+
+    delays = {0: [0], 1: [-1, 30_001], 2: [-1, 30_000, 50_000], 3: [], 4: [600_000]}
+    seen = [(n, None, None, None, START_MS + delay) for n, own in delays.items() for delay in own]
+    replies.add(seen, "observed_replies")
+    assert rows_of(run(table).read(), "request_id") == [(1,), (3,)]
+
+
 def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, folder):
     times = [0] * 800 + list(range(-100, 100))
     table = frame(spark, enumerate(times), "id INT, time BIGINT")
