@@ -240,13 +240,20 @@ def test_a_timeout_waits_for_the_slower_stream(inbox, folder, tmp_path):
     replies = Inbox(folder / "replies", tmp_path / "replies")
     timeouts = monitors.reply_timeouts(inbox.stream(), replies.stream(OBSERVED_REPLIES), IN_ORDER)
     table = AppendedTable(timeouts, folder)
-    inbox.add(requests_at([START_MS] * 4 + [START_MS + 600_000]))
-    assert run(table).read().collect() == []
-
     delays = {0: [0], 1: [-1, 30_001], 2: [-1, 30_000, 50_000], 3: [], 4: [600_000]}
     seen = [(n, None, None, None, START_MS + delay) for n, own in delays.items() for delay in own]
-    replies.add(seen, "observed_replies")
-    assert rows_of(run(table).read(), "request_id") == [(1,), (3,)]
+    with running(table.start()) as query:
+        inbox.add(requests_at([START_MS] * 4 + [START_MS + 600_000] * 2))
+        query.processAllAvailable()
+        assert table.read().collect() == []
+        replies.add(seen, "observed_replies")
+        query.processAllAvailable()
+        assert rows_of(table.read(), "request_id") == [(1,), (3,)]
+
+    # Spark saves only the joint watermark, so after a restart both streams have to move it again.
+    inbox.add(requests_at([START_MS + 700_000], first_id=6))
+    replies.add([(6, None, None, None, START_MS + 700_000)], "observed_replies")
+    assert rows_of(run(table).read(), "request_id") == [(1,), (3,), (5,)]
 
 
 def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, folder):
