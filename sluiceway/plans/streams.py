@@ -21,7 +21,13 @@ from sluiceway.sources.scratch import scratch_folder
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
-from sluiceway.streaming.replay import Replay, play, play_with_restart, replaying
+from sluiceway.streaming.replay import (
+    ROWS_PER_STATEFUL_TASK,
+    Replay,
+    play,
+    play_with_restart,
+    replaying,
+)
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
 from sluiceway.streaming.usage import ClientUsage
@@ -124,14 +130,15 @@ def stream_client_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request topic's load per minute and type."""
     records = _capture(spark, data_dir).select(*RECORD_ID, "msg_key", "msg_value", "msg_timestamp")
-    with replaying(records, "msg_timestamp") as replay:
+    with replaying(records, "msg_timestamp", ROWS_PER_STATEFUL_TASK) as replay:
         return _all_windows(monitors.request_rates(replay.stream(), replay.clock()), replay)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second windows in which a client asks for more than its limit can grant."""
     output = scratch_folder(spark, "overload-alerts")
-    with replaying(read_request_log(spark, data_dir), "arrival_ms") as replay:
+    log = read_request_log(spark, data_dir).drop("request_id", "source_cluster", "landed_ms")
+    with replaying(log, "arrival_ms", ROWS_PER_STATEFUL_TASK) as replay:
         alerts = monitors.overload_alerts(replay.stream(), replay.clock())
         table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], output)
         with running(_start_monitor(table, replay)) as query:
@@ -142,16 +149,17 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identify_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of five or more identify requests from one client in quick succession."""
     attempts = read_request_log(spark, data_dir).where(F.col("request_key") == IDENTIFY.request_key)
-    with replaying(attempts, "arrival_ms") as replay:
+    with replaying(attempts, "arrival_ms", ROWS_PER_STATEFUL_TASK) as replay:
         return _all_windows(monitors.reconnect_storms(replay.stream(), replay.clock()), replay)
 
 
 def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the live service left unanswered for thirty seconds."""
     observed = read_table(spark, data_dir, "observed_replies").select("request_id", "reply_ms")
+    log = read_request_log(spark, data_dir).drop("landed_ms")
     with (
-        replaying(read_request_log(spark, data_dir), "arrival_ms") as requests,
-        replaying(observed, "reply_ms") as replies,
+        replaying(log, "arrival_ms", ROWS_PER_STATEFUL_TASK) as requests,
+        replaying(observed, "reply_ms", ROWS_PER_STATEFUL_TASK) as replies,
     ):
         clock = requests.clock(replies)
         timeouts = monitors.reply_timeouts(requests.stream(), replies.stream(), clock)

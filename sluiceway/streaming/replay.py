@@ -19,7 +19,10 @@ from sluiceway.streaming.batches import running
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
 MIN_BATCHES = 3
-_MAX_ROWS_PER_TASK = 500_000
+# A micro-batch's size per task. It is smaller for queries that keep its rows in the state store.
+ROWS_PER_TASK = 2_000_000
+ROWS_PER_STATEFUL_TASK = 500_000
+
 _FEW_ROWS = 50_000
 _QUANTILES = 300
 
@@ -29,11 +32,11 @@ class Replay:
 
     A range is written by many tasks and appears in the inbox at once, so a stream on the inbox
     reads it as one parallel micro-batch. Equal values stay in one range. Large tables are cut into
-    more than ``min_batches`` ranges, to keep a micro-batch in proportion to the cluster.
+    more than ``MIN_BATCHES`` ranges, to keep a micro-batch in proportion to the cluster.
     """
 
     def __init__(
-        self, rows: DataFrame, order_by: str, folder: Folder, min_batches: int = MIN_BATCHES
+        self, rows: DataFrame, order_by: str, folder: Folder, rows_per_task: int = ROWS_PER_TASK
     ) -> None:
         self.inbox = (folder / "inbox").create()
         self._heartbeats = (folder / "heartbeats").create()
@@ -44,7 +47,7 @@ class Replay:
         place = F.unix_millis(order_by) if is_timestamp else F.col(order_by)
         row_count, self._first, self._last, quantiles = _describe(rows, place)
         tasks = shuffle_partitions(folder.spark)
-        ranges = max(min_batches, row_count // (_MAX_ROWS_PER_TASK * tasks) + 1)
+        ranges = max(MIN_BATCHES, row_count // (rows_per_task * tasks) + 1)
         self._rows_per_range = row_count // ranges
 
         cuts = _even_cuts(quantiles or [], ranges)
@@ -120,11 +123,13 @@ def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:
 
 
 @contextmanager
-def replaying(rows: DataFrame, order_by: str) -> Iterator[Replay]:
+def replaying(
+    rows: DataFrame, order_by: str, rows_per_task: int = ROWS_PER_TASK
+) -> Iterator[Replay]:
     """A replay whose copy of the rows lies in a scratch folder for the length of the block."""
     folder = scratch_folder(rows.sparkSession, "replay")
     try:
-        yield Replay(rows, order_by, folder)
+        yield Replay(rows, order_by, folder, rows_per_task)
     finally:
         folder.remove()
 
