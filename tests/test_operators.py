@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.asof import with_enclosing_marks
 from sluiceway.operators.components import least_connected
+from sluiceway.operators.joins import with_lookup
 from sluiceway.operators.quantiles import distribution, percentile
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.operators.slices import running_max, running_min, running_sum, with_running
@@ -42,6 +43,14 @@ def test_running_aggregates(spark, either_layout, keys):
     assert rows_of(result, "id", "total", "top", "least_total") == expected
 
 
+def test_a_lookup_keeps_every_row_once(spark, either_layout):
+    names = {None: "unnamed", "a": "first", "unused": "never"}
+    rows = [(n, [None, None, "a", "unknown"][n % 4] if n else "rare") for n in range(400)]
+    table = frame(spark, names.items(), "key STRING, name STRING")
+    result = with_lookup(frame(spark, rows, "id INT, key STRING"), table, ["key"], spread_by="id")
+    assert rows_of(result) == [(n, key, names.get(key)) for n, key in rows]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8])
 def test_binary_search(spark, size):
     ascending = [n // 2 * 2 for n in range(size)]

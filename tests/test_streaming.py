@@ -22,7 +22,7 @@ from sluiceway.streaming.timers import await_release, hold_until_due
 from sluiceway.streaming.usage import ClientUsage
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import frame, rows_of, stored_files
-from tests.support.made_up import Request, envelope, requests_at, write_table
+from tests.support.made_up import Request, envelope, instant, requests_at, write_table
 
 START_MS = 1_704_067_200_000
 IN_ORDER = EventClock(lateness_ms=1)
@@ -123,12 +123,13 @@ def test_other_clients_move_the_clock_that_releases_held_rows(inbox, folder):
 
 
 def test_timers_release_rows_without_further_input_and_across_a_restart(inbox, folder):
-    job = ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder / "granting")
-    due = hold_until_due(job.grant_stream(), F.col("grant_ms"))
-    released = AppendedTable(due, folder / "releasing")
+    inbox.add(requests_at([0, 0, 0]))
+    job = run(ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder / "granting"))
     now = int(time.time() * 1000)
-    inbox.add([Request(9, client_id="long due"), *requests_at([now, now, now])])
-    run(job)
+    grants = job.grant_stream().withColumns(
+        {"due_ms": F.col("grant_ms") + now, "payload": F.timestamp_micros(F.lit(1))}
+    )
+    released = AppendedTable(hold_until_due(grants, F.col("due_ms")), folder / "releasing")
     with running(released.start(interval="1 hour")) as query:
         while not query.awaitTermination(0.05) and not query.lastProgress:
             continue
@@ -136,8 +137,10 @@ def test_timers_release_rows_without_further_input_and_across_a_restart(inbox, f
     with running(released.start()) as query:
         await_release(query, timeout_s=120)
 
-    assert grant_times(released.read()) == [now, now + 5000, now + 10_000, 0]
-    assert released.read().where(F.col("released_ms") < F.col("grant_ms")).collect() == []
+    assert rows_of(released.read(), "grant_ms", "payload") == [
+        (grant, instant(0, micros=1)) for grant in (0, 5000, 10_000)
+    ]
+    assert released.read().where(F.col("released_ms") < F.col("due_ms")).collect() == []
 
 
 @pytest.mark.parametrize("piece", ["grants/batch=1", "replies/batch=1", "state/version=1"])
