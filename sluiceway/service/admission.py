@@ -11,6 +11,7 @@ from sluiceway.functions.times import MINUTE_MS
 from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.rules import GRACE_MS, STANDARD_RULES, Policy, Rules
 
+MAX_INLINE_POLICIES = 16
 _POLICY_COLUMN_TYPES = {"quota_type": "string", "burst": "int", "period_ms": "long"}
 
 
@@ -34,13 +35,15 @@ def route_requests(
 ) -> DataFrame:
     """Keep the requests whose key has a policy, and add that policy's columns.
 
-    Policies given in code become a filter that reaches the scan. A table of policies is joined,
-    leaving out rows whose burst or period is below 1.
+    A table of policies has one row per key; rows whose burst or period is below 1 are ignored. A
+    handful of policies become a filter that reaches the scan, and a larger table is joined.
     """
     if isinstance(policies, DataFrame):
-        usable = policies.where((F.col("burst") >= 1) & (F.col("period_ms") >= 1))
-        limits = usable.select("request_key", *_POLICY_COLUMN_TYPES)
-        return requests.join(broadcast_if_small(limits), "request_key")
+        is_usable = (F.col("burst") >= 1) & (F.col("period_ms") >= 1)
+        table = policies.where(is_usable).select("request_key", *_POLICY_COLUMN_TYPES)
+        policies = [Policy(*row) for row in table.head(MAX_INLINE_POLICIES + 1)]
+        if not 0 < len(policies) <= MAX_INLINE_POLICIES:
+            return requests.join(broadcast_if_small(table), "request_key")
     is_known = F.col("request_key").isin([policy.request_key for policy in policies])
     return with_policy(requests.where(is_known), policies)
 

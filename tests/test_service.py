@@ -1,11 +1,11 @@
 import pytest
 
 from sluiceway.rules import GLOBAL, Policy, Rules
-from sluiceway.service.admission import drop_expired
+from sluiceway.service.admission import MAX_INLINE_POLICIES, drop_expired, route_requests
 from sluiceway.service.capture import replay_capture
 from sluiceway.service.decisions import log_decisions
 from sluiceway.service.grants import decide_requests, grant_across_restarts, grant_requests
-from sluiceway.sources.schemas import QUOTA_REQUESTS
+from sluiceway.sources.schemas import QUOTA_POLICIES, QUOTA_REQUESTS
 from tests.support import brute_force
 from tests.support.frames import frame, rows_of, stored_files
 from tests.support.made_up import LARGEST, Request, envelope, odd_requests, requests_at, write_table
@@ -19,6 +19,15 @@ def test_grants_equal_the_plain_loop(spark, either_layout):
     assert granted(spark, odd_requests()) == brute_force.grants(odd_requests())
 
 
+@pytest.mark.parametrize("size", [0, 2, MAX_INLINE_POLICIES + 5])
+def test_routing_by_a_policy_table_of_any_size(spark, size):
+    usable = [(f"key {n}", "shared label", n + 1, 1000) for n in range(size)]
+    policies = frame(spark, [*usable, ("off", "off", 0, 1), ("", "off", 1, -1)], QUOTA_POLICIES)
+    keys = [*(key for key, *_ in usable), "off", "", None, "Key 0"]
+    requests = frame(spark, [Request(n, key) for n, key in enumerate(keys)], QUOTA_REQUESTS)
+    assert rows_of(route_requests(requests, policies), *policies.columns) == sorted(usable)
+
+
 def test_a_request_expires_only_after_the_whole_grace(spark):
     deadlines = [None, 20_000, 5001, 5000, 4999, LARGEST]
     requests = [Request(n, arrival_ms=10_000, expires_at_ms=ms) for n, ms in enumerate(deadlines)]
