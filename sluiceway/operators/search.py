@@ -18,10 +18,10 @@ def binary_search(
     ``max_size`` bounds the length of the array. A null array or value gives 0.
     """
     passed = F.col(PASSED)
-    rows = rows.withColumn(PASSED, F.lit(0))
+    rows = rows.withColumns({PASSED: F.lit(0), "_sought": value})
     for power in reversed(range(max_size.bit_length())):
         step = 1 << power
-        can_step = F.get(ascending, passed + (step - 1)) <= value
+        can_step = F.get(ascending, passed + (step - 1)) <= F.col("_sought")
         rows = rows.withColumn(PASSED, passed + F.when(can_step, step).otherwise(0))
     # A filter pushed into the steps would double in size at each. It cannot pass a generator.
     return rows.select(*keep, F.explode(F.array(passed)).alias(PASSED))

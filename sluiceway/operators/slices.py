@@ -120,16 +120,17 @@ class Slices:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column. Rows that tie in the order share a slice."""
+        hashed = rows.withColumn(SLICE, _light_slice(self._key))
         if self.cuts is None:
-            return rows.withColumn(SLICE, self._light_slice)
+            return hashed
         searched = binary_search(
-            self._with_cuts(rows),
+            self._join_by_slice(hashed, F.broadcast(self.cuts)),
             ascending=F.col("_cuts"),
             max_size=max(map(len, self.heavy_keys)) - 1,
             value=F.struct(*self.order),
-            keep=[*rows.columns, "_first_slice"],
+            keep=[*hashed.columns, "_first_slice"],
         )
-        slice_id = F.coalesce(F.col("_first_slice") + F.col(PASSED), self._light_slice)
+        slice_id = F.coalesce(F.col("_first_slice") + F.col(PASSED), SLICE)
         return searched.select(*rows.columns, slice_id.alias(SLICE))
 
     def spread(self, labelled: DataFrame) -> DataFrame:
@@ -167,19 +168,24 @@ class Slices:
     def attach(self, rows: DataFrame, per_key: DataFrame, name: str) -> DataFrame:
         """Add each key's row of ``per_key`` as a struct, without shuffling spread rows again."""
         values = [column for column in per_key.columns if column not in self.keys]
-        if self.cuts is None:
-            home = self._light_slice
-        else:
-            per_key = self._with_cuts(per_key)
+        per_key = per_key.withColumn(SLICE, _light_slice(self._key))
+        home = F.col(SLICE)
+        if self.cuts is not None:
+            per_key = self._join_by_slice(per_key, F.broadcast(self.cuts))
             first = F.col("_first_slice")
             heavy_slices = F.sequence(first, first + F.col("_cut_count"))
-            home = F.explode(F.coalesce(heavy_slices, F.array(self._light_slice)))
+            home = F.explode(F.coalesce(heavy_slices, F.array(home)))
         lookup = per_key.select(
             home.alias("_home"), self._key.alias("_owner"), F.struct(*values).alias(name)
         )
-        # Testing the key as a range keeps the slice the only join key, so the partitioning holds.
+        return self._join_by_slice(rows, lookup)
+
+    def _join_by_slice(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join a table whose ``_home`` is a slice and whose ``_owner`` is a key."""
+        # Testing the key as a range leaves the slice as the only join key. That keeps the rows'
+        # partitioning, and a single number is much faster to look up.
         is_owner = self._key.between(F.col("_owner"), F.col("_owner"))
-        joined = rows.join(lookup, (F.col(SLICE) == F.col("_home")) & is_owner, "left")
+        joined = rows.join(table, (F.col(SLICE) == F.col("_home")) & is_owner, "left")
         return joined.drop("_home", "_owner")
 
     @property
@@ -190,32 +196,26 @@ class Slices:
         # A zero that Spark cannot fold away keeps the join with the cuts a hash join.
         return F.pmod(F.xxhash64(*self.order), F.lit(1))
 
-    @property
-    def _light_slice(self) -> Column:
-        return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(self._key), 1))
-
     def _sample_cuts(self, rows: DataFrame, slice_size: int) -> DataFrame:
         """One row for each key that fills a slice, with its ascending ``_cuts``."""
         stride = min(_SAMPLES_PER_SLICE, slice_size)
-        by_place = Window.partitionBy("_cut_key").orderBy("place")
+        by_place = Window.partitionBy("_owner").orderBy("place")
         return (
             rows.sample(stride / slice_size, seed=0)
-            .select(self._key.alias("_cut_key"), F.struct(*self.order).alias("place"))
+            .select(self._key.alias("_owner"), F.struct(*self.order).alias("place"))
             .withColumn("is_cut", F.row_number().over(by_place) % stride == 0)
             .where("is_cut")
             .withColumn("repeats", F.lag("place").over(by_place).eqNullSafe(F.col("place")))
             .limit(MAX_CUTS)
-            .groupBy("_cut_key")
+            .groupBy("_owner")
             .agg(
                 F.sort_array(F.collect_list("place")).alias("_cuts"),
                 F.count("*").alias("_cut_count"),
                 F.bool_or("repeats").alias("_has_tie"),
+                _light_slice(F.col("_owner")).alias("_home"),
             )
         )
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), self._key == F.col("_cut_key"), "left")
-
     def _carry(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """The aggregates over the slices before each heavy slice: at most 2 * MAX_CUTS rows."""
         totals = (
@@ -228,6 +228,10 @@ class Slices:
         return materialize(totals.select(SLICE, F.struct(*carried).alias("_carry")))
 
 
+def _light_slice(key: Column) -> Column:
+    return F.bitwise_not(F.shiftrightunsigned(F.xxhash64(key), 1))
+
+
 def slice_rows(
     rows: DataFrame,
     keys: Sequence[str],
