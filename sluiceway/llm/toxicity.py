@@ -7,8 +7,9 @@ two log-likelihoods per word.
 
 Most words are as common in one class as in the other, and their sampling noise would drown the few
 that matter. So the models predict by name only the telling words, whose use differs significantly
-between the classes. All others are one symbol: which of them it is would be equally likely in both
-classes, and cancels. Every word still serves as a context.
+between the classes. All others are pooled in the last symbol: which of them it is would be equally
+likely in both classes, and cancels. Each of its occurrences is discounted as a bigram seen once, as
+most are. Every word still serves as a context.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,24 @@ from sluiceway.sources.scratch import materialize, scratch_scope
 DISCOUNT = 0.75
 CONTEXTS = 1 << 16
 # A telling word occurs in so many times the share of one class's texts as of the other's.
-MIN_RATE_RATIO = 4
+MIN_RATE_RATIO = 16
 # A score is the probability of toxicity for a passage of so many words like the text's.
-PASSAGE_WORDS = 100
+PASSAGE_WORDS = 250
 
 _FAMILY_HASHES = 4
 _COUNTING_BYTES = 4 << 20
 
 
+class Counts(NamedTuple):
+    """What is counted of one class. A symbol's continuations are the distinct bigrams it ends."""
+
+    bigrams: np.ndarray
+    discounted: np.ndarray
+    context_totals: np.ndarray
+    continuations: np.ndarray
+    distinct_words: int
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """One class's model: P(symbol | context) = own[bigram] + backoff[context] * lower[symbol]."""
@@ -50,20 +62,15 @@ class KneserNey:
     lower: np.ndarray
 
     @classmethod
-    def from_counts(
-        cls,
-        bigrams: np.ndarray,
-        counts: np.ndarray,
-        context_totals: np.ndarray,
-        continuations: np.ndarray,
-        shared: np.ndarray,
-    ) -> KneserNey:
+    def from_counts(cls, counts: Counts, shared: np.ndarray) -> KneserNey:
         """Smooth the counts. What bigrams left out add to their context's total is backed off."""
-        by_key = np.argsort(bigrams)
-        bigrams, contexts = bigrams[by_key], bigrams[by_key] % CONTEXTS
-        own = (counts[by_key] - DISCOUNT) / context_totals[contexts]
+        by_key = np.argsort(counts.bigrams)
+        bigrams, contexts = counts.bigrams[by_key], counts.bigrams[by_key] % CONTEXTS
+        own = counts.discounted[by_key] / counts.context_totals[contexts]
         backoff = 1.0 - np.bincount(contexts, own, CONTEXTS)
-        lower = np.maximum(continuations - DISCOUNT, 0) / max(continuations.sum(), 1)
+        words = np.minimum(counts.continuations, 1)
+        words[-1] = counts.distinct_words - words[:-1].sum()
+        lower = (counts.continuations - DISCOUNT * words) / max(counts.continuations.sum(), 1)
         return cls(bigrams, np.append(own, 0), backoff, lower + (1 - lower.sum()) * shared)
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
@@ -117,19 +124,25 @@ def fit_toxicity(
         chosen = materialize(_one_per_family(examples(docs, labels, text)))
         sizes = {True: 0, False: 0} | dict(chosen.groupBy("label").count().collect())
         training = examples(docs, chosen, text).select("text", "label")
-        telling = _telling_words(training, sizes[True], sizes[False], max_words)
+        uses = materialize(_count_uses(training))
+        distinct_words = uses.selectExpr("count_if(ordinary > 0)", "count_if(toxic > 0)").first()
+        telling = _telling_words(uses, sizes[True], sizes[False], max_words)
+
         counts = materialize(_count_bigrams(training, telling))
-        bigram = F.col("bigram")
-        totals = _tally(counts, bigram % CONTEXTS, F.sum("n"), CONTEXTS)
-        continuations = _tally(counts, F.floor(bigram / CONTEXTS), F.count("*"), len(telling) + 1)
-        frequent = counts.orderBy(F.desc("n"), "bigram", "label").limit(max_bigrams).toArrow()
+        context, symbol = F.col("bigram") % CONTEXTS, F.floor(F.col("bigram") / CONTEXTS)
+        kinds = F.when(symbol < len(telling), 1).otherwise(F.col("n"))
+        totals = _tally(counts, context, F.sum("n"), CONTEXTS)
+        continuations = _tally(counts, symbol, F.sum(kinds), len(telling) + 1)
+        frequent = counts.orderBy(F.desc("n"), "bigram", "label").limit(max_bigrams)
+        kept = frequent.withColumn("n", F.col("n") - DISCOUNT * kinds).toArrow()
 
     shared = (continuations.sum(axis=0) + 1) / (continuations.sum() + len(telling) + 1)
 
     def model_of(label: int) -> KneserNey:
-        own = frequent.filter(pc.field("label") == bool(label))
-        kept = own["bigram"].to_numpy(), own["n"].to_numpy()
-        return KneserNey.from_counts(*kept, totals[label], continuations[label], shared)
+        own = kept.filter(pc.field("label") == bool(label))
+        tallies = totals[label], continuations[label], distinct_words[label]
+        counted = Counts(own["bigram"].to_numpy(), own["n"].to_numpy(), *tallies)
+        return KneserNey.from_counts(counted, shared)
 
     # The extra ordinary example keeps a model without any examples from calling everything toxic.
     prior = math.log((sizes[True] + 1) / (sizes[False] + 2))
@@ -154,25 +167,30 @@ def _one_per_family(labelled: DataFrame) -> DataFrame:
     return wins.where(F.col("count") >= _FAMILY_HASHES).drop("count")
 
 
-def _telling_words(training: DataFrame, toxic: int, ordinary: int, max_words: int) -> np.ndarray:
-    """The sorted hashes of the words that pass a G-test on the numbers of texts that use them."""
-    if not (toxic and ordinary):
-        return np.empty(0, np.int64)
+def _count_uses(training: DataFrame) -> DataFrame:
+    """For each ``word``, the numbers of ``toxic`` and of ``ordinary`` texts that use it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, ["text"], _COUNTING_BYTES):
             used = _words(chunk["text"]).distinct()
             words, places, texts = np.unique(used.values, return_inverse=True, return_counts=True)
             is_toxic = np.repeat(np.asarray(chunk["label"]), used.lengths)
-            in_toxic = np.bincount(places[is_toxic], minlength=len(words))
-            yield pa.record_batch([words.view(np.int64), in_toxic, texts], ["word", "a", "n"])
+            toxic = np.bincount(places[is_toxic], minlength=len(words))
+            columns = [words.view(np.int64), toxic, texts - toxic]
+            yield pa.record_batch(columns, ["word", "toxic", "ordinary"])
+
+    counted = training.mapInArrow(count, "word BIGINT, toxic BIGINT, ordinary BIGINT")
+    return counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary")))
+
 
-    counted = training.mapInArrow(count, "word BIGINT, a BIGINT, n BIGINT")
-    uses = counted.groupBy("word").agg(F.sum("a").alias("a"), F.sum("n").alias("n"))
-    in_toxic, in_ordinary = F.col("a"), F.col("n") - F.col("a")
+def _telling_words(uses: DataFrame, toxic: int, ordinary: int, max_words: int) -> np.ndarray:
+    """The sorted hashes of the words that pass a G-test on the numbers of texts that use them."""
+    if not (toxic and ordinary):
+        return np.empty(0, np.int64)
+    in_toxic, in_ordinary = F.col("toxic"), F.col("ordinary")
     rates = in_toxic / toxic, in_ordinary / ordinary
     apart = _log_likelihood(in_toxic, toxic) + _log_likelihood(in_ordinary, ordinary)
-    gain = apart - _log_likelihood(F.col("n"), toxic + ordinary)
+    gain = apart - _log_likelihood(in_toxic + in_ordinary, toxic + ordinary)
     # The bar rises with the number of texts, as does the number of words that might pass by luck.
     is_telling = (gain >= math.log(toxic + ordinary)) & (
         F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
