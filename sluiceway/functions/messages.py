@@ -11,6 +11,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser gives up on nesting deeper than this and on numbers with more digits.
+_PARSER_LIMIT = 1000
+
+# JSON's strings, its other plain values, and any single character that isn't white space.
+_JSON_TOKEN = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+    r"|[^ \t\r\n]"
+)
+# JSON's grammar. A stack of letters tells what is expected, and each token replaces the top letter:
+# "s" stands for a string and "v" for another plain value. D is the document and E its end. In an
+# object, O is the start, K a key, C its colon, V its value and M the end of a member. In an array,
+# A is the start, I an item and L the end of one.
+_JSON_GRAMMAR = {
+    "D": {"{": "OE"},
+    "O": {"s": "C", "}": ""},
+    "K": {"s": "C"},
+    "C": {":": "V"},
+    "V": {"s": "M", "v": "M", "{": "OM", "[": "AM"},
+    "M": {",": "K", "}": ""},
+    "A": {"s": "L", "v": "L", "{": "OL", "[": "AL", "]": ""},
+    "I": {"s": "L", "v": "L", "{": "OL", "[": "AL"},
+    "L": {",": "I", "]": ""},
+}
 
 
 def utf8_text(raw: Column) -> Column:
@@ -75,11 +99,50 @@ def _parse_strictly(payload: Column, field: str) -> Column:
             (F.size(parsed) == 2) & body.isNotNull() & (F.get(parsed, 1)["_checksum"] == checksum)
         )
         # A field that Spark fails to convert reads as null too, so absence has to be confirmed.
-        absent = F.when(~F.array_contains(F.json_object_keys(text), field), "VOID")
-        kind = F.when(is_one_object, F.coalesce(F.schema_of_variant(body[field]), absent))
-        is_valid = F.coalesce(kind.isin("BIGINT", "VOID"), F.lit(False))
-        return _reading(F.when(kind == "BIGINT", body[field]), is_malformed=~is_valid)
+        mentions = F.size(F.filter(F.json_object_keys(text), lambda key: key == field))
+        kind = F.schema_of_variant(body[field])
+        expected = F.when(kind.isNull(), 0).when(kind.isin("BIGINT", "VOID"), 1)
+        valid = _reading(F.when(kind == "BIGINT", body[field]), is_malformed=F.lit(False))
+        # Spark may keep the wrong one of repeated fields, and refuses some long payloads.
+        is_in_doubt = is_one_object | (F.length(text) >= _PARSER_LIMIT)
+        return (
+            F.when(is_one_object & (mentions == expected), valid)
+            .when(is_in_doubt, _walk_tokens(text, field))
+            .otherwise(_reading(F.lit(None), is_malformed=F.lit(True)))
+        )
 
     # Passing the parsed array to a lambda makes Spark parse each payload once.
     parsed_once = F.array(F.from_json(framed, ArrayType(element), _STANDARD_JSON))
     return F.get(F.transform(parsed_once, interpret), 0)
+
+
+def _walk_tokens(text: Column, field: str) -> Column:
+    """Read the field by checking token after token: slowly, but at any depth and length."""
+    rules = {top + kind: to for top, by in _JSON_GRAMMAR.items() for kind, to in by.items()}
+    grammar = F.from_json(F.lit(json.dumps(rules)), "MAP<STRING, STRING>")
+
+    def state(stack: Column, key: Column, value: Column) -> Column:
+        return F.struct(stack.alias("stack"), key.alias("key"), value.alias("value"))
+
+    def step(before: Column, token: Column) -> Column:
+        stack, key, value = before["stack"], before["key"], before["value"]
+        kind = (
+            F.when(token.rlike(r'(?s)\A".'), "s")
+            .when(token.rlike(r"\A(?:[0-9]|..)"), "v")
+            .when(token.rlike(r"[\[\]{}:,]"), token)
+        )
+        name = F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]")
+        new_top = F.try_element_at(grammar, F.concat(stack.substr(1, 1), kind))
+        return state(
+            F.concat(new_top, F.substr(stack, F.lit(2))),
+            F.when(stack.isin("OE", "KE"), name).otherwise(key),
+            F.when((stack == "VE") & (key == field), token).otherwise(value),
+        )
+
+    def finish(last: Column) -> Column:
+        is_object, value = last["stack"].eqNullSafe("E"), last["value"]
+        number = F.when(is_object & value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))
+        return _reading(number, is_malformed=~is_object | (value != "null") & number.isNull())
+
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
+    return F.aggregate(tokens, state(F.lit("D"), F.lit(""), F.lit("null")), step, finish)

@@ -9,6 +9,7 @@ from sluiceway.sources.schemas import REQUEST_ENVELOPES
 from tests.support.frames import frame, in_order, rows_of
 from tests.support.made_up import CLIENTS, LARGEST, SMALLEST, Request, envelope, instant
 
+DEEP = b'[{"requestExpiresAt":' * 600 + b"1" + b"}]" * 600
 DEADLINES = {
     None: None,
     b"{}": None,
@@ -25,6 +26,10 @@ DEADLINES = {
     b'{"requestExpiresAt":9223372036854775807}': LARGEST,
     b'{"requestExpiresAt":-9223372036854775808}': SMALLEST,
     b'{"note":"' + "é".encode() * 20_000 + b'","requestExpiresAt":8}': 8,
+    b'{"requestExpiresAt":{"a":1,"a":2},"request\\u0045xpiresAt":-9}': -9,
+    b'{"a":' + DEEP + b',"requestExpiresAt":10}': 10,
+    b'{"requestExpiresAt":11,"a":-' + b"9" * 1500 + b'.5e+3,"b":["]\\"",true,{}]}': 11,
+    b'{"a":' + DEEP + b"}": None,
 }
 MALFORMED = [
     b"",
@@ -56,6 +61,11 @@ MALFORMED = [
     b'{"requestExpiresAt":5,"requestExpiresAt":"last"}',
     b'{"requestExpiresAt":9223372036854775808}',
     b'{"requestExpiresAt":' + b"9" * 60 + b"}",
+    b'{"requestExpiresAt":7,"requestExpiresAt":{"a":1,"a":2}}',
+    b'{"requestExpiresAt":' + b"9" * 1500 + b"}",
+    b'{"requestExpiresAt":' + DEEP + b"}",
+    *(b'{"a":' + DEEP + end for end in (b"", b"]", b",}", b"}}", b"} v", b',"b":s}', b',"b":01}')),
+    *(b'{"a":' + DEEP + end for end in (b',"b":-}', b',"b":"\t"}', b',"b":"\\x"}', b',"b":[1 2]}')),
 ]
 
 
