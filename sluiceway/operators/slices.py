@@ -9,15 +9,18 @@ keys are not cut, and without a heavy key a scan is a plain window over one shuf
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise, starmap
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources.scratch import materialize
+from sluiceway.sources.sizes import source_rows
 
 # Slices of heavy keys are numbered from 0, consecutively within a key. The slice of a light key
 # is a negative hash of the key.
@@ -32,6 +35,8 @@ DEFAULT_MIN_HEAVY_ROWS = 262_144
 MAX_CUTS = 65_536
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
+# One sample is enough even if filters leave only one row in so many.
+_SPARE_SAMPLES = 8
 
 
 def is_heavy() -> Column:
@@ -93,21 +98,13 @@ class Slices:
     ) -> Slices:
         """Choose cuts for the keys that exceed a task's even share of the rows.
 
-        This counts ``rows`` and, unless they are few, samples them; ``scan`` reads them again. So
-        materialize them first if they are costly to compute. Without keys, the table is one key.
+        Unless their sources are small, this reads ``rows`` for a sample; ``scan`` reads them again.
+        So materialize them first if they are costly to compute. Without keys, the table is one key.
         """
         spark = rows.sparkSession
         uncut = cls(tuple(dict.fromkeys(keys)), tuple(dict.fromkeys(order)))
-        min_heavy = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
-        row_count = rows.count()
-        if row_count <= min_heavy:
-            return uncut
-        heavy_size = max(min_heavy, row_count // shuffle_partitions(spark))
-        size = max(heavy_size // slices_per_task, row_count // MAX_CUTS + 1)
-        is_large = F.col("_cut_count") >= max(2, heavy_size // size)
-        # Collecting the cuts, at most MAX_CUTS, fixes them for every later stage and retry.
-        cuts = uncut._sample_cuts(rows, size).where(is_large).toArrow()
-        if not cuts.num_rows:
+        cuts = uncut._find_cuts(rows, slices_per_task)
+        if not cuts:
             return uncut
         starts = list(accumulate((n + 1 for n in cuts["_cut_count"].to_pylist()), initial=0))
         numbered = cuts.append_column("_first_slice", [starts[:-1]])
@@ -196,14 +193,36 @@ class Slices:
         # A zero that Spark cannot fold away keeps the join with the cuts a hash join.
         return F.pmod(F.xxhash64(*self.order), F.lit(1))
 
-    def _sample_cuts(self, rows: DataFrame, slice_size: int) -> DataFrame:
+    def _find_cuts(self, rows: DataFrame, slices_per_task: int) -> pa.Table | None:
+        """The heavy keys with their cuts, at most ``MAX_CUTS``, fixed for every stage and retry.
+
+        The sample is sized from the sources' metadata, and then tells how many rows there really
+        are. Only if filters have left far fewer is a denser one taken.
+        """
+        spark = rows.sparkSession
+        min_heavy = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(DEFAULT_MIN_HEAVY_ROWS)))
+        places = rows.select(self._key.alias("_owner"), F.struct(*self.order).alias("place"))
+        row_count, taken = source_rows(rows), 0.0
+        with ExitStack() as cached:
+            while row_count > min_heavy:
+                heavy_size = max(min_heavy, row_count // shuffle_partitions(spark))
+                size = max(heavy_size // slices_per_task, row_count // MAX_CUTS + 1)
+                stride = min(_SAMPLES_PER_SLICE, size)
+                if taken < stride / size:
+                    taken = min(_SPARE_SAMPLES * stride / size, 1.0)
+                    sample = places.sample(taken, seed=0).persist()
+                    cached.callback(sample.unpersist)
+                    row_count = round((sample.count() + 1) / taken) - 1
+                    continue
+                cuts = self._sample_cuts(sample.sample(stride / size / taken, seed=2**32), stride)
+                return cuts.where(F.col("_cut_count") >= max(2, heavy_size // size)).toArrow()
+        return None
+
+    def _sample_cuts(self, sample: DataFrame, stride: int) -> DataFrame:
         """One row for each key that fills a slice, with its ascending ``_cuts``."""
-        stride = min(_SAMPLES_PER_SLICE, slice_size)
         by_place = Window.partitionBy("_owner").orderBy("place")
         return (
-            rows.sample(stride / slice_size, seed=0)
-            .select(self._key.alias("_owner"), F.struct(*self.order).alias("place"))
-            .withColumn("is_cut", F.row_number().over(by_place) % stride == 0)
+            sample.withColumn("is_cut", F.row_number().over(by_place) % stride == 0)
             .where("is_cut")
             .withColumn("repeats", F.lag("place").over(by_place).eqNullSafe(F.col("place")))
             .limit(MAX_CUTS)
