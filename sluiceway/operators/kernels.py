@@ -7,9 +7,10 @@ Nothing here holds a whole key in memory.
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,39 +20,123 @@ from pyspark import cloudpickle
 # The module travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A rule takes the grants it remembers, (arrival, deadline) pairs, the burst and the period. It
-# yields a grant or None for each pair, and updates what it remembers.
-Rule = Callable[[deque, Iterable[tuple[int, int]], int, int], Iterator[int | None]]
-
-
-def shedding_log(
-    recent: deque, requests: Iterable[tuple[int, int]], burst: int, period: int
-) -> Iterator[int | None]:
-    """The sliding log, except that a request whose turn is after its deadline takes no quota."""
-    for arrival, deadline in requests:
-        is_full = len(recent) == burst
-        turn = max(arrival, recent[0] + period) if is_full else arrival
-        if turn > deadline:
-            yield None
-            continue
-        if is_full:
-            recent.popleft()
-        recent.append(turn)
-        yield turn
-
-
-def fixed_window(
-    window: deque, requests: Iterable[tuple[int, int]], burst: int, period: int
-) -> Iterator[int | None]:
-    """A grant outside any window opens one that lasts a period and holds ``burst`` grants."""
-    for turn, _ in requests:
-        if window:
-            closes = window[0] + period
-            turn = max(turn, closes if len(window) == burst else window[-1])
-            if turn >= closes:
-                window.clear()
-        window.append(turn)
-        yield turn
+State = tuple[int, ...]
+
+
+@dataclass(frozen=True)
+class SheddingLog:
+    """The sliding log, except that a request whose turn is after its deadline takes no quota.
+
+    Its state is the last ``burst`` grants.
+    """
+
+    burst: int
+    period: int
+
+    def serve(self, state: State, times: np.ndarray, deadlines: np.ndarray) -> tuple[list, State]:
+        """Each request's grant or None, and the state after them."""
+        recent, grants = deque(state, self.burst), []
+        for arrival, deadline in zip(times.tolist(), deadlines.tolist()):
+            turn = max(arrival, recent[0] + self.period) if len(recent) == self.burst else arrival
+            if turn <= deadline:
+                recent.append(turn)
+            grants.append(turn if turn <= deadline else None)
+        return grants, tuple(recent)
+
+    def outline(self, times: np.ndarray, grants: list) -> list[int]:
+        """The few numbers about a slice that :meth:`predict` needs."""
+        return [len(grants) - grants.count(None), int(times[-1])]
+
+    def predict(self, outline: Sequence[int], state: State) -> State | None:
+        """How the slice ends from this state, if it is still behind after granting at full rate."""
+        grants, last_arrival = outline
+        if len(state) < self.burst:
+            return None
+        turns = (divmod(grants + place, self.burst) for place in range(self.burst))
+        closing = tuple(state[lane] + periods * self.period for periods, lane in turns)
+        return closing if closing[0] >= last_arrival else None
+
+
+@dataclass(frozen=True)
+class FixedWindow:
+    """A grant outside any window opens one that lasts a period and holds ``burst`` grants.
+
+    Its state is when the last window opened and how many grants it holds. A window that opens at
+    its first row's own arrival is fresh: what follows it doesn't depend on what came before.
+    """
+
+    burst: int
+    period: int
+
+    def serve(self, state: State, times: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, State]:
+        """Each request's grant, and the state after them."""
+        opened, used = state or (int(times[0]), 0)
+        grants = times.copy()
+        for row, opened in self._walker(times)(-used, opened):
+            grants[max(row, 0)] = max(grants[max(row, 0)], opened)
+        return np.maximum.accumulate(grants), (opened, len(times) - row)
+
+    def outline(self, times: np.ndarray, _grants: object) -> list[int]:
+        """The slice's size, and four numbers for each row that could open its first window.
+
+        They are the row's arrival, the closing state if that window is fresh, and the opening time
+        from which on every window of the slice is full and follows the last without a pause.
+        """
+        walk, closings, outline = self._walker(times), {}, [len(times)]
+        last_of_window = times[np.minimum(np.arange(len(times)) + self.burst, len(times)) - 1]
+        full_from = np.maximum(times, last_of_window - self.period + 1)
+        for first, arrival in enumerate(times[: self.burst + 1].tolist()):
+            path = []
+            for window in walk(first, arrival):
+                if window in closings:
+                    break
+                path.append(window)
+            closing = closings.get(window, (window[1], len(times) - window[0]))
+            closings |= dict.fromkeys(path, closing)
+            lane = full_from[first :: self.burst]
+            outline += [arrival, *closing, int((lane - np.arange(len(lane)) * self.period).max())]
+        return outline
+
+    def predict(self, outline: Sequence[int], state: State) -> State | None:
+        """How the slice ends from this state, unless it opens with a backlog that it works off."""
+        size, arrivals = outline[0], outline[1::4]
+        opened, used = state or (arrivals[0] - self.period, 0)
+        first = bisect_left(arrivals, opened + self.period, hi=min(self.burst - used, size))
+        if first == size:
+            return opened, used + size
+        arrival, *closing, full_from = outline[1 + 4 * first : 5 + 4 * first]
+        opens = max(arrival, opened + self.period)
+        if opens == arrival:
+            return tuple(closing)
+        windows, rest = divmod(size - 1 - first, self.burst)
+        return (opens + windows * self.period, rest + 1) if opens >= full_from else None
+
+    def _walker(self, times: np.ndarray) -> Callable[[int, int], Iterator[tuple[int, int]]]:
+        """A function that goes from a window's first row and opening time to those that follow.
+
+        It leaps over quiet traffic, to the last pause before more than a burst comes in a period.
+        """
+        size, arrivals = len(times), times.tolist()
+        spans = times[self.burst :] - times[: max(size - self.burst, 0)]
+        crowded = [*np.flatnonzero(spans < self.period).tolist(), size]
+        pauses = [0, *(np.flatnonzero(np.diff(times) >= self.period) + 1).tolist()]
+
+        def walk(row: int, opened: int) -> Iterator[tuple[int, int]]:
+            while True:
+                yield row, opened
+                closes = opened + self.period
+                row = bisect_left(arrivals, closes, max(row, 0), min(row + self.burst, size))
+                if row == size:
+                    return
+                if arrivals[row] >= closes:
+                    crowd = crowded[bisect_left(crowded, row)]
+                    row = max(row, pauses[bisect_right(pauses, crowd) - 1])
+                opened = max(arrivals[row], closes)
+
+        return walk
+
+
+Rule = type[SheddingLog] | type[FixedWindow]
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bool]]:
@@ -61,43 +146,39 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bool]]:
     return ((start, stop, bool(opens[start])) for start, stop in pairwise(bounds))
 
 
+def _inputs(rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    return (rows[name].to_numpy() for name in ("_slice", "_time", "_deadline", "_burst", "_period"))
+
+
 def serve(
-    batches: Iterable[pa.RecordBatch],
-    rule: Rule,
-    openings: Mapping[int, Sequence[int]],
-    summaries: list[dict] | None = None,
+    batches: Iterable[pa.RecordBatch], rule: Rule, openings: Mapping[int, State]
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``grant_ms``, starting each slice from its opening state, and sum up each slice."""
-    for batch in batches:
-        slices, arrivals, deadlines, bursts, periods = (
-            batch[name].to_numpy().tolist()
-            for name in ("_slice", "_time", "_deadline", "_burst", "_period")
-        )
+    """Add ``grant_ms``, starting each slice from its opening state."""
+    for batch in filter(len, batches):
+        slices, times, deadlines, bursts, periods = _inputs(batch)
         grants = []
         for start, stop, opens in _runs(batch):
-            burst, period = bursts[start], periods[start]
             if opens:
-                state = deque(openings.get(slices[start], ()))
-                summary = {"slice": slices[start], "burst": burst, "period": period, "grants": 0}
-                if summaries is not None:
-                    summaries.append(summary)
-            requests = zip(arrivals[start:stop], deadlines[start:stop])
-            served = list(rule(state, requests, burst, period))
-            grants += served
-            summary["grants"] += len(served) - served.count(None)
-            summary.update(closing=list(state), last_arrival=arrivals[stop - 1])
-        yield batch.append_column("grant_ms", pa.array(grants, pa.int64()))
+                state = openings.get(slices[start], ())
+            limit = rule(int(bursts[start]), int(periods[start]))
+            served, state = limit.serve(state, times[start:stop], deadlines[start:stop])
+            grants.append(pa.array(served, pa.int64()))
+        yield batch.append_column("grant_ms", pa.concat_arrays(grants))
 
 
 def summarize(
-    batches: Iterable[pa.RecordBatch], rule: Rule, openings: Mapping[int, Sequence[int]]
+    batches: Iterable[pa.RecordBatch], rule: Rule, openings: Mapping[int, State]
 ) -> Iterator[pa.RecordBatch]:
-    """Serve the slices only to learn how each one ends."""
-    summaries: list[dict] = []
-    deque(serve(batches, rule, openings, summaries), maxlen=0)
-    numbers = ("slice", "burst", "period", "grants", "last_arrival")
-    fields = [*((name, pa.int64()) for name in numbers), ("closing", pa.list_(pa.int64()))]
-    yield pa.RecordBatch.from_pylist(summaries, pa.schema(fields))
+    """Serve the slices only to learn how each one ends, and to outline it."""
+    for pieces in _chunks(batches, max_rows=sys.maxsize):
+        slices, times, deadlines, bursts, periods = _inputs(pa.Table.from_batches(pieces))
+        limit = rule(int(bursts[0]), int(periods[0]))
+        grants, closing = limit.serve(openings[slices[0]], times, deadlines)
+        lists = {"closing": closing, "outline": limit.outline(times, grants)}
+        yield pa.record_batch(
+            {"slice": slices[:1], "burst": bursts[:1], "period": periods[:1]}
+            | {name: pa.array([values], pa.list_(pa.int64())) for name, values in lists.items()}
+        )
 
 
 def longest_wait(arrivals: np.ndarray, burst: int, period: int) -> int:

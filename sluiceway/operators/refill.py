@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators import kernels
 from sluiceway.operators.sequential import apply_rule
-from sluiceway.operators.throttle import Limiter, throttle
+from sluiceway.operators.throttle import Limiter, throttle, throttle_marking_stretches
+from sluiceway.sources.scratch import materialize
 
 
 def throttle_with_deadlines(rows: DataFrame, limiter: Limiter, deadline: Column) -> DataFrame:
-    """The sliding log, but a row whose turn is after its deadline gets no grant and uses none."""
-    return apply_rule(rows, limiter, kernels.shedding_log, deadline)
+    """The sliding log, but a row whose turn is after its deadline gets no grant and uses none.
+
+    Shedding only makes grants earlier, so a busy stretch in which the plain throttle misses no
+    deadline stays as it is. Only the other stretches are walked through row by row.
+    """
+    is_missed = F.col("grant_ms") > deadline
+    plain = materialize(throttle_marking_stretches(rows, limiter, "_sheds", is_missed))
+    affected = plain.where("_sheds").select(rows.columns)
+    shed = apply_rule(affected, limiter, kernels.SheddingLog, deadline)
+    return plain.where("NOT _sheds").select(shed.columns).union(shed)
 
 
 def throttle_fixed_window(rows: DataFrame, limiter: Limiter) -> DataFrame:
     """A grant outside any window opens one that lasts a period and holds ``burst`` grants."""
-    return apply_rule(rows, limiter, kernels.fixed_window)
+    return apply_rule(rows, limiter, kernels.FixedWindow)
 
 
 def throttle_token_bucket(rows: DataFrame, limiter: Limiter) -> DataFrame:

@@ -5,35 +5,31 @@ into slices, which leaves one question: in which state does each slice begin? Al
 run side by side from a guess, and then again wherever the slice before ended differently, until
 every slice begins as its predecessor ends. The result is exact whatever the guesses were.
 
-A limiter that is ever idle forgets its past, and one with a long backlog is easy to predict, so two
-or three passes usually settle it. At worst a key's slices are settled one after the other.
+The first pass also outlines each slice, so that the rule can tell how it would end from another
+state. That predicts idle limiters, steady traffic and lasting backlogs, and two or three passes
+settle them however many slices there are. Each slice whose end is mispredicted can add a pass.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from dataclasses import dataclass
-from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sluiceway.operators import kernels
+from sluiceway.operators.kernels import State
 from sluiceway.operators.slices import SLICE, Slices, is_heavy, slice_rows
 from sluiceway.operators.throttle import Limiter
 from sluiceway.sources.scratch import materialize
 
 NO_DEADLINE = 2**63 - 1
 _SLICES_PER_TASK = 4
-_PASSES_ON_GUESSES = 4
 _SUMMARY_SCHEMA = """
-    slice BIGINT, burst BIGINT, period BIGINT, grants BIGINT, last_arrival BIGINT,
-    closing ARRAY<BIGINT>
+    slice BIGINT, burst BIGINT, period BIGINT, closing ARRAY<BIGINT>, outline ARRAY<BIGINT>
 """
 
-State = tuple[int, ...]
-
 
 def in_serving_order(labelled: DataFrame, slices: Slices) -> DataFrame:
     """Lay labelled rows out for a kernel: sorted within tasks, with each slice's start marked."""
@@ -75,45 +71,32 @@ def apply_rule(
 class _Trial:
     """How one slice went from one opening state."""
 
+    limit: kernels.SheddingLog | kernels.FixedWindow
     opening: State
     closing: State
-    burst: int
-    period: int
-    grants: int
-    last_arrival: int
-
-    def guess_closing(self, opening: State, rule: kernels.Rule) -> State:
-        """How the slice probably ends from another opening state.
+    outline: list[int]
 
-        If it is still behind after granting at the full rate throughout, that is how it ends.
-        Otherwise it has caught up somewhere, and ends as before.
-        """
-        periods, rest = divmod(self.grants, self.burst)
-        state = deque(time + periods * self.period for time in opening)
-        if state:
-            waiting = repeat((state[0], NO_DEADLINE), rest)
-            deque(rule(state, waiting, self.burst, self.period), maxlen=0)
-        return tuple(state) if state and state[0] >= self.last_arrival else self.closing
+    def closing_from(self, opening: State) -> State:
+        """How the slice probably ends from a state: as predicted, or else as it did this time."""
+        is_other = opening != self.opening
+        return is_other and self.limit.predict(self.outline, opening) or self.closing
 
 
 def _settle(heavy: DataFrame, slices: Slices, rule: kernels.Rule) -> dict[int, State]:
-    """The true opening state of every slice. Only one state per slice is ever collected."""
+    """The true opening state of every slice. A few bursts of numbers per slice are collected."""
     trials: dict[int, _Trial] = {}
     to_try: dict[int, State] = {number: () for key in slices.heavy_keys for number in key}
-    for passes in count(1):
+    while True:
         trials |= _try(heavy, slices, rule, to_try)
         to_try = {}
         for key in slices.heavy_keys:
-            state, is_guess = (), False
+            state = ()
             # A key's first slice is empty if all the rows before its first cut tie with it.
             for number in filter(trials.__contains__, key):
                 trial = trials[number]
-                if trial.opening == state:
-                    state, is_guess = trial.closing, False
-                    continue
-                if passes < _PASSES_ON_GUESSES or not is_guess:
+                if trial.opening != state:
                     to_try[number] = state
-                state, is_guess = trial.guess_closing(state, rule), True
+                state = trial.closing_from(state)
         if not to_try:
             return {number: trial.opening for number, trial in trials.items()}
 
@@ -126,6 +109,6 @@ def _try(
         lambda batches: kernels.summarize(batches, rule, openings), _SUMMARY_SCHEMA
     )
     return {
-        number: _Trial(openings[number], tuple(closing), burst, period, grants, last_arrival)
-        for number, burst, period, grants, last_arrival, closing in summaries.collect()
+        number: _Trial(rule(burst, period), openings[number], tuple(closing), outline)
+        for number, burst, period, closing, outline in summaries.collect()
     }

@@ -124,6 +124,32 @@ def throttle(
     return _with_results(scheduled, rows.columns, limiter)
 
 
+def throttle_marking_stretches(
+    rows: DataFrame, limiter: Limiter, mark: str, condition: Column
+) -> DataFrame:
+    """:func:`throttle`, with ``mark`` true in every busy stretch that has a row with ``condition``.
+
+    A stretch begins with a row that arrives a period or more after the previous grant, so nothing
+    in one stretch affects another. It costs no further shuffle. In return, the stretches at the
+    edges of a heavy key's slices are marked as well.
+    """
+    slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
+    queued = slices.spread(labelled).withColumns(_place_in_queue(limiter, slices, F.lit(True)))
+    in_slice = Window.partitionBy(SLICE, *limiter.keys)
+    in_order = in_slice.orderBy("position")
+    begins = F.col("_latest") >= F.lag("grant_ms").over(in_order) + limiter.period_column
+    stretch = F.col("_stretch")
+    meets = F.coalesce(condition, F.lit(False))
+    has_row = F.max(meets).over(Window.partitionBy(SLICE, *limiter.keys, stretch))
+    is_at_edge = is_heavy() & ((stretch == 0) | (stretch == F.max(stretch).over(in_slice)))
+    marked = (
+        _schedule(queued, limiter, slices)
+        .withColumn("_stretch", F.count_if(begins).over(so_far(in_order)))
+        .withColumn(mark, has_row | is_at_edge)
+    )
+    return _with_results(marked, [*rows.columns, mark], limiter)
+
+
 def throttle_scenarios(
     rows: DataFrame, limiter: Limiter, scenario: str, takes_part: Mapping[int, Column]
 ) -> DataFrame:
@@ -271,6 +297,7 @@ def closing_state(
     limiter: Limiter,
     opening: DataFrame | None = None,
     horizon: int | None = None,
+    changed_only: bool = False,
 ) -> DataFrame:
     """What each limiter has to remember after these grants, given the state they started from.
 
@@ -281,6 +308,7 @@ def closing_state(
 
     ``horizon`` promises that no further row has an earlier time. Whatever is idle by then is
     forgotten, which changes no grant; a forgotten key only counts its positions from 0 again.
+    With ``changed_only``, the keys without one of these grants are left out.
     """
     idle_from = F.col("grant_ms") + limiter.period_column
     if horizon is not None:
@@ -299,12 +327,14 @@ def closing_state(
         pieces = pieces.unionByName(opening, allowMissingColumns=True)
     newest_first = F.sort_array(F.flatten(F.collect_list("recent_grants_ms")), asc=False)
     kept = F.least(F.max("_burst"), F.size(newest_first)).cast("int")
-    return pieces.groupBy(*limiter.keys).agg(
+    closing = pieces.groupBy(*limiter.keys).agg(
         F.max("grants").alias("grants"),
         F.reverse(F.slice(newest_first, 1, kept)).alias("recent_grants_ms"),
         F.max("latest_arrival_ms").alias("latest_arrival_ms"),
         F.max("idle_from_ms").alias("idle_from_ms"),
+        F.count("_burst").alias("_changes"),
     )
+    return (closing.where("_changes > 0") if changed_only else closing).drop("_changes")
 
 
 def grant_schema(rows: StructType) -> StructType:

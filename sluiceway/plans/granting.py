@@ -69,7 +69,8 @@ def client_limit_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deadline_aware_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grants if requests that would expire while waiting are shed."""
-    decided = grants.grant_or_shed(read_request_log(spark, data_dir))
+    requests = read_request_log(spark, data_dir).drop("source_cluster", "landed_ms")
+    decided = grants.grant_or_shed(requests)
     return decided.select(*_REQUEST, "arrival_ms", "outcome", "grant_ms", "wait_ms")
 
 

@@ -2,10 +2,13 @@ import random
 from dataclasses import replace
 from itertools import accumulate
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluiceway.operators import sequential
+from sluiceway.operators import kernels, sequential
 from sluiceway.operators.refill import (
     throttle_fixed_window,
     throttle_token_bucket,
@@ -81,7 +84,17 @@ def test_rows_may_tie_across_many_slices(spark, tiny_slices):
     assert sorted(grants_in(result)) == brute_force.fixed_window(arrivals, 4, 100)
 
 
-def test_a_long_backlog_is_not_settled_slice_by_slice(spark, tiny_slices, monkeypatch):
+@pytest.mark.parametrize(
+    "arrivals",
+    [
+        arrivals_with(GAPS["far over the limit"], 4000),
+        arrivals_with([100], 4000),
+        arrivals_with([20], 4000),
+        [0] * 70 + arrivals_with([20], 4000),
+    ],
+    ids=["long backlog", "a fifth of the limit", "at the limit", "at the limit and behind"],
+)
+def test_a_heavy_key_is_not_settled_slice_by_slice(spark, tiny_slices, monkeypatch, arrivals):
     passes, run_pass = [], sequential._try
 
     def counted(heavy, slices, rule, openings):
@@ -89,8 +102,35 @@ def test_a_long_backlog_is_not_settled_slice_by_slice(spark, tiny_slices, monkey
         return run_pass(heavy, slices, rule, openings)
 
     monkeypatch.setattr(sequential, "_try", counted)
-    throttle_fixed_window(one_key(spark, arrivals_with(GAPS["far over the limit"])), LIMITER)
-    assert passes[0] > 20 and len(passes) <= 3
+    result = throttle_fixed_window(one_key(spark, arrivals), replace(LIMITER, burst=50, period=1000))
+    assert passes[0] > 20 and len(passes) <= 2
+    assert grants_in(result) == brute_force.fixed_window(arrivals, 50, 1000)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 3, 4, 9, 10, 25]), min_size=8), st.integers(1, 4), st.data())
+def test_fixed_windows_carry_over_a_cut_and_predictions_are_exact(gaps, burst, data):
+    times, cut = np.cumsum(gaps), data.draw(st.integers(1, len(gaps) - 1))
+    limit = kernels.FixedWindow(burst, period=10)
+    early, state = limit.serve((), times[:cut], None)
+    late, closing = limit.serve(state, times[cut:], None)
+    assert [*early, *late] == brute_force.fixed_window(times.tolist(), burst, 10)
+    assert limit.predict(limit.outline(times[cut:], late), state) in (closing, None)
+
+
+def test_only_stretches_that_miss_a_deadline_are_walked_through(spark, monkeypatch):
+    walked = []
+
+    def recorded(rows, *arguments):
+        walked.extend(rows_of(rows, "time"))
+        return sequential.apply_rule(rows, *arguments)
+
+    monkeypatch.setattr("sluiceway.operators.refill.apply_rule", recorded)
+    arrivals = sorted([0, 200, 399, 700] * 6)
+    deadlines = [250 if time == 200 else time + 100 for time in arrivals]
+    result = throttle_with_deadlines(one_key(spark, arrivals, deadlines), LIMITER, F.col("deadline"))
+    assert grants_in(result) == brute_force.shedding(list(zip(arrivals, deadlines)), 4, 100)
+    assert walked == [(200,)] * 6 + [(399,)] * 6
 
 
 def test_token_bucket_needs_a_whole_refill_interval(spark):
