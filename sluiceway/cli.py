@@ -17,15 +17,23 @@ from sluiceway.loads.corrections import CorrectedGrants
 from sluiceway.loads.daily import DailyGrants
 from sluiceway.loads.ingest import RequestStore
 from sluiceway.loads.limits import LimitTable
+from sluiceway.loads.republish import republish
+from sluiceway.loads.retention import DecisionLog
 from sluiceway.plans.catalog import JOBS
 from sluiceway.rules import GRACE_MS, STANDARD_RULES, Policy, Rules
 from sluiceway.service.capture import replay_capture
-from sluiceway.sources.broker import REPLY_TOPIC, REQUEST_TOPIC, Topic, read_requests
+from sluiceway.sources.broker import (
+    MAX_BATCH_RECORDS,
+    REPLY_TOPIC,
+    REQUEST_TOPIC,
+    Topic,
+    read_requests,
+)
 from sluiceway.sources.folders import Folder
 from sluiceway.sources.schemas import LIMIT_CHANGES, QUOTA_REQUESTS
 from sluiceway.streaming.batches import running
 from sluiceway.streaming.service import QuotaService
-from sluiceway.streaming.timers import await_release
+from sluiceway.streaming.timers import WallClockRelease
 
 log = logging.getLogger("sluiceway")
 
@@ -69,6 +77,7 @@ def _parser() -> ArgumentParser:
     serve.add_argument("--reply-folder", help="send replies here when due, instead of to the topic")
     serve.add_argument("--wall-clock", action="store_true", help="judge a folder by the real time")
     serve.add_argument("--once", action="store_true", help="stop when the present input is served")
+    serve.add_argument("--max-batch-records", type=int, default=MAX_BATCH_RECORDS)
 
     _add_folders(add("replay", _replay, rules), "captured records")
     _add_folders(add("ingest", _ingest), "captured records")
@@ -79,6 +88,15 @@ def _parser() -> ArgumentParser:
     _add_folders(daily, "request log divided by arrival_date")
     daily.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
 
+    rehearsal = add("republish", _republish)
+    _add_folders(rehearsal, "decoded requests")
+    rehearsal.add_argument("--start-ms", required=True, type=int, help="time of the first record")
+    rehearsal.add_argument("--partitions", type=int, default=16)
+
+    retain = add("retain", _retain)
+    retain.add_argument("--log", required=True, help="folder of a stored decision log")
+    retain.add_argument("--days", type=int, default=7, help="days that are kept in full")
+
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="folder with the input tables")
@@ -111,7 +129,7 @@ def _serve(options: Namespace) -> int:
     """Run the quota service on the brokers in KAFKA_HOST, or on a folder."""
     with ExitStack() as stack:
         try:
-            deciding, *sending = _start_service(options, stack)
+            (deciding, *sending), sender = _start_service(options, stack)
         except Exception:
             log.exception(FAILED_START_LINE)
             return 1
@@ -119,14 +137,16 @@ def _serve(options: Namespace) -> int:
         if options.once:
             deciding.processAllAvailable()
             for query in sending:
-                await_release(query)
+                sender.wait(query)
         else:
             while not any(query.awaitTermination(_POLL_SECONDS) for query in (deciding, *sending)):
                 continue
     return 0
 
 
-def _start_service(options: Namespace, stack: ExitStack) -> list[StreamingQuery]:
+def _start_service(
+    options: Namespace, stack: ExitStack
+) -> tuple[list[StreamingQuery], WallClockRelease | None]:
     is_live = options.input is None
     topic = partial(Topic, options=dict(options.kafka_option or ()))
     service = QuotaService(
@@ -134,14 +154,15 @@ def _start_service(options: Namespace, stack: ExitStack) -> list[StreamingQuery]
         Folder(_session(), options.output),
         _rules(options),
         wall_clock=is_live or options.wall_clock,
+        max_batch_records=options.max_batch_records,
     )
-    queries = [stack.enter_context(running(service.start()))]
+    queries, sender = [stack.enter_context(running(service.start()))], None
     if is_live or options.reply_folder:
-        sink = options.reply_folder or topic(options.reply_topic)
-        queries.append(stack.enter_context(running(service.start_sending(sink))))
+        sender = service.sender(options.reply_folder or topic(options.reply_topic))
+        queries.append(stack.enter_context(running(sender.start())))
     for query in queries:
         _await_source(query)
-    return queries
+    return queries, sender
 
 
 def _await_source(query: StreamingQuery) -> None:
@@ -189,6 +210,21 @@ def _daily(options: Namespace) -> None:
     DailyGrants(requests, output, _rules(options)).catch_up(options.through)
 
 
+def _republish(options: Namespace) -> None:
+    """Turn decoded requests back into a capture that starts at another time."""
+    spark = _session()
+    requests = spark.read.schema(QUOTA_REQUESTS).parquet(options.input)
+    republish(requests, Folder(spark, options.output), options.start_ms, options.partitions)
+
+
+def _retain(options: Namespace) -> None:
+    """Compact a decision log's last days, and replace older ones by daily summaries."""
+    table = DecisionLog(Folder(_session(), options.log))
+    table.maintain(options.days)
+    for path in table.clear_replaced():
+        log.info("No longer part of the log: %s", path)
+
+
 def _run(options: Namespace) -> None:
     """Run a ready-made job over a data folder."""
     result = JOBS[options.job](_session(), options.data)

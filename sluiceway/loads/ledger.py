@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.latest import latest_rows
 from sluiceway.operators.throttle import (
     Limiter,
     closing_state,
@@ -42,33 +45,43 @@ class GrantLedger:
     ) -> None:
         self.table = folder / "grants"
         self.schema = grant_schema(schema)
-        self.state = Versions(folder / "state", state_schema(schema, limiter), keep_states)
+        newest = partial(latest_rows, keys=limiter.keys, order=["grants"])
+        self.state = Versions(folder / "state", state_schema(schema, limiter), keep_states, newest)
         self._limiter = limiter
         self._part_column = part_column
 
+    def part(self, value: object) -> Folder:
+        """Where an increment's grants are stored."""
+        return self.table.part(self._part_column, value)
+
     def grant(self, number: int, rows: DataFrame, part_value: object = None) -> DataFrame:
         """Store and return an increment's grants, in a partition named by default by its number."""
-        part = self.table.part(self._part_column, number if part_value is None else part_value)
-        if part.exists():
+        part = self.part(number if part_value is None else part_value)
+        if part.is_published():
             return part.read(self.schema)
+        notes = {"clock": F.max(self._limiter.time), "last_grant_ms": F.max("grant_ms")}
         with scratch_scope():
-            return part.publish(throttle(rows, self._limiter, self.state.before(number)))
+            return part.publish(throttle(rows, self._limiter, self.state.before(number)), (), notes)
 
     def close(self, number: int, grants: DataFrame, horizon: int | None = None) -> None:
-        """Finish an increment by storing the state after its grants.
+        """Finish an increment by storing the limiters that its grants have changed.
 
-        With a ``horizon`` before which no further row arrives, only the limiters that are busy
-        beyond it are stored, rather than all that were ever used.
+        With a ``horizon`` before which no further row arrives, the limiters that are busy beyond it
+        are stored instead, and all others are forgotten.
         """
-        closing = closing_state(grants, self._limiter, self.state.before(number), horizon)
-        self.state.publish(number, closing)
-
-    def clock(self, number: int, grants: DataFrame) -> int | None:
-        """The latest time of any row up to and in this increment; None if there was none."""
-        times = grants.select(self._limiter.time)
-        if (opening := self.state.before(number)) is not None:
-            times = times.union(opening.select("latest_arrival_ms"))
-        return times.agg(F.max(self._limiter.time)).first()[0]
+        opening, keeps_all = self.state.before(number), horizon is None
+        closing = closing_state(grants, self._limiter, opening, horizon, changed_only=keeps_all)
+        store = self.state.publish_changes if keeps_all else self.state.publish
+        store(number, closing, clock=self.clock(number))
+
+    def notes(self, number: int) -> dict | None:
+        """A granted increment's own ``clock`` and ``last_grant_ms``; None if it isn't stored."""
+        return self.part(number).notes()
+
+    def clock(self, number: int) -> int | None:
+        """The latest time of any row up to and in a granted increment; None if there was none."""
+        both = self.notes(number) or {}, self.state.notes_before(number)
+        return max((each["clock"] for each in both if each.get("clock") is not None), default=None)
 
     def grants(self) -> DataFrame:
         """All grants so far."""

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.functions.messages import header_text, utf8_text
 from sluiceway.loads.corrections import CorrectedGrants
 from sluiceway.loads.daily import DailyGrants, divide_by_day
 from sluiceway.loads.limits import LimitTable
+from sluiceway.loads.republish import republish
+from sluiceway.loads.retention import DecisionLog
 from sluiceway.service.admission import landed_late
-from sluiceway.service.grants import grant_requests, limiter_snapshot
-from sluiceway.sources.scratch import scratch_folder, scratch_scope
+from sluiceway.service.decisions import log_decisions
+from sluiceway.service.envelopes import RECORD_ID, extract_headers, open_envelopes
+from sluiceway.service.grants import decide_requests, grant_requests, limiter_snapshot
+from sluiceway.sources.broker import read_requests
+from sluiceway.sources.scratch import materialize, scratch_folder, scratch_scope
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming.replay import replaying
 
+# The first instant of 2030.
+REHEARSAL_START_MS = 1_893_456_000_000
+
 
 def daily_grants_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant the log one day at a time, carrying each client's backlog over midnight."""
@@ -54,3 +64,31 @@ def limit_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         for changes in feed.batches():
             table.apply(changes)
     return table.limits()
+
+
+def decision_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the decision log in several loads, keep its last week, and sum up the older days."""
+    table = DecisionLog(scratch_folder(spark, "decision-log"))
+    with scratch_scope():
+        decided = materialize(decide_requests(read_request_log(spark, data_dir)))
+        with replaying(decided, ("arrival_ms", "request_id")) as loads:
+            for number, load in enumerate(loads.batches()):
+                table.append(number, log_decisions(load))
+    table.maintain(days_kept=7)
+    table.clear_replaced()
+    return table.read().drop("source_cluster", "level", "message")
+
+
+def republish_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log as a raw topic of 16 partitions that starts in 2030, and read it back."""
+    capture = scratch_folder(spark, "republished") / "records"
+    republish(read_request_log(spark, data_dir), capture, REHEARSAL_START_MS, partitions=16)
+    return extract_headers(open_envelopes(read_requests(spark, capture.path))).select(
+        header_text(F.col("headers"), "request_id").cast("long").alias("request_id"),
+        *RECORD_ID,
+        "request_key",
+        "client_id",
+        "source_cluster",
+        "arrival_ms",
+        utf8_text(F.col("msg_value")).alias("payload"),
+    )

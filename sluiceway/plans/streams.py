@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.functions.times import DAY_MS, floor_to
+from sluiceway.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_to
 from sluiceway.plans.granting import CLUSTER_LIMITER, CLUSTER_TRAFFIC_COLUMNS
 from sluiceway.rules import IDENTIFY
 from sluiceway.service.admission import admit
@@ -17,10 +19,13 @@ from sluiceway.service.grants import CLIENT_LIMITER, GRANT_COLUMNS
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import REPLY_SCHEMA, parse_responses
 from sluiceway.session import session_settings
-from sluiceway.sources.scratch import scratch_folder
+from sluiceway.sources.broker import MAX_BATCH_RECORDS
+from sluiceway.sources.folders import Folder
+from sluiceway.sources.scratch import scratch_folder, scratch_scope
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
+from sluiceway.streaming.clock import reporting_late_rows
 from sluiceway.streaming.replay import (
     ROWS_PER_STATEFUL_TASK,
     Replay,
@@ -30,12 +35,20 @@ from sluiceway.streaming.replay import (
 )
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
+from sluiceway.streaming.timers import WallClockRelease
 from sluiceway.streaming.usage import ClientUsage
 
+_BY_TIMESTAMP = ("msg_timestamp", *RECORD_ID)
+_BY_ARRIVAL = ("arrival_ms", "request_id")
+_BY_LANDING = ("landed_ms", "request_id")
+
+_LINGER_MS = 10 * SECOND_MS
+_BACKLOG_BATCHES = 4
+
 
 def quota_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the capture through the whole service, and return the replies that it writes."""
-    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+    with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
         service = QuotaService(replay.inbox.path, scratch_folder(spark, "service-stream"))
         with running(service.start()) as query:
             play(query, replay)
@@ -45,35 +58,63 @@ def quota_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def quota_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the service while records keep coming, resume it, and return its decision log."""
     output = scratch_folder(spark, "service-restart")
-    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+    with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
         play_with_restart(lambda: QuotaService(replay.inbox.path, output).start(), replay)
         return QuotaService(replay.inbox.path, output).read("decisions").drop("level", "message")
 
 
 def quota_service_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the capture as if it came in now, and return the replies that are sent.
+    """Serve the capture as if it came in now, and show each reply as sent or as still held.
 
     Folders stand in for the two topics. By the wall clock, only requests without a deadline or with
-    one far ahead are still alive. Replies are sent at once, each with its ``grant_ms``.
+    one far ahead are still alive. Backlogs last minutes, and the job doesn't wait for them to end.
     """
     output = scratch_folder(spark, "service-live")
-    sent = output / "sent"
-    with replaying(_capture(spark, data_dir), "msg_timestamp") as replay:
+    with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
         service = QuotaService(replay.inbox.path, output, wall_clock=True)
-        with (
-            running(service.start()) as deciding,
-            running(service.start_sending(sent.path, when_due=False)) as sending,
-        ):
+        sender = service.sender((output / "sent").path)
+        with running(service.start()) as deciding, running(sender.start()):
             play(deciding, replay)
-            sending.processAllAvailable()
-    return parse_responses(sent.read(REPLY_SCHEMA), RECORD_ID_SCHEMA).drop("has_payload")
+    return _sent_or_held(service, sender, output / "sent")
+
+
+def quota_service_wait_and_reply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve in real time, across a restart and ten seconds past the input; account for each reply."""
+    output = scratch_folder(spark, "service-waiting")
+    with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
+        replay.deliver()
+        for is_restart in (False, True):
+            service = QuotaService(replay.inbox.path, output, wall_clock=True)
+            sender = service.sender((output / "sent").path)
+            with running(service.start()) as deciding, running(sender.start()) as sending:
+                deciding.processAllAvailable()
+                if is_restart:
+                    play(deciding, replay)
+                    last_ms = service.ledger.grants().agg(F.max("arrival_ms")).first()[0] or 0
+                    sender.wait(sending, until_ms=last_ms + _LINGER_MS)
+    return _sent_or_held(service, sender, output / "sent").drop("source_cluster")
+
+
+def outage_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the capture as the backlog of an outage that ends with its last record."""
+    capture = _capture(spark, data_dir)
+    rows, end_ms = capture.agg(F.count("*"), F.max(F.unix_millis("msg_timestamp"))).first()
+    bound = min(-(-rows // _BACKLOG_BATCHES) or 1, MAX_BATCH_RECORDS)
+    output = scratch_folder(spark, "backlog")
+    with scratch_scope():
+        inbox = scratch_folder(spark, "backlog-inbox")
+        (inbox / "piled-up").publish(capture)
+        service = QuotaService(inbox.path, output, judged_at_ms=end_ms, max_batch_records=bound)
+        with running(service.start()) as query:
+            query.processAllAvailable()
+    return service.outcomes().withColumnRenamed("batch", "batch_no")
 
 
 def throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every row of the log through a limit per cluster and message key."""
     output = scratch_folder(spark, "throttle-stream")
     traffic = read_request_log(spark, data_dir).select(*CLUSTER_TRAFFIC_COLUMNS)
-    with replaying(traffic, "arrival_ms") as replay:
+    with replaying(traffic, _BY_ARRIVAL) as replay:
         throttled = ThrottledStream(replay.stream(), CLUSTER_LIMITER, output, max_lateness=0)
         with running(throttled.start()) as query:
             play(query, replay)
@@ -84,7 +125,7 @@ def throttle_stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve requests in the order in which they land, queueing late ones behind the granted."""
     output = scratch_folder(spark, "late-rows")
     limiter = replace(CLIENT_LIMITER, served_by="landed_ms")
-    with replaying(_admitted(spark, data_dir, "landed_ms"), "landed_ms") as replay:
+    with replaying(_admitted(spark, data_dir, "landed_ms"), _BY_LANDING) as replay:
         throttled = ThrottledStream(replay.stream(), limiter, output)
         with running(throttled.start()) as query:
             play(query, replay)
@@ -96,19 +137,39 @@ def throttle_stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_when_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the log's own clock releases by its end, across a stop and restart."""
     output = scratch_folder(spark, "release")
-    with replaying(_admitted(spark, data_dir, "source_cluster"), "arrival_ms") as replay:
+    with replaying(_admitted(spark, data_dir, "source_cluster"), _BY_ARRIVAL) as replay:
         throttled = ReleasedStream(replay.stream(), CLIENT_LIMITER, output, max_lateness=0)
         play_with_restart(throttled.start, replay)
     return throttled.released().select(*GRANT_COLUMNS)
 
 
+def release_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the admitted requests in as live ones, and release each when real time reaches its grant.
+
+    A request arrives when the stream reads it. Releases go on for ten seconds past the last
+    arrival, up to ``until_ms``. A request that is still held then has no ``released_ms``.
+    """
+    output = scratch_folder(spark, "wall-clock")
+    with replaying(_admitted(spark, data_dir, "source_cluster"), _BY_ARRIVAL) as replay:
+        live = replay.stream().withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
+        throttled = ThrottledStream(live, CLIENT_LIMITER, output, max_lateness=MINUTE_MS)
+        timers = throttled.on_wall_clock()
+        with running(throttled.start()) as granting, running(timers.start()) as releasing:
+            play(granting, replay)
+            last_ms = throttled.grants().agg(F.max("arrival_ms")).first()[0] or 0
+            timers.wait(releasing, until_ms=last_ms + _LINGER_MS)
+    timers.tick()
+    rows = timers.released().unionByName(timers.held(), allowMissingColumns=True)
+    return rows.select(*GRANT_COLUMNS, "released_ms", F.lit(timers.checked_ms).alias("until_ms"))
+
+
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grant all but the log's last day as a batch, then stream that day from the batch's state."""
     output = scratch_folder(spark, "warm-start")
     admitted = _admitted(spark, data_dir)
     switch_ms = admitted.agg(floor_to(F.max("arrival_ms"), DAY_MS)).first()[0]
     is_history = F.col("arrival_ms") < F.lit(switch_ms)
-    with replaying(admitted.where(~is_history), "arrival_ms") as replay:
+    with replaying(admitted.where(~is_history), _BY_ARRIVAL) as replay:
         throttled = ThrottledStream(replay.stream(), CLIENT_LIMITER, output, max_lateness=0)
         throttled.backfill(admitted.where(is_history))
         with running(throttled.start()) as query:
@@ -121,7 +182,7 @@ def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_client_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the usage table from requests as they land, across a stop and restart."""
-    with replaying(read_request_log(spark, data_dir), "landed_ms") as replay:
+    with replaying(read_request_log(spark, data_dir), _BY_LANDING) as replay:
         usage = ClientUsage(replay.stream(), scratch_folder(spark, "client-usage"))
         play_with_restart(usage.start, replay)
     return usage.read()
@@ -130,18 +191,18 @@ def stream_client_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request topic's load per minute and type."""
     records = _capture(spark, data_dir).select(*RECORD_ID, "msg_key", "msg_value", "msg_timestamp")
-    with replaying(records, "msg_timestamp", ROWS_PER_STATEFUL_TASK) as replay:
+    with replaying(records, _BY_TIMESTAMP, ROWS_PER_STATEFUL_TASK) as replay:
         return _all_windows(monitors.request_rates(replay.stream(), replay.clock()), replay)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second windows in which a client asks for more than its limit can grant."""
     output = scratch_folder(spark, "overload-alerts")
-    log = read_request_log(spark, data_dir).drop("request_id", "source_cluster", "landed_ms")
-    with replaying(log, "arrival_ms", ROWS_PER_STATEFUL_TASK) as replay:
+    log = read_request_log(spark, data_dir).drop("source_cluster", "landed_ms")
+    with replaying(log, _BY_ARRIVAL, ROWS_PER_STATEFUL_TASK) as replay:
         alerts = monitors.overload_alerts(replay.stream(), replay.clock())
         table = UpdatedTable(alerts, ["quota_type", "client_id", "window_start_ms"], output)
-        with running(_start_monitor(table, replay)) as query:
+        with _monitoring(table, replay) as query:
             play(query, replay)
     return table.read()
 
@@ -149,17 +210,17 @@ def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_identify_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of five or more identify requests from one client in quick succession."""
     attempts = read_request_log(spark, data_dir).where(F.col("request_key") == IDENTIFY.request_key)
-    with replaying(attempts, "arrival_ms", ROWS_PER_STATEFUL_TASK) as replay:
+    with replaying(attempts, _BY_ARRIVAL, ROWS_PER_STATEFUL_TASK) as replay:
         return _all_windows(monitors.reconnect_storms(replay.stream(), replay.clock()), replay)
 
 
 def stream_reply_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the live service left unanswered for thirty seconds."""
-    observed = read_table(spark, data_dir, "observed_replies").select("request_id", "reply_ms")
+    observed = read_table(spark, data_dir, "observed_replies").select("reply_ms", "request_id")
     log = read_request_log(spark, data_dir).drop("landed_ms")
     with (
-        replaying(log, "arrival_ms", ROWS_PER_STATEFUL_TASK) as requests,
-        replaying(observed, "reply_ms", ROWS_PER_STATEFUL_TASK) as replies,
+        replaying(log, _BY_ARRIVAL, ROWS_PER_STATEFUL_TASK) as requests,
+        replaying(observed.dropna(), observed.columns, ROWS_PER_STATEFUL_TASK) as replies,
     ):
         clock = requests.clock(replies)
         timeouts = monitors.reply_timeouts(requests.stream(), replies.stream(), clock)
@@ -170,6 +231,23 @@ def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_envelopes")
 
 
+def _sent_or_held(service: QuotaService, sender: WallClockRelease, sink: Folder) -> DataFrame:
+    """After a last check for due replies, each grant with the ``sent_ms`` of its written reply."""
+    sender.tick()
+    sent = parse_responses(sink.read(REPLY_SCHEMA), RECORD_ID_SCHEMA, times=["sent_ms"])
+    return (
+        service.ledger.grants()
+        .join(sent.select(*RECORD_ID, "sent_ms"), list(RECORD_ID), "left")
+        .select(
+            *RECORD_ID,
+            *("quota_type", "client_id", "source_cluster"),
+            F.col("arrival_ms").alias("handled_ms"),
+            *("grant_ms", "sent_ms"),
+            F.lit(sender.checked_ms).alias("until_ms"),
+        )
+    )
+
+
 def _admitted(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """The admitted requests with the columns that the limiter needs, since streams store them."""
     return admit(read_request_log(spark, data_dir)).select(
@@ -177,15 +255,18 @@ def _admitted(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFra
     )
 
 
-def _start_monitor(table: AppendedTable | UpdatedTable, replay: Replay) -> StreamingQuery:
+@contextmanager
+def _monitoring(table: AppendedTable | UpdatedTable, replay: Replay) -> Iterator[StreamingQuery]:
     with session_settings(replay.inbox.spark, replay.settings() | monitors.MERGE_SESSIONS_EARLY):
-        return table.start()
+        query = table.start()
+    with reporting_late_rows(replay.inbox.spark), running(query):
+        yield query
 
 
 def _all_windows(monitor: DataFrame, replay: Replay, *others: Replay) -> DataFrame:
     """The output of a monitor that runs on ``replay``'s clock, the last windows included."""
     table = AppendedTable(monitor, scratch_folder(monitor.sparkSession, "monitor"))
-    with running(_start_monitor(table, replay)) as query:
+    with _monitoring(table, replay) as query:
         play(query, replay, *others)
         replay.finish(query, *others)
     return table.read()

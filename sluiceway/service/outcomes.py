@@ -20,7 +20,9 @@ RECORD_ID_SCHEMA = "msg_partition INT, msg_offset BIGINT"
 OUTPUT_SCHEMAS = {
     "replies": REPLY_SCHEMA,
     "decisions": f"{RECORD_ID_SCHEMA}, {DECISION_SCHEMA}",
-    "rejected": f"{RECORD_ID_SCHEMA}, arrival_ms BIGINT, reason STRING, {RAW_SCHEMA}",
+    "rejected": f"""
+        {RECORD_ID_SCHEMA}, client_id STRING, arrival_ms BIGINT, reason STRING, {RAW_SCHEMA}
+    """,
 }
 
 
@@ -51,11 +53,10 @@ def judge_records(decoded: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     return distinct_records(judged, keep_raw=is_rejected())
 
 
-def granted_records(judged: DataFrame) -> DataFrame:
+def granted_records(judged: DataFrame, *more_columns: str) -> DataFrame:
     """The judged records that go on to the limiter, with the columns needed from there on."""
-    return judged.where(is_granted()).select(
-        *RECORD_ID, "quota_type", "client_id", "source_cluster", "arrival_ms", "burst", "period_ms"
-    )
+    needed = ("quota_type", "client_id", "source_cluster", "arrival_ms", "burst", "period_ms")
+    return judged.where(is_granted()).select(*RECORD_ID, *needed, *more_columns)
 
 
 def service_outputs(judged: DataFrame, grants: DataFrame) -> dict[str, DataFrame]:
@@ -66,6 +67,6 @@ def service_outputs(judged: DataFrame, grants: DataFrame) -> dict[str, DataFrame
         "replies": build_responses(grants, RECORD_ID),
         "decisions": log_decisions(decided, RECORD_ID),
         "rejected": judged.where(is_rejected()).select(
-            *RECORD_ID, "arrival_ms", F.col("outcome").alias("reason"), *RAW_COLUMNS
+            *RECORD_ID, "client_id", "arrival_ms", F.col("outcome").alias("reason"), *RAW_COLUMNS
         ),
     }

@@ -15,7 +15,9 @@ REPLY_SCHEMA = f"key BINARY, value BINARY, headers {HEADERS}"
 _ID_SEPARATOR = ":"
 
 
-def build_responses(grants: DataFrame, identity: Sequence[str] = ("request_id",)) -> DataFrame:
+def build_responses(
+    grants: DataFrame, identity: Sequence[str] = ("request_id",), **more_headers: Column
+) -> DataFrame:
     """One reply per grant, keyed by quota type.
 
     The ``request_id`` header ties it to its request. It holds the ``identity`` columns joined by
@@ -30,11 +32,13 @@ def build_responses(grants: DataFrame, identity: Sequence[str] = ("request_id",)
     return grants.select(
         utf8_bytes(F.col("quota_type")).alias("key"),
         F.lit(None).cast("binary").alias("value"),
-        header_list(headers).alias("headers"),
+        header_list(headers | more_headers).alias("headers"),
     )
 
 
-def parse_responses(replies: DataFrame, identity: str = "request_id BIGINT") -> DataFrame:
+def parse_responses(
+    replies: DataFrame, identity: str = "request_id BIGINT", times: Sequence[str] = ("grant_ms",)
+) -> DataFrame:
     """Replies as columns. ``identity`` is the schema of the parts of the ``request_id`` header."""
     headers = F.col("headers")
     id_parts = F.split(header_text(headers, "request_id"), _ID_SEPARATOR)
@@ -46,6 +50,6 @@ def parse_responses(replies: DataFrame, identity: str = "request_id BIGINT") ->
         utf8_text(F.col("key")).alias("quota_type"),
         header_text(headers, "client_id").alias("client_id"),
         header_text(headers, "source_cluster").alias("source_cluster"),
-        header_text(headers, "grant_ms").cast("long").alias("grant_ms"),
+        *(header_text(headers, name).cast("long").alias(name) for name in times),
         F.col("value").isNotNull().alias("has_payload"),
     )

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.sources.folders import Folder
 from sluiceway.sources.schemas import REQUEST_ENVELOPES
@@ -20,6 +19,9 @@ KAFKA_FORMAT = "kafka"
 REQUEST_TOPIC = "quota-requests"
 REPLY_TOPIC = "quota-replies"
 
+# The most records that a stream works on at once, however large a backlog it finds.
+MAX_BATCH_RECORDS = 50_000_000
+
 _ENVELOPE_NAMES = {
     "key": "msg_key",
     "value": "msg_value",
@@ -47,6 +49,10 @@ class Topic:
         """The connector's options for reading the topic with its headers."""
         return self._with_brokers(subscribe=self.name, includeHeaders="true")
 
+    def stream_options(self, max_records: int = MAX_BATCH_RECORDS) -> dict[str, str]:
+        """The same for a stream, which takes at most so many records per trigger."""
+        return {"maxOffsetsPerTrigger": str(max_records)} | self.source_options()
+
     def sink_options(self) -> dict[str, str]:
         """The connector's options for writing to the topic."""
         return self._with_brokers(topic=self.name)
@@ -72,12 +78,25 @@ def as_envelopes(kafka_records: DataFrame) -> DataFrame:
     return kafka_records.withColumnsRenamed(_ENVELOPE_NAMES)
 
 
-def read_requests(spark: SparkSession, source: Topic | str, streaming: bool = False) -> DataFrame:
+def read_requests(spark: SparkSession, source: Topic | str) -> DataFrame:
     """Raw request records from a topic, or from the path of a capture with a declared schema."""
-    reader = spark.readStream if streaming else spark.read
     if isinstance(source, Topic):
-        return as_envelopes(reader.format(KAFKA_FORMAT).options(**source.source_options()).load())
-    return reader.schema(REQUEST_ENVELOPES).option("recursiveFileLookup", True).parquet(source)
+        return as_envelopes(spark.read.load(format=KAFKA_FORMAT, **source.source_options()))
+    return spark.read.schema(REQUEST_ENVELOPES).parquet(source, recursiveFileLookup=True)
+
+
+def stream_requests(
+    spark: SparkSession, source: Topic | str, max_records: int = MAX_BATCH_RECORDS
+) -> DataFrame:
+    """The same as a stream. A topic gives at most ``max_records`` per trigger.
+
+    A folder gives all its new files, since a limit on files would take them out of order. It is
+    for the reader to cut them into batches.
+    """
+    if isinstance(source, Topic):
+        options = source.stream_options(max_records)
+        return as_envelopes(spark.readStream.load(format=KAFKA_FORMAT, **options))
+    return Folder(spark, source).read_stream(REQUEST_ENVELOPES)
 
 
 def write_responses(replies: DataFrame, sink: Topic | str) -> None:
@@ -88,12 +107,9 @@ def write_responses(replies: DataFrame, sink: Topic | str) -> None:
         replies.write.parquet(sink)
 
 
-def stream_responses(
-    replies: DataFrame, sink: Topic | str, checkpoint: Folder, interval: str = "0 seconds"
-) -> StreamingQuery:
-    """Send a stream of replies: at least once to a topic, exactly once to a folder."""
-    writer = replies.writeStream.trigger(processingTime=interval)
-    writer = writer.option("checkpointLocation", checkpoint.path)
+def send_responses(replies: DataFrame, sink: Topic | str, number: int) -> None:
+    """Send one of a numbered series of tables: at least once to a topic, once to a folder."""
     if isinstance(sink, Topic):
-        return writer.format(KAFKA_FORMAT).options(**sink.sink_options()).start()
-    return writer.format("parquet").start(sink)
+        write_responses(replies, sink)
+    else:
+        Folder(replies.sparkSession, sink).part("release", number).publish(replies)

@@ -1,25 +1,32 @@
 """Parquet folders on shared storage that are written once and never replaced.
 
-A job writes each piece of its output under a hidden name and renames it when it is complete.
-Readers never see half a piece, and a job that runs again finds its finished pieces and leaves
-them alone. That is all that the loads and streams need to take effect exactly once. Like Spark's
-own streaming checkpoints, it takes a file system that renames folders atomically.
+A job writes each piece of its output under a hidden name, adds a commit marker that counts its
+files, and renames it. A job that runs again finds its finished pieces and leaves them alone. That
+is all that the loads and streams need to take effect exactly once. Where a rename isn't atomic, as
+on object stores, a crash can leave part of a piece; the marker shows that, and the piece is redone.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from sluiceway.session import run_together
 
 # Only one task can read a row group, and rows this narrow would otherwise number millions in each.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 131_072}
+# By default, a stream skips the files that are a week older than the newest that it has seen.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "1000000d"}
+
+_COMMIT_MARKER = "_COMMIT"
 
 
 @dataclass(frozen=True)
@@ -44,6 +51,11 @@ class Folder:
     def _absolute(self):
         return self._file_system.makeQualified(self._location)
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.getName()
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
@@ -75,21 +87,41 @@ class Folder:
         """The subfolder that Spark reads as the partition ``column = value``."""
         return self / f"{column}={value}"
 
-    def part_values(self, column: str) -> list[str]:
-        """The values of ``column`` that have a partition here."""
+    def names(self) -> list[str]:
+        """The names of the files and folders directly in this one."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._location)
-        pairs = (entry.getPath().getName().partition("=") for entry in entries)
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+
+    def part_values(self, column: str) -> list[str]:
+        """The values of ``column`` that have a partition here."""
+        pairs = (name.partition("=") for name in self.names())
         return [value for name, _, value in pairs if name == column]
 
     def part_numbers(self, column: str) -> list[int]:
         """The values of an integer partition column, in ascending order."""
         return sorted(map(int, self.part_values(column)))
 
+    def published_numbers(self, column: str) -> list[int]:
+        """The same for partitions published one after the other, without an incomplete last one."""
+        numbers = self.part_numbers(column)
+        is_complete = not numbers or self.part(column, numbers[-1]).is_published()
+        return numbers if is_complete else numbers[:-1]
+
+    def published_in_a_row(self, column: str) -> int:
+        """How many partitions numbered 0, 1, 2 and so on are published, without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self.part(column, number).is_published()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=is_missing)
+
     def next_part(self, column: str) -> Folder:
-        """The partition whose number follows those that exist."""
-        return self.part(column, max(self.part_numbers(column), default=-1) + 1)
+        """The partition whose number follows those that are published."""
+        return self.part(column, max(self.published_numbers(column), default=-1) + 1)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The stored rows with exactly the schema's columns. A missing folder has no rows."""
@@ -99,17 +131,67 @@ class Folder:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def read_stream(self, schema: StructType | str) -> DataFrame:
-        """The files that are here or appear later, at any depth, as a stream."""
-        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
-
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows here unless that was done before, and return what is stored."""
-        if not self.exists():
-            draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-            rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(draft.path)
-            draft.move_to(self)
+        """The files that are here or appear later, at any depth and of any age, as a stream."""
+        return self.spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(self.path)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, object] | None = None,
+    ) -> DataFrame:
+        """Store the rows here unless that was done before, and return what is stored.
+
+        ``notes`` are small values to keep with them. An aggregate among them is computed while the
+        rows are written, which costs no further pass.
+        """
+        if not self.is_published():
+            notes, observed, draft = dict(notes or {}), Observation(), self._aside("draft")
+            figures = [each.alias(name) for name, each in notes.items() if isinstance(each, Column)]
+            writer = (rows.observe(observed, *figures) if figures else rows).write
+            writer.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(draft.path)
+            self._commit(draft, notes | observed.get if figures else notes)
         return self.read(rows.schema)
 
+    def publish_notes(self, notes: Mapping[str, object]) -> None:
+        """Store notes without any rows, unless something was published here before."""
+        if not self.is_published():
+            self._commit(self._aside("draft").create(), notes)
+
+    def is_published(self) -> bool:
+        """Whether a piece was published here and all its files are present."""
+        return self.notes() is not None
+
+    def notes(self) -> dict | None:
+        """The notes of the piece that is published here; None if it is missing or incomplete."""
+        marker = (self / _COMMIT_MARKER)._location
+        if not self._file_system.exists(marker):
+            return None
+        with closing(self._file_system.open(marker)) as stream:
+            commit = json.loads(stream.readAllBytes())
+        return commit["notes"] if commit["files"] == self._file_count() else None
+
+    def _commit(self, draft: Folder, notes: Mapping[str, object]) -> None:
+        commit = json.dumps({"files": draft._file_count() + 1, "notes": notes})
+        with closing(self._file_system.create((draft / _COMMIT_MARKER)._location)) as stream:
+            stream.writeBytes(commit)
+        if self.exists():
+            if self.is_published() or not all(map(_could_be_published, self.names())):
+                raise FileExistsError(f"{self.path} holds other files")
+            self.move_to(self._aside("incomplete"))
+        draft.move_to(self)
+
+    def _aside(self, label: str) -> Folder:
+        """A new name beside this folder, which Spark's readers skip."""
+        return self.parent / f"_{label}-{uuid.uuid4().hex}"
+
+    def _file_count(self) -> int:
+        return self._file_system.getContentSummary(self._location).getFileCount()
+
+
+def _could_be_published(name: str) -> bool:
+    return name.startswith(("part-", "_")) or "=" in name
+
 
 class OwnFolder(Folder):
     """A folder that this run has made itself, which is the only kind that it may remove."""
@@ -131,6 +213,13 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._location)
 
 
+def read_together(
+    spark: SparkSession, folders: Iterable[Folder], schema: StructType | str
+) -> DataFrame:
+    """The rows of several folders that have no partitions of their own."""
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 def publish_all(tables: Mapping[Folder, DataFrame]) -> None:
     """Publish tables that don't depend on each other, as jobs that run side by side."""
     spark = next(iter(tables)).spark
@@ -138,25 +227,42 @@ def publish_all(tables: Mapping[Folder, DataFrame]) -> None:
 
 
 class Versions:
-    """A keyed table stored as numbered whole copies, of which the newest is current.
+    """A keyed table stored as numbered versions, of which the newest is current.
 
-    An upsert reads one version and publishes the next. With ``keep``, only so many of the versions
-    that this object wrote are retained; versions found on storage are never removed.
+    A version is a whole copy, or the rows that changed since the one before. ``merge`` turns a
+    whole copy and its changes into one row per key. With ``keep``, only what so many versions need
+    is retained of those that this object wrote; versions found on storage are never removed.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keep: int | None = None) -> None:
+    # After so many versions of changes, a whole copy is stored again.
+    MAX_LAYERS = 8
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keep: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self._folder = folder
         self._schema = schema
         self._keep = keep
-        self._written: list[OwnFolder] = []
+        self._merge = merge
+        self._written: dict[int, list[int]] = {}
+
+    def folder(self, number: int) -> Folder:
+        """Where a version is stored."""
+        return self._folder.part("version", number)
 
     def numbers(self) -> list[int]:
         """The stored version numbers, oldest first."""
-        return self._folder.part_numbers("version")
+        return self._folder.published_numbers("version")
 
     def read(self, number: int) -> DataFrame:
         """One version; it has no rows if it doesn't exist."""
-        return self._folder.part("version", number).read(self._schema)
+        layers = self._layers(number)
+        rows = read_together(self._folder.spark, map(self.folder, layers), self._schema)
+        return self._merge(rows) if len(layers) > 1 else rows
 
     def current(self) -> DataFrame:
         """The newest version; it has no rows before the first is published."""
@@ -164,16 +270,45 @@ class Versions:
 
     def before(self, number: int) -> DataFrame | None:
         """The newest version below ``number``, if there is one."""
-        earlier = [stored for stored in self.numbers() if stored < number]
-        return self.read(earlier[-1]) if earlier else None
-
-    def publish(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store a version unless it exists, and return what is stored."""
-        version = self._folder.part("version", number)
-        is_new = not version.exists()
-        stored = version.publish(rows)
-        if is_new:
-            self._written.append(OwnFolder(version.spark, version.path))
-        while self._keep is not None and len(self._written) > self._keep:
-            self._written.pop(0).remove()
-        return stored
+        earlier = self._number_before(number)
+        return None if earlier is None else self.read(earlier)
+
+    def notes_before(self, number: int) -> dict:
+        """The notes of the newest version below ``number``, or none."""
+        earlier = self._number_before(number)
+        return {} if earlier is None else self.folder(earlier).notes()
+
+    def publish(self, number: int, rows: DataFrame, **notes: object) -> None:
+        """Store a whole version unless it exists."""
+        self._store(number, rows, notes | {"layers": [number]})
+
+    def publish_changes(self, number: int, changes: DataFrame, **notes: object) -> None:
+        """Store a version, unless it exists, by its changes to the one before."""
+        below = self.notes_before(number).get("layers", [])
+        if len(below) <= self.MAX_LAYERS:
+            self._store(number, changes, notes | {"layers": [*below, number]})
+        else:
+            stored = read_together(self._folder.spark, map(self.folder, below), self._schema)
+            self.publish(number, self._merge(stored.unionByName(changes)), **notes)
+
+    def superseded(self) -> list[Folder]:
+        """The versions beyond ``keep`` that earlier runs have left, which are safe to delete."""
+        numbers = self.numbers()
+        needed = set().union(*map(self._layers, numbers[-(self._keep or 0) :]))
+        return [self.folder(number) for number in numbers if number not in needed]
+
+    def _number_before(self, number: int) -> int | None:
+        return max((stored for stored in self.numbers() if stored < number), default=None)
+
+    def _layers(self, number: int) -> list[int]:
+        return (self.folder(number).notes() or {}).get("layers", [])
+
+    def _store(self, number: int, rows: DataFrame, notes: dict) -> None:
+        if self.folder(number).is_published():
+            return
+        self.folder(number).publish(rows, notes=notes)
+        self._written[number] = notes["layers"]
+        needed = set().union(*list(self._written.values())[-(self._keep or 0) :])
+        for unused in self._written.keys() - needed:
+            OwnFolder(self._folder.spark, self.folder(unused).path).remove()
+            del self._written[unused]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,18 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, so reuse is cheap and survives lost executors."""
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and remove the scratch folders that it made for that."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -48,5 +60,4 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sluiceway-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

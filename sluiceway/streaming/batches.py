@@ -31,6 +31,7 @@ def for_each_batch(
     folder: Folder,
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    interval: str = "0 seconds",
 ) -> StreamingQuery:
     """Start or resume a query. After a failure, ``handle`` gets the unfinished batch again."""
     checkpoint, has_started = folder / "checkpoint", folder / "_started"
@@ -45,7 +46,7 @@ def for_each_batch(
             handle(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_clean_up)
-    return writer.option("checkpointLocation", checkpoint.path).start()
+    return writer.trigger(processingTime=interval).start(checkpointLocation=checkpoint.path)
 
 
 class UpdatedTable:
@@ -68,7 +69,7 @@ class UpdatedTable:
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         part = self._updates.part("batch", batch)
-        if part.exists():
+        if part.is_published():
             # A repeated batch still has to be computed, since that is what commits Spark's state.
             changed.write.format("noop").mode("append").save()
         else:
@@ -83,10 +84,9 @@ class AppendedTable:
         self._checkpoint = folder / "checkpoint"
         self._rows = folder / "rows"
 
-    def start(self, interval: str = "0 seconds") -> StreamingQuery:
-        """Start or resume appending, with micro-batches at least ``interval`` apart."""
-        writer = self._stream.writeStream.trigger(processingTime=interval)
-        writer = writer.option("checkpointLocation", self._checkpoint.path)
+    def start(self) -> StreamingQuery:
+        """Start or resume appending."""
+        writer = self._stream.writeStream.option("checkpointLocation", self._checkpoint.path)
         return writer.format("parquet").start(self._rows.path)
 
     def read(self) -> DataFrame:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
-from sluiceway.functions.times import MINUTE_MS
+log = logging.getLogger(__name__)
 
 EVENT_TIME = "event_time"
 HEARTBEAT_SCHEMA = "time_ms BIGINT"
+_REPORT_TIMEOUT_MS = 600_000
 
 
 @dataclass(frozen=True)
@@ -18,13 +25,14 @@ class EventClock:
     """How a monitor tells the time of its stream, and so when it may close and forget things.
 
     Attributes:
+        lateness_ms: How far rows may come behind the latest one seen. Later rows are not counted,
+            which :func:`reporting_late_rows` makes known.
         origin_ms: A midnight before the first row. Spark's watermark starts there.
-        lateness_ms: How far rows may come behind the latest one seen. Later rows are not counted.
         heartbeats: A stream of ``time_ms`` values that move the clock on while no rows come.
     """
 
+    lateness_ms: int
     origin_ms: int = 0
-    lateness_ms: int = MINUTE_MS
     heartbeats: DataFrame | None = None
 
     def watermark(self, rows: DataFrame, time: str) -> DataFrame:
@@ -41,3 +49,35 @@ class EventClock:
 
     def _event_time(self, time: str) -> Column:
         return F.timestamp_millis(F.col(time) - self.origin_ms)
+
+
+class _LateRows(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        if count := sum(each.numRowsDroppedByWatermark for each in progress.stateOperators):
+            self.dropped[str(progress.id)] += count
+            log.warning("Query %s dropped at least %d rows that came too late", progress.id, count)
+
+    def onQueryStarted(self, event: object) -> None:
+        """Nothing is dropped yet."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """Every batch was reported already."""
+
+
+@contextmanager
+def reporting_late_rows(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Log a warning for each batch in which a monitor drops late rows, and count them by query id.
+
+    Late rows that a task has merged into one before the shuffle count as one.
+    """
+    listener = _LateRows()
+    spark.streams.addListener(listener)
+    try:
+        yield listener.dropped
+    finally:
+        spark._jsc.sc().listenerBus().waitUntilEmpty(_REPORT_TIMEOUT_MS)
+        spark.streams.removeListener(listener)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from sluiceway.functions.times import DAY_MS
 from sluiceway.operators.search import PASSED, binary_search
@@ -24,35 +26,42 @@ ROWS_PER_TASK = 2_000_000
 ROWS_PER_STATEFUL_TASK = 500_000
 
 _FEW_ROWS = 50_000
-_QUANTILES = 300
+_SAMPLES_PER_RANGE = 256
 
 
 class Replay:
-    """A table cut into consecutive ranges of one column, delivered to an inbox range by range.
+    """A table cut into consecutive ranges of an order, delivered to an inbox range by range.
 
     A range is written by many tasks and appears in the inbox at once, so a stream on the inbox
-    reads it as one parallel micro-batch. Equal values stay in one range. Large tables are cut into
-    more than ``MIN_BATCHES`` ranges, to keep a micro-batch in proportion to the cluster.
+    reads it as one parallel micro-batch. The order is a time or other number, then any integer
+    columns that break its ties. Large tables are cut into as many more than ``MIN_BATCHES`` ranges
+    as keep a micro-batch in proportion to the cluster.
     """
 
     def __init__(
-        self, rows: DataFrame, order_by: str, folder: Folder, rows_per_task: int = ROWS_PER_TASK
+        self,
+        rows: DataFrame,
+        order_by: str | Sequence[str],
+        folder: Folder,
+        rows_per_task: int = ROWS_PER_TASK,
     ) -> None:
         self.inbox = (folder / "inbox").create()
         self._heartbeats = (folder / "heartbeats").create()
         self._staged = folder / "staged"
         self._schema = rows.schema
 
-        is_timestamp = dict(rows.dtypes)[order_by] == "timestamp"
-        place = F.unix_millis(order_by) if is_timestamp else F.col(order_by)
-        row_count, self._first, self._last, quantiles = _describe(rows, place)
+        leading, *tiebreak = [order_by] if isinstance(order_by, str) else order_by
+        is_timestamp = dict(rows.dtypes)[leading] == "timestamp"
+        time = F.unix_millis(leading) if is_timestamp else F.col(leading)
+        row_count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
+        self._first, self._last = first or 0, last or 0
         tasks = shuffle_partitions(folder.spark)
         ranges = max(MIN_BATCHES, row_count // (rows_per_task * tasks) + 1)
         self._rows_per_range = row_count // ranges
 
-        cuts = _even_cuts(quantiles or [], ranges)
-        ascending = F.lit(cuts).cast("array<bigint>")
-        ranged = binary_search(rows, ascending, len(cuts), place, keep=rows.columns)
+        place = F.struct(time.alias(leading), *tiebreak)
+        ascending = _even_cuts(rows.select(place.alias("place")), row_count, ranges)
+        ranged = binary_search(rows, ascending, ranges - 1, place, keep=rows.columns)
         self._staged.publish(ranged.withColumnRenamed(PASSED, "range"), partition_by=["range"])
         self._waiting = self._staged.part_numbers("range")
 
@@ -104,27 +113,21 @@ class Replay:
             query.processAllAvailable()
 
 
-def _describe(rows: DataFrame, place: Column) -> Row:
-    """The number of rows, their first and last place, and evenly spaced quantiles of it."""
-    fractions = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES))
-    return rows.agg(
-        F.count("*"),
-        F.coalesce(F.min(place), F.lit(0)),
-        F.coalesce(F.max(place), F.lit(0)),
-        F.percentile_approx(place, F.expr(f"array({fractions})"), accuracy=1000),
-    ).first()
-
-
-def _even_cuts(quantiles: list[int], ranges: int) -> list[int]:
-    """The values at which new ranges begin, spread evenly over the distinct quantiles."""
-    values = sorted(set(quantiles))
-    places = {len(values) * step // ranges for step in range(1, ranges)} - {0}
-    return [values[place] for place in sorted(places)]
+def _even_cuts(places: DataFrame, row_count: int, ranges: int) -> Column:
+    """The places at which new ranges begin, spread evenly over the distinct ones of a sample."""
+    share = min(_SAMPLES_PER_RANGE * ranges / max(row_count, 1), 1.0)
+    sample = sorted({tuple(row.place) for row in places.sample(share, seed=0).collect()})
+    kind, cuts = places.schema["place"].dataType, []
+    for cut in sorted({len(sample) * step // ranges for step in range(1, ranges)} - {0}):
+        # A cut without its tie-breakers lies before all rows of its time, and keeps them together.
+        is_in_tie = sample[cut - 1][0] == sample[cut][0]
+        cuts.append(dict(zip(kind.names, sample[cut] if is_in_tie else sample[cut][:1])))
+    return F.from_json(F.lit(json.dumps(cuts)), ArrayType(kind))
 
 
 @contextmanager
 def replaying(
-    rows: DataFrame, order_by: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, order_by: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> Iterator[Replay]:
     """A replay whose copy of the rows lies in a scratch folder for the length of the block."""
     folder = scratch_folder(rows.sparkSession, "replay")

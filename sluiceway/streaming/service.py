@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from sluiceway.functions.messages import header_text
 from sluiceway.functions.times import MINUTE_MS
 from sluiceway.loads.ledger import GrantLedger, horizon_at
 from sluiceway.rules import STANDARD_RULES, Rules
+from sluiceway.service.decisions import log_decisions
 from sluiceway.service.envelopes import (
     RECORD_ID,
     STANDARD_WIRE_FORMAT,
@@ -24,12 +26,19 @@ from sluiceway.service.outcomes import (
     judge_records,
     service_outputs,
 )
+from sluiceway.service.replies import build_responses
 from sluiceway.session import run_together
-from sluiceway.sources.broker import Topic, read_requests, require_apart, stream_responses
+from sluiceway.sources.broker import (
+    MAX_BATCH_RECORDS,
+    Topic,
+    require_apart,
+    send_responses,
+    stream_requests,
+)
 from sluiceway.sources.folders import Folder, publish_all
-from sluiceway.sources.scratch import materialize
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
-from sluiceway.streaming.timers import TIMER_INTERVAL, hold_until_due
+from sluiceway.streaming.intake import Intake
+from sluiceway.streaming.timers import WallClockRelease
 
 # How far the wall clock may be set back without a forgotten limiter being missed.
 _CLOCK_CORRECTION_MS = MINUTE_MS
@@ -38,7 +47,7 @@ _CLOCK_CORRECTION_MS = MINUTE_MS
 class QuotaService:
     """Reads raw requests, drops the bad and the expired, applies the quotas, replies and logs.
 
-    Each micro-batch first stores its judged ``records`` and its ``grants``. The ``replies``, the
+    It first stores the judged ``records`` and each batch's ``grants``. The ``replies``, the
     ``decisions``, the ``rejected`` records and the limiter ``state`` all follow from those two, so
     a batch that runs again decides nothing anew and writes only what is missing.
 
@@ -48,7 +57,10 @@ class QuotaService:
         rules: The limits to apply.
         wire: The names that senders use.
         wall_clock: Judge expiry and grant by the time at which a record is read, as a live service
-            must. Otherwise each record's own timestamp is the clock.
+            must. A reply and its ``granted`` line then wait for the :meth:`sender`. Otherwise each
+            record's own timestamp is the clock.
+        judged_at_ms: Judge all records at this time instead, such as the end of an outage.
+        max_batch_records: A larger backlog is worked off in order, in batches of this size.
     """
 
     def __init__(
@@ -58,105 +70,88 @@ class QuotaService:
         rules: Rules = STANDARD_RULES,
         wire: WireFormat = STANDARD_WIRE_FORMAT,
         wall_clock: bool = False,
+        judged_at_ms: int | None = None,
+        max_batch_records: int = MAX_BATCH_RECORDS,
     ) -> None:
         require_apart(output.spark, source, output.path)
-        now = F.current_timestamp() if wall_clock else F.col("msg_timestamp")
-        envelopes = read_requests(output.spark, source, streaming=True)
-        self._stream = envelopes.withColumn("now_ms", F.unix_millis(now))
+        # Records that are judged at one instant are still served in the order of their timestamps.
+        limiter = replace(RECORD_LIMITER, tiebreak=("recorded_us", *RECORD_ID))
+        if judged_at_ms is not None:
+            now = F.lit(judged_at_ms).cast("long")
+        elif wall_clock:
+            now = F.unix_millis(F.current_timestamp())
+        else:
+            now, limiter = F.unix_millis("msg_timestamp"), RECORD_LIMITER
+        times = {"now_ms": now, "recorded_us": F.unix_micros("msg_timestamp")}
+        self._stream = stream_requests(output.spark, source, max_batch_records).withColumns(times)
         self._source = source
         self._output = output
         self._rules = rules
         self._wire = wire
         self._wall_clock = wall_clock
-        judged = self._judge(self._stream)
-        self._received = _ReceivedRecords(output / "records", judged.schema)
-        schema = granted_records(judged).schema
-        self._ledger = GrantLedger(output, RECORD_LIMITER, schema, keep_states=VERSIONS_KEPT)
+        # A topic yields each offset once, but a capture may repeat a record in any later file.
+        has_copies = not isinstance(source, Topic)
+        self._intake = Intake(output, limiter.order, max_batch_records, has_copies)
+        schema = granted_records(self._judge(self._stream), "recorded_us").schema
+        self.ledger = GrantLedger(output, limiter, schema, keep_states=VERSIONS_KEPT)
 
     def start(self) -> StreamingQuery:
         """Start deciding requests, or resume from the saved progress and limiter state."""
-        return for_each_batch(self._stream, self._output, self._handle)
-
-    def start_sending(self, sink: Topic | str, when_due: bool = True) -> StreamingQuery:
-        """Forward the stored replies to their senders, each when real time reaches its grant.
+        return for_each_batch(self._stream, self._output, self._take_in)
 
-        Without ``when_due`` they go at once, and senders have to honour the ``grant_ms`` header.
-        """
+    def sender(self, sink: Topic | str) -> WallClockRelease:
+        """The job that sends each reply when real time reaches its grant, with its ``sent_ms``."""
         require_apart(self._output.spark, self._source, sink)
-        replies = (self._output / "replies").create().read_stream(OUTPUT_SCHEMAS["replies"])
-        checkpoint = self._output / "sending_checkpoint"
-        if not when_due:
-            return stream_responses(replies, sink, checkpoint)
-        due = hold_until_due(replies, header_text(F.col("headers"), "grant_ms").cast("long"))
-        return stream_responses(due.drop("released_ms"), sink, checkpoint, TIMER_INTERVAL)
+        return WallClockRelease(self.ledger, self._output / "sending", partial(self._send, sink))
 
     def read(self, table: str) -> DataFrame:
         """The ``replies``, ``decisions`` or ``rejected`` records written so far."""
         return (self._output / table).read(OUTPUT_SCHEMAS[table])
 
+    def outcomes(self) -> DataFrame:
+        """Each record so far with its ``outcome``, its ``grant_ms`` if any, and its ``batch``."""
+
+        def with_batch(table: str, schema: str) -> DataFrame:
+            return (self._output / table).read(f"{schema}, batch BIGINT")
+
+        granted = with_batch("grants", self.ledger.schema.toDDL())
+        expired = with_batch("decisions", OUTPUT_SCHEMAS["decisions"]).where("event = 'expired'")
+        rejected = with_batch("rejected", OUTPUT_SCHEMAS["rejected"])
+        outcome = F.coalesce("reason", "event", F.lit("granted")).alias("outcome")
+        return (
+            granted.unionByName(expired, allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
+            .select(*RECORD_ID, "client_id", outcome, "grant_ms", "batch")
+        )
+
     def _judge(self, envelopes: DataFrame) -> DataFrame:
-        decoded = decode_envelopes(envelopes, self._wire)
-        clocked = decoded.withColumnsRenamed({"arrival_ms": "recorded_ms", "now_ms": "arrival_ms"})
-        return judge_records(clocked, self._rules)
+        decoded = decode_envelopes(envelopes, self._wire).drop("arrival_ms")
+        return judge_records(decoded.withColumnRenamed("now_ms", "arrival_ms"), self._rules)
 
-    def _handle(self, envelopes: DataFrame, batch: int) -> None:
-        judged = self._received.store(batch, self._judge(envelopes))
-        # A topic yields each offset once, but a capture may repeat a record in any later file.
-        if not isinstance(self._source, Topic):
-            judged = self._received.first_seen_in(batch)
-        grants = self._ledger.grant(batch, granted_records(judged))
+    def _take_in(self, envelopes: DataFrame, delivery: int) -> None:
+        for batch, judged in self._intake.batches(delivery, self._judge(envelopes)):
+            self._decide(judged, batch)
+
+    def _decide(self, judged: DataFrame, batch: int) -> None:
+        grants = self.ledger.grant(batch, granted_records(judged, "recorded_us"))
+        outputs = service_outputs(judged, grants)
         # Records may come any time late by their own clock, so only the wall clock ends a limiter.
-        clock = self._ledger.clock(batch, grants) if self._wall_clock else None
-        horizon = horizon_at(clock, _CLOCK_CORRECTION_MS)
-        outputs = {
-            (self._output / name).part("batch", batch): rows
-            for name, rows in service_outputs(judged, grants).items()
-        }
+        horizon = None
+        if self._wall_clock:
+            horizon = horizon_at(self.ledger.clock(batch), _CLOCK_CORRECTION_MS)
+            outputs["decisions"] = outputs["decisions"].where("event != 'granted'")
+            del outputs["replies"]
+        parts = {(self._output / name).part("batch", batch): rows for name, rows in outputs.items()}
         run_together(
             self._output.spark,
-            lambda: self._ledger.close(batch, grants, horizon),
-            lambda: publish_all(outputs),
+            lambda: self.ledger.close(batch, grants, horizon),
+            lambda: publish_all(parts),
         )
 
-
-class _ReceivedRecords:
-    """The records of every batch so far, by which copies are known however late they come.
-
-    A copy has its original's timestamp, so a batch is compared only with those whose span of
-    timestamps overlaps its own. For records that come in order, there are none.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._folder = folder
-        self._schema = schema
-        self._spans: dict[int, tuple[int, int]] | None = None
-
-    def store(self, batch: int, judged: DataFrame) -> DataFrame:
-        """Store a batch's records unless that was done before, and return what is stored."""
-        return self._folder.part("batch", batch).publish(judged)
-
-    def first_seen_in(self, batch: int) -> DataFrame:
-        """The records of a stored batch that no earlier batch holds."""
-        records = self._folder.part("batch", batch).read(self._schema)
-        if self._spans is None:
-            self._spans = _spans(self._folder.read("recorded_ms BIGINT, batch BIGINT"))
-        else:
-            self._spans |= _spans(records.withColumn("batch", F.lit(batch)))
-        if batch not in self._spans:
-            return records
-        first, last = self._spans[batch]
-        overlapping = [
-            self._folder.part("batch", other).path
-            for other, (start, end) in self._spans.items()
-            if other < batch and start <= last and first <= end
-        ]
-        if not overlapping:
-            return records
-        earlier = self._folder.spark.read.schema(self._schema).parquet(*overlapping)
-        in_span = earlier.where(F.col("recorded_ms").between(first, last))
-        return materialize(records.join(in_span, list(RECORD_ID), "anti"))
-
-
-def _spans(records: DataFrame) -> dict[int, tuple[int, int]]:
-    spans = records.groupBy("batch").agg(F.min("recorded_ms"), F.max("recorded_ms"))
-    return {batch: (first, last) for batch, first, last in spans.collect()}
+    def _send(self, sink: Topic | str, due: DataFrame, release: int) -> None:
+        replies = build_responses(due, RECORD_ID, sent_ms=F.col("released_ms"))
+        send_responses(replies, sink, release)
+        if self._wall_clock:
+            # The sender's parts of the log count down from -1, clear of the deciding batches.
+            part = (self._output / "decisions").part("batch", -1 - release)
+            part.publish(log_decisions(due, RECORD_ID).where("event = 'granted'"))

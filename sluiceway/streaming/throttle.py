@@ -7,6 +7,8 @@ keys are split as they are for tables, and a stream can take over from a batch j
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from sluiceway.operators.throttle import Limiter
 from sluiceway.session import run_together
 from sluiceway.sources.folders import Folder, Versions
 from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
+from sluiceway.streaming.timers import WallClockRelease
 
 _HISTORY_BATCH = -1
 
@@ -59,14 +62,15 @@ class ThrottledStream:
         """All grants so far, history included."""
         return self.ledger.grants()
 
-    def grant_stream(self) -> DataFrame:
-        """The grants as a stream for a second query, such as one that holds them until due."""
-        return self.ledger.table.create().read_stream(self.ledger.schema)
+    def on_wall_clock(
+        self, send: Callable[[DataFrame, int], object] | None = None
+    ) -> WallClockRelease:
+        """A second job, which holds each granted row until real time reaches its grant."""
+        return WallClockRelease(self.ledger, self._folder / "timers", send)
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         grants = self.ledger.grant(batch, rows)
-        clock = None if self._max_lateness is None else self.ledger.clock(batch, grants)
-        self.ledger.close(batch, grants, horizon_at(clock, self._max_lateness))
+        self.ledger.close(batch, grants, horizon_at(self.ledger.clock(batch), self._max_lateness))
 
 
 class ReleasedStream(ThrottledStream):
@@ -95,7 +99,7 @@ class ReleasedStream(ThrottledStream):
         grants = self.ledger.grant(batch, rows)
         held = self._held.before(batch)
         waiting = grants if held is None else grants.unionByName(held)
-        clock = self.ledger.clock(batch, grants)
+        clock = self.ledger.clock(batch)
         is_due = F.col("grant_ms") < F.lit(clock)
         run_together(
             rows.sparkSession,

@@ -1,98 +1,158 @@
-"""Holding the rows of a stream until real time reaches them."""
+"""Holding granted rows until real time reaches them.
+
+A held row needs no timer and no copy: it stays in the batch of grants that it was stored with. Each
+tick filters, from the few batches that still have rows ahead, those whose grant lies between the
+last tick's time and its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from datetime import UTC, datetime
+import time
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
+from threading import Lock
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
-from sluiceway.functions.times import SECOND_MS, floor_div
-from sluiceway.session import shuffle_partitions
+from sluiceway.loads.ledger import GrantLedger
+from sluiceway.sources.folders import Folder, Versions, read_together
+from sluiceway.streaming.batches import VERSIONS_KEPT, for_each_batch
 
-# A trigger interval for queries with timers, which otherwise run empty batches without pause.
-TIMER_INTERVAL = "1 second"
+TICK_INTERVAL = "1 second"
+# The held rows of more batches than this are merged, so a long backlog doesn't slow each tick.
+MAX_WAITING_PARTS = 16
 
+_MERGED = "merged"
 _POLL_SECONDS = 0.05
-_KEEP_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
-def hold_until_due(stream: DataFrame, due_ms: Column) -> DataFrame:
-    """Emit each row in the first micro-batch at or after ``due_ms``, even if no more input comes.
+def now_ms() -> int:
+    """The wall clock in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """After release ``number``, all rows of the batches before ``next_batch`` are out up to a time.
 
-    Adds ``released_ms``, the time of that batch. Rows that are already due pass straight through.
-    The others wait in Spark's state store under a timer. They are grouped by due second and a hash,
-    not by client, so a client's backlog never gathers in one entry however long it grows.
+    ``waiting`` has the last grant of each batch that holds later ones, and of the merged rows.
     """
-    now = F.unix_millis(F.current_timestamp())
-    is_early = F.coalesce(due_ms > now, F.lit(False))
-    shards = shuffle_partitions(stream.sparkSession)
-    packed = F.to_json(F.struct(*stream.columns), _KEEP_MICROSECONDS)
-    early = (
-        stream.where(is_early)
-        .select(due_ms.alias("due_ms"), packed.alias("row"))
-        .withColumn("due_second", floor_div("due_ms", SECOND_MS))
-        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    )
-    released = early.groupBy("due_second", "shard").applyInPandasWithState(
-        _release_function(),
-        outputStructType="row STRING",
-        stateStructType="due_ms ARRAY<BIGINT>, rows ARRAY<STRING>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-    )
-    unpacked = released.select(
-        F.from_json("row", stream.schema, _KEEP_MICROSECONDS).alias("row")
-    ).select("row.*")
-    # After a restart, Spark fires no timer until some source has new rows. This one always has.
-    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    return (
-        stream.where(~is_early)
-        .unionByName(unpacked)
-        .unionByName(ticks.where(F.col("value") < 0).select(), allowMissingColumns=True)
-        .withColumn("released_ms", now)
-    )
-
-
-def _release_function() -> Callable[..., Iterator[pd.DataFrame]]:
-    """Nested, so that the function travels with the tasks and executors need not import it."""
-
-    def release(
-        _group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        waiting = list(zip(*state.get)) if state.exists else []
-        for chunk in chunks:
-            waiting += zip(chunk["due_ms"].tolist(), chunk["row"].tolist())
-        now = state.getCurrentProcessingTimeMs()
-        held = sorted(entry for entry in waiting if entry[0] > now)
-        if held:
-            state.update(tuple(map(list, zip(*held))))
-            state.setTimeoutDuration(held[0][0] - now)
-        else:
-            state.remove()
-        yield pd.DataFrame({"row": [row for due, row in waiting if due <= now]}, dtype=object)
-
-    return release
-
-
-def await_release(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait until a query with timers has read all present input and holds no row any more.
-
-    Timers keep a query running batches for ever, so ``processAllAvailable`` would not return.
+
+    number: int = -1
+    through_ms: int = 0
+    next_batch: int = 0
+    waiting: dict[str, int] = field(default_factory=dict)
+    merged_version: int = -1
+
+
+class WallClockRelease:
+    """Releases each row of a ledger once, at the first tick at or after its ``grant_ms``.
+
+    It runs beside the stream that fills the ledger and goes on when no more input comes. Held rows
+    survive a stop. Rows that were granted by a backfill aren't released.
+
+    Args:
+        ledger: The grants, batch by batch.
+        folder: Where the releases and the progress are kept.
+        send: Gets each release's rows and number. After a crash it may get the last one again.
     """
-    since = datetime.now(UTC)
-    while not query.awaitTermination(_POLL_SECONDS):
-        progress = query.lastProgress
-        # Only a batch that began after this call is sure to have seen all the input.
-        is_recent = progress and datetime.fromisoformat(progress.timestamp) >= since
-        if is_recent and [operator.numRowsTotal for operator in progress.stateOperators] == [0]:
-            return
-        if timeout_s is not None and (datetime.now(UTC) - since).total_seconds() > timeout_s:
-            raise TimeoutError(f"rows are still held after {timeout_s} s")
+
+    def __init__(
+        self,
+        ledger: GrantLedger,
+        folder: Folder,
+        send: Callable[[DataFrame, int], object] | None = None,
+    ) -> None:
+        self._ledger = ledger
+        self._folder = folder
+        self._send = send
+        self._releases = folder / "released"
+        self._merged = Versions(folder / "held", ledger.schema, VERSIONS_KEPT)
+        self._schema = StructType([*ledger.schema, StructField("released_ms", LongType())])
+        self._lock = Lock()
+        self._last = self._releases.published_in_a_row("release") - 1
+        self.checked_ms = self._progress().through_ms
+
+    def start(self) -> StreamingQuery:
+        """Start ticking, or resume."""
+        ticks = self._folder.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+        return for_each_batch(ticks, self._folder, lambda *_: self.tick(), interval=TICK_INTERVAL)
+
+    def tick(self) -> None:
+        """Release all that is granted and due by now, which becomes ``checked_ms``."""
+        with self._lock:
+            before = self._progress()
+            self._deliver(before.number)
+            now = max(now_ms(), before.through_ms)
+            fresh, next_batch = self._batches_from(before.next_batch)
+            due = self._held(before, fresh).where(F.col("grant_ms") <= now)
+            if next_batch > before.next_batch or before.waiting and not due.isEmpty():
+                waiting, merged_version = self._compacted(before)
+                waiting = {part: last for part, last in (waiting | fresh).items() if last > now}
+                after = _Progress(before.number + 1, now, next_batch, waiting, merged_version)
+                self._releases.part("release", after.number).publish(
+                    due.withColumn("released_ms", F.lit(now).cast("long")),
+                    notes={"progress": asdict(after), "rows": F.count("*")},
+                )
+                self._deliver(after.number)
+            self.checked_ms = now
+
+    def wait(self, query: StreamingQuery, until_ms: int | None = None) -> None:
+        """Wait for a tick after this call that is past ``until_ms``, or else leaves nothing held."""
+        earliest = max(now_ms() + 1, until_ms or 0)
+        while not query.awaitTermination(_POLL_SECONDS):
+            with self._lock:
+                if self.checked_ms >= earliest and (until_ms or not self._progress().waiting):
+                    return
+
+    def released(self) -> DataFrame:
+        """The rows released so far, each once, with the ``released_ms`` of its tick."""
+        return self._releases.read(self._schema)
+
+    def held(self) -> DataFrame:
+        """The granted rows that still wait."""
+        progress = self._progress()
+        return self._held(progress, self._batches_from(progress.next_batch)[0])
+
+    def _progress(self) -> _Progress:
+        while self._releases.part("release", self._last + 1).is_published():
+            self._last += 1
+        notes = self._releases.part("release", self._last).notes()
+        return _Progress(**notes["progress"]) if notes else _Progress()
+
+    def _batches_from(self, batch: int) -> tuple[dict[str, int], int]:
+        """The last grant of each stored batch from this one on, and the number after them."""
+        found = {}
+        while (notes := self._ledger.notes(batch)) is not None:
+            if notes["last_grant_ms"] is not None:
+                found[str(batch)] = notes["last_grant_ms"]
+            batch += 1
+        return found, batch
+
+    def _held(self, progress: _Progress, fresh: Iterable[str] = ()) -> DataFrame:
+        def read(parts: Iterable[str]) -> DataFrame:
+            merged = self._merged.folder(progress.merged_version)
+            folders = [merged if p == _MERGED else self._ledger.part(p) for p in parts]
+            return read_together(self._folder.spark, folders, self._ledger.schema)
+
+        earlier = read(progress.waiting).where(F.col("grant_ms") > progress.through_ms)
+        return earlier.union(read(fresh))
+
+    def _compacted(self, before: _Progress) -> tuple[dict[str, int], int]:
+        """The waiting parts and the merged version, after merging them if they are many."""
+        if len(before.waiting) <= MAX_WAITING_PARTS:
+            return before.waiting, before.merged_version
+        # In order of grant, Parquet's statistics let a tick skip all rows that aren't due.
+        self._merged.publish(before.number, self._held(before).sortWithinPartitions("grant_ms"))
+        return {_MERGED: max(before.waiting.values())}, before.number
+
+    def _deliver(self, number: int) -> None:
+        release = self._releases.part("release", number)
+        was_sent = release / "_sent"
+        if self._send and number >= 0 and not was_sent.exists():
+            if release.notes()["rows"]:
+                self._send(release.read(self._schema), number)
+            was_sent.create()

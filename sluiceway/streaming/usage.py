@@ -16,8 +16,8 @@ class ClientUsage:
     """Counts each request once, in whatever order the requests come.
 
     The table's version is the number of the last batch in it. A batch that runs again after a stop
-    finds its version stored, and so isn't added twice. Each version is a whole copy of one row per
-    client and type; requests are summed up per client before they are shuffled into it.
+    finds its version stored, and so isn't added twice. A batch stores only its own sums per client
+    and type, which are added to the others when the table is read or now and then rewritten.
     """
 
     def __init__(self, requests: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> None:
@@ -32,7 +32,7 @@ class ClientUsage:
             F.col("source_cluster").alias("last_cluster"),
         )
         self._folder = folder
-        self._table = Versions(folder / "usage", self._usage.schema, VERSIONS_KEPT)
+        self._table = Versions(folder / "usage", self._usage.schema, VERSIONS_KEPT, _summed)
 
     def start(self) -> StreamingQuery:
         """Start upserting micro-batches, or resume after a stop."""
@@ -43,13 +43,15 @@ class ClientUsage:
         return self._table.current().drop("last_request_id")
 
     def _upsert(self, usage: DataFrame, batch: int) -> None:
-        if (stored := self._table.before(batch)) is not None:
-            usage = stored.unionByName(usage)
-        last = F.max(F.struct("last_arrival_ms", "last_request_id", "last_cluster"))
-        merged = usage.groupBy("client_id", "quota_type").agg(
-            F.sum("requests").alias("requests"),
-            F.sum("expired").alias("expired"),
-            F.min("first_arrival_ms").alias("first_arrival_ms"),
-            last.alias("last"),
-        )
-        self._table.publish(batch, merged.select("*", "last.*").drop("last"))
+        self._table.publish_changes(batch, _summed(usage))
+
+
+def _summed(usage: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_arrival_ms", "last_request_id", "last_cluster"))
+    merged = usage.groupBy("quota_type", "client_id").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("expired").alias("expired"),
+        F.min("first_arrival_ms").alias("first_arrival_ms"),
+        last.alias("last"),
+    )
+    return merged.select("*", "last.*").drop("last")

@@ -7,6 +7,7 @@ from sluiceway.session import session_settings
 from sluiceway.sources.folders import Folder
 from tests.support import made_up
 from tests.support.session import local_session
+from tests.support.streams import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -31,6 +34,11 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def inbox(folder, tmp_path):
+    return Inbox(folder / "inbox", tmp_path / "inbox")
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes keys with a few dozen rows heavy enough to be cut."""

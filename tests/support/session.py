@@ -1,14 +1,19 @@
 """The local session that tests run in."""
 
+import tempfile
+from functools import cache
+
 from pyspark.sql import SparkSession
 
 
+@cache
 def local_session() -> SparkSession:
     """A session in a zone with an odd offset and summer time, on which no result may depend."""
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="sluiceway-tests-"),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.codegen.cache.maxEntries": "2000",

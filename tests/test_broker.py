@@ -34,6 +34,8 @@ def test_brokers_come_from_the_environment(monkeypatch):
         "subscribe": "in",
         "includeHeaders": "true",
     }
+    assert int(Topic("in").stream_options()["maxOffsetsPerTrigger"]) > 0
+    assert Topic("in").stream_options(7)["maxOffsetsPerTrigger"] == "7"
     # The addresses are made up for the test.
     monkeypatch.setenv("KAFKA_HOST", "one.invalid:1,two.invalid:2")
     assert Topic("out", options={"kafka.acks": "all"}).sink_options() == {

@@ -10,7 +10,7 @@ from sluiceway.service.replies import parse_responses
 from sluiceway.sources.broker import as_envelopes
 from sluiceway.sources.schemas import HEADERS, QUOTA_REQUESTS, REQUEST_ENVELOPES
 from tests.support.frames import assert_matches_sql, frame, rows_of
-from tests.support.made_up import Request, envelope, requests_at, write_table
+from tests.support.made_up import SMALLEST, Request, envelope, requests_at, write_table
 
 
 @pytest.fixture
@@ -89,3 +89,17 @@ def test_records_of_the_connector_look_like_a_capture(spark):
     """
     envelopes = as_envelopes(frame(spark, [], connector_schema))
     assert dict(envelopes.dtypes) == dict(frame(spark, [], REQUEST_ENVELOPES).dtypes)
+
+
+def test_a_republished_log_can_be_served_and_is_written_once(spark, tmp_path):
+    requests = [Request(5, arrival_ms=900, expires_at_ms=SMALLEST), Request(3, arrival_ms=901)]
+    write_table(tmp_path / "log", "quota_requests", requests)
+    places = ["--input", f"{tmp_path}/log", "--output", f"{tmp_path}/topic"]
+    for _ in range(2):
+        assert main(["republish", *places, "--start-ms", "100", "--partitions", "3"]) == 0
+    assert main(["replay", "--input", f"{tmp_path}/topic", "--output", f"{tmp_path}/out"]) == 0
+    records = spark.read.parquet(f"{tmp_path}/out/records")
+    assert rows_of(records, "msg_offset", "arrival_ms", "expires_at_ms", "outcome") == [
+        (0, 100, SMALLEST, "expired"),
+        (1, 101, None, "granted"),
+    ]

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.sources.folders import Versions
 from sluiceway.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
@@ -21,6 +22,44 @@ def test_an_interrupted_piece_is_invisible(spark, folder):
     assert folder.read("id BIGINT").collect() == []
 
 
+@pytest.mark.parametrize("missing", ["_COMMIT", "part-*"])
+def test_a_piece_whose_rename_stopped_halfway_is_redone(spark, folder, tmp_path, missing):
+    versions = Versions(folder, "id BIGINT")
+    for number in (0, 1):
+        versions.publish(number, spark.range(4 * number, numPartitions=2))
+    next((tmp_path / "version=1").glob(missing)).unlink()
+    assert versions.numbers() == [0]
+    versions.publish(1, spark.range(4))
+    assert rows_of(versions.current()) == rows_of(folder.read("id BIGINT")) == [*zip(range(4))]
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, folder):
+    (folder / "piece" / "photos").create()
+    with pytest.raises(FileExistsError):
+        (folder / "piece").publish(spark.range(1))
+
+
+@pytest.mark.parametrize(("size", "last"), [(0, None), (5, 4)])
+def test_figures_are_noted_while_rows_are_written(spark, folder, size, last):
+    (folder / "piece").publish(spark.range(size).distinct(), notes={"by": "é", "last": F.max("id")})
+    assert (folder / "piece").notes() == {"by": "é", "last": last}
+
+
+def test_numbered_pieces_are_counted_without_a_listing(folder):
+    for number in range(10):
+        assert folder.published_in_a_row("piece") == number
+        folder.part("piece", number).publish_notes({})
+
+
+def test_changes_are_folded_into_a_whole_version_now_and_then(spark, folder, monkeypatch):
+    monkeypatch.setattr(Versions, "MAX_LAYERS", 2)
+    versions = Versions(folder, "id BIGINT", keep=2, merge=lambda rows: rows.distinct())
+    for number in range(5):
+        versions.publish_changes(number, spark.range(number, number + 2))
+        assert rows_of(versions.current()) == [*zip(range(number + 2))]
+    assert versions.numbers() == [3, 4]
+
+
 def test_only_versions_of_the_same_run_are_cleared_away(spark, folder):
     Versions(folder, "id BIGINT").publish(0, spark.range(1))
     versions = Versions(folder, "id BIGINT", keep=2)
@@ -30,6 +69,7 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, folder):
     assert rows_of(versions.current()) == [(10,)]
     assert rows_of(versions.before(10)) == [(2,)]
     assert versions.before(0) is None
+    assert versions.superseded() == [versions.folder(0)]
 
 
 def test_steps_are_stored_in_the_sessions_checkpoint_folder(spark):

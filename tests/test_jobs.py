@@ -1,6 +1,7 @@
 """Every ready-made job against its plain SQL, or against a brute-force loop where it has none."""
 
-from collections import deque
+import time
+from collections import Counter, deque
 
 import pytest
 
@@ -19,9 +20,13 @@ WITHOUT_SQL = {
     "deadline_aware_grants",
     "hourly_demand_forecast",
     "minimal_burst_search",
+    "outage_backlog_drain",
     "quota_service_live",
+    "quota_service_wait_and_reply",
     "refill_rule_comparison",
+    "release_on_wall_clock",
     "reply_latency_quantiles_approx",
+    "republish_request_log",
     "service_log_waits",
     "slow_reply_model",
 }
@@ -112,26 +117,89 @@ def test_service_log_waits(spark, data_dir):
         lines, lambda line: (line[0], *line[4:])
     ).items():
         still_open = deque()
-        for _, line_no, event, time, *_ in own:
+        for _, line_no, event, logged, *_ in own:
             if event == "incoming":
-                still_open.append((line_no, time))
+                still_open.append((line_no, logged))
             elif event == "granted" and still_open:
                 opened_by, since = still_open.popleft()
-                wait = None if None in (time, since) else time - since
+                wait = None if None in (logged, since) else logged - since
                 expected.append((run, opened_by, quota_type, client, line_no, wait))
         expected += [(run, line_no, quota_type, client, None, None) for line_no, _ in still_open]
     assert rows_of(JOBS["service_log_waits"](spark, data_dir)) == in_order(expected)
 
 
-def test_live_service_answers_only_what_is_alive_by_the_wall_clock(spark, odd_dir):
+def assert_waits_in_real_time(result, arrival, released):
+    """Check the grants, that all that is due went out and none early, and that some really waited."""
+    rows = rows_of(result, "quota_type", "client_id", "grant_ms", arrival, released, "until_ms")
+    for (quota_type, _), own in brute_force.grouped(rows, lambda row: row[:2]).items():
+        expected = brute_force.sliding_log([row[3] for row in own], *brute_force.LIMITS[quota_type])
+        assert [row[2] for row in own] == expected
+    times = [row[2:] for row in rows]
+    for grant, _, left, until in times:
+        assert grant > until if left is None else grant <= left <= until <= time.time() * 1000
+    assert any(left is None for _, _, left, _ in times)
+    assert any(left and grant > came for grant, came, left, _ in times)
+
+
+@pytest.mark.parametrize("name", ["quota_service_live", "quota_service_wait_and_reply"])
+def test_live_service_answers_only_what_is_alive_and_only_when_due(spark, odd_dir, name):
     alive = f"""
         SELECT msg_partition, msg_offset FROM ({plain_sql("ingest_request_log")})
         WHERE stored_in = 'requests' AND request_key IN ('global', 'identify')
             AND (expires_at_ms IS NULL OR expires_at_ms > epoch_ms(now()))
     """
-    replies = JOBS["quota_service_live"](spark, odd_dir)
+    replies = JOBS[name](spark, odd_dir)
     assert assert_matches_sql(replies.select("msg_partition", "msg_offset"), odd_dir, alive)
-    granted = rows_of(replies, "quota_type", "client_id", "grant_ms")
-    for (quota_type, _), own in brute_force.grouped(granted, lambda row: row[:2]).items():
-        burst, period = brute_force.LIMITS[quota_type]
-        assert all(later[2] - earlier[2] >= period for earlier, later in zip(own, own[burst:]))
+    assert_waits_in_real_time(replies, "handled_ms", "sent_ms")
+
+
+def test_release_on_wall_clock(spark, odd_dir):
+    result = JOBS["release_on_wall_clock"](spark, odd_dir)
+    admitted = brute_force.grants(made_up.odd_requests())
+    assert rows_of(result, "request_id") == [row[:1] for row in admitted]
+    assert_waits_in_real_time(result, "arrival_ms", "released_ms")
+    assert result.where("until_ms < arrival_ms + 10000").collect() == []
+
+
+def test_outage_backlog_drain(spark, data_dir):
+    statement = f"""
+        SELECT DISTINCT epoch_us(msg_timestamp), msg_partition, msg_offset, client_id, request_key,
+            expires_at_ms, is_malformed, count(*) OVER ()
+        FROM ({plain_sql("ingest_request_log")})
+        JOIN request_envelopes USING (msg_partition, msg_offset) ORDER BY ALL
+    """
+    records = run_sql(data_dir, statement).fetchall()
+    now, bound = records[-1][0] // 1000, -(-records[0][-1] // 4)
+    expected, served = [], Counter()
+    for place, (_, *record, client, key, deadline, is_malformed, _) in enumerate(records):
+        outcomes = {
+            "malformed": is_malformed,
+            "no_client": client is None,
+            "unrouted": key not in brute_force.LIMITS,
+            "expired": deadline is not None and deadline < now - 5000,
+        }
+        outcome, grant = next(filter(outcomes.get, outcomes), "granted"), None
+        if outcome == "granted":
+            burst, period = brute_force.LIMITS[key]
+            grant = now + served[key, client] // burst * period
+            served[key, client] += 1
+        expected.append((*record, client, outcome, grant, place // bound))
+    assert rows_of(JOBS["outage_backlog_drain"](spark, data_dir)) == in_order(expected)
+
+
+def test_republish_request_log(spark, data_dir):
+    log = run_sql(data_dir, "SELECT * EXCLUDE (landed_ms) FROM quota_requests").fetchall()
+    shift, expected = 1_893_456_000_000 - min(row[4] for row in log), []
+    for *names, arrival, deadline in log:
+        moved = None if deadline is None else min(deadline + shift, made_up.LARGEST)
+        payload = None if moved is None else f'{{"requestExpiresAt":{moved}}}'
+        expected.append((*names, arrival + shift, payload))
+    records = JOBS["republish_request_log"](spark, data_dir)
+    assert rows_of(records.drop("msg_partition", "msg_offset")) == in_order(expected)
+
+    placed = rows_of(records, "msg_partition", "arrival_ms", "request_id", "msg_offset", "client_id")
+    clients = Counter(row[-1] for row in placed)
+    assert len({(row[0], row[-1]) for row in placed}) == len(clients)
+    for partition, own in brute_force.grouped(placed, lambda row: row[0]).items():
+        assert 0 <= partition < 16 and len(own) <= len(log) / 16 + max(clients.values())
+        assert [row[3] for row in own] == list(range(len(own)))

@@ -13,6 +13,7 @@ from sluiceway.operators.throttle import Limiter, closing_state, throttle
 from sluiceway.plans import granting, reporting
 from sluiceway.session import session_settings
 from sluiceway.sources.scratch import materialize
+from tests.support.streams import rows_read
 
 LIMITER = Limiter(["key"], "time", ["id"], burst=50, period=1000)
 
@@ -41,6 +42,19 @@ def test_granting_is_one_scan_and_one_shuffle_in_the_jvm(spark, data_dir):
     assert "landed_ms" not in plan
 
 
+def test_a_small_table_is_read_once_by_all_the_jobs_together(spark, data_dir):
+    def grant():
+        granting.throttle_cluster_traffic(spark, data_dir).write.save(format="noop", mode="append")
+
+    size = spark.read.parquet(f"{data_dir}/quota_requests.parquet").count()
+    assert rows_read(spark, grant) == size
+
+
+def test_looking_for_heavy_keys_reads_a_large_table_once(spark):
+    rows = materialize(spark.range(400_000).selectExpr("id", "id AS time", "id % 100 AS key"))
+    assert rows_read(spark, lambda: throttle(rows, LIMITER)) == pytest.approx(400_000, rel=0.01)
+
+
 def test_a_sweep_multiplies_rows_only_after_they_are_shuffled_and_ranked(spark, data_dir):
     operators = operators_in(reporting.burst_sweep(spark, data_dir))
     assert operators.index("Exchange") < operators.index("Window") < operators.index("Generate")

@@ -1,62 +1,34 @@
 """Streaming jobs batch by batch, across stops and across crashes in the middle of a batch."""
 
+import os
 import time
-from itertools import count
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluiceway.rules import Policy, Rules
 from sluiceway.service.admission import admit
 from sluiceway.service.grants import CLIENT_LIMITER
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import parse_responses
+from sluiceway.session import session_settings
+from sluiceway.sources.folders import Versions
 from sluiceway.sources.schemas import OBSERVED_REPLIES, QUOTA_REQUESTS, REQUEST_ENVELOPES
 from sluiceway.streaming import monitors
 from sluiceway.streaming.batches import AppendedTable, UpdatedTable, running
-from sluiceway.streaming.clock import EventClock
+from sluiceway.streaming.clock import EventClock, reporting_late_rows
 from sluiceway.streaming.replay import Replay
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.throttle import ReleasedStream, ThrottledStream
-from sluiceway.streaming.timers import await_release, hold_until_due
 from sluiceway.streaming.usage import ClientUsage
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import frame, rows_of, stored_files
-from tests.support.made_up import Request, envelope, instant, requests_at, write_table
+from tests.support.made_up import Request, envelope, instant, requests_at
+from tests.support.streams import Inbox, rows_read, run
 
 START_MS = 1_704_067_200_000
 IN_ORDER = EventClock(lateness_ms=1)
 
 
-class Inbox:
-    """A folder that a test drops files of requests or of records into."""
-
-    def __init__(self, folder, path):
-        self._folder, self._path, self._numbers = folder.create(), path, count()
-        self.path = folder.path
-
-    def add(self, rows, table="quota_requests"):
-        write_table(self._path / f"{next(self._numbers)}.parquet", table, rows)
-
-    def add_records(self, requests):
-        self.add(map(envelope, requests), "request_envelopes")
-
-    def stream(self, schema=QUOTA_REQUESTS):
-        return self._folder.read_stream(schema)
-
-
-@pytest.fixture
-def inbox(folder, tmp_path):
-    return Inbox(folder / "inbox", tmp_path / "inbox")
-
-
-def run(job):
-    """Start a job, let it work off its input, and stop it."""
-    with running(job.start()) as query:
-        query.processAllAvailable()
-    return job
-
-
 def grant_times(grants):
     return [grant for _, grant in rows_of(grants, "request_id", "grant_ms")]
 
@@ -122,27 +94,6 @@ def test_other_clients_move_the_clock_that_releases_held_rows(inbox, folder):
     assert rows_of(job.held(), "request_id") == [(200,)]
 
 
-def test_timers_release_rows_without_further_input_and_across_a_restart(inbox, folder):
-    inbox.add(requests_at([0, 0, 0]))
-    job = run(ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder / "granting"))
-    now = int(time.time() * 1000)
-    grants = job.grant_stream().withColumns(
-        {"due_ms": F.col("grant_ms") + now, "payload": F.timestamp_micros(F.lit(1))}
-    )
-    released = AppendedTable(hold_until_due(grants, F.col("due_ms")), folder / "releasing")
-    with running(released.start(interval="1 hour")) as query:
-        while not query.awaitTermination(0.05) and not query.lastProgress:
-            continue
-        assert query.lastProgress.stateOperators[0].numRowsTotal > 0
-    with running(released.start()) as query:
-        await_release(query, timeout_s=120)
-
-    assert rows_of(released.read(), "grant_ms", "payload") == [
-        (grant, instant(0, micros=1)) for grant in (0, 5000, 10_000)
-    ]
-    assert released.read().where(F.col("released_ms") < F.col("due_ms")).collect() == []
-
-
 @pytest.mark.parametrize("piece", ["grants/batch=1", "replies/batch=1", "state/version=1"])
 def test_the_service_decides_each_record_once_despite_a_crash(inbox, folder, piece):
     def service():
@@ -169,9 +120,67 @@ def test_the_service_decides_each_record_once_despite_a_crash(inbox, folder, pie
     assert stored_files(folder.path) == files
 
 
+def test_a_file_weeks_older_than_the_newest_is_answered(inbox, folder, tmp_path):
+    inbox.add_records([Request(0)])
+    service = run(QuotaService(inbox.path, folder / "service"))
+    inbox.add_records([Request(1)])
+    os.utime(tmp_path / "inbox" / "1.parquet", (0, time.time() - 40 * 86_400))
+    assert run(service).read("replies").count() == 2
+
+
+def test_a_backlog_is_drained_in_order_in_bounded_batches(inbox, folder):
+    def service(bound):
+        return QuotaService(inbox.path, folder / "out", judged_at_ms=9000, max_batch_records=bound)
+
+    requests = [*requests_at([0] * 3), Request(3, expires_at_ms=3999), Request(4, "unknown")]
+    times = [instant(0, micros=1), *[instant(0)] * 4]
+    records = [envelope(request, msg_timestamp=at) for request, at in zip(requests, times)]
+    inbox.add(records + records, "request_envelopes")
+    with crash_before_publishing("grants/batch=1"):
+        run(service(2))
+    inbox.add([records[0], envelope(Request(5, expires_at_ms=4000))], "request_envelopes")
+    assert rows_of(run(service(3)).outcomes(), "batch", "msg_offset", "outcome", "grant_ms") == [
+        *[(0, 1, "granted", 9000), (0, 2, "granted", 14_000)],
+        *[(1, 3, "expired", None), (1, 4, "unrouted", None)],
+        *[(2, 0, "granted", 19_000), (3, 5, "granted", 24_000)],
+    ]
+
+
+def test_a_restart_and_a_late_copy_read_no_more_as_batches_add_up(
+    spark, inbox, folder, monkeypatch
+):
+    monkeypatch.setattr(Versions, "MAX_LAYERS", 1)
+
+    def service():
+        return QuotaService(inbox.path, folder / "service")
+
+    def batch(number):
+        return requests_at([number * 600_000] * 100, first_id=100 * number)
+
+    def cost_after(numbers):
+        with running(service().start()) as query:
+            for number in numbers:
+                inbox.add_records(batch(number))
+                query.processAllAvailable()
+        inbox.add_records(batch(0)[:1] + batch(numbers.stop))
+        return rows_read(spark, lambda: run(service()))
+
+    assert cost_after(range(2)) >= cost_after(range(3, 8)) > 0
+    assert service().read("replies").count() == 900
+
+
+def test_a_batch_stores_only_the_limiters_that_it_changes(inbox, folder):
+    job = ThrottledStream(admit(inbox.stream()), CLIENT_LIMITER, folder)
+    for batch, clients in enumerate(["abc", "b", "ab"]):
+        inbox.add(Request(3 * batch + n, client_id=client) for n, client in enumerate(clients))
+        stored = run(job).ledger.state.folder(batch).read("client_id STRING")
+        assert rows_of(stored) == [(client,) for client in clients]
+    assert grant_times(job.grants()) == [0, 0, 0, 5000, 5000, 10_000]
+
+
 def test_replies_cannot_be_sent_to_where_requests_come_from(inbox, folder):
     with pytest.raises(ValueError, match="own place"):
-        QuotaService(inbox.path, folder / "service").start_sending(f"{inbox.path}/")
+        QuotaService(inbox.path, folder / "service").sender(f"{inbox.path}/")
     with pytest.raises(ValueError, match="own place"):
         QuotaService(inbox.path, folder / "inbox" / "service")
 
@@ -230,6 +239,16 @@ def test_an_overload_is_reported_at_once_and_its_count_kept_current(inbox, folde
     ]
 
 
+def test_rows_that_a_monitor_drops_are_reported(spark, inbox, folder, caplog):
+    table = AppendedTable(monitors.request_rates(inbox.stream(REQUEST_ENVELOPES), IN_ORDER), folder)
+    with reporting_late_rows(spark) as dropped, running(table.start()) as query:
+        for batch in ([START_MS + 600_000], [START_MS] * 3):
+            inbox.add_records(requests_at(batch))
+            query.processAllAvailable()
+    assert dropped == {query.id: 3}
+    assert "dropped at least 3 rows" in caplog.text
+
+
 def test_a_storm_spans_batches_and_is_reported_once_it_is_over(inbox, folder):
     storms = AppendedTable(monitors.reconnect_storms(inbox.stream(), IN_ORDER), folder)
     for offsets in ([0, 0, 10_000], [20_000], [30_000]):
@@ -265,3 +284,15 @@ def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, folder):
     batches = [rows_of(rows, "time", "id") for rows in Replay(table, "time", folder).batches()]
     assert len(batches) == 3
     assert sum(batches, []) == rows_of(table, "time", "id")
+
+
+def test_a_replay_cuts_through_a_tie_in_time(spark, folder):
+    table = frame(spark, [(n, 7) for n in range(9)], "id INT, time BIGINT")
+    batches = [rows_of(rows, "id") for rows in Replay(table, ["time", "id"], folder).batches()]
+    assert batches == [[(n,) for n in range(first, first + 3)] for first in (0, 3, 6)]
+
+
+def test_a_replay_has_as_many_batches_as_its_size_calls_for(spark, folder):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        replay = Replay(spark.range(640), "id", folder, rows_per_task=2)
+    assert len(list(replay.batches())) == 321
