@@ -31,6 +31,7 @@ from sluiceway.sources.broker import (
 )
 from sluiceway.sources.folders import Folder
 from sluiceway.sources.schemas import LIMIT_CHANGES, QUOTA_REQUESTS
+from sluiceway.sources.scratch import scratch_scope
 from sluiceway.streaming.batches import running
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.timers import WallClockRelease
@@ -200,7 +201,10 @@ def _limits(options: Namespace) -> None:
     """Apply changes to the table of client limits."""
     spark = _session()
     changes = spark.read.schema(LIMIT_CHANGES).parquet(options.input)
-    LimitTable(Folder(spark, options.output)).apply(changes)
+    table = LimitTable(Folder(spark, options.output))
+    table.apply(changes)
+    for version in table.superseded():
+        log.info("No longer part of the table: %s", version.path)
 
 
 def _daily(options: Namespace) -> None:
@@ -225,6 +229,7 @@ def _retain(options: Namespace) -> None:
         log.info("No longer part of the log: %s", path)
 
 
+@scratch_scope()
 def _run(options: Namespace) -> None:
     """Run a ready-made job over a data folder."""
     result = JOBS[options.job](_session(), options.data)

@@ -69,6 +69,10 @@ class LimitTable:
         """The limits in force, each with the ``change_id`` that set it."""
         return _in_force(self._winners.current())
 
+    def superseded(self) -> list[Folder]:
+        """The old versions that earlier runs have left, which are safe to delete."""
+        return self._winners.superseded()
+
     def quarantined(self) -> DataFrame:
         """The invalid changes, each once, with its ``reason``."""
         return self._quarantine.read(f"{LIMIT_CHANGES}, reason STRING")

@@ -87,7 +87,8 @@ class Replay:
         """An event clock that starts before this replay and the others; see :meth:`finish`."""
         first_ms = min(replay._first for replay in (self, *others))
         heartbeats = self._heartbeats.read_stream(HEARTBEAT_SCHEMA)
-        return EventClock((first_ms // DAY_MS - 1) * DAY_MS, lateness_ms=1, heartbeats=heartbeats)
+        origin_ms = (first_ms // DAY_MS - 1) * DAY_MS
+        return EventClock(lateness_ms=1, origin_ms=origin_ms, heartbeats=heartbeats)
 
     def deliver(self) -> DataFrame | None:
         """Move the next range to the inbox and return its rows, or None if all are delivered."""
