@@ -7,7 +7,8 @@
    a tile, documents that share a band are linked if the joint estimate and then the full sets say
    so. Those already connected aren't compared, so a tile gives fewer links than it has documents.
 4. In a neighbourhood that was cut, most documents are connected by now. The remaining ones are
-   compared with all its members, tile by tile, so the cut loses no link.
+   compared with all its members, tile by tile, so the cut loses no link. Where many remain, as
+   around a common passage, a count of shared shingles first rules out those that cannot link.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,13 @@ from sluiceway.llm.setsketch import band_keys, band_width, estimate_jaccard, low
 from sluiceway.operators.components import least_connected
 from sluiceway.operators.joins import broadcast_if_small
 from sluiceway.session import shuffle_partitions
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import materialize, materialize_result
 
 # A short text counts as so many bytes, which bounds the number of documents in a tile.
 _MIN_WEIGHT = 1024
 
+Numbers = TypeVar("Numbers", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,7 +56,7 @@ class Similarity:
         words = tokens(pc.ascii_lower(texts), SPACED_WORDS)
         return ngrams(words, self.words, keep_short=True).distinct()
 
-    def is_reached(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def is_reached(self, overlap: Numbers, both_sizes: Numbers) -> Numbers:
         """Whether sets whose sizes add up to ``both_sizes`` are linked, in whole numbers."""
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         return below * overlap >= above * (both_sizes - overlap)
@@ -72,6 +76,10 @@ def near_duplicate_groups(
     component. Repeated rows get equal results.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(text).alias("text"))
+    return materialize_result(docs.sparkSession, lambda: _groups(texts, similarity, tile_bytes))
+
+
+def _groups(texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     sketched = materialize(_sketch(texts, similarity))
     first = F.min(F.struct("doc_id", "weight", "bands")).alias("first")
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -83,8 +91,11 @@ def near_duplicate_groups(
     grouped = _follow(distinct.select("digest", F.col("doc_id").alias("group")), roots)
     if not shards.cut_groups().isEmpty():
         cut = members.join(broadcast_if_small(shards.cut_groups()), "pivot")
-        so_far = materialize(_follow(cut.withColumn("group", F.col("doc_id")), roots))
-        further = _links(_remaining_tiles(so_far, tile_bytes), texts, similarity)
+        unsettled = _unsettled(_follow(cut.withColumn("group", F.col("doc_id")), roots), tile_bytes)
+        if not (crowds := unsettled.where("blocks > 1")).isEmpty():
+            thinned = crowds.join(_able_to_link(crowds, texts, similarity), "doc_id", "left_semi")
+            unsettled = _unsettled(unsettled.where("blocks = 1").unionByName(thinned), tile_bytes)
+        further = _links(_remaining_tiles(unsettled), texts, similarity)
         grouped = _follow(grouped, least_connected(further))
 
     doc_id = F.col("doc_id")
@@ -151,15 +162,42 @@ def _first_tiles(members: DataFrame, shards: Shards) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Seat those outside a neighbourhood's largest group with each block of all its members."""
-    weight = F.sum("weight").alias("weight")
-    groups = members.groupBy("pivot", "group").agg(weight, F.count("*").alias("n"))
-    largest = F.max(F.struct("weight", "n", "group"))
-    outside = (F.sum("weight") - largest["weight"]) / tile_bytes
-    blocks = F.least(F.ceil(outside), F.sum("n") - largest["n"])
-    plans = groups.groupBy("pivot").agg(largest["group"].alias("main"), blocks.alias("blocks"))
-    unsettled = members.join(broadcast_if_small(materialize(plans.where("blocks > 0"))), "pivot")
+def _unsettled(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The members of the neighbourhoods that hold more than one group.
+
+    ``main`` is the largest group. The others fill ``blocks`` tiles, and all members ``spread``.
+    """
+    members = materialize(members.select("pivot", "doc_id", "group", "weight"))
+    weight = F.sum("weight")
+    groups = members.groupBy("pivot", "group").agg(weight.alias("weight"), F.count("*").alias("n"))
+    main = F.max(F.struct("weight", "n", "group"))
+    outside = F.ceil((weight - main["weight"]) / tile_bytes)
+    plans = groups.groupBy("pivot").agg(
+        main["group"].alias("main"),
+        F.least(outside, F.sum("n") - main["n"]).alias("blocks"),
+        F.least(F.ceil(weight / tile_bytes), F.sum("n")).alias("spread"),
+    )
+    return members.join(broadcast_if_small(materialize(plans.where("blocks > 0"))), "pivot")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the members enough of whose shingles occur in members of other groups."""
+
+    def compute(chunk: pa.Array) -> list[pa.Array]:
+        sets = similarity.shingles(chunk)
+        return [pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))]
+
+    ids = broadcast_if_small(materialize(members.select("doc_id", "group").distinct()))
+    sets = map_texts(texts.join(ids, "doc_id"), ["text"], ids.columns, "set ARRAY<BIGINT>", compute)
+    each = sets.select(*ids.columns, F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    owners = each.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
+    common = broadcast_if_small(materialize(owners.where("several").select("shingle")))
+    counted, count = each.join(common, "shingle").groupBy("doc_id", "size").count(), F.col("count")
+    return counted.where(similarity.is_reached(count, F.col("size") + count)).select("doc_id")
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Seat those outside a neighbourhood's main group with each block of all its members."""
 
     def seats(rows: DataFrame, left: Column, right: Column, probes: bool) -> DataFrame:
         placed = rows.select("*", left.alias("left"), right.alias("right"))
