@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, starmap
 from pathlib import Path
 
 import numpy as np
@@ -32,20 +32,18 @@ _CHUNK_BYTES = 3 << 20
 _PIECES_PER_BATCH = 16_384
 # Printable Latin characters, on which all versions of Unicode agree and which NFC leaves alone.
 _LATIN_WORD = "^[!-~¡-ɏ]*$"
+# How byte-level vocabularies without word ends cut a text into pieces.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Vocabulary:
-    """A byte-level BPE model with word ends, which lower-cases text and drops white space."""
+    """A byte-level BPE model that keeps case and white space, so that decoding restores a text."""
 
-    def __init__(self, path: str | None = None) -> None:
-        """Read a tokenizer's JSON file, by default the one in the folder ``TOKENIZER_DIR``."""
-        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-        spec = json.loads(file.read_text(encoding="utf-8"))
-        self._pattern = _split_pattern(spec)
+    def __init__(self, spec: dict) -> None:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         by_id = {number: token for token, number in (ids | self._special).items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_string())
+        self._tokens = self._spell([by_id.get(number, "") for number in range(max(by_id) + 1)])
         self._of_byte = np.array([ids[sign] for sign in _byte_signs()], np.int32)
         self._of_last_byte = np.array([ids[sign + word_end] for sign in _byte_signs()], np.int32)
 
@@ -59,59 +57,58 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        for token in self._special:
-            texts = pc.replace_substring(texts, token, f" {token} ")
-        words = pc.ascii_split_whitespace(texts)
-        special = pa.array(list(self._special), texts.type)
+        words = self._words(texts)
+        special = pa.array(list(self._special), words.values.type)
         distinct = pc.unique(words.values)
         ordinary = distinct.filter(pc.invert(pc.is_in(distinct, special)))
-        is_latin = pc.match_substring_regex(ordinary, _LATIN_WORD)
-        latin, other = ordinary.filter(is_latin), ordinary.filter(pc.invert(is_latin))
-        encoded = self._encode_pieces(self._split(latin.to_pylist(), other.to_pylist()))
+        encoded = self._encode_words(ordinary)
         of_word = Ragged(
             np.append(encoded.values, np.array(list(self._special.values()), np.int32)),
             offsets_of(np.append(encoded.lengths, np.ones(len(special), np.int64))),
         )
-        numbers = pc.index_in(words.values, pa.concat_arrays([latin, other, special]))
+        numbers = pc.index_in(words.values, pa.concat_arrays([ordinary, special]))
         ids = of_word.take(numbers.to_numpy()).joined(words.offsets.to_numpy())
         return pa.ListArray.from_arrays(ids.offsets, ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Each list's tokens as the vocabulary spells them, joined by spaces.
-
-        Null and unknown ids are skipped, and a null list gives the empty text.
-        """
+        """The text of each list. Null and unknown ids are skipped, and a null list is empty."""
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         given = Ragged(ids.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
         known = given.where((given.values >= 0) & (given.values < len(self._tokens)))
-        spelled = pa.ListArray.from_arrays(known.offsets, self._tokens.take(known.values))
-        return pc.binary_join(spelled, pa.scalar(" ", pa.large_string())).cast(pa.string())
+        return self._join(pa.ListArray.from_arrays(known.offsets, self._tokens.take(known.values)))
 
-    def _split(self, latin: list[str], other: list[str]) -> list[str]:
-        """The pieces that merges stay within, with a space after the last piece of each word."""
-        pieces = regex.findall(f" |{self._pattern}", " ".join([*latin, ""]).lower())
-        # Beyond Latin, the result depends on the Unicode tables that the vocabulary was made with.
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
-        for word in other:
-            found = splitter.pre_tokenize_str(normalizer.normalize_str(word))
-            pieces += [*(piece for piece, _ in found), " "]
-        return pieces
-
-    def _encode_pieces(self, spaced: list[str]) -> Ragged:
-        """The ids of each word, from its pieces."""
-        pieces = pa.array(spaced, pa.string())
-        is_space = pc.equal(pieces, " ")
-        coded = pieces.filter(pc.invert(is_space)).dictionary_encode()
-        starts = range(0, len(coded.dictionary) or 1, _PIECES_PER_BATCH)
-        merged = [self._merge(coded.dictionary.slice(start, _PIECES_PER_BATCH)) for start in starts]
-        of_piece = Ragged(
+    def _spell(self, tokens: list[str]) -> pa.Array:
+        byte_of = {ord(sign): byte for byte, sign in enumerate(_byte_signs())}
+        spelled = (
+            token.encode() if token in self._special else token.translate(byte_of).encode("latin-1")
+            for token in tokens
+        )
+        return pa.array(spelled, pa.binary())
+
+    def _join(self, spelled: pa.ListArray) -> pa.Array:
+        texts = pc.binary_join(spelled, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        special = regex.compile(f"({'|'.join(map(regex.escape, self._special)) or '(?!)'})")
+        pieces = regex.compile(_PIECE).findall
+        words = [
+            [
+                word
+                for part in special.split(text)
+                for word in ([part] if part in self._special else pieces(part))
+            ]
+            for text in texts.to_pylist()
+        ]
+        return pa.array(words, pa.list_(pa.string()))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        starts = range(0, len(words) or 1, _PIECES_PER_BATCH)
+        merged = [self._merge(words.slice(start, _PIECES_PER_BATCH)) for start in starts]
+        return Ragged(
             np.concatenate([batch.values for batch in merged]),
             offsets_of(np.concatenate([batch.lengths for batch in merged])),
         )
-        spaces = np.flatnonzero(is_space)
-        word_offsets = np.append(0, spaces - np.arange(len(spaces)))
-        return of_piece.take(coded.indices.to_numpy()).joined(word_offsets)
 
     def _merge(self, pieces: pa.Array) -> Ragged:
         """Run merge rounds on non-empty pieces until none has a pair left to merge."""
@@ -147,18 +144,67 @@ class Vocabulary:
         return left.astype(np.int64) * len(self._tokens) + right
 
 
-def _split_pattern(spec: dict) -> str:
-    """The pattern that cuts a word into pieces, if the tokenizer is of the supported kind."""
-    normalizing = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-    splitting = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if (
-        normalizing != ["NFC", "Replace", "Lowercase"]
-        or [step["type"] for step in splitting] != ["Split", "ByteLevel"]
-        or not spec["model"].get("end_of_word_suffix")
-        or spec["decoder"]
-    ):
-        raise ValueError("only lower-casing byte-level BPE vocabularies with word ends are read")
-    return splitting[0]["pattern"]["Regex"]
+class WordEndVocabulary(Vocabulary):
+    """A model that lower-cases text, drops white space and marks the last byte of each piece.
+
+    It decodes to its tokens as the vocabulary spells them, joined by spaces.
+    """
+
+    def __init__(self, spec: dict) -> None:
+        super().__init__(spec)
+        self._pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+
+    def _spell(self, tokens: list[str]) -> pa.Array:
+        return pa.array(tokens, pa.string())
+
+    def _join(self, spelled: pa.ListArray) -> pa.Array:
+        return pc.binary_join(spelled, " ")
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        for token in self._special:
+            texts = pc.replace_substring(texts, token, f" {token} ")
+        return pc.ascii_split_whitespace(texts)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        is_other = ~np.asarray(pc.match_substring_regex(words, _LATIN_WORD))
+        latin, other = (words.filter(chosen).to_pylist() for chosen in (~is_other, is_other))
+        pieces = pa.array(self._split(latin, other), pa.string())
+        is_space = np.asarray(pc.equal(pieces, " "))
+        coded, spaces = pieces.filter(~is_space).dictionary_encode(), np.flatnonzero(is_space)
+        of_piece = super()._encode_words(coded.dictionary).take(coded.indices.to_numpy())
+        latin_first = of_piece.joined(np.append(0, spaces - np.arange(len(spaces))))
+        places = np.where(is_other, len(latin) + np.cumsum(is_other), np.cumsum(~is_other)) - 1
+        return latin_first.take(places)
+
+    def _split(self, latin: list[str], other: list[str]) -> list[str]:
+        """The pieces that merges stay within, with a space after the last piece of each word."""
+        pieces = regex.findall(f" |{self._pattern}", " ".join([*latin, ""]).lower())
+        # Beyond Latin, the result depends on the Unicode tables that the vocabulary was made with.
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
+        for word in other:
+            found = splitter.pre_tokenize_str(normalizer.normalize_str(word))
+            pieces += [*(piece for piece, _ in found), " "]
+        return pieces
+
+
+def load_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a tokenizer's JSON file, by default the one with word ends in ``TOKENIZER_DIR``."""
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    spec = json.loads(file.read_text(encoding="utf-8"))
+
+    def steps(stage: str, sequence: str) -> list[str]:
+        given = spec.get(stage)
+        return [step["type"] for step in given.get(sequence, [given])] if given else []
+
+    stages = {"normalizer": "normalizers", "pre_tokenizer": "pretokenizers", "decoder": "decoders"}
+    match [spec["model"].get("type"), *starmap(steps, stages.items())]:
+        case ["BPE", ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"], []]:
+            return WordEndVocabulary(spec)
+        case ["BPE", [], ["ByteLevel"], ["ByteLevel"]]:
+            if not spec["pre_tokenizer"]["add_prefix_space"]:
+                return Vocabulary(spec)
+    raise ValueError(f"{file} is no byte-level BPE vocabulary of a supported kind")
 
 
 def _byte_signs() -> list[str]:

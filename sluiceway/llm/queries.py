@@ -36,7 +36,7 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of their decoded text."""
-    encoded = bpe.round_trip(read_corpus(spark, data_dir, "documents"), bpe.Vocabulary())
+    encoded = bpe.round_trip(read_corpus(spark, data_dir, "documents"), bpe.load_vocabulary())
     return with_token_digests(encoded).drop("packed_ids", "decoded")
 
 

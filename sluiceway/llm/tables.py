@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sluiceway.sources.tables import table_path
 
@@ -15,5 +16,6 @@ CORPUS_SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one corpus table with its declared schema."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the declared columns of a corpus table. Numbers may be stored in other widths."""
+    columns = StructType.fromDDL(CORPUS_SCHEMAS[name]).names
+    return spark.read.parquet(table_path(data_dir, name)).select(columns)

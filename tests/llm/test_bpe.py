@@ -1,6 +1,7 @@
 import hashlib
 import os
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -22,7 +23,7 @@ TRICKY_PARTS = [
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return bpe.Vocabulary()
+    return bpe.load_vocabulary()
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,15 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert bpe.round_trip(documents(spark, []), vocabulary).collect() == []
 
 
-def test_other_kinds_of_tokenizer_are_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def test_a_vocabulary_that_keeps_white_space_restores_every_text(sample_texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = bpe.load_vocabulary(path)
+    texts = ["", *list(sample_texts.values())[:100], *map("".join, product(TRICKY_PARTS, repeat=2))]
+    assert_equal_to_library(vocabulary, Tokenizer.from_file(path), texts)
+    assert vocabulary.decode(vocabulary.encode(pa.array(texts))).to_pylist() == texts
+
+
+def test_other_kinds_of_tokenizer_are_refused(tmp_path):
+    (tmp_path / "other.json").write_text('{"model": {"type": "Unigram"}}')
+    with pytest.raises(ValueError, match="supported kind"):
+        bpe.load_vocabulary(str(tmp_path / "other.json"))
