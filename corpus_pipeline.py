@@ -8,6 +8,9 @@ An empty table gives an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from sluiceway.llm.pii import redact
 from sluiceway.llm.queries import SOURCE_WEIGHTS, toxicity_model, with_token_digests
 from sluiceway.llm.tables import read_corpus
 from sluiceway.llm.toxicity import drop_toxic
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import materialize_result
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -53,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with checksums of them and of their decoded text."""
-    encoded = bpe.round_trip(docs, bpe.Vocabulary(), keep=("doc_id", "lang", "source"))
+    encoded = bpe.round_trip(docs, bpe.load_vocabulary(), keep=("doc_id", "lang", "source"))
     return with_token_digests(encoded).drop("decoded")
 
 
@@ -70,5 +73,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the tokenized mix")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
