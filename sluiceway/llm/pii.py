@@ -152,7 +152,20 @@ RULES = (
         _from_anchor(r"(?<![A-Za-z0-9])[A-Za-z0-9_-]{20,}+"),
         lambda key: key.isupper() or bool(_digits(key)),
     ),
+    Rule(
+        "embedded_card",
+        string.digits,
+        _from_anchor(r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])|[0-9]++"),
+        _is_card,
+    ),
+    Rule(
+        "embedded_phone",
+        [f"+{digit}" for digit in string.digits],
+        _from_anchor(r"\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?![0-9])"),
+    ),
 )
+# Numbers that stand side by side fail validation as one. These kinds report the valid parts.
+_EMBEDDED = {"embedded_card": "card", "embedded_phone": "phone"}
 KINDS = tuple(dict.fromkeys(rule.kind for rule in RULES))
 
 
@@ -182,6 +195,8 @@ class Scanner:
                     start, free[rule.kind] = found
                     if rule.is_valid(text[start : free[rule.kind]]):
                         spans.append(Span(rule.kind, *found))
+        starts = {(kind, start) for kind, start, _ in spans}
+        spans = [span for span in spans if (_EMBEDDED.get(span.kind), span.start) not in starts]
         return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
 
