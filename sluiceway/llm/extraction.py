@@ -3,7 +3,7 @@
 A page becomes a stream of words and block boundaries. The streams of a host are concatenated, and a
 suffix array over them shows which runs of tokens stand on many distinct pages. Blocks that such
 runs cover are boilerplate, and the others are kept as they are. Repetition can't tell of an advert
-or comment that is new on every page, so what the markup itself declares as such is left out first.
+or comment that is new on every page, so what the markup itself declares as such goes as well.
 
 A large host is cut into shards, each with its own suffix array. A run that is on some share of the
 host's pages is on that share of one shard's pages too. So the shards nominate runs, these are then
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import map_texts
 from sluiceway.llm.hashing import byte_classes, find, mix, ngrams, tokens
 from sluiceway.llm.layout import Shards
-from sluiceway.llm.markup import read_blocks
+from sluiceway.llm.markup import ARTICLE, FURNITURE, read_blocks
 from sluiceway.llm.ragged import Ragged, offsets_of, ranges
 
 _WORDS_AND_BREAKS = byte_classes(" ", "\n")
@@ -59,12 +60,15 @@ class Boilerplate:
 def extract_main_text(
     pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = 1 << 20
 ) -> DataFrame:
-    """One row per input row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
+    """One row per input row: ``page_id``, ``url``, the main ``text`` and ``repeated_blocks``.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. Null or empty HTML gives the empty text. A page whose URL is null or names
-    no host is compared with no other. Repeated rows count as pages; if all of a page is repeated,
-    as with copies, its least repeated blocks stay. A null id is kept, and other columns are ignored.
+    The whole ``html`` is read. Character references are decoded, white space within a block becomes
+    one space, and blocks are joined by line feeds. ``repeated_blocks`` counts those that were
+    removed for being repeated.
+
+    Null or empty HTML gives the empty text. A page whose URL is null or names no host is compared
+    with no other. Repeated rows count as pages; if all of a page is repeated, as with copies, its
+    least repeated blocks stay. A null id is kept, and other columns are ignored.
     """
     name = F.lower(F.regexp_extract("url", _HOST, 1))
     has_host = F.coalesce(name != "", F.lit(False))
@@ -75,11 +79,11 @@ def extract_main_text(
     shard = shards.of_member(F.xxhash64("page_id", "url"))
     placed = shards.with_spread(hosted).withColumn("shard", shard)
     keep = placed.drop("html").columns
-    read = map_texts(placed, ["html"], keep, "text STRING, is_article BOOLEAN", _read)
+    read = map_texts(placed, ["html"], keep, "text STRING, zones STRING", _read)
     # All three passes read this one shuffle.
     sharded = read.repartition("shard").groupBy("shard")
 
-    def beside(runs: DataFrame, step: Callable, schema: object) -> DataFrame:
+    def beside(runs: DataFrame, step: Callable, schema: str) -> DataFrame:
         """Run a step on each shard's pages and the runs of their hosts."""
         dealt = runs.withColumn("shard", F.explode(shards.of_group()))
         return sharded.cogroup(dealt.groupBy("shard")).applyInArrow(
@@ -91,18 +95,18 @@ def extract_main_text(
     )
     counted = beside(nominated.distinct(), _count, "host BIGINT, run BIGINT, pages BIGINT")
     totals = counted.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
-    repeated = totals.join(shards.groups, "host").where(_reaches(boilerplate.anywhere))
-    runs = repeated.withColumn("in_article", _reaches(boilerplate.in_article))
-    return beside(runs, _strip, read.select("page_id", "url", "text").schema)
+    runs = totals.join(shards.groups, "host").where(F.col("pages") >= _bar(boilerplate.anywhere))
+    schema = f"{read.select('page_id', 'url', 'text').schema.toDDL()}, repeated_blocks BIGINT"
+    return beside(runs.withColumn("article_bar", _bar(boilerplate.in_article)), _strip, schema)
 
 
-def _reaches(bar: Repetition) -> Column:
-    return (F.col("pages") >= bar.pages) & (F.col("pages") >= bar.share * F.col("members"))
+def _bar(repetition: Repetition) -> Column:
+    return F.greatest(F.lit(repetition.pages), repetition.share * F.col("members"))
 
 
 def _read(sources: pa.Array) -> list[list]:
     found = list(map(read_blocks, sources.to_pylist()))
-    return [["\n".join(blocks) for blocks, _ in found], [is_article for _, is_article in found]]
+    return [["\n".join(blocks) for blocks, _ in found], [zones for _, zones in found]]
 
 
 def _streams(pages: pa.Table) -> Ragged:
@@ -166,37 +170,35 @@ def _count(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
 
 
 def _strip(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
-    if not (len(runs) and len(pages)):
-        return pages.select(["page_id", "url", "text"])
     runs = runs.sort_by("run")
-    anywhere = np.append(runs["pages"], 0)
-    in_article = anywhere * np.append(runs["in_article"], False)
-    rows = pages["text"].to_pylist(), pages["is_article"].to_pylist()
-    texts = [
-        _unique_blocks(text, (in_article if is_article else anywhere)[found], is_article, rule)
-        for text, is_article, found in zip(*rows, _occurrences(pages, runs, rule), strict=True)
-    ]
-    stripped = pa.array(texts, pages["text"].type)
-    return pages.select(["page_id", "url"]).append_column("text", stripped)
-
-
-def _unique_blocks(text: str, repeats: np.ndarray, is_article: bool, rule: Boilerplate) -> str:
-    """A text without its boilerplate, given on how many pages the run at each place is repeated."""
-    if not repeats.any():
-        return text
-    padded = np.pad(repeats, rule.run_tokens - 1)
-    of_token = np.lib.stride_tricks.sliding_window_view(padded, rule.run_tokens).max(axis=1)
-    blocks = text.split("\n")
-    sizes = np.array([block.count(" ") + 1 for block in blocks])
-    starts = offsets_of(sizes + 1)[:-1] + 1
-    # A block is repeated as often as the required share of its words is.
-    of_block = np.array(
-        [
-            np.sort(of_token[start : start + size])[-int(np.ceil(rule.coverage * size))]
-            for start, size in zip(starts, sizes, strict=True)
-        ]
-    )
-    is_kept = of_block == of_block.min()
-    if is_article and 2 * sizes[is_kept].sum() < sizes.sum():
-        return text
-    return "\n".join(block for block, kept in zip(blocks, is_kept, strict=True) if kept)
+    on_pages, article_bar = (np.append(runs[name], 0) for name in ("pages", "article_bar"))
+    texts, counts = [], []
+    rows = pages["text"].to_pylist(), pages["zones"].to_pylist(), _occurrences(pages, runs, rule)
+    for text, zones, found in zip(*rows, strict=True):
+        blocks = text.split("\n") if text else []
+        sizes = np.array([block.count(" ") + 1 for block in blocks], int)
+        repeats = _block_repeats(sizes, on_pages[found], rule)
+        is_content = np.array([zone != FURNITURE for zone in zones], bool)
+        if ARTICLE in zones:
+            repeats[is_content & (repeats < article_bar[found].max(initial=0))] = 0
+        is_kept = is_content & (repeats == min(repeats[is_content], default=0))
+        if ARTICLE in zones and 2 * sizes[is_kept].sum() < sizes[is_content].sum():
+            is_kept = is_content
+        texts.append("\n".join(compress(blocks, is_kept)))
+        counts.append(np.count_nonzero(repeats[~is_kept]))
+    stripped = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return stripped.append_column("repeated_blocks", pa.array(counts, pa.int64()))
+
+
+def _block_repeats(sizes: np.ndarray, of_run: np.ndarray, rule: Boilerplate) -> np.ndarray:
+    """On how many pages each block is repeated: on as many as the required share of its words."""
+    of_token = np.zeros(sizes.sum() + len(sizes) + 1, np.int64)
+    places = np.flatnonzero(of_run)
+    np.maximum.at(of_token, places[:, None] + np.arange(rule.run_tokens), of_run[places, None])
+    starts = offsets_of(sizes + 1)[:-1]
+    of_token[starts] = 0
+    covered = np.add.reduceat(of_token[:-1] > 0, starts)
+    needed, repeats = np.ceil(rule.coverage * sizes).astype(int), np.zeros_like(sizes)
+    for block in np.flatnonzero(covered >= needed):
+        repeats[block] = np.sort(of_token[starts[block] :][: sizes[block] + 1])[-needed[block]]
+    return repeats

@@ -1,4 +1,4 @@
-"""The visible text blocks of a web page, without what its markup declares to be furniture."""
+"""The text blocks of a web page, and what its markup says about each."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ _BLOCKS = _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNPARSED = _names("iframe noembed noframes noscript script style textarea title")
-_FURNITURE = _names(
+_AROUND_TEXT = _names(
     "aside audio button canvas dialog footer form menu nav object select svg template video"
 )
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
@@ -38,12 +38,16 @@ _LAYOUT_WORDS = _names("category has layout no tag with without")
 
 _MAX_LINK_SHARE = 0.7
 
+# Where a block stands: in a marked article, in what surrounds one, or where markup doesn't tell.
+ARTICLE, FURNITURE, UNMARKED = "a", "f", "u"
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
     | <(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+" | =\s*+'[^']*+' | [^>])*+)>?""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _UNPARSED}
@@ -60,25 +64,31 @@ class _Page:
     """The open elements of a page that is being read, and its blocks so far."""
 
     def __init__(self) -> None:
-        self.article: list[str] | None = None
-        self.other: list[str] = []
+        self.blocks: list[str] = []
+        self.zones: list[str] = []
+        self.has_article = False
         self._stack = [_Element("", 0, False, False)]
         self._open = Counter()
         self._runs: list[str] = []
+        self._furniture: list[str] = []
         self._linked = 0
 
     def add_text(self, text: str) -> None:
-        if text and not self._stack[-1].is_furniture:
-            self._runs.append(html.unescape(text))
+        if text and self._stack[-1].is_furniture:
+            self._furniture.append(_decoded(text))
+        elif text:
+            self._runs.append(_decoded(text))
             self._linked += len(self._runs[-1].strip()) if self._open["a"] else 0
 
     def end_block(self) -> None:
-        if block := " ".join("".join(self._runs).split()):
-            if self._stack[-1].in_article:
-                self.article.append(block)
-            elif self._linked < _MAX_LINK_SHARE * len(block):
-                self.other.append(block)
-        self._runs, self._linked = [], 0
+        if self._runs and (block := " ".join("".join(self._runs).split())):
+            outside = UNMARKED if self._linked < _MAX_LINK_SHARE * len(block) else FURNITURE
+            self.blocks.append(block)
+            self.zones.append(ARTICLE if self._stack[-1].in_article else outside)
+        if self._furniture and (block := " ".join("".join(self._furniture).split())):
+            self.blocks.append(block)
+            self.zones.append(FURNITURE)
+        self._runs, self._furniture, self._linked = [], [], 0
 
     def start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
@@ -96,8 +106,7 @@ class _Page:
             parent.is_furniture or _is_furniture(name, given, parent.in_article)
         )
         in_article = parent.in_article or not is_furniture and (is_main or name == "article")
-        if in_article and self.article is None:
-            self.article = []
+        self.has_article |= in_article
         depth = len(self._stack) if name in _BLOCKS else parent.block_depth
         self._stack.append(_Element(name, depth, is_furniture, in_article))
         self._open[name] += 1
@@ -110,8 +119,13 @@ class _Page:
             self._open[self._stack.pop().name] -= 1
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are out of range already, and more could raise."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _is_furniture(name: str, given: dict[str, str], in_article: bool) -> bool:
-    if name in _FURNITURE or name == "header" and not in_article:
+    if name in _AROUND_TEXT or name == "header" and not in_article:
         return True
     if not given or name in ("html", "body"):
         return False
@@ -125,11 +139,11 @@ def _is_furniture(name: str, given: dict[str, str], in_article: bool) -> bool:
     return False
 
 
-def read_blocks(source: str) -> tuple[list[str], bool]:
-    """A page's blocks in order, and whether an ``article`` or ``main`` element holds them.
+def read_blocks(source: str) -> tuple[list[str], str]:
+    """A page's blocks in order, without scripts and styles, and one letter for the zone of each.
 
-    Without such an element, all blocks are returned that aren't furniture or mostly links. Any
-    string can be read: unclosed elements end with their parent, and stray end tags are skipped.
+    If there is an ``article`` or ``main`` element, all outside it is furniture. Any string can be
+    read: unclosed elements end with their parent, and stray end tags are skipped.
     """
     page, done = _Page(), 0
     while found := _MARKUP.search(source, done):
@@ -147,4 +161,5 @@ def read_blocks(source: str) -> tuple[list[str], bool]:
             page.start(name, attributes)
     page.add_text(source[done:])
     page.end_block()
-    return (page.other, False) if page.article is None else (page.article, True)
+    zones = "".join(page.zones)
+    return page.blocks, zones.replace(UNMARKED, FURNITURE) if page.has_article else zones

@@ -73,7 +73,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length in code points."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "repeated_blocks")
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sluiceway.llm.extraction import extract_main_text, suffix_array
-from sluiceway.llm.markup import read_blocks
+from sluiceway.llm.markup import FURNITURE, read_blocks
 from sluiceway.llm.queries import page_texts
 from sluiceway.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpus import prose, stored, with_clashes
@@ -18,13 +18,15 @@ BLOCKS = {
     "<title>t</title><style>p{}</style><SCRIPT>'</p><p>x'</script>1 < 2": ["1 < 2"],
     '<!-- <p>x --><p title="a>b">kept</p></div><img src=x><!-- open': ["kept"],
     "<nav>m</nav><aside>s</aside><form>f</form><p>kept<footer>f</footer>": ["kept"],
-    '<div class="top-ad">x</div><div id=cookieNotice>y</div><div class="load has-nav">kept': ["kept"],
+    '<div class="top-ad">x</div><p id=cookieNotice>y<div class="load has-nav">kept': ["kept"],
     '<ul><li class="ad">x<li>kept</ul><p hidden>y<p style="display: none">z': ["kept"],
     '<p><a href="/">Home</a> | <a href="/a">About</a><p>See <a>this</a> page': ["See this page"],
     "<header>site</header>x<article><header><h1>T</h1></header><p>b</article>y": ["T", "b"],
     '<main><p>b<section id="comments"><article>reader</article></section></main>': ["b"],
     "<p>outside<article></article>": [],
     "<script>never closed": [],
+    "<p>one <button>x</button>line": ["one line"],
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": ["A \ufffd"],
 }
 
 
@@ -38,9 +40,10 @@ def unmarked(site, number, *blocks):
     return "".join(f"<div>{block}</div>" for block in template)
 
 
-@pytest.mark.parametrize("source", BLOCKS)
+@pytest.mark.parametrize("source", BLOCKS, ids=range(len(BLOCKS)))
 def test_markup(source):
-    assert read_blocks(source)[0] == BLOCKS[source]
+    kept = [block for block, zone in zip(*read_blocks(source)) if zone != FURNITURE]
+    assert kept == BLOCKS[source]
 
 
 @pytest.mark.parametrize("depth", [1, 2, 5, 8])
@@ -61,13 +64,13 @@ def test_what_a_host_repeats_is_removed(spark, shard_bytes):
         blocks += [prose(7, 20)] * (number < 49)
         source = unmarked(1, number, *blocks, *[prose(8, 20)] * (number % 2))
         rows.append((number, f"https://user@Large.invalid:{number}/a", source))
-        expected.append((number, "\n".join(blocks)))
+        expected.append((number, "\n".join(blocks), 2 + number % 2))
     for number in (100, 101, 102):
         blocks = [prose(1, 9)] * (number == 100) + [prose(number + 100)]
         rows.append((number, "http://small.invalid", unmarked(3, number, *blocks)))
-        expected.append((number, "\n".join(blocks)))
+        expected.append((number, "\n".join(blocks), 2))
     extracted = extract_main_text(pages_of(spark, rows), shard_bytes=shard_bytes)
-    assert rows_of(extracted, "page_id", "text") == expected
+    assert rows_of(extracted, "page_id", "text", "repeated_blocks") == expected
 
 
 def test_articles_keep_what_they_quote_or_copy(spark):
@@ -101,7 +104,7 @@ def test_odd_rows(spark):
     cases += [(n, None, f"{prose(2)}<p>{n}", f"{prose(2)}\n{n}") for n in range(6, 10)]
     pages = with_clashes(pages_of(spark, [case[:3] for case in cases]))
     extracted = extract_main_text(pages.withColumn("text", pages["score"]))
-    assert rows_of(extracted) == in_order((n, url, text) for n, url, _, text in cases)
+    assert rows_of(extracted) == in_order((n, url, text, 0) for n, url, _, text in cases)
 
 
 def test_an_empty_table_gives_no_rows(spark):
