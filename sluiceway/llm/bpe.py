@@ -247,7 +247,7 @@ def round_trip(
 ) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass, with the ids as a training job reads them.
 
-    It gives ``n_tokens``, ``packed_ids`` as little-endian unsigned 32-bit integers, and ``decoded``.
+    It gives ``n_tokens``, ``packed_ids`` as little-endian 32-bit integers, and ``decoded``.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:

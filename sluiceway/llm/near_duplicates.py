@@ -216,9 +216,7 @@ def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the texts to their tiles, and return pairs of groups that a tile finds linked."""
-    seat = F.struct("tile", "group", "probes")
-    wanted = materialize(seats.groupBy("doc_id").agg(F.collect_set(seat).alias("seats")))
-    seated = texts.join(broadcast_if_small(wanted), "doc_id").select("text", F.inline("seats"))
+    seated = texts.join(broadcast_if_small(materialize(seats.distinct())), "doc_id")
 
     def link(tile: pa.Table) -> pa.Table:
         pairs = np.array(list(link_tile(tile, similarity)), np.int64).reshape(-1, 2)

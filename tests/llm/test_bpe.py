@@ -73,7 +73,8 @@ def test_odd_rows(spark, vocabulary, library):
 
 def test_decoding_skips_what_is_no_token(spark, vocabulary):
     lists = frame(spark, [(None,), ([],), ([None, -1, 0, 10**6, 1],)], "ids ARRAY<INT>")
-    assert rows_of(lists.select(bpe.decode("ids", vocabulary).alias("t"))) == [("",), ("",), ('! "',)]
+    decoded = lists.select(bpe.decode("ids", vocabulary).alias("text"))
+    assert rows_of(decoded) == [("",), ("",), ('! "',)]
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):

@@ -44,7 +44,8 @@ def test_features_are_the_windows_with_enough_votes(monkeypatch, stretch):
     texts = ["", "short", "a" * 200, *(prose(n, 3 * n) for n in range(30))]
     for text, found in zip(texts, features(pa.array(texts), RARITY), strict=True):
         ranks = RARITY[entropy_classes(bytes_of(text))]
-        runs = (range(max(n, 0), min(n + WINDOW, len(ranks))) for n in range(1 - WINDOW, len(ranks)))
+        places = range(len(ranks))
+        runs = (places[max(n, 0) : n + WINDOW] for n in range(1 - WINDOW, len(ranks)))
         votes = Counter(min(run, key=ranks.__getitem__) for run in runs)
         starts = np.array(sorted(start for start, n in votes.items() if n >= MIN_VOTES))
         expected = mix(hash_spans(bytes_of(text), starts, np.full(len(starts), WINDOW)))
@@ -71,7 +72,8 @@ def test_ranks_count_every_window_of_every_text(spark):
 
 
 def test_equal_sample_texts_have_equal_fingerprints(spark, corpus_dir, sample_texts):
-    pairs = {(sample_texts[n], own) for n, own in document_fingerprints(spark, corpus_dir).collect()}
+    rows = document_fingerprints(spark, corpus_dir).collect()
+    pairs = {(sample_texts[doc_id], own) for doc_id, own in rows}
     assert len(pairs) == len(set(sample_texts.values())) < len(sample_texts)
 
 

@@ -54,7 +54,8 @@ def test_sample_documents(spark, corpus_dir, sample_texts):
 def test_the_filters_lose_no_block(spark, percent, stride):
     rng, words = random.Random(percent), list("abcdefghijklmnop")
     templates = [
-        Template(f"t{n % 5}", " ".join(rng.choices(words, k=n + 1)), is_base=n < 3) for n in range(9)
+        Template(f"t{n % 5}", " ".join(rng.choices(words, k=n + 1)), is_base=n < 3)
+        for n in range(9)
     ]
     texts = [" ".join(rng.choices(words, range(16, 0, -1), k=rng.randrange(60))) for _ in range(60)]
     assert scanned(documents(spark, texts), templates, percent / 100, stride) == [

@@ -83,7 +83,8 @@ def test_the_mix_does_not_depend_on_partitions(spark, mix):
 
 
 def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark, mix):
-    mixed = Counter(rows_of(mix.whole_documents(documents(spark, TEXTS, SOURCES)), "doc_id", "text"))
+    docs = documents(spark, TEXTS, SOURCES)
+    mixed = Counter(rows_of(mix.whole_documents(docs), "doc_id", "text"))
     usage = rows_of(mix.usage().where("size > 0"), "doc_id", "size", "taken")
     assert mixed == Counter({(n, TEXTS[n]): int(taken / size + 0.5) for n, size, taken in usage})
 
@@ -96,7 +97,7 @@ def test_the_step_visits_every_place(slots):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     planned = Mix.plan(docs, WEIGHTS)
-    assert_meets_targets(planned.usage(), [(n, text, source) for n, text, _, source, _ in odd_rows()])
+    assert_meets_targets(planned.usage(), [(*row[:2], row[3]) for row in odd_rows()])
     mixed = planned.whole_documents(docs)
     assert mixed.columns == docs.columns
     assert mixed.where("doc_id IS NULL").count() == 3

@@ -40,7 +40,8 @@ def test_sketches_merge_to_that_of_the_union():
 @pytest.mark.parametrize("size", [20, 2000])
 @pytest.mark.parametrize("shift", [0, 0.1, 0.5, 1])
 def test_the_joint_estimate_is_unbiased_and_tight(size, shift):
-    sets = [np.arange(size) + n * 10**6 + moved for n in range(40) for moved in (1, 1 + shift * size)]
+    starts = [n * 10**6 + moved for n in range(1, 41) for moved in (0, shift * size)]
+    sets = [np.arange(size) + start for start in starts]
     estimates = [
         setsketch.estimate_jaccard(pair[0], size, pair[1:], np.array([size]))[0]
         for pair in sketches(*sets).reshape(40, 2, -1)
