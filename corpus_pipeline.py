@@ -27,7 +27,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents calls toxic. Null texts count as empty."""
+    """Drop what a model of the folder's labelled documents calls toxic; a null text is empty."""
     return drop_toxic(docs.select(*COLUMNS), toxicity_model(spark, sf_dir))
 
 
