@@ -1,4 +1,4 @@
-"""Turning the decoded request log back into a raw topic, to rehearse the service on real traffic."""
+"""Turning the request log back into a raw topic, to rehearse the service on real traffic."""
 
 from __future__ import annotations
 
@@ -79,6 +79,7 @@ def _partition_clients(clients: DataFrame, total: int, partitions: int) -> DataF
     So no partition exceeds its even share by more than one client, which hashing can't promise.
     """
     mixed = clients.withColumn("draw", F.xxhash64("client_id"))
-    lined_up = with_running(mixed, [], ["draw", "client_id"], {"end": running_sum(F.col("records"))})
-    home = floor_div((F.col("end") - F.col("records")) * partitions, total)
+    records = F.col("records")
+    lined_up = with_running(mixed, [], ["draw", "client_id"], {"end": running_sum(records)})
+    home = floor_div((F.col("end") - records) * partitions, total)
     return lined_up.select("client_id", home.cast("int").alias("msg_partition"))

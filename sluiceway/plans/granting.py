@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.functions.messages import utf8_text
 from sluiceway.loads.limits import current_limits
 from sluiceway.operators.throttle import Limiter, throttle, throttle_timestamps
 from sluiceway.rules import GLOBAL, IDENTIFY, Rules
@@ -99,8 +101,12 @@ def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply to each granted request, with its key and headers shown as columns."""
-    return replies.parse_responses(_responses(spark, data_dir))
+    """The reply to each granted request as the broker gets it, with its bytes shown as text."""
+    headers = F.transform("headers", lambda h: F.concat_ws("=", h["key"], utf8_text(h["value"])))
+    return _responses(spark, data_dir).select(
+        *(utf8_text(F.col(name)).alias(name) for name in ("key", "value")),
+        F.array_join(headers, ", ").alias("headers"),
+    )
 
 
 def write_responses(spark: SparkSession, data_dir: str) -> DataFrame:

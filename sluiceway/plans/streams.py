@@ -79,7 +79,7 @@ def quota_service_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_service_wait_and_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve in real time, across a restart and ten seconds past the input; account for each reply."""
+    """Serve in real time, across a restart and ten seconds past the input, and show each reply."""
     output = scratch_folder(spark, "service-waiting")
     with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
         replay.deliver()
@@ -144,7 +144,7 @@ def release_when_due(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the admitted requests in as live ones, and release each when real time reaches its grant.
+    """Take the admitted requests in live, and release each when real time reaches its grant.
 
     A request arrives when the stream reads it. Releases go on for ten seconds past the last
     arrival, up to ``until_ms``. A request that is still held then has no ``released_ms``.

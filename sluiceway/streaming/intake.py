@@ -12,7 +12,7 @@ from sluiceway.functions.times import HOUR_MS, MINUTE_MS, floor_div, floor_to
 from sluiceway.operators.slices import running_sum, with_running
 from sluiceway.service.envelopes import RECORD_ID
 from sluiceway.sources.folders import Folder, read_together
-from sluiceway.sources.scratch import materialize, scratch_folder
+from sluiceway.sources.scratch import scratch_folder
 
 Span = tuple[int, int]
 
@@ -43,7 +43,7 @@ class Intake:
         self._has_copies = has_copies
 
     def batches(self, delivery: int, records: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-        """The batches of records with a ``recorded_us``. A repeated delivery gives the same ones."""
+        """The batches of records with a ``recorded_us``. A repeated delivery gives the same."""
         before = self._part(delivery - 1).notes()
         plan = {"first_batch": _numbers(before).stop if before else 0, "size": self._max_records}
         records = self._part(delivery).publish(records, notes=plan | _figures())

@@ -101,7 +101,7 @@ class WallClockRelease:
             self.checked_ms = now
 
     def wait(self, query: StreamingQuery, until_ms: int | None = None) -> None:
-        """Wait for a tick after this call that is past ``until_ms``, or else leaves nothing held."""
+        """Wait for a further tick that is past ``until_ms``, or without it, leaves nothing held."""
         earliest = max(now_ms() + 1, until_ms or 0)
         while not query.awaitTermination(_POLL_SECONDS):
             with self._lock:

@@ -10,10 +10,7 @@ from sluiceway.plans.plain_sql import plain_sql
 from tests.support import brute_force, made_up
 from tests.support.frames import assert_matches_sql, in_order, rows_of, run_sql
 
-SAME_RESULT_AS = {
-    "throttle_stream": "throttle_cluster_traffic",
-    "build_responses": "write_responses",
-}
+SAME_RESULT_AS = {"throttle_stream": "throttle_cluster_traffic"}
 WITHOUT_SQL = {
     "active_clients_approx",
     "client_traffic_segments",
@@ -129,7 +126,7 @@ def test_service_log_waits(spark, data_dir):
 
 
 def assert_waits_in_real_time(result, arrival, released):
-    """Check the grants, that all that is due went out and none early, and that some really waited."""
+    """Check the grants, that what is due went out and nothing early, and that some rows waited."""
     rows = rows_of(result, "quota_type", "client_id", "grant_ms", arrival, released, "until_ms")
     for (quota_type, _), own in brute_force.grouped(rows, lambda row: row[:2]).items():
         expected = brute_force.sliding_log([row[3] for row in own], *brute_force.LIMITS[quota_type])
@@ -197,7 +194,8 @@ def test_republish_request_log(spark, data_dir):
     records = JOBS["republish_request_log"](spark, data_dir)
     assert rows_of(records.drop("msg_partition", "msg_offset")) == in_order(expected)
 
-    placed = rows_of(records, "msg_partition", "arrival_ms", "request_id", "msg_offset", "client_id")
+    order = ("msg_partition", "arrival_ms", "request_id")
+    placed = rows_of(records, *order, "msg_offset", "client_id")
     clients = Counter(row[-1] for row in placed)
     assert len({(row[0], row[-1]) for row in placed}) == len(clients)
     for partition, own in brute_force.grouped(placed, lambda row: row[0]).items():

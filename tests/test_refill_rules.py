@@ -102,7 +102,8 @@ def test_a_heavy_key_is_not_settled_slice_by_slice(spark, tiny_slices, monkeypat
         return run_pass(heavy, slices, rule, openings)
 
     monkeypatch.setattr(sequential, "_try", counted)
-    result = throttle_fixed_window(one_key(spark, arrivals), replace(LIMITER, burst=50, period=1000))
+    rows = one_key(spark, arrivals)
+    result = throttle_fixed_window(rows, replace(LIMITER, burst=50, period=1000))
     assert passes[0] > 20 and len(passes) <= 2
     assert grants_in(result) == brute_force.fixed_window(arrivals, 50, 1000)
 
@@ -128,7 +129,8 @@ def test_only_stretches_that_miss_a_deadline_are_walked_through(spark, monkeypat
     monkeypatch.setattr("sluiceway.operators.refill.apply_rule", recorded)
     arrivals = sorted([0, 200, 399, 700] * 6)
     deadlines = [250 if time == 200 else time + 100 for time in arrivals]
-    result = throttle_with_deadlines(one_key(spark, arrivals, deadlines), LIMITER, F.col("deadline"))
+    rows = one_key(spark, arrivals, deadlines)
+    result = throttle_with_deadlines(rows, LIMITER, F.col("deadline"))
     assert grants_in(result) == brute_force.shedding(list(zip(arrivals, deadlines)), 4, 100)
     assert walked == [(200,)] * 6 + [(399,)] * 6
 
