@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
@@ -176,23 +177,25 @@ class Folder:
         with closing(self._file_system.create((draft / _COMMIT_MARKER)._location)) as stream:
             stream.writeBytes(commit)
         if self.exists():
-            if self.is_published() or not all(map(_could_be_published, self.names())):
+            # Only a rename that stopped halfway leaves both this folder and an earlier draft of it.
+            drafts = [name for name in self.parent.names() if name.startswith(self._tag("draft"))]
+            if drafts == [draft.name] or self.is_published():
+                OwnFolder(self.spark, draft.path).remove()
                 raise FileExistsError(f"{self.path} holds other files")
             self.move_to(self._aside("incomplete"))
         draft.move_to(self)
 
     def _aside(self, label: str) -> Folder:
         """A new name beside this folder, which Spark's readers skip."""
-        return self.parent / f"_{label}-{uuid.uuid4().hex}"
+        return self.parent / f"{self._tag(label)}{uuid.uuid4().hex}"
+
+    def _tag(self, label: str) -> str:
+        return f"_{label}-{zlib.crc32(self.name.encode()):08x}-"
 
     def _file_count(self) -> int:
         return self._file_system.getContentSummary(self._location).getFileCount()
 
 
-def _could_be_published(name: str) -> bool:
-    return name.startswith(("part-", "_")) or "=" in name
-
-
 class OwnFolder(Folder):
     """A folder that this run has made itself, which is the only kind that it may remove."""
 

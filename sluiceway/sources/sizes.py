@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 
-_FOOTERS_READ = 4
+_FOOTERS_READ = 3
 # Assumed where only the size in bytes is known, as for a stream's micro-batch.
 _BYTES_PER_ROW = 8
 _UNKNOWN_SIZE = 2**62
@@ -30,13 +32,12 @@ def source_rows(rows: DataFrame) -> int:
 
 def _rows_per_byte(rows: DataFrame) -> float:
     files = sorted(name for name in rows.inputFiles() if name.endswith(".parquet"))
-    apache = rows.sparkSession._jvm.org.apache
-    settings = rows.sparkSession._jsc.hadoopConfiguration()
-    count = size = 0
+    jvm, settings = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    parquet, count, size = jvm.org.apache.parquet, 0, 0
     for name in files[:: len(files) // _FOOTERS_READ + 1]:
-        path = apache.hadoop.fs.Path(rows.sparkSession._jvm.java.net.URI(name))
-        file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, settings)
-        reader = apache.parquet.hadoop.ParquetFileReader.open(file)
-        count, size = count + reader.getRecordCount(), size + file.getLength()
-        reader.close()
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(path, settings)
+        options = parquet.HadoopReadOptions.builder(settings, path).build()
+        with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+            count, size = count + reader.getRecordCount(), size + file.getLength()
     return count / size if count else 1 / _BYTES_PER_ROW

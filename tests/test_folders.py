@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -25,8 +26,10 @@ def test_an_interrupted_piece_is_invisible(spark, folder):
 @pytest.mark.parametrize("missing", ["_COMMIT", "part-*"])
 def test_a_piece_whose_rename_stopped_halfway_is_redone(spark, folder, tmp_path, missing):
     versions = Versions(folder, "id BIGINT")
-    for number in (0, 1):
-        versions.publish(number, spark.range(4 * number, numPartitions=2))
+    versions.publish(0, spark.range(0))
+    with crash_before_publishing("version=1"):
+        versions.publish(1, spark.range(4, numPartitions=2))
+    shutil.copytree(next(tmp_path.glob("_draft-*")), tmp_path / "version=1")
     next((tmp_path / "version=1").glob(missing)).unlink()
     assert versions.numbers() == [0]
     versions.publish(1, spark.range(4))
@@ -34,9 +37,11 @@ def test_a_piece_whose_rename_stopped_halfway_is_redone(spark, folder, tmp_path,
 
 
 def test_a_folder_with_other_files_is_not_taken_over(spark, folder):
-    (folder / "piece" / "photos").create()
-    with pytest.raises(FileExistsError):
-        (folder / "piece").publish(spark.range(1))
+    spark.range(7, 8).write.parquet((folder / "piece").path)
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            (folder / "piece").publish(spark.range(1))
+    assert rows_of((folder / "piece").read("id BIGINT")) == [(7,)]
 
 
 @pytest.mark.parametrize(("size", "last"), [(0, None), (5, 4)])
