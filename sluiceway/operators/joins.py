@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from sluiceway.operators.slices import Slices
 
 MAX_BROADCAST_ROWS = 100_000
+# For tables of a few numbers per row, which then take some tens of megabytes.
+MAX_NARROW_ROWS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Count a table that is expected to be small, and mark it for broadcast only if it is.
 
     A larger one is shuffled, and adaptive execution splits the other side's heavy partitions.
     """
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= (max_rows or MAX_BROADCAST_ROWS) else table
 
 
 def with_lookup(
