@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import column, whole_text
+from sluiceway.operators.joins import MAX_NARROW_ROWS, broadcast_if_small
 
 FOLDS = 5
 
-# An id and a flag take some 32 bytes in a broadcast table.
-_MAX_BROADCAST_LABELS = 1_000_000
-
 
 def is_held_out() -> Column:
     """Whether a row belongs to the fifth of all ids that is kept back for evaluation."""
@@ -29,6 +27,5 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
 
 def examples(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the labelled documents."""
-    if labels.count() <= _MAX_BROADCAST_LABELS:
-        labels = F.broadcast(labels)
-    return docs.select("doc_id", whole_text(text).alias("text")).join(labels, "doc_id")
+    texts = docs.select("doc_id", whole_text(text).alias("text"))
+    return texts.join(broadcast_if_small(labels, MAX_NARROW_ROWS), "doc_id")

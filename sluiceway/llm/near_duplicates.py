@@ -30,7 +30,7 @@ from sluiceway.llm.layout import Shards
 from sluiceway.llm.ragged import Ragged
 from sluiceway.llm.setsketch import band_keys, band_width, estimate_jaccard, lowest_estimate, sketch
 from sluiceway.operators.components import least_connected
-from sluiceway.operators.joins import broadcast_if_small
+from sluiceway.operators.joins import MAX_NARROW_ROWS, broadcast_if_small
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources.scratch import materialize, materialize_result
 
@@ -152,6 +152,11 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "group")).select(rows.columns)
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its text to each distinct row. Unless the rows are many, no text is shuffled for that."""
+    return texts.join(broadcast_if_small(materialize(rows.distinct()), MAX_NARROW_ROWS), "doc_id")
+
+
 def _first_tiles(members: DataFrame, shards: Shards) -> DataFrame:
     """Seat each member in one tile of its neighbourhood, and the pivot in all of them."""
     doc_id = F.col("doc_id")
@@ -187,8 +192,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
         sets = similarity.shingles(chunk)
         return [pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))]
 
-    ids = broadcast_if_small(materialize(members.select("doc_id", "group").distinct()))
-    sets = map_texts(texts.join(ids, "doc_id"), ["text"], ids.columns, "set ARRAY<BIGINT>", compute)
+    ids = members.select("doc_id", "group")
+    sets = map_texts(_with_texts(ids, texts), ["text"], ids.columns, "set ARRAY<BIGINT>", compute)
     each = sets.select(*ids.columns, F.size("set").alias("size"), F.explode("set").alias("shingle"))
     owners = each.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
     common = broadcast_if_small(materialize(owners.where("several").select("shingle")))
@@ -216,7 +221,7 @@ def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the texts to their tiles, and return pairs of groups that a tile finds linked."""
-    seated = texts.join(broadcast_if_small(materialize(seats.distinct())), "doc_id")
+    seated = _with_texts(seats, texts)
 
     def link(tile: pa.Table) -> pa.Table:
         pairs = np.array(list(link_tile(tile, similarity)), np.int64).reshape(-1, 2)
