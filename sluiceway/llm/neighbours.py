@@ -5,7 +5,8 @@ Search" (2015). One more coordinate puts all vectors on a sphere, where the larg
 the least distance. The index is one sorted array for each of many random projections. A query opens
 a window around its own projection in each, and a vector that lies in enough windows is verified.
 The windows are widened, which stands for rehashing with wider buckets, until they cover the radius
-of the last neighbour found.
+of the last neighbour found. Each sorted array is kept as bitmaps of its prefixes, so a window is
+the difference of two bitmaps, and collisions are counted for 64 vectors per machine word.
 
 Vectors and queries are both dealt into blocks of bounded size, and a task searches one block of
 vectors for one block of queries.
@@ -14,6 +15,7 @@ vectors for one block of queries.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from sluiceway.llm.batches import column
 from sluiceway.llm.ragged import Ragged, offsets_of, ranges
 from sluiceway.session import shuffle_partitions
 
-PROJECTIONS = 192
+PROJECTIONS = 256
+# A window is rounded outwards to so many equal steps of its sorted array.
+STEPS = 128
 # A window reaches so many times the search radius to either side of the query.
 HALF_WIDTH = 1.2
 GROWTH = 2.0
@@ -32,6 +36,7 @@ GROWTH = 2.0
 RADIUS_SAMPLE = 16
 
 _MIN_RADIUS = 1 / 64
+_QUERIES_AT_ONCE = 8
 
 
 def collision_threshold(deviations: float = 2.0) -> int:
@@ -41,6 +46,36 @@ def collision_threshold(deviations: float = 2.0) -> int:
     return math.floor(PROJECTIONS * chance - deviations * spread)
 
 
+def set_at_least(bitmaps: np.ndarray, times: int) -> np.ndarray:
+    """The bits that are set in so many of the bitmaps, whose number must be a power of two.
+
+    Halves are added bit by bit, with one array for each binary digit of the counts.
+    """
+    digits = [bitmaps]
+    while half := len(digits[0]) // 2:
+        carry = digits[0][:half] & digits[0][half:]
+        sums = [digits[0][:half] ^ digits[0][half:]]
+        for digit in digits[1:]:
+            either = digit[:half] ^ digit[half:]
+            sums.append(either ^ carry)
+            carry = digit[:half] & digit[half:] | either & carry
+        digits = [*sums, carry]
+    enough = ~np.zeros_like(bitmaps[0])
+    for place, (digit,) in enumerate(digits):
+        enough = enough & digit if times >> place & 1 else enough | digit
+    return enough
+
+
+def _prefix_bitmaps(order: np.ndarray, step: int) -> np.ndarray:
+    """For each sorted array and each multiple of ``step``, the vectors before that place."""
+    arrays, size = order.shape
+    bitmaps = np.zeros((arrays, STEPS + 1, -(-size // 64)), "<u8")
+    steps = np.arange(size) // step + 1
+    for own, rows in zip(bitmaps, order, strict=True):
+        np.add.at(own.ravel(), steps * own.shape[1] + rows // 64, 1 << (rows % 64).view(np.uint64))
+    return np.bitwise_or.accumulate(bitmaps, axis=1, out=bitmaps)
+
+
 class CollisionIndex:
     """One block of vectors of equal length, indexed for searches of ``k`` neighbours.
 
@@ -62,40 +97,48 @@ class CollisionIndex:
         self._axes = np.random.default_rng(seed).normal(size=(PROJECTIONS, on_sphere.shape[1]))
         projected = self._axes @ on_sphere.T
         order = np.argsort(projected, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(norms)))
-        np.put_along_axis(self._places, order, np.arange(len(norms)), axis=1)
-        # The sorted arrays lie end to end, each shifted clear of the others, for one binary search.
+        step = -(-len(norms) // STEPS)
+        self._prefixes = _prefix_bitmaps(order, step)
+        # The steps' first values, each array's shifted clear of the others', for one binary search.
         self._reach = np.linalg.norm(self._axes, axis=1).max() + 1
-        self._shifts = 2 * self._reach * np.arange(PROJECTIONS)
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
-        self._threshold = collision_threshold()
+        self._shifts = 2 * self._reach * np.arange(PROJECTIONS)[:, None]
+        self._step_values = np.take_along_axis(projected, order[:, ::step], 1) + self._shifts
         sample = self._vectors[:: len(norms) // RADIUS_SAMPLE + 1]
         radii = [self._radius(self._vectors @ vector, vector) for vector in sample]
         self._first_radius = min(max(np.median(radii), _MIN_RADIUS), 2.0)
 
-    def search(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the best vectors found, without the query's own id."""
-        scores = np.full(len(self._vectors), -np.inf)
-        radius = self._first_radius
-        while True:
-            fresh = (self.collisions(query, radius) >= self._threshold) & np.isinf(scores)
-            scores[fresh] = self._vectors[fresh] @ query
-            verified = np.flatnonzero(np.isfinite(scores))
-            needed = self._radius(scores[verified], query)
-            if needed <= radius or len(verified) == len(scores):
-                return self._best(verified, scores[verified], query_id, query)
-            radius = min(needed, GROWTH * radius)
-
-    def collisions(self, query: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the query's windows each distinct vector lies."""
-        centres = self._axes[:, :-1] @ query / np.linalg.norm(query)
-        edges = centres + HALF_WIDTH * radius * np.array([[-1], [1]])
-        found = np.searchsorted(self._sorted, edges.clip(-self._reach, self._reach) + self._shifts)
-        found -= len(self._vectors) * np.arange(PROJECTIONS)
-        first, end = found.astype(self._places.dtype)
-        # Places before a window wrap around to large numbers.
-        is_inside = self._places - first[:, None] < (end - first)[:, None]
-        return is_inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    def search(self, ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each of a few queries, its id beside the ids and scores of the best other vectors."""
+        scores = np.full((len(queries), len(self._vectors)), np.nan)
+        radii = dict.fromkeys(range(len(queries)), self._first_radius)
+        while radii:
+            colliding = self.candidates(queries[list(radii)], np.array(list(radii.values())))
+            for (row, radius), is_candidate in zip(list(radii.items()), colliding, strict=True):
+                query, own = queries[row], scores[row]
+                fresh = np.flatnonzero(is_candidate & np.isnan(own))
+                own[fresh] = self._vectors.take(fresh, axis=0) @ query
+                verified = np.flatnonzero(~np.isnan(own))
+                needed = self._radius(own[verified], query)
+                radii[row] = min(needed, GROWTH * radius)
+                if needed <= radius or len(verified) == len(own):
+                    del radii[row]
+                    yield self._best(verified, own[verified], ids[row], query)
+
+    def candidates(self, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query, which distinct vectors lie in enough of its windows."""
+        centres = self._axes[:, :-1] @ queries.T / np.linalg.norm(queries, axis=1)
+        array = np.arange(PROJECTIONS)[:, None]
+
+        def steps_begun(edges: np.ndarray) -> np.ndarray:
+            shifted = edges.clip(-self._reach, self._reach) + self._shifts
+            found = np.searchsorted(self._step_values.ravel(), shifted)
+            return found - self._step_values.shape[1] * array
+
+        first = np.maximum(steps_begun(centres - HALF_WIDTH * radii) - 1, 0)
+        end = steps_begun(centres + HALF_WIDTH * radii)
+        windows = self._prefixes[array, end] ^ self._prefixes[array, first]
+        bits = set_at_least(windows, collision_threshold()).view(np.uint8)
+        return np.unpackbits(bits, axis=1, count=len(self._vectors), bitorder="little").view(bool)
 
     def _radius(self, scores: np.ndarray, query: np.ndarray) -> float:
         """The distance on the sphere within which enough of the scored vectors lie."""
@@ -106,7 +149,9 @@ class CollisionIndex:
 
     def _best(
         self, rows: np.ndarray, scores: np.ndarray, query_id: int, query: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, ...]:
+        is_good = scores >= np.sort(scores)[-self._k - 1 :][0]
+        rows, scores = rows[is_good], scores[is_good]
         rows = rows[np.lexsort((self._ids.values[self._ids.offsets[rows]], -scores))[: self._k + 1]]
         # Summed from left to right, equal vectors score exactly the same in every block.
         exact = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
@@ -114,7 +159,7 @@ class CollisionIndex:
         is_other = copies.values != query_id
         ids, scores = copies.values[is_other], exact[copies.owners][is_other]
         best = np.lexsort((ids, -scores))[: self._k]
-        return ids[best], scores[best]
+        return np.full(len(best), query_id), ids[best], scores[best]
 
 
 def nearest_neighbours(
@@ -181,8 +226,8 @@ def _search_tile(tile: pa.Table, k: int, seed: int) -> pa.Table:
     results = [(ids[:0], ids[:0], np.empty(0))]
     if is_query.any() and not is_query.all():
         index = CollisionIndex(ids[~is_query], vectors[~is_query], k, seed)
-        for query_id, query in zip(ids[is_query], vectors[is_query], strict=True):
-            found, scores = index.search(query_id, query)
-            results.append((np.full(len(found), query_id), found, scores))
+        queries = np.flatnonzero(is_query)
+        for rows in np.array_split(queries, -(-len(queries) // _QUERIES_AT_ONCE)):
+            results += index.search(ids[rows], vectors[rows])
     columns = [np.concatenate(parts) for parts in zip(*results, strict=True)]
     return pa.table(columns, ["query_id", "vec_id", "score"])

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from sluiceway.llm.neighbours import CollisionIndex, collision_threshold, nearest_neighbours
+from sluiceway.llm.neighbours import CollisionIndex, nearest_neighbours, set_at_least
 from sluiceway.llm.queries import similar_embeddings
 from sluiceway.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpus import stored, with_clashes
@@ -49,11 +49,18 @@ def test_near_vectors_reach_the_threshold_and_far_ones_do_not():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors = np.unique(vectors, axis=0)
     index = CollisionIndex(np.arange(5000), vectors, k=5, seed=0)
-    is_verified = index.collisions(vectors[0], radius=0.7) >= collision_threshold()
+    is_verified = index.candidates(vectors[:1], radii=np.array([0.7]))[0]
     distances = np.linalg.norm(vectors - vectors[0], axis=1)
     assert is_verified[distances < 0.65].all() and not is_verified[distances > 1.2].any()
 
 
+@pytest.mark.parametrize("times", [0, 1, 7, 8, 9, 16])
+def test_bits_are_counted_across_bitmaps(times):
+    bits = np.random.default_rng(0).random((16, 800)) < np.linspace(0, 1, 800)
+    enough = np.unpackbits(set_at_least(np.packbits(bits, axis=1), times))
+    assert (enough == (bits.sum(axis=0) >= times)).all()
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 0]), (2, [2, 0]), (3, [2, 0]), (3, [2, 0]), (4, [-1, 5]), (5, [1, 1, 1])]
     rows += [(None, [9, 9]), (6, None), (7, []), (8, [0, -0.0]), (9, [1, None])]
