@@ -83,16 +83,17 @@ class QuotaService:
         else:
             now, limiter = F.unix_millis("msg_timestamp"), RECORD_LIMITER
         times = {"now_ms": now, "recorded_us": F.unix_micros("msg_timestamp")}
-        self._stream = stream_requests(output.spark, source, max_batch_records).withColumns(times)
+        envelopes = stream_requests(output.spark, source, max_batch_records).withColumns(times)
+        decoded = decode_envelopes(envelopes, wire).drop("arrival_ms")
+        self._stream = decoded.withColumnRenamed("now_ms", "arrival_ms")
         self._source = source
         self._output = output
         self._rules = rules
-        self._wire = wire
         self._wall_clock = wall_clock
         # A topic yields each offset once, but a capture may repeat a record in any later file.
         has_copies = not isinstance(source, Topic)
         self._intake = Intake(output, limiter.order, max_batch_records, has_copies)
-        schema = granted_records(self._judge(self._stream), "recorded_us").schema
+        schema = granted_records(judge_records(self._stream, rules), "recorded_us").schema
         self.ledger = GrantLedger(output, limiter, schema, keep_states=VERSIONS_KEPT)
 
     def start(self) -> StreamingQuery:
@@ -124,12 +125,8 @@ class QuotaService:
             .select(*RECORD_ID, "client_id", outcome, "grant_ms", "batch")
         )
 
-    def _judge(self, envelopes: DataFrame) -> DataFrame:
-        decoded = decode_envelopes(envelopes, self._wire).drop("arrival_ms")
-        return judge_records(decoded.withColumnRenamed("now_ms", "arrival_ms"), self._rules)
-
-    def _take_in(self, envelopes: DataFrame, delivery: int) -> None:
-        for batch, judged in self._intake.batches(delivery, self._judge(envelopes)):
+    def _take_in(self, records: DataFrame, delivery: int) -> None:
+        for batch, judged in self._intake.batches(delivery, judge_records(records, self._rules)):
             self._decide(judged, batch)
 
     def _decide(self, judged: DataFrame, batch: int) -> None:
