@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import DAY_MS, SECOND_MS, floor_div
 from sluiceway.reports.replies import first_replies
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import leaves_only_its_result, materialize
 
 _BANDS_PER_DOUBLING = 8
 _REGULARIZATION = 1e-3
 
 
+@leaves_only_its_result
 def score_slow_replies(
     grants: DataFrame, replies: DataFrame, slow_ms: int = SECOND_MS, held_out_days: int = 3
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from sluiceway.functions.aggregates import sums
 from sluiceway.functions.times import MINUTE_MS, floor_to
 from sluiceway.operators.slices import running_max, running_min, running_sum, with_running
 from sluiceway.service.grants import QUOTA_KEYS
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import leaves_only_its_result, materialize
 
 
 def _queue_changes(grants: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def _queue_changes(grants: DataFrame) -> DataFrame:
     return grants.where(F.col("wait_ms") > 0).select("*", F.inline(F.array(joins, leaves)))
 
 
+@leaves_only_its_result
 def backlog_episodes(grants: DataFrame) -> DataFrame:
     """Each unbroken stretch in which a client had requests of a type waiting."""
     instants = (

@@ -13,9 +13,10 @@ from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit, route_requests
 from sluiceway.service.grants import QUOTA_KEYS, limiter_per
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import leaves_only_its_result, materialize
 
 
+@leaves_only_its_result
 def cross_cluster_blocking(grants: DataFrame) -> DataFrame:
     """Which clusters make which wait. A delayed request waits for the one a burst before it."""
     grants = materialize(
@@ -53,6 +54,7 @@ def local_limiter_overshoot(requests: DataFrame, rules: Rules = STANDARD_RULES)
     return senders.groupBy(*keys).agg(F.count("*").alias("clusters")).join(overshoot, keys)
 
 
+@leaves_only_its_result
 def cluster_groups(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The clusters that must use one service instance, because chains of shared clients link them.
 

@@ -17,7 +17,7 @@ from sluiceway.operators.throttle import Limiter, throttle, throttle_scenarios
 from sluiceway.rules import GLOBAL, GRACE_MS, STANDARD_RULES, Policy, Rules
 from sluiceway.service.admission import admit, is_expired, route_requests
 from sluiceway.service.grants import CLIENT_LIMITER, QUOTA_KEYS
-from sluiceway.sources.scratch import materialize
+from sluiceway.sources.scratch import leaves_only_its_result, materialize
 
 
 def peak_demand(requests: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -136,6 +136,7 @@ def compare_refill_rules(
     return reduce(DataFrame.unionByName, named)
 
 
+@leaves_only_its_result
 def resend_cost(
     requests: DataFrame, within_ms: int = 5000, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,16 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _store(compute(), folder)
 
 
+def leaves_only_its_result(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a DataFrame through :func:`materialize_result`."""
+
+    @wraps(report)
+    def tidy(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        return materialize_result(rows.sparkSession, lambda: report(rows, *arguments, **options))
+
+    return tidy
+
+
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path
     rows.write.options(**PARQUET_OPTIONS).parquet(path)

@@ -5,8 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.sources.folders import Versions
-from sluiceway.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from sluiceway.sources.folders import Folder, Versions
+from sluiceway.sources.scratch import (
+    CHECKPOINT_SETTING,
+    leaves_only_its_result,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import rows_of
 
@@ -91,6 +97,19 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_report_can_leave_its_result_and_none_of_its_steps(spark):
+    files = []
+
+    @leaves_only_its_result
+    def total(rows):
+        step = materialize(rows)
+        files.extend(step.inputFiles())
+        return step.agg(F.sum("id").alias("total"))
+
+    assert rows_of(total(spark.range(4))) == [(6,)]
+    assert files and not any(Folder(spark, name).exists() for name in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
