@@ -81,7 +81,7 @@ def extract_main_text(
     keep = placed.drop("html").columns
     read = map_texts(placed, ["html"], keep, "text STRING, zones STRING", _read)
     # All three passes read this one shuffle.
-    sharded = read.repartition("shard").groupBy("shard")
+    sharded = read.repartition(shards.tasks, "shard").groupBy("shard")
 
     def beside(runs: DataFrame, step: Callable, schema: str) -> DataFrame:
         """Run a step on each shard's pages and the runs of their hosts."""

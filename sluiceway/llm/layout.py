@@ -17,6 +17,7 @@ from sluiceway.sources.scratch import materialize
 
 PART = "_part"
 _MAX_PARTS = 65_536
+_SHARDS_PER_TASK = 8
 
 
 def constant(values: object, kind: str) -> Column:
@@ -85,6 +86,13 @@ class Shards:
         total = groups.agg(F.sum("weight")).first()[0] or 0
         return cls(key, groups, total // piece_weight + shuffle_partitions(rows.sparkSession))
 
+    @property
+    def tasks(self) -> int:
+        """Over how many tasks to deal the shards, which are much work for their bytes."""
+        spark = self.groups.sparkSession
+        wanted = max(self.count // _SHARDS_PER_TASK, shuffle_partitions(spark))
+        return min(wanted, part_count(spark))
+
     def cut_groups(self) -> DataFrame:
         """The key and ``spread`` of each group that has more than one piece."""
         return self.groups.where("spread > 1").select(self.key, "spread")
