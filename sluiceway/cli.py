@@ -160,7 +160,7 @@ def _start_service(
     queries, sender = [stack.enter_context(running(service.start()))], None
     if is_live or options.reply_folder:
         sender = service.sender(options.reply_folder or topic(options.reply_topic))
-        queries.append(stack.enter_context(running(sender.start())))
+        queries.append(stack.enter_context(sender.ticking()))
     for query in queries:
         _await_source(query)
     return queries, sender

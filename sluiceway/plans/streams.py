@@ -73,7 +73,7 @@ def quota_service_live(spark: SparkSession, data_dir: str) -> DataFrame:
     with replaying(_capture(spark, data_dir), _BY_TIMESTAMP) as replay:
         service = QuotaService(replay.inbox.path, output, wall_clock=True)
         sender = service.sender((output / "sent").path)
-        with running(service.start()) as deciding, running(sender.start()):
+        with running(service.start()) as deciding, sender.ticking():
             play(deciding, replay)
     return _sent_or_held(service, sender, output / "sent")
 
@@ -86,7 +86,7 @@ def quota_service_wait_and_reply(spark: SparkSession, data_dir: str) -> DataFram
         for is_restart in (False, True):
             service = QuotaService(replay.inbox.path, output, wall_clock=True)
             sender = service.sender((output / "sent").path)
-            with running(service.start()) as deciding, running(sender.start()) as sending:
+            with running(service.start()) as deciding, sender.ticking() as sending:
                 deciding.processAllAvailable()
                 if is_restart:
                     play(deciding, replay)
@@ -154,7 +154,7 @@ def release_on_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
         live = replay.stream().withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
         throttled = ThrottledStream(live, CLIENT_LIMITER, output, max_lateness=MINUTE_MS)
         timers = throttled.on_wall_clock()
-        with running(throttled.start()) as granting, running(timers.start()) as releasing:
+        with running(throttled.start()) as granting, timers.ticking() as releasing:
             play(granting, replay)
             last_ms = throttled.grants().agg(F.max("arrival_ms")).first()[0] or 0
             timers.wait(releasing, until_ms=last_ms + _LINGER_MS)

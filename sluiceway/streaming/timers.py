@@ -8,9 +8,10 @@ last tick's time and its own.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from threading import Lock
+from threading import Event, RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,14 +73,28 @@ class WallClockRelease:
         self._releases = folder / "released"
         self._merged = Versions(folder / "held", ledger.schema, VERSIONS_KEPT)
         self._schema = StructType([*ledger.schema, StructField("released_ms", LongType())])
-        self._lock = Lock()
+        self._lock = RLock()
         self._last = self._releases.published_in_a_row("release") - 1
         self.checked_ms = self._progress().through_ms
 
-    def start(self) -> StreamingQuery:
-        """Start ticking, or resume."""
+    @contextmanager
+    def ticking(self) -> Iterator[StreamingQuery]:
+        """Tick in the background for the length of a block. A tick under way is not cut short."""
+        is_over = Event()
+
+        def on_trigger(_rows: DataFrame, _batch: int) -> None:
+            with self._lock:
+                if not is_over.is_set():
+                    self.tick()
+
         ticks = self._folder.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-        return for_each_batch(ticks, self._folder, lambda *_: self.tick(), interval=TICK_INTERVAL)
+        query = for_each_batch(ticks, self._folder, on_trigger, interval=TICK_INTERVAL)
+        try:
+            yield query
+        finally:
+            with self._lock:
+                is_over.set()
+            query.stop()
 
     def tick(self) -> None:
         """Release all that is granted and due by now, which becomes ``checked_ms``."""

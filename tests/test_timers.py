@@ -7,7 +7,6 @@ from sluiceway.operators.throttle import Limiter
 from sluiceway.service.outcomes import RECORD_ID_SCHEMA
 from sluiceway.service.replies import REPLY_SCHEMA, parse_responses
 from sluiceway.streaming import timers
-from sluiceway.streaming.batches import running
 from sluiceway.streaming.service import QuotaService
 from sluiceway.streaming.timers import WallClockRelease, now_ms
 from tests.support.faults import crash_before_publishing
@@ -49,7 +48,7 @@ def test_thousands_of_rows_wait_in_real_time_without_input_and_across_a_restart(
         handed_over.extend((grant, now) for (grant,) in rows_of(rows, "grant_ms"))
 
     resumed = WallClockRelease(ledger, folder / "timers", send)
-    with running(resumed.start()) as query:
+    with resumed.ticking() as query:
         resumed.wait(query)
     assert rows_of(resumed.released(), "id", "grant_ms", "payload") == [
         (n, start + n // 1000 * 2000, instant(0, micros=1)) for n in range(5000)
