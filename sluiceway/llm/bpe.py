@@ -3,11 +3,16 @@
 Each distinct word of a few megabytes of text is encoded once. The symbols of all those words lie in
 one flat array. A round finds the rank of each new pair by binary search over the sorted pair keys,
 merges every word's lowest-ranked pair, and sets aside the words that have no pair left to merge.
+
+A very long word would need a round for each rank in it. But a pair that ranks lowest within a
+token's length to either side is merged before anything can take its symbols, so all such pairs are
+merged in the same round, and the number of rounds doesn't grow with the word.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections.abc import Sequence
 from itertools import count, starmap
@@ -54,6 +59,7 @@ class Vocabulary:
         by_key = np.argsort(self._pair_key(left, right))
         self._pair_keys = self._pair_key(left, right)[by_key]
         self._pair_ranks = np.append(by_key, self._no_merge).astype(np.int32)
+        self._reach = _merge_reach(pairs)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -131,7 +137,10 @@ class Vocabulary:
             stays = lowest < self._no_merge
             finished[origins[~stays]] = symbols[~stays]
 
-            at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if lengths.max() > 2 * self._reach:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, self._reach))
+            is_due = (ranks == lowest) & (ranks < self._no_merge)
+            at = _without_overlaps(np.flatnonzero(is_due), ranks)
             symbols[at], is_last[at] = self._merged[ranks[at]], is_last[at + 1]
             ranks[at] = ranks[at - 1] = -1
             stays[at + 1] = False
@@ -214,10 +223,34 @@ def _byte_signs() -> list[str]:
     return [chr(byte if is_visible[byte] else next(spare)) for byte in range(256)]
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of pairs that begin at neighbouring places, as in "aaaa", every other one from the left."""
+def _merge_reach(pairs: Sequence[Sequence[str]]) -> float:
+    """Over how many symbols one merge can affect another.
+
+    That is the longest token if, as after training, each merge ranks after those of its parts.
+    """
+    made_at = {left + right: rank for rank, (left, right) in enumerate(pairs)}
+    if any(made_at.get(part, -1) > rank for rank, pair in enumerate(pairs) for part in pair):
+        return math.inf
+    return max(map(len, made_at), default=1)
+
+
+def _lowest_nearby(ranks: np.ndarray, reach: float) -> np.ndarray:
+    """The lowest rank within at least so many places to either side of each place."""
+    lowest, step = ranks.copy(), 1
+    while step <= reach:
+        lowest[step:] = np.minimum(lowest[step:], lowest[:-step])
+        lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
+        step *= 2
+    return lowest
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that begin at neighbouring places, as in "aaaa", every other one from the left.
+
+    They wait while the first pair of their run isn't due, since it may yet lose a symbol.
+    """
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_starts) % 2 == 0]
+    return places[((places - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[places])]
 
 
 def encode(

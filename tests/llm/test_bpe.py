@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 import struct
 from itertools import product
 
@@ -53,6 +55,27 @@ def test_every_early_code_point_and_very_long_words(vocabulary, library):
     assert_equal_to_library(vocabulary, library, [*texts, "a" * 100_001, "the" * 30_000, "=" * 999])
 
 
+@pytest.mark.parametrize("file", [bpe.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
+def test_long_words_of_random_letters_and_runs(file, sample_texts):
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(0)
+    alphabets = [string.ascii_lowercase, "acgt", "aho", "=-_.*!", "漢字日本語の", "éóñü"]
+    words = [
+        "".join(sign * rng.choice(runs) for sign in rng.choices(alphabet, k=1500))
+        for alphabet in alphabets
+        for runs in ([1], [1, 2, 3], [1, 1, 1, 1, 2, 7, 150, 301])
+    ]
+    words.append("".join(filter(str.isalpha, "".join(sample_texts.values())[:50_000])))
+    assert_equal_to_library(bpe.load_vocabulary(path), Tokenizer.from_file(path), words)
+
+
+def test_the_rounds_do_not_grow_with_a_word(vocabulary, monkeypatch):
+    searches, find = [], bpe.find
+    monkeypatch.setattr(bpe, "find", lambda *given: searches.append(1) or find(*given))
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=200_000))
+    vocabulary.encode(pa.array([word]))
+    assert len(searches) < 300
+
+
 def test_sample_documents(spark, corpus_dir, sample_texts, library):
     expected = []
     for doc_id, text in sample_texts.items():
