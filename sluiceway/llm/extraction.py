@@ -5,9 +5,10 @@ suffix array over them shows which runs of tokens stand on many distinct pages.
 runs cover are boilerplate, and the others are kept as they are. Repetition can't tell of an advert
 or comment that is new on every page, so what the markup itself declares as such goes as well.
 
-A large host is cut into shards, each with its own suffix array. A run that is on some share of the
-host's pages is on that share of one shard's pages too. So the shards nominate runs, these are then
-counted over the whole host, and the result doesn't depend on the cut.
+A large host is cut into shards, each with its own suffix array. A shard nominates the runs that are
+on over half the required share of its pages. What the shards leave unreported then adds up to half
+that share at most, so only the runs whose nominations reach the other half are counted over the
+whole host. Their number doesn't grow with the host, and the result doesn't depend on the cut.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import map_texts
@@ -33,6 +34,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 # A small page counts as so many bytes, which bounds the number of pages in a shard.
 _MIN_WEIGHT = 4096
 _MIN_PAGES_PER_SHARD = 16
+_RUN_COUNTS = "host BIGINT, run BIGINT, pages BIGINT"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,10 @@ class Repetition:
     pages: int
     share: float
 
+    def of(self, host_pages: np.ndarray | int) -> np.ndarray:
+        """How many pages that makes for hosts of these sizes."""
+        return np.maximum(self.pages, self.share * host_pages)
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -49,16 +55,30 @@ class Boilerplate:
 
     Articles quote and copy each other, so within a marked article a run must be on nearly all of
     the host's pages, and the article must be mostly something else.
+
+    Menus and adverts that a host rotates are each on few of its pages. With ``at_margins``, that
+    many suffice for the blocks before a page's first unique block and after its last. This spares
+    marked articles, and pages that are mostly such blocks, as copies are.
     """
 
     run_tokens: int = 5
     coverage: float = 0.7
     anywhere: Repetition = Repetition(pages=3, share=0.5)
     in_article: Repetition = Repetition(pages=10, share=0.9)
+    at_margins: Repetition | None = None
+
+    @property
+    def rarest(self) -> Repetition:
+        """The repetition below which a run matters nowhere."""
+        bars = [bar for bar in (self.anywhere, self.in_article, self.at_margins) if bar]
+        return Repetition(min(bar.pages for bar in bars), min(bar.share for bar in bars))
+
+
+ROTATING_TEMPLATES = Boilerplate(at_margins=Repetition(pages=3, share=0.01))
 
 
 def extract_main_text(
-    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = 1 << 20
+    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), shard_bytes: int = 2 << 20
 ) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` and ``repeated_blocks``.
 
@@ -90,18 +110,17 @@ def extract_main_text(
             lambda own, their_runs: step(own, their_runs, boilerplate), schema
         )
 
-    nominated = sharded.applyInArrow(
-        lambda own: _nominate(own, boilerplate), "host BIGINT, spread BIGINT, run BIGINT"
-    )
-    counted = beside(nominated.distinct(), _count, "host BIGINT, run BIGINT, pages BIGINT")
-    totals = counted.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
-    runs = totals.join(shards.groups, "host").where(F.col("pages") >= _bar(boilerplate.anywhere))
-    schema = f"{read.select('page_id', 'url', 'text').schema.toDDL()}, repeated_blocks BIGINT"
-    return beside(runs.withColumn("article_bar", _bar(boilerplate.in_article)), _strip, schema)
-
+    def reaching(counts: DataFrame, bar: Repetition) -> DataFrame:
+        """The runs whose counts add up to so many of their host's pages."""
+        totals = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
+        needed = F.greatest(F.lit(bar.pages), bar.share * F.col("members"))
+        return totals.join(shards.groups.drop("weight"), "host").where(F.col("pages") >= needed)
 
-def _bar(repetition: Repetition) -> Column:
-    return F.greatest(F.lit(repetition.pages), repetition.share * F.col("members"))
+    rarest = boilerplate.rarest
+    nominated = sharded.applyInArrow(lambda own: _nominate(own, boilerplate), _RUN_COUNTS)
+    counted = beside(reaching(nominated, Repetition(1, rarest.share / 2)), _count, _RUN_COUNTS)
+    schema = f"{read.select('page_id', 'url', 'text').schema.toDDL()}, repeated_blocks BIGINT"
+    return beside(reaching(counted, rarest), _strip, schema)
 
 
 def _read(sources: pa.Array) -> list[list]:
@@ -137,7 +156,7 @@ def suffix_array(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _nominate(pages: pa.Table, rule: Boilerplate) -> pa.Table:
-    """The runs that are on enough of their host's pages in this shard."""
+    """The runs that are on enough of their host's pages in this shard, and on how many."""
     streams = _streams(pages)
     starts, intervals = suffix_array(streams.values, rule.run_tokens)
     page_of = streams.owners[starts]
@@ -148,12 +167,14 @@ def _nominate(pages: pa.Table, rule: Boilerplate) -> pa.Table:
     on_pages, page = np.add.reduceat(is_new_page, firsts), page_of[firsts]
 
     _, host_of, sizes = np.unique(pages["host"], return_inverse=True, return_counts=True)
-    at_least = np.where(pages["spread"].to_numpy() > 1, 1, rule.anywhere.pages)
-    chosen = on_pages >= np.maximum(rule.anywhere.share * sizes[host_of], at_least)[page]
+    is_cut, present = pages["spread"].to_numpy() > 1, sizes[host_of]
+    over_half = np.floor(rule.rarest.share / 2 * present) + 1
+    chosen = on_pages >= np.where(is_cut, over_half, rule.rarest.of(present))[page]
     lengths = np.full(chosen.sum(), rule.run_tokens)
     runs = Ragged(streams.values[ranges(starts[firsts][chosen], lengths)], offsets_of(lengths))
     hashes = ngrams(runs, rule.run_tokens).values.view(np.int64)
-    return pages.select(["host", "spread"]).take(page[chosen]).append_column("run", [hashes])
+    hosts = pages["host"].take(page[chosen])
+    return pa.table({"host": hosts, "run": hashes, "pages": on_pages[chosen]})
 
 
 def _occurrences(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> Ragged:
@@ -171,25 +192,37 @@ def _count(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
 
 def _strip(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
     runs = runs.sort_by("run")
-    on_pages, article_bar = (np.append(runs[name], 0) for name in ("pages", "article_bar"))
+    on_pages, host_pages = (np.append(runs[name], 0) for name in ("pages", "members"))
     texts, counts = [], []
     rows = pages["text"].to_pylist(), pages["zones"].to_pylist(), _occurrences(pages, runs, rule)
     for text, zones, found in zip(*rows, strict=True):
         blocks = text.split("\n") if text else []
         sizes = np.array([block.count(" ") + 1 for block in blocks], int)
         repeats = _block_repeats(sizes, on_pages[found], rule)
-        is_content = np.array([zone != FURNITURE for zone in zones], bool)
-        if ARTICLE in zones:
-            repeats[is_content & (repeats < article_bar[found].max(initial=0))] = 0
-        is_kept = is_content & (repeats == min(repeats[is_content], default=0))
-        if ARTICLE in zones and 2 * sizes[is_kept].sum() < sizes[is_content].sum():
-            is_kept = is_content
+        is_kept = _kept_blocks(zones, sizes, repeats, host_pages[found].max(initial=0), rule)
         texts.append("\n".join(compress(blocks, is_kept)))
         counts.append(np.count_nonzero(repeats[~is_kept]))
     stripped = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return stripped.append_column("repeated_blocks", pa.array(counts, pa.int64()))
 
 
+def _kept_blocks(
+    zones: str, sizes: np.ndarray, repeats: np.ndarray, host_pages: int, rule: Boilerplate
+) -> np.ndarray:
+    """Which of a page's blocks make up its main text."""
+    is_content = np.array([zone != FURNITURE for zone in zones], bool)
+    bar = rule.in_article if ARTICLE in zones else rule.anywhere
+    as_template = np.where(repeats >= bar.of(host_pages), repeats, 0)
+    is_own = is_content & (as_template == min(as_template[is_content], default=0))
+    if ARTICLE in zones:
+        whole, core = is_content, is_own
+    else:
+        is_unique = is_own & (repeats == 0)
+        is_within = (np.cumsum(is_unique) > 0) & (np.cumsum(is_unique[::-1])[::-1] > 0)
+        whole, core = is_own, is_own & is_within
+    return core if 2 * sizes[core].sum() >= sizes[whole].sum() else whole
+
+
 def _block_repeats(sizes: np.ndarray, of_run: np.ndarray, rule: Boilerplate) -> np.ndarray:
     """On how many pages each block is repeated: on as many as the required share of its words."""
     of_token = np.zeros(sizes.sum() + len(sizes) + 1, np.int64)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.llm import bpe
-from sluiceway.llm.extraction import extract_main_text
+from sluiceway.llm.extraction import ROTATING_TEMPLATES, extract_main_text
 from sluiceway.llm.fingerprints import fingerprint, rank_entropies
 from sluiceway.llm.importance import fit_log_ratios, resample
 from sluiceway.llm.labelled import examples, is_held_out, training_labels
@@ -72,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length in code points."""
-    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), ROTATING_TEMPLATES)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "repeated_blocks")
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from sluiceway.llm.extraction import extract_main_text, suffix_array
+from sluiceway.llm.extraction import ROTATING_TEMPLATES, extract_main_text, suffix_array
 from sluiceway.llm.markup import FURNITURE, read_blocks
 from sluiceway.llm.queries import page_texts
 from sluiceway.llm.tables import CORPUS_SCHEMAS
@@ -73,6 +73,22 @@ def test_what_a_host_repeats_is_removed(spark, shard_bytes):
     assert rows_of(extracted, "page_id", "text", "repeated_blocks") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 2 << 20, 1 << 16], ids=["whole", "two", "many"])
+def test_rotating_adverts_go_from_the_margins_only(spark, shard_bytes):
+    rows, expected = [], []
+    for number in range(1000):
+        # Each advert is on exactly 1% of the pages, and the closing passage on one page fewer.
+        advert, quote, closing = prose(5000 + number % 100, 8), prose(1, 20), prose(2, 20)
+        blocks = [prose(10 + number, 30), quote, prose(2000 + number, 30), closing]
+        blocks = blocks[: 4 if number < 9 else 3 if number < 200 else 1]
+        is_copy = number >= 950
+        shown = [advert, *([prose(3), prose(4, 30)] if is_copy else blocks)]
+        rows.append((number, "//host.invalid", "".join(f"<div>{each}</div>" for each in shown)))
+        expected.append((number, "\n".join(shown if is_copy else blocks), int(not is_copy)))
+    extracted = extract_main_text(pages_of(spark, rows), ROTATING_TEMPLATES, shard_bytes)
+    assert rows_of(extracted, "page_id", "text", "repeated_blocks") == expected
+
+
 def test_articles_keep_what_they_quote_or_copy(spark):
     quote, plea = prose(1, 60), "Support our work with a small gift"
     texts = [("one", [prose(10 + n, 200), *[quote] * (n < 15)], [plea]) for n in range(20)]
