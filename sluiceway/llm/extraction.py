@@ -95,7 +95,10 @@ def extract_main_text(
     host = F.when(has_host, F.xxhash64(name)).otherwise(F.xxhash64("page_id", "url", "html"))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     weight = F.greatest(F.octet_length("html"), F.lit(_MIN_WEIGHT))
-    shards = Shards.plan(hosted, "host", weight, shard_bytes, _MIN_PAGES_PER_SHARD)
+    rarest = boilerplate.rarest
+    # In a smaller piece, one page could be over half the share, and every run would be nominated.
+    min_pages = max(_MIN_PAGES_PER_SHARD, round(3 / rarest.share) if rarest.share else 0)
+    shards = Shards.plan(hosted, "host", weight, shard_bytes, min_pages)
     shard = shards.of_member(F.xxhash64("page_id", "url"))
     placed = shards.with_spread(hosted).withColumn("shard", shard)
     keep = placed.drop("html").columns
@@ -116,7 +119,6 @@ def extract_main_text(
         needed = F.greatest(F.lit(bar.pages), bar.share * F.col("members"))
         return totals.join(shards.groups.drop("weight"), "host").where(F.col("pages") >= needed)
 
-    rarest = boilerplate.rarest
     nominated = sharded.applyInArrow(lambda own: _nominate(own, boilerplate), _RUN_COUNTS)
     counted = beside(reaching(nominated, Repetition(1, rarest.share / 2)), _count, _RUN_COUNTS)
     schema = f"{read.select('page_id', 'url', 'text').schema.toDDL()}, repeated_blocks BIGINT"

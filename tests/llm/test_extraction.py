@@ -73,7 +73,7 @@ def test_what_a_host_repeats_is_removed(spark, shard_bytes):
     assert rows_of(extracted, "page_id", "text", "repeated_blocks") == expected
 
 
-@pytest.mark.parametrize("shard_bytes", [8 << 20, 2 << 20, 1 << 16], ids=["whole", "two", "many"])
+@pytest.mark.parametrize("shard_bytes", [8 << 20, 2 << 20, 1 << 16], ids=["whole", "two", "three"])
 def test_rotating_adverts_go_from_the_margins_only(spark, shard_bytes):
     rows, expected = [], []
     for number in range(1000):
