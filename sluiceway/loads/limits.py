@@ -42,11 +42,12 @@ class LimitTable:
     """Stored limits to which changes can be applied in any order and any number of times.
 
     The table keeps each client and key's winning change, removals too: otherwise an older change
-    that comes in later would bring a removed limit back.
+    that comes in later would bring a removed limit back. A load stores only its own winners, which
+    meet the earlier ones when the table is read or now and then rewritten.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._winners = Versions(folder / "limits", LIMIT_CHANGES, keep=_VERSIONS_KEPT)
+        self._winners = Versions(folder / "limits", LIMIT_CHANGES, _VERSIONS_KEPT, _winners)
         self._quarantine = folder / "quarantine"
 
     def apply(self, changes: DataFrame) -> None:
@@ -57,12 +58,11 @@ class LimitTable:
             .distinct()
             .join(self.quarantined(), "change_id", "anti")
         )
-        winners = _winners(self._winners.current().unionByName(changes))
         version = max(self._winners.numbers(), default=-1) + 1
         run_together(
             changes.sparkSession,
             lambda: self._quarantine.next_part("load").publish(invalid),
-            lambda: self._winners.publish(version, winners),
+            lambda: self._winners.publish_changes(version, _winners(changes)),
         )
 
     def limits(self) -> DataFrame:

@@ -106,6 +106,16 @@ def test_limit_changes_apply_once_and_in_any_order(spark, folder):
     ]
 
 
+def test_a_small_load_of_limits_stores_only_its_own_changes(spark, folder):
+    first = [(n, f"client {n}", "global", 5, 1000, False, instant(0)) for n in range(100)]
+    removal = (100, "client 0", "global", None, None, True, instant(1))
+    for changes in (first, [removal]):
+        LimitTable(folder).apply(frame(spark, changes, LIMIT_CHANGES))
+
+    assert (folder / "limits").part("version", 1).read(LIMIT_CHANGES).count() == 1
+    assert rows_of(LimitTable(folder).limits(), "change_id") == [(n,) for n in range(1, 100)]
+
+
 def test_overlapping_loads_ingest_each_record_once(spark, folder):
     # The payload that is no UTF-8 is made up for the test.
     records = [
