@@ -47,7 +47,7 @@ def with_ranges(rows: DataFrame, number: str) -> DataFrame:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each key. Keys must not be null.
 

@@ -6,37 +6,35 @@ cut into blocks of equally many words. The mix has one slot for each block. Slot
 weights; a source's first slot takes its first block, and so on. The points lie on a grid with one
 place per slot, so every source gets exactly its blocks, and any stretch of the mix holds the
 sources in nearly their target proportions.
+
+The sources are a table like any other, so there may be as many as a crawl has domains.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import column
-from sluiceway.llm.layout import PART, constant, part_count, with_bucket, with_total_before
-from sluiceway.sources.scratch import materialize
-
-# Sources are weighed one by one, and their table is broadcast.
-MAX_SOURCES = 100_000
+from sluiceway.llm.layout import PART, part_count, with_total_before
+from sluiceway.operators.joins import with_lookup
+from sluiceway.session import shuffle_partitions
+from sluiceway.sources.scratch import materialize, materialize_result
 
-# Takes the sources in code point order, with None last, and gives the weight of each.
-Weigher = Callable[[Sequence[str | None]], Sequence[float]]
+# Gives a source's weight from its name and its place in code point order, from 0 with null last.
+Weigher = Callable[[Column, Column], Column]
 
-_SOURCES_TYPE = """ARRAY<STRUCT<
-    name: STRING, source_no: INT, source_size: BIGINT, target: DOUBLE, quota: BIGINT
->>"""
+# A large source's places on the grid are dealt out to tasks in runs of this length.
+_RUN_POINTS = 1 << 16
 
 
 def repeating(*weights: float) -> Weigher:
     """Give the sources these weights in turn."""
-    return lambda sources: list(islice(cycle(weights), len(sources)))
+    return lambda _name, place: F.lit(list(weights))[(place % len(weights)).cast("int")]
 
 
 def _size() -> Column:
@@ -45,15 +43,22 @@ def _size() -> Column:
     return F.coalesce(words, F.lit(0)).cast("long").alias("size")
 
 
-def capped_shares(total: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[Fraction]:
-    """Share a total by weight. What exceeds a cap goes to the others, as far as they have room."""
-    shares = [Fraction(0)] * len(caps)
-    exact = {place: Fraction(weight) for place, weight in enumerate(weights) if weight > 0}
-    weight_left = sum(exact.values())
-    for place in sorted(exact, key=lambda place: caps[place] / exact[place]):
-        shares[place] = min(total * exact[place] / weight_left, Fraction(caps[place]))
-        total, weight_left = total - shares[place], weight_left - exact[place]
-    return shares
+def capped_share(rows: DataFrame, total: float, weight: Column, cap: Column) -> Column:
+    """Each row's share of a total by weight. What exceeds a cap goes to the rows that have room.
+
+    The excess is reshared, by one aggregate each time, until no further row reaches its cap. A
+    weight that is null or negative counts as 0.
+    """
+    weight = F.greatest(weight.cast("double"), F.lit(0.0))
+    share, full_before = F.lit(0.0), -1
+    while True:
+        is_full = share >= cap
+        full, given, weight_left = rows.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight))
+        ).first()
+        if full <= full_before or not weight_left:
+            return F.least(share, cap)
+        share, full_before = (total - (given or 0)) * weight / weight_left, full
 
 
 def golden_step(slots: int) -> int:
@@ -82,11 +87,12 @@ class Mix:
     """A planned mix. Only ids and sizes are shuffled to make it, never texts.
 
     ``documents`` has each input row's ``doc_id``, ``size``, its source's figures, and its ``start``
-    among the source's words. ``quotas`` are the sources' targets in whole words.
+    among the source's words. In ``sources``, the ``quota`` is the target in whole words, and a
+    source owns as many places of the grid as it has ``blocks``, from its ``first_point`` on.
     """
 
     documents: DataFrame
-    quotas: tuple[int, ...]
+    sources: DataFrame
     block_words: int
 
     @classmethod
@@ -107,39 +113,39 @@ class Mix:
         """
         if share < 0 or max_epochs < 1 or block_words < 1:
             raise ValueError("a mix needs a share of at least 0, an epoch and a block size")
-        sized = materialize(docs.select("doc_id", "source", _size()))
-        sizes = _source_sizes(sized)
-        caps = [max_epochs * size for size in sizes.values()]
-        targets = capped_shares(Fraction(share) * sum(sizes.values()), weigh(list(sizes)), caps)
-        sources = [
-            {"name": name, "source_no": number, "source_size": sizes[name]}
-            | {"target": float(target), "quota": round(target)}
-            for number, (name, target) in enumerate(zip(sizes, targets, strict=True))
-        ]
         spark = docs.sparkSession
-        table = spark.range(1, numPartitions=1).select(F.inline(constant(sources, _SOURCES_TYPE)))
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 2)
-        drawn = (
-            sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
-            .withColumn("draw", draw)
-            .withColumn(PART, _whole(F.col("draw"), 2**62 // part_count(spark)))
+        sized = materialize(docs.select("doc_id", "source", _size()))
+        sources = materialize_result(
+            spark, lambda: _with_targets(_numbered(sized), weigh, share, max_epochs, block_words)
         )
+        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 2)
+        figures = sources.drop("blocks", "first_point")
+        drawn = with_lookup(sized.withColumn("draw", draw), figures, ["source"], spread_by="draw")
+        ranged = drawn.withColumn(PART, _whole(F.col("draw"), 2**62 // part_count(spark)))
         order = ["draw", "doc_id", "size"]
-        placed = with_total_before(drawn, "start", F.col("size"), ["source_no"], order)
-        documents = materialize(placed.drop("name", "draw", PART))
-        return cls(documents, tuple(map(round, targets)), block_words)
+        placed = with_total_before(ranged, "start", F.col("size"), ["source_no"], order)
+        return cls(materialize(placed.drop("draw", PART)), sources, block_words)
 
     def schedule(self) -> DataFrame:
         """For each ``slot``, the ``source_no`` that fills it and that source's ``block``."""
-        spark = self.documents.sparkSession
-        bounds = list(accumulate(-(-quota // self.block_words) for quota in self.quotas))
-        slots = max(bounds, default=0)
+        spark = self.sources.sparkSession
+        slots = self.sources.agg(F.sum("blocks")).first()[0] or 0
         point = F.col("slot").cast("decimal(19,0)") * golden_step(slots) % max(slots, 1)
-        numbered = spark.range(slots).toDF("slot")
-        assigned = with_bucket(numbered, "source_no", point, bounds, "BIGINT")
+        points = spark.range(slots).toDF("slot").withColumn("point", point.cast("long"))
+        # Spark takes the grid for as small as the table of sources, and would broadcast it.
+        assigned = points.join(self._grid().hint("merge"), "point").drop("point")
         ranged = assigned.withColumn(PART, _whole(F.col("slot"), slots // part_count(spark) + 1))
         return with_total_before(ranged, "block", F.lit(1), ["source_no"], ["slot"]).drop(PART)
 
+    def _grid(self) -> DataFrame:
+        """Each ``point`` of the grid with the ``source_no`` that owns it."""
+        last, run = F.col("first_point") + F.col("blocks") - 1, F.col("run")
+        starts = F.sequence("first_point", last, F.lit(_RUN_POINTS))
+        runs = self.sources.where("blocks > 0").withColumn("run", F.explode(starts))
+        dealt = runs.repartition(shuffle_partitions(runs.sparkSession), run)
+        points = F.sequence(run, F.least(run + _RUN_POINTS - 1, last))
+        return dealt.select("source_no", F.explode(points).alias("point"))
+
     def pieces(self) -> DataFrame:
         """The mix itself, in the order of ``slot`` and ``place``.
 
@@ -189,9 +195,24 @@ class Mix:
         return rows.join(keyed, "key").select(F.inline(F.array_repeat("row", "times")))
 
 
-def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    """The words of each source, in code point order with the null source last."""
-    sizes = sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources cannot be weighed one by one")
-    return dict(sorted(sizes, key=lambda row: (row.source is None, row.source)))
+def _numbered(sized: DataFrame) -> DataFrame:
+    """Each source's size and its ``source_no`` in code point order, which ``PART`` cuts."""
+    by_name = F.col("source").asc_nulls_last()
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # The ranges come from a sample, so they are stored before they are read twice.
+    ranged = materialize(sizes.repartitionByRange(by_name).withColumn(PART, F.spark_partition_id()))
+    return materialize(with_total_before(ranged, "source_no", F.lit(1), [], [by_name]))
+
+
+def _with_targets(
+    sources: DataFrame, weigh: Weigher, share: float, max_epochs: int, block_words: int
+) -> DataFrame:
+    """Add each source's target, and the part of the grid that its blocks take."""
+    size, weight = F.col("source_size"), weigh(F.col("source"), F.col("source_no"))
+    total = share * (sources.agg(F.sum(size)).first()[0] or 0)
+    targeted = (
+        sources.withColumn("target", capped_share(sources, total, weight, max_epochs * size))
+        .withColumn("quota", F.rint("target").cast("long"))
+        .withColumn("blocks", _whole(F.col("quota") + block_words - 1, block_words))
+    )
+    return with_total_before(targeted, "first_point", F.col("blocks"), [], ["source_no"]).drop(PART)

@@ -1,16 +1,17 @@
 import math
 from collections import Counter
-from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluiceway.llm.mixing import Mix, capped_shares, golden_step, repeating
+from sluiceway.llm.mixing import Mix, capped_share, golden_step, repeating
 from sluiceway.llm.queries import source_mix
+from sluiceway.operators.slices import MIN_HEAVY_ROWS_SETTING
 from sluiceway.session import session_settings
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored
 from tests.support.brute_force import grouped
-from tests.support.frames import in_order, rows_of
+from tests.support.frames import frame, in_order, rows_of
 
 WEIGHTS = repeating(5, 2, 1)
 SOURCES = ["b"] * 20 + ["é", "Z", None, None, None]
@@ -23,8 +24,8 @@ def reshared_targets(sizes):
     capped = {}
     while True:
         free = {name: weight for name, weight in weights.items() if name not in capped}
-        rest = sum(sizes.values()) - sum(capped.values())
-        targets = {name: rest * weight / sum(free.values()) for name, weight in free.items()}
+        rest, weight_left = sum(sizes.values()) - sum(capped.values()), sum(free.values())
+        targets = {name: rest * weight / weight_left for name, weight in free.items()}
         above = {name: 3 * sizes[name] for name in free if targets[name] > 3 * sizes[name]}
         if not above:
             return targets | capped
@@ -42,7 +43,7 @@ def assert_meets_targets(usage, rows):
         own = by_source[name]
         assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert all(row.source_size == sizes[name] and row.taken <= 3 * row.size for row in own)
-        assert all(row.target == pytest.approx(target) for row in own)
+        assert all(math.isclose(row.target, target) for row in own)
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 1
 
 
@@ -60,7 +61,41 @@ def test_sample_documents(spark, corpus_dir, sample_texts):
 def test_capped_sources_pass_their_excess_on(mix):
     rows = [(n, text, SOURCES[n % len(SOURCES)]) for n, text in enumerate(TEXTS)]
     assert_meets_targets(mix.usage(), rows)
-    assert capped_shares(Fraction(100), [5, 2, 1, 0], [10, 50, 900, 7]) == [10, 50, 40, 0]
+
+
+@pytest.mark.parametrize(
+    ("total", "shares"), [(100, [10, 50, 40, 0, 0]), (5000, [10, 50, 900, 0, 0]), (0, [0] * 5)]
+)
+def test_shares_stop_at_their_caps(spark, total, shares):
+    given = zip(range(5), [5, 2, 1, 0, None], [10, 50, 900, 7, 7])
+    rows = frame(spark, given, "n INT, weight INT, cap INT")
+    shared = rows.select("n", capped_share(rows, total, rows["weight"], rows["cap"]).alias("share"))
+    assert rows_of(shared) == list(enumerate(shares))
+
+
+def test_very_many_sources_beside_one_with_a_third_of_the_rows(spark):
+    def source_of(n):
+        return "heavy" if n % 3 == 0 else f"site-{n}"
+
+    docs = spark.range(180_000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', int(id % 7)) AS text",
+        "if(id % 3 = 0, 'heavy', concat('site-', id)) AS source",
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        MIN_HEAVY_ROWS_SETTING: "1",
+    }
+    with session_settings(spark, as_if_large):
+        usage = Mix.plan(docs, WEIGHTS).usage()
+        assert_meets_targets(usage, [(n, "w " * (n % 7), source_of(n)) for n in range(180_000)])
+
+
+def test_weights_by_name_and_a_source_with_many_blocks(spark):
+    docs = documents(spark, ["w " * 50_000] * 2, ["books", "web"])
+    mix = Mix.plan(docs, lambda name, _: F.when(name == "web", 3).otherwise(1), block_words=1)
+    assert rows_of(mix.usage(), "source", "taken") == [("books", 25_000), ("web", 75_000)]
 
 
 def test_slots_are_full_and_every_stretch_has_the_target_proportions(mix):
@@ -68,7 +103,7 @@ def test_slots_are_full_and_every_stretch_has_the_target_proportions(mix):
     assert list(slots) == list(range(len(slots)))
     for pieces in slots.values():
         assert [row[1] for row in pieces] == [0, *accumulate(row[2] for row in pieces)][:-1]
-    assert sum(sum(row[2] for row in own) != 10 for own in slots.values()) <= len(mix.quotas)
+    assert sum(sum(row[2] for row in own) != 10 for own in slots.values()) <= len({*SOURCES})
     sources = [pieces[0][3] for pieces in slots.values()]
     for source, total in Counter(sources).items():
         so_far = accumulate(each == source for each in sources)
