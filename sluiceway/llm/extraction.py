@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import map_texts
 from sluiceway.llm.hashing import byte_classes, find, mix, ngrams, tokens
 from sluiceway.llm.layout import Shards
-from sluiceway.llm.markup import ARTICLE, FURNITURE, read_blocks
+from sluiceway.llm.markup import ARTICLE, FURNITURE, Blocks, read_blocks
 from sluiceway.llm.ragged import Ragged, offsets_of, ranges
 
 _WORDS_AND_BREAKS = byte_classes(" ", "\n")
@@ -34,6 +34,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 # A small page counts as so many bytes, which bounds the number of pages in a shard.
 _MIN_WEIGHT = 4096
 _MIN_PAGES_PER_SHARD = 16
+_BLOCKS = "text STRING, zones STRING, shared ARRAY<INT>"
 _RUN_COUNTS = "host BIGINT, run BIGINT, pages BIGINT"
 
 
@@ -58,7 +59,8 @@ class Boilerplate:
 
     Menus and adverts that a host rotates are each on few of its pages. With ``at_margins``, that
     many suffice for the blocks before a page's first unique block and after its last. This spares
-    marked articles, and pages that are mostly such blocks, as copies are.
+    marked articles, the element that sets the unique text apart from the template, if there is one,
+    and pages that are mostly such blocks, as copies are.
     """
 
     run_tokens: int = 5
@@ -102,7 +104,7 @@ def extract_main_text(
     shard = shards.of_member(F.xxhash64("page_id", "url"))
     placed = shards.with_spread(hosted).withColumn("shard", shard)
     keep = placed.drop("html").columns
-    read = map_texts(placed, ["html"], keep, "text STRING, zones STRING", _read)
+    read = map_texts(placed, ["html"], keep, _BLOCKS, _read)
     # All three passes read this one shuffle.
     sharded = read.repartition(shards.tasks, "shard").groupBy("shard")
 
@@ -127,7 +129,8 @@ def extract_main_text(
 
 def _read(sources: pa.Array) -> list[list]:
     found = list(map(read_blocks, sources.to_pylist()))
-    return [["\n".join(blocks) for blocks, _ in found], [zones for _, zones in found]]
+    texts = ["\n".join(page.texts) for page in found]
+    return [texts, [page.zones for page in found], [page.shared for page in found]]
 
 
 def _streams(pages: pa.Table) -> Ragged:
@@ -196,35 +199,48 @@ def _strip(pages: pa.Table, runs: pa.Table, rule: Boilerplate) -> pa.Table:
     runs = runs.sort_by("run")
     on_pages, host_pages = (np.append(runs[name], 0) for name in ("pages", "members"))
     texts, counts = [], []
-    rows = pages["text"].to_pylist(), pages["zones"].to_pylist(), _occurrences(pages, runs, rule)
-    for text, zones, found in zip(*rows, strict=True):
-        blocks = text.split("\n") if text else []
-        sizes = np.array([block.count(" ") + 1 for block in blocks], int)
+    stored = (pages[name].to_pylist() for name in ("text", "zones", "shared"))
+    for text, zones, shared, found in zip(*stored, _occurrences(pages, runs, rule), strict=True):
+        blocks = Blocks(text.split("\n") if text else [], zones, shared)
+        sizes = np.array([block.count(" ") + 1 for block in blocks.texts], int)
         repeats = _block_repeats(sizes, on_pages[found], rule)
-        is_kept = _kept_blocks(zones, sizes, repeats, host_pages[found].max(initial=0), rule)
-        texts.append("\n".join(compress(blocks, is_kept)))
+        is_kept = _kept_blocks(blocks, sizes, repeats, host_pages[found].max(initial=0), rule)
+        texts.append("\n".join(compress(blocks.texts, is_kept)))
         counts.append(np.count_nonzero(repeats[~is_kept]))
     stripped = pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
     return stripped.append_column("repeated_blocks", pa.array(counts, pa.int64()))
 
 
 def _kept_blocks(
-    zones: str, sizes: np.ndarray, repeats: np.ndarray, host_pages: int, rule: Boilerplate
+    blocks: Blocks, sizes: np.ndarray, repeats: np.ndarray, host_pages: int, rule: Boilerplate
 ) -> np.ndarray:
     """Which of a page's blocks make up its main text."""
-    is_content = np.array([zone != FURNITURE for zone in zones], bool)
-    bar = rule.in_article if ARTICLE in zones else rule.anywhere
+    is_content = np.array([zone != FURNITURE for zone in blocks.zones], bool)
+    bar = rule.in_article if ARTICLE in blocks.zones else rule.anywhere
     as_template = np.where(repeats >= bar.of(host_pages), repeats, 0)
     is_own = is_content & (as_template == min(as_template[is_content], default=0))
-    if ARTICLE in zones:
+    if ARTICLE in blocks.zones:
         whole, core = is_content, is_own
     else:
         is_unique = is_own & (repeats == 0)
         is_within = (np.cumsum(is_unique) > 0) & (np.cumsum(is_unique[::-1])[::-1] > 0)
-        whole, core = is_own, is_own & is_within
+        # A block shorter than a run can be unique by its neighbours alone, as in a shuffled menu.
+        is_beside = _element_around(is_unique & (sizes >= rule.run_tokens), blocks.shared)
+        holds_template = is_beside.all() or 2 * (is_beside & ~is_own).sum() > (~is_own).sum()
+        whole, core = is_own, is_own & (is_within if holds_template else is_within | is_beside)
     return core if 2 * sizes[core].sum() >= sizes[whole].sum() else whole
 
 
+def _element_around(is_chosen: np.ndarray, shared: list[int]) -> np.ndarray:
+    """The blocks of the innermost container that holds all the chosen ones, and two at least."""
+    if not is_chosen.any():
+        return is_chosen
+    first, last = np.flatnonzero(is_chosen)[[0, -1]]
+    depth = min(shared[first + 1 : last + 1], default=max(shared[first : first + 2]))
+    elements = np.cumsum(np.less(shared, depth))
+    return elements == elements[first]
+
+
 def _block_repeats(sizes: np.ndarray, of_run: np.ndarray, rule: Boilerplate) -> np.ndarray:
     """On how many pages each block is repeated: on as many as the required share of its words."""
     of_token = np.zeros(sizes.sum() + len(sizes) + 1, np.int64)

@@ -53,9 +53,22 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _UNPARSED}
 
 
+class Blocks(NamedTuple):
+    """A page's blocks in order, with one letter for the zone of each.
+
+    ``shared`` counts the containers that hold both a block and the one before it. Any block element
+    but a paragraph is a container.
+    """
+
+    texts: list[str]
+    zones: str
+    shared: list[int]
+
+
 class _Element(NamedTuple):
     name: str
     block_depth: int
+    containers: int
     is_furniture: bool
     in_article: bool
 
@@ -66,8 +79,10 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self.zones: list[str] = []
+        self.shared: list[int] = []
         self.has_article = False
-        self._stack = [_Element("", 0, False, False)]
+        self._stack = [_Element("", 0, 0, False, False)]
+        self._unclosed = 0
         self._open = Counter()
         self._runs: list[str] = []
         self._furniture: list[str] = []
@@ -83,13 +98,17 @@ class _Page:
     def end_block(self) -> None:
         if self._runs and (block := " ".join("".join(self._runs).split())):
             outside = UNMARKED if self._linked < _MAX_LINK_SHARE * len(block) else FURNITURE
-            self.blocks.append(block)
-            self.zones.append(ARTICLE if self._stack[-1].in_article else outside)
+            self._add_block(block, ARTICLE if self._stack[-1].in_article else outside)
         if self._furniture and (block := " ".join("".join(self._furniture).split())):
-            self.blocks.append(block)
-            self.zones.append(FURNITURE)
+            self._add_block(block, FURNITURE)
         self._runs, self._furniture, self._linked = [], [], 0
 
+    def _add_block(self, block: str, zone: str) -> None:
+        self.blocks.append(block)
+        self.zones.append(zone)
+        self.shared.append(self._unclosed)
+        self._unclosed = self._stack[-1].containers
+
     def start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self.end_block()
@@ -108,7 +127,8 @@ class _Page:
         in_article = parent.in_article or not is_furniture and (is_main or name == "article")
         self.has_article |= in_article
         depth = len(self._stack) if name in _BLOCKS else parent.block_depth
-        self._stack.append(_Element(name, depth, is_furniture, in_article))
+        containers = parent.containers + (name in _BLOCKS and name != "p")
+        self._stack.append(_Element(name, depth, containers, is_furniture, in_article))
         self._open[name] += 1
 
     def end(self, name: str) -> None:
@@ -117,6 +137,7 @@ class _Page:
         still_open = self._open[name] - 1
         while self._open[name] > max(still_open, 0):
             self._open[self._stack.pop().name] -= 1
+        self._unclosed = min(self._unclosed, self._stack[-1].containers)
 
 
 def _decoded(text: str) -> str:
@@ -139,8 +160,8 @@ def _is_furniture(name: str, given: dict[str, str], in_article: bool) -> bool:
     return False
 
 
-def read_blocks(source: str) -> tuple[list[str], str]:
-    """A page's blocks in order, without scripts and styles, and one letter for the zone of each.
+def read_blocks(source: str) -> Blocks:
+    """A page's blocks, without scripts and styles.
 
     If there is an ``article`` or ``main`` element, all outside it is furniture. Any string can be
     read: unclosed elements end with their parent, and stray end tags are skipped.
@@ -162,4 +183,6 @@ def read_blocks(source: str) -> tuple[list[str], str]:
     page.add_text(source[done:])
     page.end_block()
     zones = "".join(page.zones)
-    return page.blocks, zones.replace(UNMARKED, FURNITURE) if page.has_article else zones
+    if page.has_article:
+        zones = zones.replace(UNMARKED, FURNITURE)
+    return Blocks(page.blocks, zones, page.shared)

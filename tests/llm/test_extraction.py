@@ -42,7 +42,7 @@ def unmarked(site, number, *blocks):
 
 @pytest.mark.parametrize("source", BLOCKS, ids=range(len(BLOCKS)))
 def test_markup(source):
-    kept = [block for block, zone in zip(*read_blocks(source)) if zone != FURNITURE]
+    kept = [block for block, zone, _ in zip(*read_blocks(source)) if zone != FURNITURE]
     assert kept == BLOCKS[source]
 
 
@@ -89,6 +89,24 @@ def test_rotating_adverts_go_from_the_margins_only(spark, shard_bytes):
     assert rows_of(extracted, "page_id", "text", "repeated_blocks") == expected
 
 
+def test_shared_passages_stay_in_the_element_of_the_unique_text(spark):
+    rows, expected = [], []
+    for number in range(60):
+        advert, opening, closing = prose(500 + number % 6, 8), prose(11, 20), prose(12, 20)
+        blocks = [opening] * (number % 4 == 0) + [prose(100 + number, 60)]
+        blocks += [prose(200 + number)] * (number % 2) + [closing] * (number % 5 == 0)
+        source = unmarked(1, number, advert, "<p>" + "<p>".join(blocks), advert)
+        rows.append((number, "//host.invalid", source))
+        expected.append((number, "\n".join(blocks)))
+    extracted = extract_main_text(pages_of(spark, rows), ROTATING_TEMPLATES)
+    assert rows_of(extracted, "page_id", "text") == expected
+
+
+def test_blocks_count_the_containers_that_they_share():
+    source = "<div>a</div><div><h1>b</h1><p><b>c<br>d<ul><li>e<li>f</ul></div>g"
+    assert read_blocks(source).shared == [0, 0, 1, 1, 1, 2, 0]
+
+
 def test_articles_keep_what_they_quote_or_copy(spark):
     quote, plea = prose(1, 60), "Support our work with a small gift"
     texts = [("one", [prose(10 + n, 200), *[quote] * (n < 15)], [plea]) for n in range(20)]
