@@ -1,11 +1,12 @@
 """License notices, found by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it holds at least a given share of the template's distinct words, in
-any order. Words are ordered by their frequency in the whole corpus, rarest first. A matching block
-must then hold one of the template's first few words, so only those are indexed, and the length and
-positional filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008),
-prune the candidates before their overlap is counted. It all runs in Spark's own functions, and no
-text is shuffled.
+A text matches a template where a window of consecutive words holds at least a given share of the
+template's distinct words, in any order. Blocks overlap so that every window lies within one. Words
+are ordered by their frequency in the whole corpus, rarest first. A matching block must then hold
+one of the template's first few words, so only those are indexed, and the length and positional
+filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), prune the
+candidates before the overlap of their windows is counted. It all runs in Spark's own functions, and
+no text is shuffled.
 """
 
 from __future__ import annotations
@@ -74,14 +75,18 @@ def scan_licenses(
     containment: float = 0.85,
     stride: int = 16,
     text: str = "text",
+    inserted: int = 16,
 ) -> DataFrame:
     """One row per input row with the licenses that its text mentions.
 
     Texts are lower-cased in A-Z and split into words of letters, digits and non-ASCII characters.
-    A block begins every ``stride`` words and overlaps the next by the longest template, so every
-    run of that many words lies within a block. Besides ``doc_id`` and ``n_words``, the columns are:
+    A match may span as many words as the longest template has and ``inserted`` more, since notices
+    put words of their own between a template's. A window of that span begins at every word, so the
+    labels and the score depend neither on where a notice stands nor on ``stride``, the number of
+    windows in a block. Besides ``doc_id`` and ``n_words``, the columns are:
 
-    - ``matches``: each matching block's first word, the template's label and the share it holds;
+    - ``matches``: each matching block's first word, the template's label and the share that the
+      block's best window holds;
     - ``labels`` and ``score``: their distinct labels, sorted and comma-joined, and the best share;
     - ``n_base``, ``first_word``, ``last_word`` and ``base_labels``: the number of places where a
       base template stands word for word, their least and greatest start, and their labels.
@@ -91,6 +96,8 @@ def scan_licenses(
     """
     if not (0 < containment <= 1 and stride > 0 and templates and all(t.words for t in templates)):
         raise ValueError("a scan needs templates with words, a share in (0, 1] and a stride")
+    if inserted < 0:
+        raise ValueError("the number of inserted words cannot be negative")
     lowered = F.translate(column(text), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
     worded = docs.select("doc_id", F.xxhash64(column(text)).alias("digest"), words.alias("words"))
@@ -98,10 +105,10 @@ def scan_licenses(
     index = docs.sparkSession.range(1, numPartitions=1).select(
         F.inline(constant(_prefix_index(templates, rarest_first, containment), _INDEX_TYPE))
     )
-    width = stride + max(len(template.words) for template in templates) - 1
-    probed = _probes(worded, stride, width).join(F.broadcast(index), "token", "left")
+    span = max(len(template.words) for template in templates) + inserted
+    probed = _probes(worded, stride, stride + span - 1).join(F.broadcast(index), "token", "left")
     candidates = probed.where(F.col("token").isNull() | F.col("label").isNotNull())
-    return _per_document(_verify(candidates, rarest_first), stride)
+    return _per_document(_with_share(_verify(candidates, rarest_first), stride, span), stride)
 
 
 def _by_frequency(worded: DataFrame, templates: Sequence[Template]) -> list[str]:
@@ -143,7 +150,7 @@ def _probes(worded: DataFrame, stride: int, width: int) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, rarest_first: list[str]) -> DataFrame:
-    """Each matching pair of a block and a template once, with the ``share`` that it holds."""
+    """Each pair of a template and a block that holds enough of its words, once."""
     token, needed = F.col("token"), F.col("needed")
     held = F.array_intersect(constant(rarest_first, "ARRAY<STRING>"), F.col("block"))
     is_long_enough = F.size(held) >= needed
@@ -153,8 +160,18 @@ def _verify(candidates: DataFrame, rarest_first: list[str]) -> DataFrame:
     is_first_probe = F.array_position("block", token) == F.col("probe_no") + 1
     is_match = (F.size(shared) >= needed) & (F.get(shared, 0) == token)
     verified = token.isNull() | is_first_probe & is_long_enough & can_reach & is_match
-    share = F.when(token.isNotNull(), F.size(shared) / F.size("wanted"))
-    return candidates.where(verified).withColumn("share", share)
+    return candidates.where(verified)
+
+
+def _with_share(pairs: DataFrame, stride: int, span: int) -> DataFrame:
+    """Add the ``share`` of the template in the block's best window, or null if it is too small."""
+    overlaps = F.transform(
+        F.sequence(F.lit(1), F.lit(stride)),
+        lambda first: F.size(F.array_intersect("wanted", F.slice("block", first, span))),
+    )
+    best = F.array_max(F.filter(overlaps, lambda overlap: overlap >= F.col("needed")))
+    # A filter on the share would be pushed down to the probes and keep them from being compiled.
+    return pairs.withColumn("share", F.when(F.col("token").isNotNull(), best / F.size("wanted")))
 
 
 def _per_document(pairs: DataFrame, stride: int) -> DataFrame:
@@ -165,14 +182,15 @@ def _per_document(pairs: DataFrame, stride: int) -> DataFrame:
         lambda place: F.slice("block", place + 1, F.size("phrase")) == F.col("phrase"),
     )
     placed = pairs.withColumn("places", F.when(F.col("is_base"), verbatim).otherwise(F.array()))
-    match = F.when(F.col("token").isNotNull(), F.struct(start.alias("start"), "label", "share"))
+    is_match = F.col("share").isNotNull()
+    match = F.when(is_match, F.struct(start.alias("start"), "label", "share"))
     found = placed.groupBy("doc_id", "digest", "n_words").agg(
         F.count_if(F.col("token").isNull()).alias("copies"),
         F.sum(F.size("places")).alias("n_places"),
         F.min(start + F.array_min("places")).alias("first_word"),
         F.max(start + F.array_max("places")).alias("last_word"),
         _joined(F.when(F.size("places") > 0, F.col("label"))).alias("base_labels"),
-        _joined(F.col("label")).alias("labels"),
+        _joined(F.when(is_match, F.col("label"))).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
         F.sort_array(F.collect_set(match)).alias("matches"),
     )

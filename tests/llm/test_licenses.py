@@ -15,11 +15,12 @@ def words_of(text):
 
 def every_block_against_every_template(text, templates=TEMPLATES, percent=85, stride=16):
     words, phrases = words_of(text), [(each, words_of(each.text)) for each in templates]
-    width = stride + max(len(phrase) for _, phrase in phrases) - 1
+    span = max(len(phrase) for _, phrase in phrases) + 16
+    windows = [set(words[first : first + span]) for first in range(len(words))]
     matches, places = set(), []
     for template, phrase in phrases:
         for start in range(0, len(words), stride):
-            shared = len(set(phrase) & set(words[start : start + width]))
+            shared = max(map(len, map(set(phrase).intersection, windows[start : start + stride])))
             if 100 * shared >= percent * len(set(phrase)):
                 matches.add((start, template.label, shared / len(set(phrase))))
         if template.is_base:
@@ -73,6 +74,21 @@ def test_odd_rows_and_notices_at_every_offset(spark):
     assert scanned(docs) == in_order((n, *every_block_against_every_template(t)) for n, t in rows)
 
 
+@pytest.mark.parametrize("version", [2, 3])
+def test_the_standard_gpl_header_is_found_at_every_offset(spark, version):
+    header = "GNU General Public License as published by the Free Software Foundation; either"
+    texts = [f"{'x ' * n}{header} version {version}{' x' * 40}" for n in range(32)]
+    found = scan_licenses(documents(spark, texts))
+    assert rows_of(found, "labels", "score") == [(f"gpl-{version}", 1.0)] * len(texts)
+
+
+@pytest.mark.parametrize(("spread", "expected"), [(29, ("gpl-2", 1.0)), (30, ("", 0.0))])
+def test_a_match_may_span_equally_many_words_at_every_offset(spark, spread, expected):
+    notice = f"GNU General Public License {'x ' * (spread - 6)}version 2"
+    found = scan_licenses(documents(spark, ["x " * n + notice for n in range(32)]))
+    assert rows_of(found, "labels", "score") == [expected] * 32
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scanned(documents(spark, [])) == []
 
