@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import map_texts
 from sluiceway.llm.hashing import byte_classes, find, mix, ngrams, tokens
 from sluiceway.llm.layout import Shards
-from sluiceway.llm.markup import ARTICLE, FURNITURE, Blocks, read_blocks
+from sluiceway.llm.markup import ARTICLE, FURNITURE, MAIN, Blocks, read_blocks
 from sluiceway.llm.ragged import Ragged, offsets_of, ranges
 
 _WORDS_AND_BREAKS = byte_classes(" ", "\n")
@@ -54,13 +54,14 @@ class Repetition:
 class Boilerplate:
     """A block is boilerplate if ``coverage`` of its words lie in repeated runs of ``run_tokens``.
 
-    Articles quote and copy each other, so within a marked article a run must be on nearly all of
-    the host's pages, and the article must be mostly something else.
+    Articles quote and copy each other, so within an ``article`` element a run must be on nearly all
+    of the host's pages, and the article must be mostly something else. The rest of a ``main``
+    element is held to ``anywhere``, like a page without either.
 
     Menus and adverts that a host rotates are each on few of its pages. With ``at_margins``, that
     many suffice for the blocks before a page's first unique block and after its last. This spares
-    marked articles, the element that sets the unique text apart from the template, if there is one,
-    and pages that are mostly such blocks, as copies are.
+    ``article`` and ``main`` elements, the element that sets the unique text apart from the
+    template, if there is one, and pages that are mostly such blocks, as copies are.
     """
 
     run_tokens: int = 5
@@ -216,19 +217,20 @@ def _kept_blocks(
 ) -> np.ndarray:
     """Which of a page's blocks make up its main text."""
     is_content = np.array([zone != FURNITURE for zone in blocks.zones], bool)
-    bar = rule.in_article if ARTICLE in blocks.zones else rule.anywhere
-    as_template = np.where(repeats >= bar.of(host_pages), repeats, 0)
+    in_article = np.array([zone == ARTICLE for zone in blocks.zones], bool)
+    bars = np.where(in_article, rule.in_article.of(host_pages), rule.anywhere.of(host_pages))
+    as_template = np.where(repeats >= bars, repeats, 0)
     is_own = is_content & (as_template == min(as_template[is_content], default=0))
-    if ARTICLE in blocks.zones:
-        whole, core = is_content, is_own
-    else:
-        is_unique = is_own & (repeats == 0)
-        is_within = (np.cumsum(is_unique) > 0) & (np.cumsum(is_unique[::-1])[::-1] > 0)
-        # A block shorter than a run can be unique by its neighbours alone, as in a shuffled menu.
-        is_beside = _element_around(is_unique & (sizes >= rule.run_tokens), blocks.shared)
-        holds_template = is_beside.all() or 2 * (is_beside & ~is_own).sum() > (~is_own).sum()
-        whole, core = is_own, is_own & (is_within if holds_template else is_within | is_beside)
-    return core if 2 * sizes[core].sum() >= sizes[whole].sum() else whole
+    if ARTICLE in blocks.zones or MAIN in blocks.zones:
+        is_copy = 2 * sizes[in_article & is_own].sum() < sizes[in_article].sum()
+        return is_own | in_article if is_copy else is_own
+    is_unique = is_own & (repeats == 0)
+    is_within = (np.cumsum(is_unique) > 0) & (np.cumsum(is_unique[::-1])[::-1] > 0)
+    # A block shorter than a run can be unique by its neighbours alone, as in a shuffled menu.
+    is_beside = _element_around(is_unique & (sizes >= rule.run_tokens), blocks.shared)
+    holds_template = is_beside.all() or 2 * (is_beside & ~is_own).sum() > (~is_own).sum()
+    core = is_own & (is_within if holds_template else is_within | is_beside)
+    return core if 2 * sizes[core].sum() >= sizes[is_own].sum() else is_own
 
 
 def _element_around(is_chosen: np.ndarray, shared: list[int]) -> np.ndarray:

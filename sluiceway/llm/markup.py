@@ -38,8 +38,9 @@ _LAYOUT_WORDS = _names("category has layout no tag with without")
 
 _MAX_LINK_SHARE = 0.7
 
-# Where a block stands: in a marked article, in what surrounds one, or where markup doesn't tell.
-ARTICLE, FURNITURE, UNMARKED = "a", "f", "u"
+# Where a block stands: in an article, elsewhere in the main element, in what surrounds those, or
+# where markup doesn't tell.
+ARTICLE, MAIN, FURNITURE, UNMARKED = "a", "m", "f", "u"
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
@@ -70,7 +71,7 @@ class _Element(NamedTuple):
     block_depth: int
     containers: int
     is_furniture: bool
-    in_article: bool
+    zone: str
 
 
 class _Page:
@@ -80,8 +81,8 @@ class _Page:
         self.blocks: list[str] = []
         self.zones: list[str] = []
         self.shared: list[int] = []
-        self.has_article = False
-        self._stack = [_Element("", 0, 0, False, False)]
+        self.is_marked = False
+        self._stack = [_Element("", 0, 0, False, UNMARKED)]
         self._unclosed = 0
         self._open = Counter()
         self._runs: list[str] = []
@@ -97,8 +98,8 @@ class _Page:
 
     def end_block(self) -> None:
         if self._runs and (block := " ".join("".join(self._runs).split())):
-            outside = UNMARKED if self._linked < _MAX_LINK_SHARE * len(block) else FURNITURE
-            self._add_block(block, ARTICLE if self._stack[-1].in_article else outside)
+            zone, is_linked = self._stack[-1].zone, self._linked >= _MAX_LINK_SHARE * len(block)
+            self._add_block(block, FURNITURE if zone == UNMARKED and is_linked else zone)
         if self._furniture and (block := " ".join("".join(self._furniture).split())):
             self._add_block(block, FURNITURE)
         self._runs, self._furniture, self._linked = [], [], 0
@@ -122,13 +123,15 @@ class _Page:
         given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         is_main = name == "main" or name in _BLOCKS and given.get("role") == "main"
         is_furniture = not is_main and (
-            parent.is_furniture or _is_furniture(name, given, parent.in_article)
+            parent.is_furniture or _is_furniture(name, given, parent.zone != UNMARKED)
         )
-        in_article = parent.in_article or not is_furniture and (is_main or name == "article")
-        self.has_article |= in_article
+        zone = MAIN if is_main and parent.zone == UNMARKED else parent.zone
+        if name == "article" and not is_furniture:
+            zone = ARTICLE
+        self.is_marked |= zone != UNMARKED
         depth = len(self._stack) if name in _BLOCKS else parent.block_depth
         containers = parent.containers + (name in _BLOCKS and name != "p")
-        self._stack.append(_Element(name, depth, containers, is_furniture, in_article))
+        self._stack.append(_Element(name, depth, containers, is_furniture, zone))
         self._open[name] += 1
 
     def end(self, name: str) -> None:
@@ -145,8 +148,8 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _is_furniture(name: str, given: dict[str, str], in_article: bool) -> bool:
-    if name in _AROUND_TEXT or name == "header" and not in_article:
+def _is_furniture(name: str, given: dict[str, str], in_content: bool) -> bool:
+    if name in _AROUND_TEXT or name == "header" and not in_content:
         return True
     if not given or name in ("html", "body"):
         return False
@@ -154,7 +157,7 @@ def _is_furniture(name: str, given: dict[str, str], in_article: bool) -> bool:
         return True
     for label in " ".join(given.get(key, "") for key in ("class", "id", "role")).split():
         words = {word.lower() for word in _NAME_PART.findall(label)}
-        is_named = words & _FURNITURE_WORDS or "header" in words and not in_article
+        is_named = words & _FURNITURE_WORDS or "header" in words and not in_content
         if is_named and not words & _LAYOUT_WORDS:
             return True
     return False
@@ -183,6 +186,6 @@ def read_blocks(source: str) -> Blocks:
     page.add_text(source[done:])
     page.end_block()
     zones = "".join(page.zones)
-    if page.has_article:
+    if page.is_marked:
         zones = zones.replace(UNMARKED, FURNITURE)
     return Blocks(page.blocks, zones, page.shared)

@@ -120,6 +120,30 @@ def test_articles_keep_what_they_quote_or_copy(spark):
     ]
 
 
+@pytest.mark.parametrize("body", ["<p>{}", "<article><p>{}</article>"], ids=["bare", "article"])
+def test_a_notice_in_the_main_element_goes_like_any_template(spark, body):
+    # Each host's pages, how many of them show the notice, and the words of their own text.
+    hosts = {"small": (4, 4, 80), "half": (20, 10, 80), "short": (20, 20, 8), "few": (20, 9, 80)}
+    notice, rows, expected = prose(1, 30), [], []
+    for host, (pages, with_notice, words) in hosts.items():
+        for page in range(pages):
+            number, shown = len(rows), notice * (page < with_notice)
+            own = prose(100 + number, words)
+            source = f"<main><div>{shown}</div>{body.format(own)}"
+            rows.append((number, f"//{host}.invalid", source))
+            expected.append((number, f"{shown}\n{own}" if shown and host == "few" else own))
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == expected
+
+
+def test_an_article_in_the_main_element_keeps_its_quotation(spark):
+    notice, quote = prose(1, 20), prose(2, 20)
+    source = f"<main><div>{notice}</div><article><p>{quote}<p>"
+    rows = [(n, "//host.invalid", source + prose(10 + n)) for n in range(5)]
+    assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == [
+        (n, f"{quote}\n{prose(10 + n)}") for n in range(5)
+    ]
+
+
 def test_sample_pages(spark, corpus_dir):
     expected = []
     for page_id, source in stored(corpus_dir, "pages", "page_id", "html").items():
