@@ -48,7 +48,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until the sources weigh 5, 2 and 1 in turn.
 
-    Repeats keep their id. The null source comes last, and texts without words are left out.
+    The rows come in the order of the mix, which interleaves the sources evenly. Repeats keep their
+    id. The null source is weighted last, and texts without words are left out.
     """
     docs = docs.select(*COLUMNS)
     return Mix.plan(docs, SOURCE_WEIGHTS).whole_documents(docs)
@@ -70,11 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
+    """Apply the stages to the folder's documents, and give the tokens in the order of the mix.
+
+    Each result before the mix is stored for the next stage to read. The mix and its tokens aren't,
+    since Spark reads stored files back by their size and not in their order.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *cleaning, mix, encode = (stage for _, stage in STAGES)
+    for stage in cleaning:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return encode(spark, mix(spark, docs, sf_dir), sf_dir)
 
 
 def main() -> None:

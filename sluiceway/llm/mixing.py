@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import column
@@ -181,18 +181,42 @@ class Mix:
         return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The rows that the mix was planned from, each as often as the mix takes it.
+        """The rows that the mix was planned from, as often and in the order that it takes them.
 
-        The one document at which a source's target ends is taken if at least half of it is. Rows
-        that agree in id, source and size are all taken equally often.
+        Each reading of a document stands where the schedule puts its first word. The one document
+        at which a source's target ends is taken if at least half of it is. Rows that agree in id,
+        source and size are all taken equally often. Sorting the rows shuffles their texts.
         """
-        alike = self.usage().where("size > 0").groupBy("doc_id", "source", "size")
-        times = F.round(F.sum("taken") / F.sum("size")).cast("int")
-        wanted = alike.agg(times.alias("times")).where("times > 0")
-        keyed = wanted.select(F.struct("doc_id", "source", "size").alias("key"), "times")
+        readings = materialize(self._whole_readings())
         key = F.struct("doc_id", "source", _size())
         rows = docs.select(key.alias("key"), F.struct(*map(column, docs.columns)).alias("row"))
-        return rows.join(keyed, "key").select(F.inline(F.array_repeat("row", "times")))
+        # Numbering the rows of a key takes another shuffle, which distinct keys don't need.
+        twin = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
+        has_twins = not readings.where("twin > 1").isEmpty()
+        numbered = rows.withColumn("twin", twin if has_twins else F.lit(1))
+        return numbered.join(readings, ["key", "twin"]).orderBy("slot", "begin").select("row.*")
+
+    def _whole_readings(self) -> DataFrame:
+        """Each reading of a whole document, with its first ``slot`` and ``begin`` in the source.
+
+        ``twin`` numbers the documents of one ``key`` from 1. A reading that the rounding among them
+        adds beyond the target goes to the source's last slot.
+        """
+        size, start, quota, epoch_size = map(F.col, ("size", "start", "quota", "source_size"))
+        in_last_epoch = F.least(F.greatest(quota % epoch_size - start, F.lit(0)), size)
+        taken, alike = size * _whole(quota, epoch_size) + in_last_epoch, Window.partitionBy("key")
+        begins = F.sequence(start, start + (F.col("times") - 1) * epoch_size, epoch_size)
+        readings = (
+            self.documents.where(size > 0)
+            .withColumn("key", F.struct("doc_id", "source", "size"))
+            .withColumn("twin", F.row_number().over(alike.orderBy(start)))
+            .withColumn("times", F.round(F.avg(taken).over(alike) / size).cast("int"))
+            .where("times > 0")
+            .withColumn("begin", F.explode(begins))
+            .withColumn("block", _whole(F.least("begin", quota - 1), self.block_words))
+        )
+        slotted = readings.join(self.schedule(), ["source_no", "block"])
+        return slotted.select("key", "twin", "slot", "begin")
 
 
 def _numbered(sized: DataFrame) -> DataFrame:

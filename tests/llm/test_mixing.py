@@ -124,6 +124,26 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark, mix):
     assert mixed == Counter({(n, TEXTS[n]): int(taken / size + 0.5) for n, size, taken in usage})
 
 
+def test_whole_documents_come_in_the_order_of_the_schedule(spark, mix):
+    usage = rows_of(mix.usage().where("size > 0"), "doc_id", "size", "taken")
+    left, expected = {n: int(taken / size + 0.5) for n, size, taken in usage}, []
+    for *_, n in rows_of(mix.pieces().where("first_word = 0"), "slot", "place", "doc_id"):
+        expected += [n] * (left[n] > 0)
+        left[n] -= 1
+    mixed = mix.whole_documents(documents(spark, TEXTS, SOURCES))
+    assert [row.doc_id for row in mixed.collect()] == expected
+
+
+def test_documents_without_ids_each_get_a_place_of_their_own(spark):
+    texts = [prose(n, 10) for n in range(40)]
+    docs = documents(spark, texts, ["a", "b"]).withColumn("doc_id", F.lit(None).cast("long"))
+    planned = Mix.plan(docs, repeating(1), block_words=10)
+    mixed = planned.whole_documents(docs).collect()
+    assert sorted(row.text for row in mixed) == sorted(texts)
+    scheduled = [source for _, source in rows_of(planned.pieces(), "slot", "source")]
+    assert [row.source for row in mixed] == scheduled
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 1000, 30_030, 12 * 10**9])
 def test_the_step_visits_every_place(slots):
     assert math.gcd(golden_step(slots), slots) == 1

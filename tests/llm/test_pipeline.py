@@ -1,11 +1,15 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sluiceway.llm.mixing import Mix
 from sluiceway.llm.pii import Scanner
+from sluiceway.llm.queries import SOURCE_WEIGHTS
 from sluiceway.llm.tables import read_corpus
+from sluiceway.session import session_settings
 from sluiceway.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_documents
 from tests.llm.test_near_duplicates import by_all_pairs
@@ -35,6 +39,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, sa
     assert rows_of(encoded.where("n_tokens > 0"), "doc_id") == [row[:1] for row in seen[3]]
 
 
+def test_the_written_tokens_follow_the_schedule(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        corpus_pipeline.run(spark, corpus_dir).write.parquet(str(tmp_path / "mix"))
+    files = sorted((tmp_path / "mix").glob("part-*"))
+    written = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]
+    pieces = Mix.plan(read_corpus(spark, corpus_dir, "documents"), SOURCE_WEIGHTS).pieces()
+    left, expected = Counter(written), []
+    for *_, n in rows_of(pieces.where("first_word = 0"), "slot", "place", "doc_id"):
+        expected += [n] * (left[n] > 0)
+        left[n] -= 1
+    assert len(files) > 1 and written == expected
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     result = stage(spark, odd_documents(spark), corpus_dir)
