@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import chunks, map_texts
-from sluiceway.llm.hashing import BARE_WORDS, find, ngrams, seeds, tokens
+from sluiceway.llm.hashing import BARE_WORDS, find, tokens
 from sluiceway.llm.labelled import examples
+from sluiceway.llm.near_duplicates import near_duplicate_groups
 from sluiceway.llm.ragged import Ragged
 from sluiceway.sources.scratch import materialize, scratch_scope
 
@@ -38,7 +39,6 @@ MIN_RATE_RATIO = 16
 # A score is the probability of toxicity for a passage of so many words like the text's.
 PASSAGE_WORDS = 250
 
-_FAMILY_HASHES = 4
 _COUNTING_BYTES = 4 << 20
 
 
@@ -116,9 +116,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count both models over all the documents that have a boolean ``label`` in ``labels``.
 
-    A family of copies is one example, however large it is. ``max_words`` and ``max_bigrams`` bound
-    the size of the model: it names the most telling words and the most frequent bigrams, and backs
-    off for the rest. Without examples of both classes no word is telling.
+    A family of copies, linked by 80% of their five-word shingles, is one example of each label that
+    it has, however large it is. ``max_words`` and ``max_bigrams`` bound the size of the model: it
+    names the most telling words and the most frequent bigrams, and backs off for the rest. Without
+    examples of both classes no word is telling.
     """
     with scratch_scope():
         chosen = materialize(_one_per_family(examples(docs, labels, text)))
@@ -150,21 +151,11 @@ def fit_toxicity(
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """The examples that come first among those of their label for each of a few min-hashes."""
-
-    def min_hashes(texts: pa.Array) -> list[list]:
-        shingles = ngrams(_words(texts), 5, keep_short=True)
-        least = [shingles.reduce(np.minimum, shingles.values * s) for s in seeds(_FAMILY_HASHES)]
-        return [np.stack(least, axis=1).view(np.int64).tolist()]
-
-    hashed = map_texts(labelled, ["text"], ["doc_id", "label"], "least ARRAY<BIGINT>", min_hashes)
-    firsts = (
-        hashed.select("doc_id", "label", F.posexplode("least").alias("number", "hash"))
-        .groupBy("label", "number", "hash")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    wins = firsts.groupBy("doc_id", "label").count()
-    return wins.where(F.col("count") >= _FAMILY_HASHES).drop("count")
+    """The least id of each label in each group of near copies. Blank texts are one such group."""
+    family = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("family")
+    families = near_duplicate_groups(labelled).select("doc_id", family).distinct()
+    members = labelled.select("doc_id", "label").join(families, "doc_id")
+    return members.groupBy("label", "family").agg(F.min("doc_id").alias("doc_id")).drop("family")
 
 
 def _count_uses(training: DataFrame) -> DataFrame:
