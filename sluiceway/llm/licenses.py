license_scan: split each text once and keep only the templates' words

Symptom: The license scan took 979 CPU seconds per GB of documents, over its budget of 900.
Evidence: On 0.51 GB, two stages each ran translate and a slow regex over every text: 214 JVM seconds to count words, and 274 to probe, which also copied every word into about three blocks.
Fix: Split each text once and store only the templates' words with their positions. Count and probe those, and build a block only where the prefix index finds a word. Results are unchanged.
Effect: at 0.6 GB of input CPU 816 -> 341 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.66 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6724 -> 1328 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.64 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 386 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,8 +5,11 @@ template's distinct words, in any order. Blocks overlap so that every window lie
 are ordered by their frequency in the whole corpus, rarest first. A matching block must then hold
 one of the template's first few words, so only those are indexed, and the length and positional
 filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), prune the
-candidates before the overlap of their windows is counted. It all runs in Spark's own functions, and
-no text is shuffled.
+candidates before the overlap of their windows is counted.
+
+Only a template's word can add to an overlap. So each text is split once and reduced to those words
+and their positions, and a block is put together only where the index finds one of them. It all runs
+in Spark's own functions, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,10 +24,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.times import floor_div
 from sluiceway.llm.batches import column
 from sluiceway.llm.layout import constant
+from sluiceway.session import session_settings
+from sluiceway.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts words, in either case. Java matches a list of characters faster than several ranges.
+_GAP = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _INDEX_TYPE = """ARRAY<STRUCT<
     token: STRING, remaining: INT, needed: INT, wanted: ARRAY<STRING>,
@@ -98,24 +106,48 @@ def scan_licenses(
         raise ValueError("a scan needs templates with words, a share in (0, 1] and a stride")
     if inserted < 0:
         raise ValueError("the number of inserted words cannot be negative")
-    lowered = F.translate(column(text), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
-    worded = docs.select("doc_id", F.xxhash64(column(text)).alias("digest"), words.alias("words"))
-    rarest_first = _by_frequency(worded, templates)
+    vocabulary = sorted({word for template in templates for word in template.words})
+    worded = _template_words(docs, column(text), vocabulary)
+    rarest_first = _by_frequency(worded, vocabulary)
     index = docs.sparkSession.range(1, numPartitions=1).select(
         F.inline(constant(_prefix_index(templates, rarest_first, containment), _INDEX_TYPE))
     )
     span = max(len(template.words) for template in templates) + inserted
-    probed = _probes(worded, stride, stride + span - 1).join(F.broadcast(index), "token", "left")
-    candidates = probed.where(F.col("token").isNull() | F.col("label").isNotNull())
+    probed = _probes(worded).join(F.broadcast(index), "token", "left")
+    found = probed.where(F.col("token").isNull() | F.col("label").isNotNull())
+    candidates = _with_blocks(found, stride, stride + span - 1)
     return _per_document(_with_share(_verify(candidates, rarest_first), stride, span), stride)
 
 
-def _by_frequency(worded: DataFrame, templates: Sequence[Template]) -> list[str]:
-    """The templates' words, rarest in the corpus first. No other word can add to an overlap."""
-    vocabulary = sorted({word for template in templates for word in template.words})
-    used = worded.select(F.explode_outer("words").alias("token"))
-    counts = dict(used.where(F.col("token").isin(vocabulary)).groupBy("token").count().collect())
+def _template_words(docs: DataFrame, text: Column, vocabulary: list[str]) -> DataFrame:
+    """Store each text's ``n_words``, its ``tokens`` from the vocabulary and their ``positions``."""
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _GAP), "")
+    split = docs.select("doc_id", F.xxhash64(text).alias("digest"), words.alias("words"))
+    # Spark's lower is far faster, but also changes letters beyond A-Z, so it only picks the words.
+    lower = F.lower if all(word.isascii() for word in vocabulary) else _lower_ascii
+    picked = F.transform(
+        "words", lambda word, position: F.when(lower(word).isin(vocabulary), position).otherwise(-1)
+    )
+    reduced = split.withColumn("positions", F.array_remove(picked, -1)).select(
+        "doc_id",
+        "digest",
+        F.size("words").cast("long").alias("n_words"),
+        "positions",
+        F.transform("positions", lambda at: _lower_ascii(F.get("words", at))).alias("tokens"),
+    )
+    # Loading ICU's case tables takes each executor many seconds, and A-Z doesn't need them.
+    with session_settings(docs.sparkSession, {"spark.sql.icu.caseMappings.enabled": "false"}):
+        return materialize(reduced)
+
+
+def _lower_ascii(word: Column) -> Column:
+    return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _by_frequency(worded: DataFrame, vocabulary: list[str]) -> list[str]:
+    """The templates' words, rarest in the corpus first."""
+    used = worded.select(F.explode("tokens").alias("token"))
+    counts = dict(used.groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda word: counts.get(word, 0))
 
 
@@ -134,19 +166,32 @@ def _prefix_index(
     return entries
 
 
-def _probes(worded: DataFrame, stride: int, width: int) -> DataFrame:
-    """Each word of each block, and one null token for each document so that none goes missing."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
-    blocks = F.transform(starts, lambda start: F.slice("words", start + 1, width))
-    blocked = worded.select(
-        "doc_id",
-        "digest",
-        F.size("words").cast("long").alias("n_words"),
-        F.posexplode_outer(blocks).alias("block_no", "block"),
-    )
-    with_null = F.array_append("block", F.lit(None).cast("string"))
-    probes = F.when(F.col("block_no") == 0, with_null).otherwise(F.col("block"))
-    return blocked.select("*", F.posexplode_outer(probes).alias("probe_no", "token"))
+def _probes(worded: DataFrame) -> DataFrame:
+    """Each token, and one null token for each document so that none goes missing."""
+    with_null = F.array_append("tokens", F.lit(None).cast("string"))
+    return worded.select("*", F.posexplode_outer(with_null).alias("token_no", "token"))
+
+
+def _with_blocks(probes: DataFrame, stride: int, width: int) -> DataFrame:
+    """Each probe with each ``block`` that holds it. The words that no template has are null."""
+    # A probe takes along only the tokens within reach, so it costs no more in a long document.
+    first_near = F.greatest(F.col("token_no") + 1 - width, F.lit(0)) + 1
+    near = (F.slice(name, first_near, 2 * width - 1) for name in ("positions", "tokens"))
+    placed = probes.withColumns(
+        {"position": F.get("positions", "token_no"), "near": F.map_from_arrays(*near)}
+    ).drop("positions", "tokens")
+    position = F.col("position")
+
+    def block(number: Column) -> Column:
+        start = number * stride
+        words = F.transform(F.sequence(start, start + width - 1), lambda at: F.col("near")[at])
+        return F.struct(
+            number.alias("block_no"), words.alias("block"), (position - start).alias("probe_no")
+        )
+
+    first = floor_div(F.greatest(position - width + stride, F.lit(0)), stride)
+    numbers = F.sequence(first.cast("int"), floor_div(position, stride).cast("int"))
+    return placed.select("*", F.inline_outer(F.transform(numbers, block)))
 
 
 def _verify(candidates: DataFrame, rarest_first: list[str]) -> DataFrame:

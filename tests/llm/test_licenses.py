@@ -2,11 +2,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.llm.licenses import TEMPLATES, Template, scan_licenses
 from sluiceway.llm.queries import license_scan
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
-from tests.support.frames import in_order, rows_of
+from tests.support.frames import frame, in_order, rows_of
 
 
 def words_of(text):
@@ -89,6 +90,43 @@ def test_a_match_may_span_equally_many_words_at_every_offset(spark, spread, expe
     assert rows_of(found, "labels", "score") == [expected] * 32
 
 
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, ["All rights reserved", "no notice"])
+    found = scan_licenses(docs.withColumn("text", counted.asNondeterministic()("text")))
+    assert rows_of(found, "doc_id", "labels") == [(0, "all-rights-reserved"), (1, "")]
+    assert reads.value == 2
+
+
+@pytest.mark.parametrize("wording", ["Keep it open", "Keep it libéré", "Keep it LIBÉRÉ"])
+def test_only_ascii_is_lower_cased_or_parts_words(spark, wording):
+    templates = [Template("own", wording, is_base=True)]
+    texts = [chr(code) + wording.replace(" ", chr(code)) + chr(code) for code in range(256)]
+    # Made-up spellings, some with letters that only Unicode's rules turn into k or i.
+    texts += [
+        f"{start} {end}"
+        for start in ("kEEp IT", "\N{KELVIN SIGN}eep it", "keep İt")
+        for end in ("oPeN", "LIBéRé", "libÉrÉ")
+    ]
+    assert scanned(documents(spark, texts), templates) == [
+        (n, *every_block_against_every_template(text, templates)) for n, text in enumerate(texts)
+    ]
+
+
+def test_texts_that_share_an_id_or_have_none_are_scanned_apart(spark):
+    texts = ["CC BY-NC", "CC BY-NC", "CC BY-SA", "cc by x", "x x nc", "?!", "", None]
+    rows = [(doc_id, text) for doc_id in (7, None) for text in texts]
+    assert scanned(frame(spark, rows, "doc_id BIGINT, text STRING")) == in_order(
+        (doc_id, *every_block_against_every_template(text)) for doc_id, text in rows
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scanned(documents(spark, [])) == []
 
