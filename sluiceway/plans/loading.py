@@ -16,7 +16,7 @@ from sluiceway.service.decisions import log_decisions
 from sluiceway.service.envelopes import RECORD_ID, extract_headers, open_envelopes
 from sluiceway.service.grants import decide_requests, grant_requests, limiter_snapshot
 from sluiceway.sources.broker import read_requests
-from sluiceway.sources.scratch import materialize, scratch_folder, scratch_scope
+from sluiceway.sources.scratch import scratch_folder, scratch_scope
 from sluiceway.sources.tables import read_request_log, read_table
 from sluiceway.streaming.replay import replaying
 
@@ -70,8 +70,8 @@ def decision_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the decision log in several loads, keep its last week, and sum up the older days."""
     table = DecisionLog(scratch_folder(spark, "decision-log"))
     with scratch_scope():
-        decided = materialize(decide_requests(read_request_log(spark, data_dir)))
-        with replaying(decided, ("arrival_ms", "request_id")) as loads:
+        decided = decide_requests(read_request_log(spark, data_dir))
+        with replaying(decided, ("arrival_ms", "request_id"), is_costly=True) as loads:
             for number, load in enumerate(loads.batches()):
                 table.append(number, log_decisions(load))
     table.maintain(days_kept=7)

@@ -7,16 +7,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from sluiceway.functions.times import DAY_MS
 from sluiceway.operators.search import PASSED, binary_search
 from sluiceway.session import shuffle_partitions
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.scratch import scratch_folder
+from sluiceway.sources.scratch import materialize, scratch_folder
+from sluiceway.sources.sizes import source_rows
 from sluiceway.streaming.batches import running
 from sluiceway.streaming.clock import HEARTBEAT_SCHEMA, EventClock
 
@@ -27,6 +28,8 @@ ROWS_PER_STATEFUL_TASK = 500_000
 
 _FEW_ROWS = 50_000
 _SAMPLES_PER_RANGE = 256
+# A sample drawn before the rows are counted is enough if filters leave one row in so many.
+_SPARE_SAMPLES = 8
 
 
 class Replay:
@@ -36,6 +39,9 @@ class Replay:
     reads it as one parallel micro-batch. The order is a time or other number, then any integer
     columns that break its ties. Large tables are cut into as many more than ``MIN_BATCHES`` ranges
     as keep a micro-batch in proportion to the cluster.
+
+    Counting, sampling and cutting each read the rows. With ``is_costly``, they are computed only
+    once, into a scratch table, and are counted and sampled while that is written.
     """
 
     def __init__(
@@ -44,6 +50,7 @@ class Replay:
         order_by: str | Sequence[str],
         folder: Folder,
         rows_per_task: int = ROWS_PER_TASK,
+        is_costly: bool = False,
     ) -> None:
         self.inbox = (folder / "inbox").create()
         self._heartbeats = (folder / "heartbeats").create()
@@ -53,14 +60,30 @@ class Replay:
         leading, *tiebreak = [order_by] if isinstance(order_by, str) else order_by
         is_timestamp = dict(rows.dtypes)[leading] == "timestamp"
         time = F.unix_millis(leading) if is_timestamp else F.col(leading)
-        row_count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
+        place = F.struct(time.alias(leading), *tiebreak)
+        max_range_rows = rows_per_task * shuffle_partitions(folder.spark)
+
+        extent = (F.count("*"), F.min(time), F.max(time))
+        if is_costly:
+            taken = _SPARE_SAMPLES * _sample_share(source_rows(rows), max_range_rows)
+            observed = Observation()
+            rows = materialize(
+                rows.withColumn("_drawn", F.when(F.rand(seed=0) < taken, place))
+                .observe(observed, *extent, F.collect_list("_drawn"))
+                .drop("_drawn")
+            )
+            row_count, first, last, sample = observed.get.values()
+        else:
+            taken, sample = 0.0, []
+            row_count, first, last = rows.agg(*extent).first()
         self._first, self._last = first or 0, last or 0
-        tasks = shuffle_partitions(folder.spark)
-        ranges = max(MIN_BATCHES, row_count // (rows_per_task * tasks) + 1)
+        ranges = _range_count(row_count, max_range_rows)
         self._rows_per_range = row_count // ranges
 
-        place = F.struct(time.alias(leading), *tiebreak)
-        ascending = _even_cuts(rows.select(place.alias("place")), row_count, ranges)
+        places, share = rows.select(place.alias("place")), _sample_share(row_count, max_range_rows)
+        if taken < share:
+            sample = [row.place for row in places.sample(share, seed=0).collect()]
+        ascending = _even_cuts(sample, places.schema["place"].dataType, ranges)
         ranged = binary_search(rows, ascending, ranges - 1, place, keep=rows.columns)
         self._staged.publish(ranged.withColumnRenamed(PASSED, "range"), partition_by=["range"])
         self._waiting = self._staged.part_numbers("range")
@@ -114,11 +137,18 @@ class Replay:
             query.processAllAvailable()
 
 
-def _even_cuts(places: DataFrame, row_count: int, ranges: int) -> Column:
+def _range_count(row_count: int, max_range_rows: int) -> int:
+    return max(MIN_BATCHES, row_count // max_range_rows + 1)
+
+
+def _sample_share(row_count: int, max_range_rows: int) -> float:
+    wanted = _SAMPLES_PER_RANGE * _range_count(row_count, max_range_rows)
+    return min(wanted / max(row_count, 1), 1.0)
+
+
+def _even_cuts(places: Sequence[Row], kind: StructType, ranges: int) -> Column:
     """The places at which new ranges begin, spread evenly over the distinct ones of a sample."""
-    share = min(_SAMPLES_PER_RANGE * ranges / max(row_count, 1), 1.0)
-    sample = sorted({tuple(row.place) for row in places.sample(share, seed=0).collect()})
-    kind, cuts = places.schema["place"].dataType, []
+    sample, cuts = sorted(set(map(tuple, places))), []
     for cut in sorted({len(sample) * step // ranges for step in range(1, ranges)} - {0}):
         # A cut without its tie-breakers lies before all rows of its time, and keeps them together.
         is_in_tie = sample[cut - 1][0] == sample[cut][0]
@@ -128,12 +158,15 @@ def _even_cuts(places: DataFrame, row_count: int, ranges: int) -> Column:
 
 @contextmanager
 def replaying(
-    rows: DataFrame, order_by: str | Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    order_by: str | Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    is_costly: bool = False,
 ) -> Iterator[Replay]:
     """A replay whose copy of the rows lies in a scratch folder for the length of the block."""
     folder = scratch_folder(rows.sparkSession, "replay")
     try:
-        yield Replay(rows, order_by, folder, rows_per_task)
+        yield Replay(rows, order_by, folder, rows_per_task, is_costly)
     finally:
         folder.remove()
 

@@ -5,12 +5,14 @@ import pytest
 from sluiceway.cli import main
 from sluiceway.functions.times import DAY_MS
 from sluiceway.loads.retention import DecisionLog
+from sluiceway.plans import granting, loading
 from sluiceway.service.decisions import log_decisions
 from sluiceway.service.grants import decide_requests
 from sluiceway.sources.schemas import QUOTA_REQUESTS
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import frame, rows_of, stored_files
-from tests.support.made_up import requests_at
+from tests.support.made_up import Request, requests_at, write_tables
+from tests.support.streams import rows_read
 
 
 def decisions(spark, arrivals, first_id):
@@ -58,3 +60,28 @@ def test_the_files_of_an_earlier_run_are_named_but_not_removed(log, folder, capl
     assert [row[1:3] for row in granted(log)] == [(None, 2), (None, 2), (4, 1), (5, 1)]
     assert files.keys() < stored_files(folder.path).keys()
     assert caplog.text.count("No longer part of the log") == 2
+
+
+def test_the_job_spends_no_pass_on_counting_or_sampling_its_loads(spark, tmp_path):
+    size = 3000
+    data_dir = write_tables(tmp_path, {"quota_requests": requests_at(range(size))})
+    # Granting, finding the expired, cutting into loads, appending, and merging two events each.
+    assert rows_read(spark, lambda: loading.decision_log_retention(spark, data_dir)) <= 6 * size
+
+
+def test_the_job_stores_whole_decisions_for_odd_requests(spark, tmp_path, folder, monkeypatch):
+    requests = [
+        *[Request(1)] * 2,
+        *[Request(2, expires_at_ms=-DAY_MS)] * 2,
+        Request(None, client_id="", source_cluster=None, arrival_ms=7),
+        Request(3, client_id=None, arrival_ms=DAY_MS),
+        Request(4, request_key=None),
+    ]
+    data_dir = write_tables(tmp_path, {"quota_requests": requests})
+    monkeypatch.setattr(loading, "scratch_folder", lambda *_: folder / "log")
+    loading.decision_log_retention(spark, data_dir)
+
+    stored = DecisionLog(folder / "log").read().withColumnRenamed("first_ms", "event_ms")
+    logged = granting.decision_log(spark, data_dir)
+    assert stored.count() == 10
+    assert rows_of(stored, *logged.columns) == rows_of(logged)

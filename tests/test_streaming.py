@@ -296,3 +296,12 @@ def test_a_replay_has_as_many_batches_as_its_size_calls_for(spark, folder):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         replay = Replay(spark.range(640), "id", folder, rows_per_task=2)
     assert len(list(replay.batches())) == 321
+
+
+@pytest.mark.parametrize("step", [1, 4000], ids=["all rows", "few rows of a large source"])
+def test_costly_rows_are_replayed_in_even_ranges(spark, folder, step):
+    table = spark.range(120_000).selectExpr("id", "0L AS time").where(f"id % {step} = 0")
+    replay = Replay(table, ["time", "id"], folder, is_costly=True)
+    batches = [rows_of(rows, "id") for rows in replay.batches()]
+    assert [n for batch in batches for (n,) in batch] == list(range(0, 120_000, step))
+    assert list(map(len, batches)) == pytest.approx([40_000 / step] * 3, rel=0.1)
