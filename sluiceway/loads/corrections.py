@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from sluiceway.functions.times import utc_date
 from sluiceway.operators.joins import with_lookup
 from sluiceway.operators.latest import latest_rows
+from sluiceway.operators.slices import Slices
 from sluiceway.operators.throttle import throttle
 from sluiceway.rules import STANDARD_RULES, Rules
 from sluiceway.service.admission import admit
 from sluiceway.service.grants import CLIENT_LIMITER, QUOTA_KEYS, grant_requests
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.scratch import materialize, scratch_scope
+from sluiceway.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SCHEMA = """
     request_id BIGINT, quota_type STRING, client_id STRING, arrival_ms BIGINT, burst INT,
@@ -59,20 +60,28 @@ class CorrectedGrants:
     def merge(self, requests: DataFrame) -> None:
         """Insert the requests that the table lacks, and push back the grants that they delay."""
         admitted = admit(requests, self._rules)
-        earliest_ms = admitted.agg(F.min(F.col("arrival_ms") - F.col("period_ms"))).first()[0]
-        stored = self.read().where(F.col("grant_ms") > F.lit(earliest_ms))
         known_columns = [name for name in self._columns if name in admitted.columns]
-        new = materialize(admitted.select(known_columns).join(stored, "request_id", "anti"))
+        staged = scratch_folder(requests.sparkSession, "merge") / "admitted"
+        earliest = F.min(F.col("arrival_ms") - F.col("period_ms"))
+        incoming = staged.publish(admitted.select(known_columns), notes={"earliest_ms": earliest})
+        stored = self.read().where(F.col("grant_ms") > F.lit(staged.notes()["earliest_ms"]))
+        new = materialize(incoming.join(stored, "request_id", "anti"))
         if new.isEmpty():
             return
+        # One look for heavy clients serves both the lookup and the limiter.
+        together = stored.unionByName(new, allowMissingColumns=True)
+        slices = Slices.plan(together, _REGRANT_LIMITER.keys, _REGRANT_LIMITER.order)
         queue = (
-            _within_reach(stored, new)
+            _within_reach(stored, new, slices)
             .unionByName(new, allowMissingColumns=True)
             .select(self._columns)
             .withColumnRenamed("grant_ms", "stored_grant_ms")
             .withColumn("not_before_ms", F.coalesce("stored_grant_ms", "arrival_ms"))
         )
-        regranted = throttle(materialize(queue), _REGRANT_LIMITER)
+        # The limiter reads its rows a second time only if it has to cut a heavy client.
+        if slices.heavy_keys:
+            queue = materialize(queue)
+        regranted = throttle(queue, _REGRANT_LIMITER, slices=slices)
         changed = regranted.where(~F.col("grant_ms").eqNullSafe(F.col("stored_grant_ms")))
         self._changes.next_part("merge").publish(changed.select(self._columns))
 
@@ -92,7 +101,7 @@ class CorrectedGrants:
         return current.withColumn("merge_action", action)
 
 
-def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _within_reach(stored: DataFrame, new: DataFrame, slices: Slices) -> DataFrame:
     """The stored grants that can delay a new request or be delayed by one.
 
     A grant a full period before its client's first new arrival does neither. The others are valid
@@ -100,4 +109,4 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     """
     since = materialize(new.groupBy(*QUOTA_KEYS).agg(F.min("arrival_ms").alias("since_ms")))
     reaches = F.col("grant_ms") + F.col("period_ms") > F.col("since_ms")
-    return with_lookup(stored, since, QUOTA_KEYS, spread_by="request_id").where(reaches)
+    return with_lookup(stored, since, QUOTA_KEYS, spread_by=slices).where(reaches)

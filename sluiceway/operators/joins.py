@@ -23,12 +23,15 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
 
 
 def with_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | Slices
 ) -> DataFrame:
     """Left-join a table with one row per key, cutting heavy keys along the column ``spread_by``.
 
     Adaptive execution doesn't split a skewed join whose other side is aggregated by the join key,
-    as lookup tables mostly are. Null keys match each other.
+    as lookup tables mostly are. Null keys match each other. In place of the column, slices that are
+    planned already save reading the rows for a sample.
     """
-    slices = Slices.plan(rows, keys, [spread_by])
+    slices = Slices.plan(rows, keys, [spread_by]) if isinstance(spread_by, str) else spread_by
+    if set(slices.keys) != set(keys):
+        raise ValueError("the slices must be planned for the keys of the lookup")
     return slices.attach(slices.label(rows), table, "_found").select(*rows.columns, "_found.*")

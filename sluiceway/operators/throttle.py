@@ -99,6 +99,7 @@ def throttle(
     limiter: Limiter,
     state: DataFrame | None = None,
     overrides: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Give every row its grant. No row is refused or lost; it only waits.
 
@@ -109,9 +110,15 @@ def throttle(
     of the key's rows. Neither costs a further shuffle of the rows.
 
     The rows are read more than once, first by this call to look for heavy keys. Materialize them
-    if they are costly to compute or could come out differently each time.
+    if they are costly to compute or could come out differently each time. ``slices`` that are
+    planned already save that look; if they have no heavy key, the rows are read only once.
     """
-    slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
+    if slices is None or slices.has_long_tie:
+        slices, labelled = slice_rows(rows, limiter.keys, limiter.order)
+    elif (slices.keys, slices.order) == (tuple(limiter.keys), limiter.order):
+        labelled = slices.label(rows)
+    else:
+        raise ValueError("the slices must be planned for the limiter's keys and order")
     spread = slices.spread(labelled)
     if overrides is not None:
         replaced = overrides.drop(*limiter.keys).columns

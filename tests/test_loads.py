@@ -8,12 +8,15 @@ from sluiceway.loads.corrections import CorrectedGrants
 from sluiceway.loads.daily import DailyGrants, divide_by_day
 from sluiceway.loads.ingest import RequestStore
 from sluiceway.loads.limits import LimitTable
+from sluiceway.operators.slices import Slices
 from sluiceway.rules import Policy, Rules
 from sluiceway.sources.schemas import LIMIT_CHANGES, QUOTA_REQUESTS, REQUEST_ENVELOPES
+from sluiceway.sources.scratch import materialize
 from tests.support import brute_force
 from tests.support.faults import crash_before_publishing
 from tests.support.frames import frame, rows_of, stored_files
 from tests.support.made_up import Request, envelope, instant, odd_requests, requests_at
+from tests.support.streams import rows_read
 
 ONE_PER_DAY = Rules((Policy("identify", "identify", burst=1, period_ms=DAY_MS),))
 
@@ -85,6 +88,49 @@ def test_merges_in_any_order_equal_one_pass(spark, folder):
     assert stored_files(folder.path) == files
 
 
+def test_a_merge_reads_its_input_once_and_the_stored_grants_twice(spark, folder):
+    size = 5000
+    requests = materialize(frame(spark, requests_at(range(size)), QUOTA_REQUESTS))
+    table = CorrectedGrants(folder)
+    table.load(requests.where(f"request_id % {size} != 0"))
+    read = rows_read(spark, lambda: table.merge(requests.where(f"request_id % {size} = 0")))
+    assert read <= 3.01 * size
+    assert rows_of(table.read(), "request_id", "grant_ms") == [(n, 5000 * n) for n in range(size)]
+
+
+def test_a_merge_looks_for_heavy_clients_once(spark, folder, tiny_slices, monkeypatch):
+    first = requests_at(range(0, 600, 2))
+    late = [*requests_at([1], first_id=300), *requests_at(range(300), 301, client_id="new")]
+    table = CorrectedGrants(folder)
+    table.load(frame(spark, first, QUOTA_REQUESTS))
+    plan, plans = Slices.plan, []
+
+    def recorded(*arguments):
+        plans.append(plan(*arguments))
+        return plans[-1]
+
+    monkeypatch.setattr(Slices, "plan", recorded)
+    table.merge(frame(spark, late, QUOTA_REQUESTS))
+    assert [len(slices.heavy_keys) for slices in plans] == [2]
+    assert rows_of(table.read(), "request_id", "grant_ms") == brute_force.grants(first + late)
+
+
+def test_merging_null_clients_repeated_ids_and_no_rows(spark, folder, either_layout):
+    first = [Request(1, client_id=None, arrival_ms=10), *[Request(2, arrival_ms=10)] * 2]
+    late = [Request(3, client_id=None), Request(2, client_id="other"), Request(4, None)]
+    table = CorrectedGrants(folder)
+    table.load(frame(spark, first, QUOTA_REQUESTS))
+    for requests in ([], late):
+        table.merge(frame(spark, requests, QUOTA_REQUESTS))
+
+    assert rows_of(table.read(), "request_id", "client_id", "grant_ms", "merge_action") == [
+        (1, None, 5000, "updated"),
+        (2, "a", 10, "unchanged"),
+        (2, "a", 5010, "unchanged"),
+        (3, None, 0, "inserted"),
+    ]
+
+
 def test_limit_changes_apply_once_and_in_any_order(spark, folder):
     def change(change_id, client, burst, at, removed=False):
         return change_id, client, "global", burst, 1000, removed, instant(at)
